@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 _POINT = r"\APOINT \(-?+\d++(?:\.\d++)?+ -?+\d++(?:\.\d++)?+\)\z"
-_Z_ORDER_STEPS = 2**30
+# Slack of about a centimetre, which outweighs all rounding in the bounds of a circle.
+_MARGIN_DEGREES = 1e-7
 
 
 def parse_coordinates(location: Column) -> Column:
@@ -38,7 +39,7 @@ def distance_km(lon: Column, lat: Column, other_lon: Column, other_lat: Column)
 
 
 def position_km(lon: Column, lat: Column) -> dict[str, Column]:
-    """Earth-centred `x`, `y` and `z`. A grid over these has no seam at the poles or date line."""
+    """Earth-centred `x`, `y` and `z`. Straight lines between them rank like great circles."""
     from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))
     return {
         "x": from_axis * F.cos(F.radians(lon)),
@@ -47,12 +48,15 @@ def position_km(lon: Column, lat: Column) -> dict[str, Column]:
     }
 
 
-def z_order(lon: Column, lat: Column) -> Column:
-    """Position along the Z-order curve: sorting by it keeps most nearby points together."""
+def arc_km(chord_km: Column) -> Column:
+    """The great-circle distance between two points, from the straight line between them."""
+    sine = chord_km / (2 * EARTH_RADIUS_KM)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(sine > 1, 1.0).otherwise(sine))
 
-    def spread_bits(degrees: Column) -> Column:
-        # Reading binary digits in base 4 puts a zero bit between every two.
-        step = F.floor((degrees + 180) / 360 * _Z_ORDER_STEPS)
-        return F.conv(F.bin(step), 4, 10).cast("bigint")
 
-    return spread_bits(lon) * 2 + spread_bits(lat)
+def reach_in_degrees(lon: Column, lat: Column, radius_km: Column) -> dict[str, Column]:
+    """How far a circle extends in `lon` and `lat`: over all longitudes if at a pole or date line."""
+    north = F.degrees(radius_km / EARTH_RADIUS_KM) + _MARGIN_DEGREES
+    east = F.degrees(F.asin(F.sin(F.radians(north)) / F.cos(F.radians(lat))))
+    is_plain = (F.abs(lat) + north < 90) & (F.abs(lon) + east < 180)
+    return {"lon": F.when(is_plain, east).otherwise(360.0), "lat": north}

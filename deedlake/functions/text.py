@@ -33,10 +33,11 @@ def address_key(address: Column) -> Column:
 
 
 def filing_key() -> Column:
-    """A 32-byte digest that two bronze rows share when all their sale fields are equal.
+    """A digest that two bronze rows share when all their sale fields are equal.
 
     Each field is preceded by its length, so null differs from '' and no text can pass for a
-    boundary between fields.
+    boundary between fields. Its 128 bits of SHA-256 make a collision among a trillion filings less
+    likely than 1 in 10**14.
     """
     parts = ", ".join(f"string(coalesce(octet_length({c}), -1)), {c}" for c in SALE_COLUMNS)
-    return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))").alias("filing_key")
+    return F.expr(f"unhex(left(sha2(concat_ws(':', {parts}), 256), 32))").alias("filing_key")

@@ -10,13 +10,15 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlake import scratch
+from deedlake.operators.kernels import clip
 from deedlake.operators.rows import join_groups, union_all
 
-MAX_VALUES_IN_ARRAY = 20_000
+MAX_VALUES_IN_ARRAY = 100_000
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], column: str, sigmas: float) -> DataFrame:
@@ -86,46 +88,15 @@ def _one_pass(values: DataFrame, keys: Sequence[str], sigmas: float) -> scratch.
 def _finish_in_arrays(
     values: DataFrame, keys: Sequence[str], sigmas: float, passes_so_far: int
 ) -> DataFrame:
-    def state(kept: Column, passes: Column, is_stable: Column) -> Column:
-        return F.struct(kept.alias("kept"), passes.alias("passes"), is_stable.alias("is_stable"))
+    @F.pandas_udf("count bigint, mean double, passes int")
+    def clipped(groups: pd.Series) -> pd.DataFrame:
+        outcomes = [clip(group, sigmas) for group in groups]
+        return pd.DataFrame(outcomes, columns=["count", "mean", "passes"])
 
-    def one_pass(before: Column) -> Column:
-        def after(kept: Column) -> Column:
-            is_stable = F.size(kept) == F.size(before["kept"])
-            return state(kept, before["passes"] + (~is_stable).cast("int"), is_stable)
-
-        return _let(_within_reach(before["kept"], sigmas), after)
-
-    # Every pass but the last removes a value, so one turn per value is always enough.
-    clipped = F.aggregate(
-        "values",
-        state(F.col("values"), F.lit(passes_so_far), F.lit(False)),
-        lambda current, _: F.when(current["is_stable"], current).otherwise(one_pass(current)),
-    )
     return (
         values.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
-        .select(*keys, F.inline(F.array(clipped)))
-        .select(*keys, F.size("kept").alias("count"), _mean(F.col("kept")).alias("mean"), "passes")
+        .agg(F.collect_list("value").alias("values"))
+        .select(*keys, clipped("values").alias("outcome"))
+        .select(*keys, "outcome.*")
+        .withColumn("passes", F.col("passes") + passes_so_far)
     )
-
-
-def _within_reach(values: Column, sigmas: float) -> Column:
-    def around(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
-        deviation = F.sqrt(squares / F.greatest(F.size(values) - 1, F.lit(1)))
-        return _let(
-            deviation * sigmas,
-            lambda reach: F.filter(values, lambda x: (F.abs(x - mean) <= reach) | (reach == 0)),
-        )
-
-    return _let(_mean(values), around)
-
-
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / F.size(values)
-
-
-def _let(value: Column, body) -> Column:
-    """Evaluate `value` once for `body`; inside a lambda it would be recomputed per element."""
-    return F.transform(F.array(value), body)[0]

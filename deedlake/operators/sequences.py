@@ -26,9 +26,9 @@ def apply_in_pieces(
 ) -> DataFrame:
     """Run `transform` on the ordinary keys as they are, and on the hot keys cut into pieces.
 
-    `transform` must look along the order only through `with_neighbours` or `piece_window`. It must
-    give the same result with or without repeats of a row: no order can cut a run of identical rows,
-    so those of a hot key are passed once.
+    `transform` must look along the order only through `with_neighbours`. It must give the same result
+    with or without repeats of a row: no order can cut a run of identical rows, so those of a hot key
+    are passed once.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = scratch.measure(sizes.where(F.col("_rows") > MAX_ROWS_PER_WINDOW), total=F.sum("_rows"))
@@ -49,12 +49,6 @@ def apply_in_pieces(
     return transform(ordinary).unionByName(transform(pieces).drop(_PIECE))
 
 
-def piece_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    """A window over each key in order that, for a hot key, ends at the edges of a piece."""
-    piece = [_PIECE] if _PIECE in rows.columns else []
-    return Window.partitionBy(*keys, *piece).orderBy(*order)
-
-
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:
@@ -62,7 +56,8 @@ def with_neighbours(
 
     `value` must never be null.
     """
-    within = piece_window(rows, keys, order)
+    is_cut = _PIECE in rows.columns
+    within = Window.partitionBy(*keys, *([_PIECE] if is_cut else [])).orderBy(*order)
     numbered = rows.withColumns(
         {
             "position": F.row_number().over(within).cast("bigint"),
@@ -70,7 +65,7 @@ def with_neighbours(
             "following": F.lead(value).over(within),
         }
     )
-    if _PIECE not in rows.columns:
+    if not is_cut:
         return numbered
 
     edges = rows.groupBy(*keys, _PIECE).agg(

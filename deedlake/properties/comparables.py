@@ -1,36 +1,41 @@
 """Value each sale from the nearest recent sales of the same kind: an exact nearest-neighbour join.
 
-No sale is compared with its whole market. Each starts with a search radius suited to the density
-around it, and is joined only with the sales in the few grid cells and blocks of days that the search
-touches. A search that finds enough sales within its radius is final, as all others lie farther away.
-The rest are repeated with a wider radius.
+No sale is compared with its whole market. The sales are cut into blocks of days and tiles of the
+map, each with a bounded number. Every search runs in its own tile first. The distance to its last
+comparable there bounds where a better one can be, so it then visits just the other tiles within that
+distance, which for most searches are none.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
 from deedlake.functions import geo
 from deedlake.layers.silver import market_sales
+from deedlake.operators import tiles
+from deedlake.operators.kernels import nearest_in_tiles
 from deedlake.operators.rows import union_all
-from deedlake.operators.sequences import apply_in_pieces, piece_window
 from deedlake.properties.locations import with_point
 
 COMPARABLES = 5
 MAX_AGE_DAYS = 365
+# Searches that their own tile leaves short may look everywhere, if that takes no more tile visits
+# than this per sale. Otherwise they are widened step by step.
+VISITS_PER_SALE = 1.0
 
 _SALE = ["serial_number", "town", "property_type", "date_recorded", "sale_amount", "location"]
-_MARKET = ["town", "property_type"]
-# Sales at one point on one day have the same comparables, so they share a search.
-_SEARCH = [*_MARKET, "lon", "lat", "day"]
-
-# A search of level n has a radius of 2**n km: from about a metre to more than the whole earth.
-_NARROWEST, _WIDEST = -10, 15
-_LEVELS_PER_WIDENING = 2
-# Open searches jump to the widest level once that costs at most this many comparisons per sale.
-FINISHING_BUDGET = 64
+# Sales of one market at one point on one day have the same comparables, so they share a search.
+_SEARCH = ["market", "lon", "lat", "day"]
+_FOUND = (
+    "tile string, market string, lon double, lat double, day int, "
+    "nearest array<struct<chord double, age bigint, price double>>"
+)
+_SALES_PER_CALL = 10_000
+_FIRST_RADIUS_KM, _WIDENING, _WHOLE_EARTH_KM = 0.01, 8, 21_000.0
 
 
 def nearest_comparables(
@@ -41,151 +46,139 @@ def nearest_comparables(
     Those are the `k` nearest sales of its town and property type from the `max_age_days` before it.
     Equal distances go to the later sale, then to the cheaper.
     """
+    market = F.concat_ws(":", F.length("town"), F.length("property_type"), "town", "property_type")
     sales = scratch.measure(
         with_point(market_sales(silver).where("property_type != ''").select(*_SALE))
         .where(F.col("lon").isNotNull())
         .distinct()
-        .withColumn("day", F.unix_date("date_recorded"))
+        .withColumns({"market": market, "day": F.unix_date("date_recorded")})
     )
-    candidates = scratch.materialize(_candidates(sales.rows, k, max_age_days))
-    supply = scratch.lookup(_supply(sales.rows, max_age_days))
-    searches = candidates.where("copy_no = 1").join(supply, [*_MARKET, "day"]).where("supply > 0")
-
-    answers = []
-    is_final = F.col("comparable_count") == F.least(F.col("supply"), F.lit(k))
-    while True:
-        searched = scratch.measure(
-            _search(searches, candidates, k, max_age_days),
-            open_supply=F.sum(F.when(~is_final, F.col("supply"))),
-        )
-        answers.append(searched.rows.where(is_final))
-        if not searched.metrics["open_supply"]:
-            break
-        wider = F.least(F.col("level") + _LEVELS_PER_WIDENING, F.lit(_WIDEST))
-        can_finish = searched.metrics["open_supply"] <= FINISHING_BUDGET * sales.count
-        searches = searched.rows.where(~is_final).withColumn(
-            "level", F.lit(_WIDEST) if can_finish else wider
-        )
-
-    return (
-        sales.rows.join(union_all(answers), _SEARCH, "left")
-        .fillna({"comparable_count": 0})
-        .select(*_SALE, "comparable_count", "comparable_median", "farthest_km")
+    index = _Index.build(sales, k, max_age_days)
+    found = index.search(index.searches_at_home())
+    if index.tiling.levels:
+        at_home = scratch.materialize(found.withColumnRenamed("tile", "home"))
+        visits = index.visits(_with_safe_radius(at_home, index)).where("tile != home")
+        found = index.best_of(union_all([at_home, index.search(visits)]))
+
+    count = F.coalesce(F.size("nearest"), F.lit(0))
+    prices = F.sort_array("nearest.price")
+    middle_two = [F.get(prices, ((count + step) / 2).cast("int")) for step in (-1, 0)]
+    return sales.rows.join(found, _SEARCH, "left").select(
+        *_SALE,
+        count.alias("comparable_count"),
+        (sum(middle_two) / 2).cast("decimal(13,3)").alias("comparable_median"),
+        geo.arc_km(F.array_max("nearest.chord")).alias("farthest_km"),
     )
 
 
-def _supply(sales: DataFrame, max_age_days: int) -> DataFrame:
-    """Per market and day, how many sales are recent enough to compare with, at any distance."""
-    recent = Window.partitionBy(*_MARKET).orderBy("day").rangeBetween(-max_age_days, -1)
-    daily = sales.groupBy(*_MARKET, "day").count()
-    return daily.select(*_MARKET, "day", F.sum("count").over(recent).alias("supply"))
+@dataclass(frozen=True)
+class _Index:
+    """The sales that can be a comparable, and the tiles into which they are cut."""
 
+    sales: scratch.Measured
+    tiling: tiles.Tiling
+    k: int
+    max_age_days: int
 
-def _candidates(sales: DataFrame, k: int, max_age_days: int) -> DataFrame:
-    """The sales that can be a comparable, with the `last_day` they can be one and a search `level`.
+    @classmethod
+    def build(cls, sales: scratch.Measured, k: int, max_age_days: int) -> _Index:
+        """Of the sales at one point on one day, only the `k` cheapest can ever be chosen.
 
-    Sales at one point are equally far from everything, so only its `k` preferred ones ever matter.
-    That keeps a point shared by millions of sales as cheap as any other.
-    """
-    cheapest_first = Window.partitionBy(*_SEARCH).orderBy("sale_amount")
-    contenders = (
-        sales.select(*_SEARCH, "sale_amount", F.row_number().over(cheapest_first).alias("copy_no"))
-        .where(F.col("copy_no") <= k)
-        .withColumns(
-            {
-                "block": _block(F.col("day"), max_age_days),
-                "curve": geo.z_order(F.col("lon"), F.col("lat")),
-                "preference": -F.col("copy_no"),
-            }
+        That bounds even the tile of a point that millions of sales share.
+        """
+        place = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy("price"))
+        contenders = scratch.measure(
+            sales.rows.select(*_SEARCH, F.col("sale_amount").cast("double").alias("price"))
+            .withColumn("place", place)
+            .where(F.col("place") <= k)
         )
-    )
-    keys, order = [*_MARKET, "block"], ["curve", "lon", "lat", "day", "preference"]
-
-    def look_along_curve(rows: DataFrame) -> DataFrame:
-        window = piece_window(rows, keys, order)
-        lon, lat = F.col("lon"), F.col("lat")
-
-        def distance_to(offset: int) -> Column:
-            other = (F.lead(axis, offset).over(window) for axis in (lon, lat))
-            return geo.distance_km(lon, lat, *other)
-
-        radius = F.least(distance_to(-2 * k), distance_to(2 * k), F.lit(2.0**_WIDEST))
-        same_point = (F.lead(lon, k).over(window) == lon) & (F.lead(lat, k).over(window) == lat)
-        outranked_after = F.when(same_point, F.lead("day", k).over(window))
-        return rows.withColumns(
-            {
-                "level": F.ceil(F.log2(F.greatest(radius, F.lit(2.0**_NARROWEST)))).cast("int"),
-                "last_day": F.least(F.col("day") + max_age_days, outranked_after),
-            }
+        tiling = tiles.Tiling.fit(_in_usable_blocks(contenders.rows, max_age_days))
+        return cls(contenders, tiling, k, max_age_days)
+
+    @property
+    def own_block(self) -> Column:
+        return _block_name(F.floor(F.col("day") / self.max_age_days))
+
+    def searches_at_home(self) -> DataFrame:
+        searches = self.sales.rows.where("place = 1").select(*_SEARCH, self.own_block.alias("tile"))
+        return self.tiling.locate(searches)
+
+    def visits(self, searches: DataFrame) -> DataFrame:
+        """Each search once for every `tile` within its `radius`."""
+        return self.tiling.locate(searches.withColumn("tile", self.own_block), F.col("radius"))
+
+    def search(self, visits: DataFrame) -> DataFrame:
+        """Per visit, the `nearest` sales in that tile. Many tiles share one call into Python."""
+        k, max_age_days = self.k, self.max_age_days
+        tasks = visits.sparkSession.sparkContext.defaultParallelism
+        calls = max(4 * tasks, self.sales.count // _SALES_PER_CALL)
+        sales = self.tiling.locate(_in_usable_blocks(self.sales.rows, max_age_days))
+        both = [visits.select("tile", *_SEARCH), sales.select("tile", "lon", "lat", "day", "price")]
+        return (
+            union_all(both)
+            .withColumns(geo.position_km(F.col("lon"), F.col("lat")))
+            .groupBy(F.pmod(F.xxhash64("tile"), F.lit(calls)))
+            .applyInArrow(lambda rows: nearest_in_tiles(rows, k, max_age_days), _FOUND)
         )
 
-    return apply_in_pieces(scratch.materialize(contenders), keys, order, look_along_curve).select(
-        *_SEARCH, "sale_amount", "copy_no", "last_day", "level"
-    )
-
-
-def _search(searches: DataFrame, candidates: DataFrame, k: int, max_age_days: int) -> DataFrame:
-    """Every search with the figures of the up to `k` comparables within its radius."""
-    radius = F.pow(2.0, "level")
-    position = geo.position_km(F.col("lon"), F.col("lat"))
-    grid = [*_MARKET, "block", "level"]
-
-    def cell(coordinate: Column) -> Column:
-        # Cells are as wide as a search, which so touches two per axis. One holds the whole earth.
-        return F.when(F.col("level") < _WIDEST, F.floor(coordinate / (2 * radius))).otherwise(0)
-
-    searches = searches.select(
-        *_SEARCH, "supply", "level", _block(F.col("day"), max_age_days).alias("block")
-    )
-    probes = searches.withColumns(position)
-    for axis in position:
-        touched = F.sequence(cell(F.col(axis) - radius), cell(F.col(axis) + radius))
-        probes = probes.withColumn(f"cell_{axis}", F.explode(touched))
-
-    usable_in = F.sequence(*(_block(F.col(day), max_age_days) for day in ("day", "last_day")))
-    offers = (
-        candidates.drop("level")
-        .withColumn("block", F.explode(usable_in))
-        .withColumns(position)
-        .join(scratch.lookup(searches.select(*grid).distinct()), [*_MARKET, "block"])
-        .select(
-            *grid,
-            *[cell(F.col(axis)).alias(f"cell_{axis}") for axis in position],
-            *[F.col(name).alias(f"their_{name}") for name in ("lon", "lat", "day", *position)],
-            "last_day",
-            "sale_amount",
+    def best_of(self, found: DataFrame) -> DataFrame:
+        """Merge each search's results. Its best `k` sales are in the `k` with the best first sale."""
+        place = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy(F.get("nearest", 0)))
+        merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, self.k)
+        return (
+            found.where(F.size("nearest") > 0)
+            .select(*_SEARCH, "nearest", place.alias("place"))
+            .where(F.col("place") <= self.k)
+            .groupBy(*_SEARCH)
+            .agg(merged.alias("nearest"))
         )
-    )
 
-    # The chord is cheap and never longer than the arc, so it rules most pairs out first.
-    chord_squared = sum(F.pow(F.col(axis) - F.col(f"their_{axis}"), 2) for axis in position)
-    distance = geo.distance_km(*map(F.col, ("lon", "lat", "their_lon", "their_lat")))
-    nearest_first = Window.partitionBy(*_SEARCH).orderBy(
-        F.asc_nulls_last("distance"), F.desc("their_day"), "sale_amount"
-    )
-    in_reach = (
-        probes.withColumn("radius", radius)
-        .join(offers.hint("merge"), [*grid, *[f"cell_{axis}" for axis in position]])
-        .where("their_day < day AND day <= last_day")
-        .where(chord_squared <= F.col("radius") * F.col("radius"))
-        .select(*_SEARCH, "supply", "level", "their_day", "sale_amount", distance.alias("distance"))
-    )
-    prices, count = F.col("prices"), F.col("comparable_count")
-    middle_two = (F.get(prices, ((count + step) / 2).cast("int")) for step in (-1, 0))
-    return (
-        union_all([in_reach, searches.drop("block")])
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= k)
-        .groupBy(*_SEARCH, "supply", "level")
-        .agg(
-            F.count("distance").cast("int").alias("comparable_count"),
-            F.sort_array(F.collect_list("sale_amount")).alias("prices"),
-            F.max("distance").alias("farthest_km"),
+    def supply(self) -> DataFrame:
+        """Per market and day: the sales recent enough to use, and those in the blocks around it."""
+        days = Window.partitionBy("market").orderBy("day")
+        recent = days.rangeBetween(-self.max_age_days, -1)
+        around = days.rangeBetween(-2 * self.max_age_days, self.max_age_days)
+        return (
+            self.sales.rows.groupBy("market", "day")
+            .count()
+            .select(
+                "market",
+                "day",
+                F.sum("count").over(recent).alias("supply"),
+                F.sum("count").over(around).alias("sales_around"),
+            )
         )
-        .withColumn("comparable_median", (sum(middle_two) / 2).cast("decimal(13,3)"))
-        .drop("prices")
-    )
 
 
-def _block(day: Column, days_per_block: int) -> Column:
-    return F.floor(day / days_per_block).cast("int")
+def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
+    """The searches of divided blocks, each with a `radius` that surely holds its comparables."""
+    columns = [*_SEARCH, "home"]
+    reach = geo.arc_km(F.array_max("nearest.chord")).alias("radius")
+    divided = at_home.where(F.col("home") != index.own_block)
+    is_full = F.size("nearest") == index.k
+    bounded = [divided.where(is_full).select(*columns, reach)]
+
+    is_complete = F.size("nearest").eqNullSafe(F.least(F.col("supply"), F.lit(index.k)))
+    tried = divided.where(~is_full).join(index.supply(), ["market", "day"]).where("supply > 0")
+    radius = _FIRST_RADIUS_KM
+    while True:
+        tried = scratch.measure(tried, cost=F.sum(F.when(~is_complete, F.col("sales_around"))))
+        bounded.append(tried.rows.where(is_complete).select(*columns, reach))
+        short = tried.rows.where(~is_complete).drop("nearest")
+        visits_everywhere = (tried.metrics["cost"] or 0) / tiles.POINTS_PER_TILE
+        if visits_everywhere <= VISITS_PER_SALE * index.sales.count:
+            everywhere = short.select(*columns, F.lit(_WHOLE_EARTH_KM).alias("radius"))
+            return union_all([*bounded, everywhere])
+        found = index.search(index.visits(short.withColumn("radius", F.lit(radius))))
+        tried = short.join(index.best_of(found), _SEARCH, "left")
+        radius *= _WIDENING
+
+
+def _in_usable_blocks(sales: DataFrame, days_per_block: int) -> DataFrame:
+    """Each sale in its own block of days and in the next, whose searches reach back to it."""
+    block = F.floor(F.col("day") / days_per_block)
+    return sales.withColumn("tile", F.explode(F.array(_block_name(block), _block_name(block + 1))))
+
+
+def _block_name(block: Column) -> Column:
+    return F.concat_ws("/", "market", block)
