@@ -57,15 +57,16 @@ def merge_changes(lake: Lake, changes: DataFrame) -> None:
     stored = silver.where(_in_years(_years(feed))).join(keys, "filing_key", "semi")
     balances = scratch.measure(
         _balances(feed.rows, logged, stored),
-        years=_years_seen(F.col("copies") != F.col("stored_copies")),
+        years=_years_seen(F.col("is_moved")),
         new_changes=F.sum("new_changes"),
     )
 
     if balances.metrics["new_changes"]:
         unlogged = feed.rows.join(logged, "change_id", "anti")
-        lake.append(APPLIED_CHANGES, unlogged.join(balances.lookup, ["filing_key", "sale_year"]))
+        openings = balances.lookup_of("filing_key", "opening_copies")
+        lake.append(APPLIED_CHANGES, unlogged.join(openings, "filing_key"))
 
-    moved = balances.lookup.where("copies != stored_copies").select("filing_key", "copies")
+    moved = balances.lookup_of("filing_key", "copies", "is_moved").where("is_moved").drop("is_moved")
     filings = feed.rows.select(*MERGEABLE_SILVER.data_columns).distinct()
     _rewrite_years(
         lake,
@@ -187,7 +188,7 @@ def _open_silver(lake: Lake) -> DataFrame:
 
 
 def _balances(feed: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per filing in the feed: its `opening_copies`, its `stored_copies` and the `copies` due."""
+    """Per filing in the feed: its `opening_copies`, the `copies` due, and whether silver differs."""
     entries = union_all(
         [
             feed.select("filing_key", "sale_year", "change_id", "delta"),
@@ -207,6 +208,7 @@ def _balances(feed: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFram
         .agg(*carried, F.sum("delta").alias("net"), F.count_if(is_new).alias("new_changes"))
         .withColumn("opening_copies", F.coalesce("opening_copies", "stored_copies"))
         .withColumn("copies", F.greatest(F.col("opening_copies") + F.col("net"), F.lit(0)))
+        .withColumn("is_moved", F.col("copies") != F.col("stored_copies"))
     )
 
 

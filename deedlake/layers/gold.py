@@ -157,10 +157,11 @@ def monthly_mean() -> Column:
     return exact_mean(F.col("total_volume"), F.col("sales_volume"))
 
 
-def base_prices(monthly: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+def base_prices(silver: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Per property type, the price that its index calls 100, and how much that rests on."""
     return (
-        monthly.where(F.col("year") == base_year)
+        monthly_totals(silver)
+        .where((F.col("year") == base_year) & F.col("property_type").isNotNull())
         .groupBy("property_type")
         .agg(
             F.count("*").cast("int").alias("base_months"),

@@ -60,5 +60,4 @@ def property_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base price behind each type's monthly index, and the months and sales it rests on."""
-    monthly = gold.monthly_totals(silver_rows(spark, data_dir))
-    return gold.base_prices(monthly.where(F.col("property_type").isNotNull()))
+    return gold.base_prices(silver_rows(spark, data_dir))

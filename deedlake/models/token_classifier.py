@@ -58,12 +58,14 @@ class TokenClassifier:
 
         index = F.array_position(F.lit(classes), F.col("class")) - 1
         labelled = examples.withColumn("label", index).where("label >= 0")
-        # Multinomial even for two classes: in Spark 4.1 a binomial model cannot be sent to executors
-        # once the session has used an Observation.
         learner = LogisticRegression(
-            family="multinomial", weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
+            weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
         )
-        return cls(classes, learner.fit(_hashed(labelled)))
+        # A model that is read back has no training summary. In Spark 4.1 that summary cannot be sent
+        # to executors once the session has used an Observation.
+        path = scratch.new_path(rows.sparkSession, "model")
+        learner.fit(_hashed(labelled)).save(path)
+        return cls(classes, LogisticRegressionModel.load(path))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the array `probabilities`, in the order of `classes`."""

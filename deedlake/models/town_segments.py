@@ -41,7 +41,7 @@ def segment_towns(
         means=F.array(*map(F.avg, axes)),
         deviations=F.array(*map(F.stddev_pop, axes)),
     )
-    if not towns.count:
+    if not any(towns.metrics["deviations"]):
         return towns.rows.withColumn("segment", F.lit(0))
 
     position = [

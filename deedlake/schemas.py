@@ -155,7 +155,7 @@ SILVER = Table(
 # alone, and the digest finds the rows of a raw filing whose exact text was lost in typing.
 MERGEABLE_SILVER = replace(
     SILVER,
-    fields=(*SILVER.fields, Field("filing_key", "binary", "SHA-256 of the 14 raw fields")),
+    fields=(*SILVER.fields, Field("filing_key", "binary", "Digest of the 14 raw fields")),
     partition_by="sale_year",
 )
 

@@ -22,7 +22,7 @@ from deedlake.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_VALUE = 16
+_BYTES_PER_VALUE = 8
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     # A lookup too large to broadcast is joined by shuffle. Its hot keys must then be split even
     # where that costs the next step another exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share many stages; the default cache of 100 would compile each again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

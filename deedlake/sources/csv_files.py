@@ -66,7 +66,8 @@ def read_first_records(spark: SparkSession, paths: Paths, limit: int) -> DataFra
 
     Only as many files as that needs are opened, so a trial costs little on a source of any size.
     """
-    files = sorted(_file_listing(spark, paths).inputFiles(), key=_natural_order)
+    listing = _file_listing(spark, paths).select(_FILE_PATH).collect()
+    files = sorted((row.file_path for row in listing), key=_natural_order)
     if not files:
         return read_by_header(spark, paths)
 
@@ -74,10 +75,8 @@ def read_first_records(spark: SparkSession, paths: Paths, limit: int) -> DataFra
     while opened < len(files) and found < limit:
         chunk = files[opened : 2 * opened + 4]
         records = read_by_header(spark, literal_paths(chunk))
-        file_no = opened + F.array_position(F.lit(chunk), F.col("file_path"))
-        first = scratch.measure(
-            records.orderBy(file_no, "read_order").limit(limit - found)
-        )
+        file_no = F.array_position(F.lit(chunk), F.col("file_path"))
+        first = scratch.measure(records.orderBy(file_no, "read_order").limit(limit - found))
         chunks.append(first.rows)
         found, opened = found + first.count, opened + len(chunk)
     return union_all(chunks)

@@ -111,10 +111,14 @@ class Lake:
         if Location(self.spark.sparkContext, f"{self.path(table)}/*").count_matches():
             self.replace(table, self.spark.createDataFrame([], table.schema).limit(0))
 
+    def is_ready(self, table: Table) -> bool:
+        """Whether the last replacement of the table, if there was one, has finished."""
+        return self.journal(table.name).latest().get("state", "ready") == "ready"
+
     def read(self, table: Table) -> DataFrame:
         """Scan a table, refusing one whose last replacement has not finished."""
         full_name = self.declare(table)
-        if self.journal(table.name).latest().get("state", "ready") != "ready":
+        if not self.is_ready(table):
             raise UnfinishedTableError(f"{full_name} is half-written; rerun the job that writes it")
         self.spark.catalog.refreshTable(full_name)
         return self.spark.table(full_name).select(*table.columns)
@@ -128,6 +132,12 @@ class Lake:
         self.declare(table)
         return self.spark.readStream.schema(table.schema).parquet(self.path(table))
 
+    def partitions(self, table: Table) -> set[int | None]:
+        """The values of the partition column that the table holds."""
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.declare(table)}").collect()
+        values = (row.partition.partition("=")[2] for row in listing)
+        return {None if value == _NULL_PARTITION else int(value) for value in values}
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._insert(table, self._arranged(table, rows), overwrite=False)
 
@@ -217,7 +227,7 @@ class Lake:
         if table.partition_by is None:
             self._insert(table, rows, overwrite=True)
         else:
-            outdated = self._stored_partitions(table)
+            outdated = self.partitions(table)
             if partitions is not None:
                 outdated &= set(partitions)
             written = Observation()
@@ -228,18 +238,20 @@ class Lake:
                 self._drop_partition(table, value)
         self._record(table, "ready")
 
-    def _stored_partitions(self, table: Table) -> set[int | None]:
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.declare(table)}").collect()
-        values = (row.partition.partition("=")[2] for row in listing)
-        return {None if value == _NULL_PARTITION else int(value) for value in values}
-
     def _drop_partition(self, table: Table, value: int | None) -> None:
-        # Dropping a partition of an external table keeps its rows on disk, so it is emptied first.
-        name = self._full_name(table)
-        partition = f"PARTITION ({table.partition_by} = {'NULL' if value is None else value})"
-        nulls = ", ".join(["NULL"] * (len(table.fields) - 1))
-        self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
+        """Empty a partition, then drop it: dropping alone keeps an external table's rows on disk."""
+        column = table.partition_by
+        partition = f"PARTITION ({column} = {'NULL' if value is None else value})"
+        # Spark cannot empty the null partition of a numeric column, so this goes through a view
+        # that takes the column as text.
+        view = f"{self.name}_{table.name}_as_text"
+        as_text = self.spark.read.schema(f"unused int, {column} string").parquet(self.path(table))
+        folder = f"{self.path(table)}/{column}={_NULL_PARTITION if value is None else value}"
+        if Location(self.spark.sparkContext, f"{folder}/*.parquet").count_matches():
+            as_text.createOrReplaceTempView(view)
+            self.spark.sql(f"INSERT OVERWRITE {view} {partition} SELECT 0 WHERE false")
+            self.spark.catalog.dropTempView(view)
+        self.spark.sql(f"ALTER TABLE {self._full_name(table)} DROP IF EXISTS {partition}")
 
 
 def _quoted(text: str) -> str:

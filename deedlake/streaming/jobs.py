@@ -33,7 +33,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping a count of the state's rows would cost one more read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,16 +44,18 @@ def follow_csv_files(lake: Lake, folder: str, every: str | None = None) -> Strea
     The stream carries only the names of new files. Each batch of them goes through the batch
     reader, which can bind every file by its own header.
     """
+    table = tables.STREAMED_BRONZE
 
     def load(files: DataFrame, batch_id: int) -> None:
         paths = csv_files.literal_paths(row.file_path for row in files.collect())
-        if paths:
+        # Writing a finished batch again would show its rows twice to a stream on this table.
+        is_loaded = lake.is_ready(table) and batch_id in lake.partitions(table)
+        if paths and not is_loaded:
             rows = to_bronze(csv_files.read_by_header(lake.spark, paths), keep=["file_id"])
-            batch = rows.withColumn("load_no", F.lit(batch_id))
-            lake.replace(tables.STREAMED_BRONZE, batch, partitions=[batch_id])
+            lake.replace(table, rows.withColumn("load_no", F.lit(batch_id)), partitions=[batch_id])
 
     new_files = csv_files.watch_files(lake.spark, folder)
-    return _start(lake, tables.STREAMED_BRONZE, new_files.writeStream.foreachBatch(load), every)
+    return _start(lake, table, new_files.writeStream.foreachBatch(load), every)
 
 
 def follow_bronze(lake: Lake, every: str | None = None, source: Table = BRONZE) -> StreamingQuery:
