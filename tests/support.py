@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -60,10 +62,14 @@ def change(change_id: int, action: str, row: dict[str, object], batch_no: int =
     return row | header | {"change_action": action, "is_update": False}
 
 
-def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
+def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)))
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema))
 
 
 def bronze(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
@@ -83,6 +89,12 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def duck(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the extracts in a folder."""
     with duckdb.connect() as connection:
