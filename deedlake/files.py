@@ -11,7 +11,6 @@ class Location:
     """A file or folder, addressed through Spark's Hadoop configuration."""
 
     def __init__(self, context: SparkContext, path: str):
-        self._context = context
         location = context._jvm.org.apache.hadoop.fs.Path(path)
         self._system = location.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(location)
@@ -20,7 +19,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._context, f"{self}/{name}")
+        child = Location.__new__(Location)
+        child._system, child._path = self._system, self._path.suffix(f"/{name}")
+        return child
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -9,39 +9,40 @@ from pyspark.sql import functions as F
 
 from deedlake import scratch
 from deedlake.functions.calendar import period_number, period_parts
-from deedlake.functions.money import exact_price
+from deedlake.functions.money import exact_mean, exact_price, price_in_cents
 from deedlake.functions.parsing import parse_code
-from deedlake.layers.gold import by_period, price_stats
+from deedlake.layers.gold import by_period
 from deedlake.layers.silver import market_sales, priced
-from deedlake.operators.quantiles import Quantile, summarize
+from deedlake.operators.quantiles import Quantile, summarize, summarize_overlapping
 from deedlake.operators.rows import join_groups
-from deedlake.schemas import MONEY
+from deedlake.schemas import MONEY, VOLUME
 
 MIN_PEERS = 5
 FENCE_WIDTH = Decimal("1.5")
 
+_VOLUME = {"volume": (F.sum, "sale_amount")}
+
 
 def rolling_town_median(silver: DataFrame, months: int = 12) -> DataFrame:
     """Per town and month with market sales: count, volume and median over the trailing `months`."""
-    age = F.col("age")
-    in_windows = market_sales(silver).select(
-        "town",
-        "sale_amount",
-        period_number("sale_year", "sale_month", 12).alias("sold_in"),
-        F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("age"),
-    )
-    stats = price_stats(
-        in_windows.withColumn("period", F.col("sold_in") + age),
-        ["town", "period"],
-        {"month_sales": (F.sum, (age == 0).cast("int"))},
+    sales = market_sales(silver).withColumn("sold_in", period_number("sale_year", "sale_month", 12))
+
+    def in_every_window(cells: DataFrame) -> DataFrame:
+        window_ends = F.sequence("sold_in", F.col("sold_in") + months - 1)
+        return cells.withColumn("period", F.explode(window_ends))
+
+    keys = ["town", "period"]
+    windows = summarize_overlapping(
+        sales, ["town", "sold_in"], in_every_window, keys, "sale_amount", _VOLUME
     )
-    return stats.where("month_sales > 0").select(
+    months_with_sales = sales.groupBy("town", F.col("sold_in").alias("period")).count()
+    return windows.join(months_with_sales, keys).select(
         "town",
         *period_parts(F.col("period"), "month", 12),
-        "month_sales",
-        F.col("total_sales").alias("window_sales"),
-        F.col("total_volume").alias("window_volume"),
-        F.col("median").cast(MONEY).alias("window_median"),
+        F.col("count").alias("month_sales"),
+        F.col("row_count").alias("window_sales"),
+        F.col("volume").cast(VOLUME).alias("window_volume"),
+        price_in_cents(F.col("median")).alias("window_median"),
     )
 
 
@@ -52,18 +53,23 @@ def market_cube(silver: DataFrame) -> DataFrame:
     """
     bits = {"town": 4, "property_type": 2, "year": 1}
     level = F.col("rollup_level")
-    at_every_level = (
-        by_period(priced(silver))
-        .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
-        .withColumns({key: F.when(level.bitwiseAND(bit) == 0, F.col(key)) for key, bit in bits.items()})
-    )
-    return price_stats(at_every_level, ["rollup_level", *bits]).select(
-        "rollup_level",
-        *bits,
-        "total_sales",
-        "total_volume",
-        F.col("mean").cast(MONEY).alias("avg_price"),
-        F.col("median").cast(MONEY).alias("median_price"),
+    group_keys = {
+        f"group_{key}": F.when(level.bitwiseAND(bit) == 0, F.col(key)) for key, bit in bits.items()
+    }
+
+    def at_every_level(cells: DataFrame) -> DataFrame:
+        levels = F.sequence(F.lit(0), F.lit(sum(bits.values())))
+        return cells.withColumn("rollup_level", F.explode(levels)).withColumns(group_keys)
+
+    sales, keys = by_period(priced(silver)), ["rollup_level", *group_keys]
+    groups = summarize_overlapping(sales, list(bits), at_every_level, keys, "sale_amount", _VOLUME)
+    return groups.select(
+        level,
+        *[F.col(f"group_{key}").alias(key) for key in bits],
+        F.col("row_count").alias("total_sales"),
+        F.col("volume").cast(VOLUME).alias("total_volume"),
+        exact_mean(F.col("volume"), F.col("row_count")).cast(MONEY).alias("avg_price"),
+        price_in_cents(F.col("median")).alias("median_price"),
     )
 
 

@@ -31,9 +31,10 @@ def score_sales(silver: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Ri
 
     The evidence is the wording of the remarks and how far the price is from the valuation.
     """
-    amount = F.col("sale_amount")
+    amount = F.col("sale_amount").cast("double")
     tokens = F.concat(
-        words(F.concat_ws(" ", "assessor_remarks", "opm_remarks")),
+        words(F.col("assessor_remarks")),
+        words(F.col("opm_remarks")),
         categories(
             markup=binned(F.log(amount) - F.log("assessed_value"), width=0.15, limit=2.5),
             price=binned(F.log(amount), width=1, limit=17),
@@ -41,7 +42,7 @@ def score_sales(silver: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Ri
             property_type=F.col("property_type"),
         ),
     )
-    sales = priced(silver).withColumn("tokens", F.array_distinct(tokens))
+    sales = priced(silver).withColumn("tokens", tokens)
     is_test = F.col("sale_year") >= first_test_year
     classifier = TokenClassifier.fit(sales.where(~is_test), ~F.col("is_arms_length"))
 

@@ -37,7 +37,7 @@ def estimate_prices(silver: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
     depends on the year, the town, and how long ago that town last revalued. A sale without a
     valuation gets the price level of its town and types instead.
     """
-    amount, assessed = F.col("sale_amount"), F.col("assessed_value")
+    amount, assessed = F.col("sale_amount").cast("double"), F.col("assessed_value").cast("double")
     sales = market_sales(silver).withColumn(
         "cycle_year", list_year_of("date_recorded") % REVALUATION_YEARS
     )

@@ -22,7 +22,8 @@ _REGULARIZATION = 0.02
 
 def words(text: Column) -> Column:
     """The runs of letters in a text, in capitals; none for null."""
-    return F.coalesce(F.regexp_extract_all(F.upper(text), F.lit(r"\p{L}++"), 0), F.array())
+    runs = F.regexp_extract_all(F.upper(text), F.lit(r"\p{L}++"), 0)
+    return F.when(text != "", runs).otherwise(F.array())
 
 
 def categories(**values: Column) -> Column:

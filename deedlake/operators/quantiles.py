@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedlake import scratch
-from deedlake.operators.rows import join_groups
+from deedlake.operators.rows import has_at_most, join_groups, union_all
 
-MAX_VALUES_PER_GROUP = 200_000
+MAX_VALUES_PER_GROUP = 250_000
 _FIRST_BINS_PER_LOG_UNIT = 16
 _BINS_PER_REFINEMENT = 4096
 
 # An aggregate that can also merge its own partial results (sum, min or max), and its input.
 Total = tuple[Callable[[Column | str], Column], Column | str]
+Totals = Mapping[str, Total]
 
 
 @dataclass(frozen=True)
@@ -34,65 +35,159 @@ class Quantile:
     column: str
     fraction: float = 0.5
 
+    @property
+    def value(self) -> Column:
+        return F.col(self.column).cast("double")
+
 
 def summarize(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
-    totals: Mapping[str, Total] | None = None,
+    totals: Totals | None = None,
 ) -> DataFrame:
     """One row per group: `keys`, `row_count`, the `totals`, and the `quantiles` as doubles.
 
-    Positions between two values are interpolated, and null keys form groups. `rows` is read at least
-    twice, so it should be a stored table or cheap to compute.
+    Positions between two values are interpolated, and null keys form groups. A total named
+    `row_count` says how many rows each row stands for. `rows` is read several times, so it should
+    be a stored table or cheap to compute.
     """
-    clamped = join_groups(rows, _brackets(rows, keys, list(quantiles.values())), keys, "left")
-    narrowed = {}
+    if has_at_most(rows, MAX_VALUES_PER_GROUP):
+        return summarize_few_values(rows, keys, quantiles, totals)
+
+    _, weight = _with_row_count(totals)["row_count"]
+    brackets = _brackets(rows, keys, list(quantiles.values()), _as_column(weight))
+    clamped, narrowed = {}, {}
     for slot, (name, quantile) in enumerate(quantiles.items()):
-        value = F.col(quantile.column).cast("double")
-        low, high = F.col("_lows")[slot], F.col("_highs")[slot]
-        clamped = clamped.withColumn(
-            f"_clamped_{slot}", F.when(value < low, low).when(value > high, high).otherwise(value)
-        )
-        narrowed[name] = Quantile(f"_clamped_{slot}", quantile.fraction)
-    return summarize_few_values(clamped, keys, narrowed, totals)
+        value, low, high = quantile.value, F.col("_lows")[slot], F.col("_highs")[slot]
+        clamped[f"_{name}"] = F.when(value < low, low).when(value > high, high).otherwise(value)
+        narrowed[name] = Quantile(f"_{name}", quantile.fraction)
+    bracketed = join_groups(rows, brackets, keys, "left").withColumns(clamped)
+    return summarize_few_values(bracketed, keys, narrowed, totals)
 
 
 def summarize_few_values(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
-    totals: Mapping[str, Total] | None = None,
+    totals: Totals | None = None,
 ) -> DataFrame:
     """`summarize` in a single pass, for columns whose distinct values are known to be few."""
-    totals = {"row_count": (F.sum, F.lit(1)), **(totals or {})}
+    totals = _with_row_count(totals)
     values = dict.fromkeys(quantile.column for quantile in quantiles.values())
-    tally = rows.groupBy(*keys, *values).agg(
-        *[merge(column).alias(name) for name, (merge, column) in totals.items()]
-    )
+    tally = rows.groupBy(*keys, *values).agg(*_aggregates(totals))
     return tally.groupBy(*keys).agg(
-        *[merge(name).alias(name) for name, (merge, _) in totals.items()],
+        *_aggregates(_merging(totals)),
         *[
-            F.percentile(quantile.column, quantile.fraction, F.col("row_count")).alias(name)
+            F.percentile(quantile.value, quantile.fraction, F.col("row_count")).alias(name)
             for name, quantile in quantiles.items()
         ],
     )
 
 
-def _brackets(rows: DataFrame, keys: Sequence[str], quantiles: list[Quantile]) -> DataFrame:
+def summarize_overlapping(
+    rows: DataFrame,
+    cell_keys: Sequence[str],
+    spread: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    column: str,
+    totals: Totals | None = None,
+) -> DataFrame:
+    """`summarize` with the `median` of `column`, for groups that share rows, as subtotals do.
+
+    `spread` repeats a row once for each group that its `cell_keys` belong to, and adds that group's
+    `keys` as further columns. It is applied to the cells' histograms rather than to the rows. A row
+    is sent only to those groups whose median falls in its bin; for the others, its bin stands in.
+    """
+    totals, median = _with_row_count(totals), Quantile(column)
+    binned = rows.withColumn("_bin", _first_bin(median.value))
+    cells = scratch.materialize(
+        binned.groupBy(*cell_keys, "_bin").agg(F.min(column).alias(column), *_aggregates(totals))
+    )
+    merged = [F.min(column).alias(column), *_aggregates(_merging(totals))]
+    bins = (
+        spread(cells)
+        .groupBy(*keys, "_bin")
+        .agg(*merged)
+        .withColumn("_size", F.when(F.col(column).isNull(), 0).otherwise(F.col("row_count")))
+    )
+    # All bins on one side of the median act alike, so they are merged.
+    side = F.expr(
+        "CASE WHEN _size = 0 THEN 'no value' "
+        "WHEN _last < floor(_rank) THEN 'below' WHEN _first > ceil(_rank) THEN 'above' END"
+    )
+    holds_median = F.col("_side").isNull()
+    sides = scratch.measure(
+        _with_ranks(bins, keys, F.lit(median.fraction))
+        .groupBy(*keys, side.alias("_side"), F.when(side.isNull(), F.col("_bin")).alias("_bin"))
+        .agg(*merged),
+        crowd=F.max(F.when(holds_median, F.col("row_count"))),
+    )
+
+    wanted = sides.lookup_of(*keys, "_bin", "_side").where(holds_median)
+    routes = join_groups(spread(cells), wanted, [*keys, "_bin"], "semi")
+    routes = scratch.lookup(routes.select(*dict.fromkeys([*cell_keys, *keys, "_bin"])))
+    opened = join_groups(binned, routes, [*cell_keys, "_bin"]).withColumns(
+        {name: _as_column(value) for name, (_, value) in totals.items()}
+    )
+    weighted = union_all(
+        part.select(*keys, column, *totals) for part in (opened, sides.rows.where(~holds_median))
+    )
+    is_narrow = (sides.metrics["crowd"] or 0) <= MAX_VALUES_PER_GROUP
+    finish = summarize_few_values if is_narrow else summarize
+    return finish(weighted, keys, {"median": median}, _merging(totals))
+
+
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _with_row_count(totals: Totals | None) -> Totals:
+    return {"row_count": (F.sum, F.lit(1)), **(totals or {})}
+
+
+def _aggregates(totals: Totals) -> list[Column]:
+    return [aggregate(column).alias(name) for name, (aggregate, column) in totals.items()]
+
+
+def _merging(totals: Totals) -> Totals:
+    """The totals that combine partial results of `totals`."""
+    return {name: (aggregate, name) for name, (aggregate, _) in totals.items()}
+
+
+def _first_bin(value: Column) -> Column:
+    """Bins on a logarithmic scale, so that values of any magnitude and sign fall in few."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _FIRST_BINS_PER_LOG_UNIT)
+
+
+def _with_ranks(bins: DataFrame, groups: Sequence[str], fraction: Column) -> DataFrame:
+    """Add the ranks `_first` and `_last` that a bin of `_size` values holds, and the wanted one."""
+    in_order = Window.partitionBy(*groups).orderBy("_bin")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = F.sum("_size").over(in_order)
+    return bins.withColumns(
+        {
+            "_first": so_far - F.col("_size"),
+            "_last": so_far - 1,
+            "_rank": (F.sum("_size").over(whole) - 1) * fraction,
+        }
+    )
+
+
+def _brackets(
+    rows: DataFrame, keys: Sequence[str], quantiles: list[Quantile], weight: Column
+) -> DataFrame:
     """Per group, arrays `_lows` and `_highs` that enclose each quantile and few other values."""
-    samples = rows.select(
-        *keys,
-        F.posexplode(F.array(*[F.col(q.column).cast("double") for q in quantiles])).alias(
-            "_slot", "_value"
-        ),
-    ).where(F.col("_value").isNotNull())
     value, slot = F.col("_value"), F.col("_slot")
-    fractions = [float(q.fraction) for q in quantiles]
-    spacings = [_spacing(rows.schema[q.column].dataType) for q in quantiles]
+    values = rows.select(
+        *keys,
+        weight.alias("_size"),
+        F.posexplode(F.array(*[quantile.value for quantile in quantiles])).alias("_slot", "_value"),
+    ).where(value.isNotNull())
+    fractions = [float(quantile.fraction) for quantile in quantiles]
+    spacings = [_spacing(rows.schema[quantile.column].dataType) for quantile in quantiles]
 
-    magnitude = F.signum(value) * F.log1p(F.abs(value))
-    binned = samples.withColumn("_bin", F.floor(magnitude * _FIRST_BINS_PER_LOG_UNIT))
+    binned = values.withColumn("_bin", _first_bin(value))
     while True:
         found = scratch.measure(
             _bins_at_rank(binned, keys, fractions, spacings), crowd=F.max("_crowd")
@@ -107,45 +202,33 @@ def _brackets(rows: DataFrame, keys: Sequence[str], quantiles: list[Quantile]) -
             .when(value == low, 0)
             .otherwise(F.floor((value - low) / (high - low) * _BINS_PER_REFINEMENT))
         )
-        binned = join_groups(samples, brackets, keys).withColumn("_bin", finer_bin)
+        binned = join_groups(values, brackets, keys).withColumn("_bin", finer_bin)
 
 
 def _bins_at_rank(
     binned: DataFrame, keys: Sequence[str], fractions: list[float], spacings: list[float]
 ) -> DataFrame:
     """The brackets of one pass, with `_crowd`: the most distinct values that one could hold."""
-    size, least, greatest, slot = map(F.col, ("_size", "_least", "_greatest", "_slot"))
-    in_order = Window.partitionBy(*keys, slot).orderBy("_bin")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = (
-        binned.groupBy(*keys, "_slot", "_bin")
-        .agg(
-            F.count("*").alias("_size"),
-            F.min("_value").alias("_least"),
-            F.max("_value").alias("_greatest"),
-        )
-        .repartition(*keys)
-        .withColumns(
-            {
-                "_last": F.sum(size).over(in_order) - 1,
-                "_rank": (F.sum(size).over(whole) - 1) * F.lit(fractions)[slot],
-            }
-        )
+    slot, least, greatest = F.col("_slot"), F.col("_least"), F.col("_greatest")
+    histogram = binned.groupBy(*keys, "_slot", "_bin").agg(
+        F.sum("_size").alias("_size"),
+        F.min("_value").alias("_least"),
+        F.max("_value").alias("_greatest"),
     )
+    ranked = _with_ranks(histogram.repartition(*keys), [*keys, "_slot"], F.lit(fractions)[slot])
 
     # The quantile lies between the values at ranks `below` and `above`. Where such a rank is at the
     # inner edge of its bin, the value is already known and the bracket closes on it.
-    last = F.col("_last")
-    first = last - size + 1
+    first, last = F.col("_first"), F.col("_last")
     below, above = F.floor("_rank"), F.ceil("_rank")
     low = F.when(below == last, greatest).when(below.between(first, last), least)
     high = F.when(above == first, least).when(above.between(first, last), greatest)
     room = F.try_divide(high - low, F.lit(spacings)[slot]) + 1
     slots = range(len(fractions))
-    return histogram.groupBy(*keys).agg(
+    return ranked.groupBy(*keys).agg(
         F.array(*[F.max(F.when(slot == i, low)) for i in slots]).alias("_lows"),
         F.array(*[F.max(F.when(slot == i, high)) for i in slots]).alias("_highs"),
-        F.max(F.when(low < high, F.least(size, room))).alias("_crowd"),
+        F.max(F.when(low < high, F.least("_size", room))).alias("_crowd"),
     )
 
 

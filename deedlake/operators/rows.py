@@ -21,6 +21,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether there are no more than `count` rows. It stops reading as soon as it knows."""
+    return rows.select().offset(count).isEmpty()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

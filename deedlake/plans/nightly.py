@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from deedlake import schemas
 from deedlake.plans import refresh, setup
 from deedlake.plans.ingest import ingest
+from deedlake.plans.threads import side_by_side
 from deedlake.schemas import Table
 from deedlake.sources import csv_files
 from deedlake.sources.lake import Lake
 
-# The job that writes each table, in the order in which they must run.
+# The job that writes each table. Layers run in order, and the tables of one layer side by side.
 Stages = Mapping[Table, Callable[[], object]]
 
 log = logging.getLogger(__name__)
@@ -44,22 +45,27 @@ def run_stages(lake: Lake, paths: csv_files.Paths, jobs: Stages) -> list[str]:
     """Run the stages that an interrupted run over the same files left; return their tables' names.
 
     A stage is recorded only after it has finished, with the version of the table that it wrote. If
-    anything has written that table since, the stage runs again, and so do all later ones.
+    anything has written that table since, the stage runs again, and so do all later layers.
     """
     journal = lake.journal("nightly")
     source = csv_files.listing_digest(lake.spark, paths)
     last = journal.latest()
     resumable = last["finished"] if last.get("source") == source and not last["complete"] else {}
 
+    def version(table: Table) -> int:
+        return len(lake.journal(table.name))
+
     finished, ran = {}, []
-    for table, job in jobs.items():
-        versions = lake.journal(table.name)
-        if not ran and resumable.get(table.name) == len(versions):
-            log.info("Keeping %s from the interrupted run", table.name)
-        else:
-            job()
-            ran.append(table.name)
-        finished[table.name] = len(versions)
-        if ran:
+    for layer in schemas.LAYER_COMMENTS:
+        due = {}
+        for table in (table for table in jobs if table.layer == layer):
+            if not ran and resumable.get(table.name) == version(table):
+                log.info("Keeping %s from the interrupted run", table.name)
+                finished[table.name] = version(table)
+            else:
+                due[table] = jobs[table]
+        for table, _ in side_by_side(lake.spark, due):
+            finished[table.name] = version(table)
             journal.record(source=source, finished=finished, complete=len(finished) == len(jobs))
+        ran += [table.name for table in due]
     return ran

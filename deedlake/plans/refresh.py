@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from deedlake import schemas
 from deedlake.functions.text import filing_key
 from deedlake.layers import gold, reports
 from deedlake.layers.silver import STANDARD, Rules, to_silver
+from deedlake.plans.threads import side_by_side
 from deedlake.schemas import Table
 from deedlake.sources.lake import Lake
 
@@ -80,12 +80,8 @@ def refresh_gold_table(lake: Lake, table: Table, silver: DataFrame | None = None
 
 
 def refresh_gold(lake: Lake, tables: Sequence[Table] = schemas.GOLD_TABLES) -> list[GoldReport]:
-    """Rebuild gold tables from one reading of stored silver.
-
-    They are built side by side, since each ends in small stages that would leave the cluster idle.
-    """
+    """Rebuild gold tables from one reading of stored silver."""
     silver = lake.read(lake.silver)
-    in_session = inheritable_thread_target(lake.spark)
-    with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(in_session(refresh_gold_table), lake, t, silver) for t in tables]
-    return [job.result() for job in jobs]
+    jobs = {table: partial(refresh_gold_table, lake, table, silver) for table in tables}
+    done = dict(side_by_side(lake.spark, jobs))
+    return [done[table] for table in tables]

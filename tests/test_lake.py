@@ -124,16 +124,16 @@ def test_routines_need_no_arguments(lake, files):
     assert not lake.journal(schemas.MONTHLY_PRICE_INDEX.name).latest()
 
 
-@pytest.mark.parametrize("stopped_at", [0, 1, 2, 5])
-def test_nightly_run_resumes_at_the_stage_that_failed(lake, files, stopped_at):
-    table = lake.core_tables[stopped_at]
+@pytest.mark.parametrize("unfinished", [slice(0, 6), slice(1, 6), slice(2, 3), slice(5, 6)])
+def test_nightly_run_resumes_at_the_stage_that_failed(lake, files, unfinished):
+    table = lake.core_tables[unfinished.start]
     broken = {**nightly.stages(lake, files), table: lambda: fail_while_writing(lake, table)}
     with pytest.raises(PySparkException, match="disk full"):
         nightly.run_stages(lake, files, broken)
 
     reopened = Lake(lake.spark, lake.root)
     ran = nightly.run_stages(reopened, files, nightly.stages(reopened, files))
-    assert ran == [table.name for table in lake.core_tables[stopped_at:]]
+    assert ran == [table.name for table in lake.core_tables[unfinished]]
     counts = setup.table_counts(reopened, reopened.core_tables)
     assert set(bag(counts.drop("layer"))) == NIGHTLY_COUNTS
 
