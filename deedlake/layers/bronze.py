@@ -34,12 +34,12 @@ def to_bronze(
     A token counts as missing only if it fills the field before stripping. Case and leading zeros
     stay. Columns named in `keep` are passed through, ahead of the fields.
     """
-    tokens = F.lit(list(missing_tokens)).cast("array<string>")
+    tokens = [F.lit(token) for token in missing_tokens]
 
     def clean(column: str) -> Column:
         raw = F.col(column)
         text = strip(raw)
-        is_present = ~F.array_contains(tokens, raw)
+        is_present = raw.isNotNull() & ~raw.isin(tokens)
         if blank_zero and column in ZERO_MEANS_MISSING:
             is_present &= ~is_zero(text)
         return F.when(is_present, text).otherwise("").alias(column)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from deedlake import scratch
 from deedlake.functions.literals import number_array
+from deedlake.operators.rows import evaluate_once
 
 MAX_PERIODS_IN_MATRIX = 2000
 _TOLERANCE = 1e-13
@@ -70,13 +71,15 @@ def period_effects(cells: DataFrame, groups: Sequence[str], first_base_period: i
 
 def _links_in_memory(series: DataFrame, periods: np.ndarray) -> _Links:
     """Sum the link matrix over all groups in one distributed pass."""
-    weights = F.map_from_arrays("cells.period", "cells.weight")
-    row = F.transform(
-        number_array(periods, "int"),
-        lambda period: F.coalesce(F.try_element_at("weights", period), F.lit(0))
-        / F.sqrt("group_weight"),
-    )
-    vectors = series.withColumn("weights", weights).select(array_to_vector(row).alias("row"))
+
+    def entry(period: Column) -> Column:
+        return F.coalesce(F.try_element_at("weights", period), F.lit(0)) / F.sqrt("group_weight")
+
+    # A group's dense row is far larger than its stored cells, so the work is spread first.
+    spread = series.repartition(series.sparkSession.sparkContext.defaultParallelism)
+    groups = evaluate_once(spread, weights=F.map_from_arrays("cells.period", "cells.weight"))
+    row = F.transform(number_array(periods, "int"), entry)
+    vectors = groups.select(array_to_vector(row).alias("row"))
     matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(periods))
     return matrix.computeGramianMatrix().toArray().dot
 

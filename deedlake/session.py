@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The jobs share many stages; the default cache of 100 would compile each again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods above this size, which is slower than Spark's fallback.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -141,12 +141,19 @@ class Lake:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._insert(table, self._arranged(table, rows), overwrite=False)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Replace the table, or just the given partitions, by rows that come from elsewhere."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace the table by rows that come from elsewhere."""
         self.declare(table)
         arranged = self._arranged(table, rows)
         self._record(table, "writing")
-        self._overwrite(table, arranged, partitions)
+        self._overwrite(table, arranged, None)
+
+    def replace_partition(self, table: Table, rows: DataFrame, value: int) -> None:
+        """Replace one partition by rows that come from elsewhere and lack its column."""
+        self.declare(table)
+        conformed = table.conform(rows.withColumn(table.partition_by, F.lit(value)), self.as_of)
+        self._record(table, "writing")
+        self._overwrite(table, conformed, [value])
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace the table, or just the given partitions, by rows computed from the table itself.

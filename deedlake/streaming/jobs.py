@@ -52,7 +52,7 @@ def follow_csv_files(lake: Lake, folder: str, every: str | None = None) -> Strea
         is_loaded = lake.is_ready(table) and batch_id in lake.partitions(table)
         if paths and not is_loaded:
             rows = to_bronze(csv_files.read_by_header(lake.spark, paths), keep=["file_id"])
-            lake.replace(table, rows.withColumn("load_no", F.lit(batch_id)), partitions=[batch_id])
+            lake.replace_partition(table, rows, batch_id)
 
     new_files = csv_files.watch_files(lake.spark, folder)
     return _start(lake, table, new_files.writeStream.foreachBatch(load), every)

@@ -25,7 +25,7 @@ def keyed_values(spark, groups):
     return scratch.materialize(frame(spark, rows, "key string, value double"))
 
 
-@pytest.mark.parametrize(("max_values", "max_broadcast"), [(200_000, 2**26), (3, 2**26), (3, 0)])
+@pytest.mark.parametrize(("max_values", "max_broadcast"), [(10**6, 0), (999, 10**6), (3, 10**6), (3, 0)])
 def test_quantiles_are_exact(spark, monkeypatch, max_values, max_broadcast):
     monkeypatch.setattr(quantiles, "MAX_VALUES_PER_GROUP", max_values)
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", max_broadcast)
@@ -56,6 +56,31 @@ def test_quantiles_are_exact(spark, monkeypatch, max_values, max_broadcast):
             assert rows[key][name] == expected
 
 
+@pytest.mark.parametrize("max_values", [10**6, 3])
+def test_medians_of_overlapping_groups_are_exact(spark, monkeypatch, max_values):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_PER_GROUP", max_values)
+    rng = random.Random(8)
+    cells = {
+        "ab": [rng.gauss(100, 3) for _ in range(400)] + [None] * 500,
+        "bc": [rng.gauss(-100, 30) for _ in range(400)],
+        "cd": [7.0],
+        "e": [None],
+    }
+    summary = quantiles.summarize_overlapping(
+        keyed_values(spark, cells),
+        ["key"],
+        lambda rows: rows.withColumn("letter", F.explode(F.split("key", ""))),
+        ["letter"],
+        "value",
+    )
+    expected = {}
+    for letter in "abcde":
+        values = [value for key in cells if letter in key for value in cells[key]]
+        known = [value for value in values if value is not None]
+        expected[letter, len(values), statistics.median(known) if known else None] = 1
+    assert bag(summary) == expected
+
+
 def test_neighbours_of_a_hot_key_match_a_plain_window(spark, monkeypatch):
     monkeypatch.setattr(sequences, "MAX_ROWS_PER_WINDOW", 20)
     groups = {"hot": range(300), None: range(50), "cold": range(5), "single": [1]}

@@ -9,10 +9,12 @@ import pytest
 from deedlake.functions.text import filing_key
 from deedlake.incremental import merges, versions
 from deedlake.layers import gold, reports
+from deedlake.layers.bronze import to_bronze
 from deedlake.layers.silver import market_sales, to_silver
 from deedlake.plans import refresh
-from deedlake.sources import datasets
-from tests.support import change, data_dir, feed, filing, plan_of
+from deedlake.schemas import BRONZE
+from deedlake.sources import csv_files, datasets
+from tests.support import HEADER, change, data_dir, feed, filing, plan_of
 
 # The JVM never compiles a method with more bytecode than this.
 JIT_LIMIT = 8000
@@ -30,6 +32,15 @@ def test_typing_is_one_compilable_stage(raw):
     assert int(size) < JIT_LIMIT
 
 
+def test_cleaning_csv_records_is_compilable(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(HEADER)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    cleaned = BRONZE.conform(to_bronze(csv_files.read_by_header(session, str(tmp_path))))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(cleaned, "codegen"))
+    assert max(map(int, sizes)) < JIT_LIMIT
+
+
 def test_filters_on_typed_columns_do_not_repeat_the_parsing(raw):
     sales = market_sales(to_silver(raw)).where("sale_year > 2005").select("sale_year", "sale_month")
     assert plan_of(sales).count("(?!0000)") == 1

@@ -29,40 +29,56 @@ QUERIES = {
 }
 STATEMENTS = plain_sql.statements()
 
+# With limits this low, a thousand rows take the paths that are otherwise left to very large inputs.
+LOW_LIMITS = {
+    "deedlake.operators.quantiles.MAX_VALUES_PER_GROUP": 8,
+    "deedlake.operators.sequences.MAX_ROWS_PER_WINDOW": 50,
+    "deedlake.operators.clipping.MAX_VALUES_IN_ARRAY": 20,
+    "deedlake.operators.tiles.POINTS_PER_TILE": 3,
+    "deedlake.sources.landing.MAX_RECORDS_PER_PART": 25,
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data(request):
+    return request.param
+
 
 @pytest.fixture(scope="module")
-def folders(spark, tmp_path_factory):
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    write_awkward_extracts(awkward)
-    write_extracts(empty)
-    return {"sample": data_dir("sf0.001"), "awkward": str(awkward), "empty": str(empty)}
+def folder(spark, data, tmp_path_factory):
+    if data == "sample":
+        return data_dir("sf0.01")
+    path = tmp_path_factory.mktemp(data)
+    (write_awkward_extracts if data == "awkward" else write_extracts)(path)
+    return str(path)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, data, folder):
     """The selected queries, run a few at a time: on small data they mostly wait for planning."""
 
-    def run(name: str, data: str):
-        return QUERIES[name](spark, folders[data]).toArrow()
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
 
     selected = [
-        (item.callspec.params["name"], item.callspec.params["data"])
+        item.callspec.params["name"]
         for item in request.session.items
-        if getattr(item, "function", None) is test_query
+        if getattr(item, "function", None) is test_query and item.callspec.params["data"] == data
     ]
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if data == "awkward":
+            for limit, value in LOW_LIMITS.items():
+                patch.setattr(limit, value)
+        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in selected}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_query(results, folders, name, data):
-    rows = results[name, data].result()
+def test_query(results, data, folder, name):
+    rows = results[name].result()
     if name == "bronze_column_profile" and data == "empty":
         assert rows["distinct_count"].to_pylist() == [0] * 14
     elif name in STATEMENTS:
-        assert_same_rows(rows, duck(folders[data], STATEMENTS[name]))
+        assert_same_rows(rows, duck(folder, STATEMENTS[name]))
     else:
         assert bool(rows.num_rows) == (data != "empty" or name == "layer_setup")
 
