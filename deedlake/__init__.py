@@ -1,3 +1,3 @@
-"""Property-sale filings on Spark: from landed CSV files to validated sales and market statistics."""
+"""Property-sale filings on Spark: from CSV files to validated sales and market statistics."""
 
 __version__ = "0.1.0"

@@ -17,15 +17,8 @@ from deedlake.models.town_segments import segment_towns
 from deedlake.operators.rows import union_all
 from deedlake.plans import setup
 from deedlake.properties import comparables, locations, resales
-from deedlake.quality import checks, keys, profiles, spelling
-from deedlake.schemas import (
-    BRONZE,
-    MARKET_SUMMARY,
-    PROPERTY_TYPE_TRENDS,
-    SILVER,
-    TOWN_YEARLY_STATS,
-    Table,
-)
+from deedlake.quality import checks, keys, profiles, reliability, spelling
+from deedlake.schemas import BRONZE, MARKET_SUMMARY, SILVER, TOWN_YEARLY_STATS, Table
 from deedlake.sources.lake import Lake
 
 Analysis = Callable[[Lake], DataFrame]
@@ -40,10 +33,6 @@ def _stored_key_violations(lake: Lake) -> DataFrame:
     return union_all(keys.check_key(lake.read(t), t) for t in lake.core_tables if t.key)
 
 
-def _calendar_trends(silver: DataFrame) -> DataFrame:
-    return gold.with_whole_key(gold.property_type_trends(silver, "calendar"), PROPERTY_TYPE_TRENDS)
-
-
 def _resale_index(silver: DataFrame) -> DataFrame:
     return indexes.repeat_sales_index(resales.repeat_sale_pairs(silver))
 
@@ -58,6 +47,8 @@ ANALYSES: dict[str, Analysis] = {
     # Quality of the filings
     "bronze_column_profile": _on(profiles.column_profile, BRONZE),
     "town_quality_scorecard": _on(checks.town_scorecard, BRONZE),
+    "repeat_filing_impact": _on(reliability.repeat_filing_impact, BRONZE),
+    "filing_completeness": _on(reliability.filing_completeness, BRONZE),
     "quality_summary": _on(reports.quality_summary, SILVER),
     "quality_distribution": _on(reports.quality_distribution, SILVER),
     "invalid_reasons": _on(reports.invalid_reasons, SILVER),
@@ -69,7 +60,7 @@ ANALYSES: dict[str, Analysis] = {
     "top_towns_by_price": _on(reports.top_towns_by_price, TOWN_YEARLY_STATS),
     "town_growth_ranking": _on(rankings.growth_ranking, TOWN_YEARLY_STATS),
     "property_type_distribution": _on(reports.property_type_distribution, SILVER),
-    "trends_calendar_growth": _on(_calendar_trends, SILVER),
+    "trends_calendar_growth": _on(indexes.calendar_trends, SILVER),
     "index_base_prices": _on(gold.base_prices, SILVER),
     "price_index_calendar": _on(indexes.calendar_index, SILVER),
     "town_price_index": _on(indexes.town_index, SILVER),
@@ -81,6 +72,7 @@ ANALYSES: dict[str, Analysis] = {
     "price_outliers": _on(distributions.price_outliers, SILVER),
     "non_use_code_discounts": _on(distributions.non_use_code_discounts, SILVER, TOWN_YEARLY_STATS),
     "assessment_ratio_study": _on(assessments.ratio_study, SILVER),
+    "assessment_by_price_band": _on(assessments.ratio_by_price_band, SILVER),
     "trimmed_sales_ratio": _on(assessments.trimmed_sales_ratio, SILVER),
     "approx_price_quantiles": _on(sketches.price_quantiles, SILVER),
     "approx_distinct_properties": _on(sketches.distinct_properties, SILVER),

@@ -117,7 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--limit", type=int, default=0, help="load only the first records")
     load.add_argument(
-        "--trial", dest="limit", action="store_const", const=TRIAL_LIMIT, help=f"--limit {TRIAL_LIMIT}"
+        "--trial",
+        dest="limit",
+        action="store_const",
+        const=TRIAL_LIMIT,
+        help=f"the same as --limit {TRIAL_LIMIT}",
     )
     whole_run = command(
         "nightly",
@@ -127,13 +131,14 @@ def _parser() -> argparse.ArgumentParser:
     for reader in (load, whole_run):
         reader.add_argument("paths", nargs="+", help="files, folders or glob patterns")
         reader.add_argument(
-            "--single-line", action="store_true", help="no field has a line break: split large files"
+            "--single-line", action="store_true", help="split large files without line breaks"
         )
 
     command("silver", "replace silver from bronze", _silver).add_argument(
         "--lenient", action="store_true", help="accept a blank town"
     )
-    which = command("gold", "replace the gold tables from silver", _gold).add_mutually_exclusive_group()
+    gold = command("gold", "replace the gold tables from silver", _gold)
+    which = gold.add_mutually_exclusive_group()
     which.add_argument("--table", action="append", choices=[table.name for table in GOLD_TABLES])
     which.add_argument("--short", action="store_true", help="only towns, and trends without growth")
 

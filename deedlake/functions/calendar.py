@@ -34,5 +34,5 @@ def utc_date(timestamp: Column | str) -> Column:
 
 
 def list_year_of(day: Column | str) -> Column:
-    """The assessment year in which a day falls; it is named after the calendar year it starts in."""
+    """The assessment year of a day, named after the calendar year in which it starts."""
     return F.year(day) - (F.month(day) < LIST_YEAR_FIRST_MONTH).cast("int")

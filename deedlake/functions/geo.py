@@ -55,7 +55,7 @@ def arc_km(chord_km: Column) -> Column:
 
 
 def reach_in_degrees(lon: Column, lat: Column, radius_km: Column) -> dict[str, Column]:
-    """How far a circle extends in `lon` and `lat`: over all longitudes if at a pole or date line."""
+    """How far a circle extends in `lon` and `lat`: all the way at a pole or the date line."""
     north = F.degrees(radius_km / EARTH_RADIUS_KM) + _MARGIN_DEGREES
     east = F.degrees(F.asin(F.sin(F.radians(north)) / F.cos(F.radians(lat))))
     is_plain = (F.abs(lat) + north < 90) & (F.abs(lon) + east < 180)

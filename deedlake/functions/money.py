@@ -27,7 +27,7 @@ def volume_of(amounts: Column | str) -> Column:
 
 
 def exact_price(quantile: Column) -> Column:
-    """Recover a median or quartile of prices from its double: it is a multiple of a quarter cent."""
+    """Recover a median or quartile of prices, a multiple of a quarter cent, from its double."""
     return quantile.cast("decimal(14,4)")
 
 

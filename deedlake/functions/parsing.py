@@ -53,7 +53,7 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_code(text: Column) -> Column:
-    """The number of up to nine digits that a non-use code starts with, as in `02 - Lender resale`."""
+    """The leading number of a non-use code, up to nine digits, as in `02 - Lender resale`."""
     digits = F.regexp_extract(text, r"\A *+(\d{1,9}+)(?!\d)", 1)
     return F.nullif(digits, F.lit("")).cast("int")
 

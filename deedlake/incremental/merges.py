@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def typed_changes(changes: DataFrame) -> DataFrame:
-    """The inserts and deletes of a feed as silver rows, with `change_id` and a `delta` of 1 or -1."""
+    """A feed's inserts and deletes as silver rows, with `change_id` and a `delta` of 1 or -1."""
     action = F.col("change_action")
     delta = F.when(action == "INSERT", 1).otherwise(-1).alias("delta")
     known = changes.where(action.isin("INSERT", "DELETE"))
@@ -66,7 +66,8 @@ def merge_changes(lake: Lake, changes: DataFrame) -> None:
         openings = balances.lookup_of("filing_key", "opening_copies")
         lake.append(APPLIED_CHANGES, unlogged.join(openings, "filing_key"))
 
-    moved = balances.lookup_of("filing_key", "copies", "is_moved").where("is_moved").drop("is_moved")
+    due = balances.lookup_of("filing_key", "copies", "is_moved")
+    moved = due.where("is_moved").drop("is_moved")
     filings = feed.rows.select(*MERGEABLE_SILVER.data_columns).distinct()
     _rewrite_years(
         lake,
@@ -127,10 +128,8 @@ def upsert(lake: Lake, increment: DataFrame) -> DataFrame:
         to_silver(latest_filings(increment), keep=[filing_key()]), years=_years_seen()
     )
     serials = winners.lookup_of("serial_number")
-    replaced = scratch.measure(
-        silver.join(serials, "serial_number", "semi").select("serial_number", "sale_year").distinct(),
-        years=_years_seen(),
-    )
+    matches = silver.join(serials, "serial_number", "semi").select("serial_number", "sale_year")
+    replaced = scratch.measure(matches.distinct(), years=_years_seen())
     kept = silver.join(serials, "serial_number", "anti")
     _rewrite_years(lake, _years(winners) | _years(replaced), kept=kept, added=winners.rows)
 
@@ -188,7 +187,7 @@ def _open_silver(lake: Lake) -> DataFrame:
 
 
 def _balances(feed: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per filing in the feed: its `opening_copies`, the `copies` due, and whether silver differs."""
+    """Per filing in the feed: `opening_copies`, the `copies` due, and whether silver differs."""
     entries = union_all(
         [
             feed.select("filing_key", "sale_year", "change_id", "delta"),

@@ -21,7 +21,7 @@ def net_copies(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The INSERT and DELETE rows that turn one bronze snapshot into another, audit columns aside."""
+    """The INSERT and DELETE rows that turn one bronze snapshot into another."""
     moved = net_copies(old.select(*SALE_COLUMNS), new.select(*SALE_COLUMNS)).select(
         F.when(F.col("net") > 0, "INSERT").otherwise("DELETE").alias("change_action"),
         *SALE_COLUMNS,

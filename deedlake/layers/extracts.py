@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake import scratch
-from deedlake.layers.silver import to_silver
+from deedlake.layers.silver import market_sales, priced, to_silver
 from deedlake.sources import datasets
 
 # What `valid`, `priced` and `market_sales` look at.
@@ -33,3 +33,20 @@ def stored_silver(
     silver = silver_rows(spark, data_dir)
     needed = only(silver) if only else silver
     return scratch.materialize(needed.select(*_FILTER_COLUMNS, *columns))
+
+
+def silver_for_town_stats(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """What the town statistics read of silver, for all years or for one."""
+
+    def needed(silver: DataFrame) -> DataFrame:
+        sales = market_sales(silver)
+        return sales if year is None else sales.where(sales.sale_year == year)
+
+    columns = ("town", "sale_year", "assessed_value", "sales_ratio")
+    return stored_silver(spark, data_dir, *columns, only=needed)
+
+
+def silver_for_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quarterly trends read of silver."""
+    columns = ("property_type", "residential_type", "sale_year", "sale_quarter")
+    return stored_silver(spark, data_dir, *columns, only=priced)

@@ -243,7 +243,7 @@ def market_summary(silver: DataFrame) -> DataFrame:
 
 
 def typed_metrics(summary: DataFrame) -> DataFrame:
-    """`market_summary` with the variant spread over plain columns, for tools that cannot read one."""
+    """`market_summary` in plain columns, for tools that cannot read a variant."""
     return summary.select(
         "metric_name",
         F.try_variant_get("metric_value", "$", _METRIC_NUMBER).alias("metric_number"),

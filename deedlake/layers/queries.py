@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedlake.layers import gold, reports
-from deedlake.layers.extracts import silver_rows, stored_silver
-from deedlake.layers.silver import market_sales
+from deedlake.layers.extracts import silver_for_town_stats, silver_rows
 from deedlake.sources import datasets
 
 
@@ -43,13 +41,7 @@ def top_towns_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_towns_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most expensive towns of the report year."""
-
-    def in_report_year(silver: DataFrame) -> DataFrame:
-        return market_sales(silver).where(F.col("sale_year") == reports.REPORT_YEAR)
-
-    silver = stored_silver(
-        spark, data_dir, "town", "sale_year", "assessed_value", "sales_ratio", only=in_report_year
-    )
+    silver = silver_for_town_stats(spark, data_dir, reports.REPORT_YEAR)
     return reports.top_towns_by_price(gold.town_yearly_stats(silver))
 
 

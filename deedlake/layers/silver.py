@@ -58,7 +58,8 @@ def to_silver(
 ) -> DataFrame:
     """One typed, flagged and scored row per bronze row that has a serial number.
 
-    Nothing is deduplicated. `keep` appends further columns of `with_checks`, or expressions on them.
+    Nothing is deduplicated. `keep` appends further columns of `with_checks`, or expressions on
+    them.
     """
     date, amount = F.col("parsed_date"), F.col("parsed_amount")
     ratio = F.col("parsed_ratio")

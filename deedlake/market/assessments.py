@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlake import scratch
+from deedlake.functions.money import exact_price
 from deedlake.layers.gold import by_period
 from deedlake.layers.silver import market_sales
 from deedlake.operators.clipping import sigma_clip
 from deedlake.operators.quantiles import Quantile, summarize
 
+MIN_SALES_FOR_BANDS = 8
+
 
 def ratio_study(silver: DataFrame) -> DataFrame:
     """The standard measures of assessment quality, per town and list year.
 
-    The median ratio is the level of assessment; `dispersion` is the coefficient of dispersion; and a
-    `price_differential` above 1 means that cheap properties are assessed more heavily than dear ones.
+    The median ratio is the level of assessment; `dispersion` is the coefficient of dispersion; and
+    a `price_differential` above 1 means that cheap properties are assessed more heavily than dear
+    ones.
     """
-    keys = ["town", "list_year"]
+    sales, keys = _with_ratio(silver), ["town", "list_year"]
     ratio, median = F.col("ratio"), F.col("median_ratio")
-    sales = (
-        market_sales(silver)
-        .where("assessed_value > 0 AND list_year IS NOT NULL")
-        .withColumn("ratio", F.expr("double(assessed_value) / double(sale_amount)"))
-    )
     medians = summarize(sales, keys, {"median_ratio": Quantile("ratio")}).drop("row_count")
     return (
         sales.join(scratch.lookup(medians), keys)
@@ -33,13 +32,33 @@ def ratio_study(silver: DataFrame) -> DataFrame:
             F.count("*").alias("total_sales"),
             F.max(median).alias("median_ratio"),
             F.avg(ratio).alias("mean_ratio"),
-            F.expr("double(sum(assessed_value)) / double(sum(sale_amount))").alias("weighted_ratio"),
+            (F.sum("assessed_value") / F.sum("sale_amount").cast("double")).alias("weighted_ratio"),
             (F.avg(F.abs(ratio - median) / median) * 100).alias("dispersion"),
         )
         .withColumn("price_differential", F.col("mean_ratio") / F.col("weighted_ratio"))
     )
 
 
+def ratio_by_price_band(silver: DataFrame, min_sales: int = MIN_SALES_FOR_BANDS) -> DataFrame:
+    """Per list year, how heavily each quarter of the price range is assessed, cheapest first.
+
+    A sale's `price_band` and relative ratio are taken within its own town, so towns with different
+    prices and assessment levels can be pooled. Even-handed assessment gives 1 in every band.
+    """
+    sales, keys = _with_ratio(silver), ["town", "list_year"]
+    quartiles = {f"q{number}": Quantile("sale_amount", number / 4) for number in (1, 2, 3)}
+    towns = summarize(sales, keys, {**quartiles, "median_ratio": Quantile("ratio")})
+    exceeded = [(F.col("sale_amount") > exact_price(F.col(name))).cast("int") for name in quartiles]
+    banded = sales.join(scratch.lookup(towns.where(F.col("row_count") >= min_sales)), keys).select(
+        "list_year",
+        (sum(exceeded) + 1).alias("price_band"),
+        (F.col("ratio") / F.col("median_ratio")).alias("relative_ratio"),
+    )
+    return summarize(
+        banded, ["list_year", "price_band"], {"median_relative_ratio": Quantile("relative_ratio")}
+    ).withColumnRenamed("row_count", "total_sales")
+
+
 def trimmed_sales_ratio(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """The mean filed ratio per town and year, before and after removing slips of the pen."""
     ratios = by_period(market_sales(silver)).where("sales_ratio > 0")
@@ -52,3 +71,12 @@ def trimmed_sales_ratio(silver: DataFrame, sigmas: float = 3.0) -> DataFrame:
         F.col("kept_mean").alias("trimmed_mean"),
         F.col("passes").alias("rounds"),
     )
+
+
+def _with_ratio(silver: DataFrame) -> DataFrame:
+    """The assessed market sales with their `ratio` worked out anew; filed ratios can be stale."""
+    return (
+        market_sales(silver)
+        .where("assessed_value > 0 AND list_year IS NOT NULL")
+        .withColumn("ratio", F.expr("double(assessed_value) / double(sale_amount)"))
+    )

@@ -49,7 +49,8 @@ def rolling_town_median(silver: DataFrame, months: int = 12) -> DataFrame:
 def market_cube(silver: DataFrame) -> DataFrame:
     """Price statistics for every subset of town, property type and year.
 
-    `rollup_level` is Spark's grouping id: 4 if town is rolled up, 2 for the type and 1 for the year.
+    `rollup_level` is Spark's grouping id: 4 if town is rolled up, 2 for the type and 1 for the
+    year.
     """
     bits = {"town": 4, "property_type": 2, "year": 1}
     level = F.col("rollup_level")
@@ -74,11 +75,12 @@ def market_cube(silver: DataFrame) -> DataFrame:
 
 
 def seasonal_pattern(silver: DataFrame) -> DataFrame:
-    """Per property type and calendar month: its sales and median price against a typical month's."""
+    """Per property type and calendar month: sales and median price against a typical month."""
     sales = by_period(priced(silver)).where(F.col("property_type").isNotNull())
     # Each sale counts in its month and, under a null month, in its whole year.
     twice = sales.withColumn("month", F.explode(F.array("month", F.lit(None))))
-    medians = summarize(twice, ["property_type", "year", "month"], {"median": Quantile("sale_amount")})
+    keys = ["property_type", "year", "month"]
+    medians = summarize(twice, keys, {"median": Quantile("sale_amount")})
 
     is_whole_year = F.col("month").isNull()
     year_median = F.max(F.when(is_whole_year, F.col("median"))).over(

@@ -11,7 +11,12 @@ from deedlake.layers import gold
 from deedlake.layers.gold import BASE_YEAR
 from deedlake.layers.silver import market_sales
 from deedlake.operators.period_effects import period_effects
-from deedlake.schemas import MONEY, MONTHLY_PRICE_INDEX
+from deedlake.schemas import MONEY, MONTHLY_PRICE_INDEX, PROPERTY_TYPE_TRENDS
+
+
+def calendar_trends(silver: DataFrame) -> DataFrame:
+    """The quarterly trends, with growth against the same quarter of the year before."""
+    return gold.with_whole_key(gold.property_type_trends(silver, "calendar"), PROPERTY_TYPE_TRENDS)
 
 
 def calendar_index(silver: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
@@ -75,15 +80,16 @@ def mix_adjusted_index(silver: DataFrame, first_base_year: int = BASE_YEAR) -> D
         .groupBy(*segment, period_number("sale_year", "sale_month", 12).alias("period"))
         .agg(F.count("*").alias("weight"), F.sum(F.log("sale_amount")).alias("total"))
     )
-    return _as_index(period_effects(cells, segment, first_base_year * 12), "month", 12, "sales_volume")
+    effects = period_effects(cells, segment, first_base_year * 12)
+    return _as_index(effects, "month", 12, "sales_volume")
 
 
 def repeat_sales_index(pairs: DataFrame, first_base_year: int = BASE_YEAR) -> DataFrame:
     """A quarterly index from resales of the same property (Bailey, Muth and Nourse, 1963).
 
     `pairs` are the rows of `deedlake.properties.resales.repeat_sale_pairs`. Regressing a pair's log
-    gain on its two quarters is the same as observing 0 in the first and the gain in the second, with
-    a free level per pair. Pairs between the same two quarters can share that level.
+    gain on its two quarters is the same as observing 0 in the first and the gain in the second,
+    with a free level per pair. Pairs between the same two quarters can share that level.
     """
     bought, sold = (F.year(day) * 4 + F.quarter(day) - 1 for day in ("prior_date", "date_recorded"))
     holdings = (

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.layers import gold
-from deedlake.layers.extracts import silver_rows, stored_silver
+from deedlake.layers.extracts import silver_for_trends, silver_rows, stored_silver
 from deedlake.layers.silver import market_sales, priced
 from deedlake.market import assessments, distributions, indexes, rankings, sketches
 from deedlake.properties.resales import repeat_sale_pairs
-from deedlake.schemas import PROPERTY_TYPE_TRENDS
+
+_ASSESSMENT_COLUMNS = ("town", "list_year", "assessed_value")
 
 
 def trends_calendar_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly trends, with growth against the same quarter of the year before."""
-    columns = ("property_type", "residential_type", "sale_year", "sale_quarter")
-    silver = stored_silver(spark, data_dir, *columns, only=priced)
-    return gold.with_whole_key(gold.property_type_trends(silver, "calendar"), PROPERTY_TYPE_TRENDS)
+    return indexes.calendar_trends(silver_for_trends(spark, data_dir))
 
 
 def price_index_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +76,16 @@ def non_use_code_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and evenness of assessments per town and list year."""
-    silver = stored_silver(spark, data_dir, "town", "list_year", "assessed_value", only=market_sales)
+    silver = stored_silver(spark, data_dir, *_ASSESSMENT_COLUMNS, only=market_sales)
     return assessments.ratio_study(silver)
 
 
+def assessment_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cheap properties are assessed more heavily than dear ones, per list year."""
+    silver = stored_silver(spark, data_dir, *_ASSESSMENT_COLUMNS, only=market_sales)
+    return assessments.ratio_by_price_band(silver)
+
+
 def trimmed_sales_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean filed ratio per town and year, without outliers."""
     silver = stored_silver(spark, data_dir, "town", "sale_year", "sales_ratio", only=market_sales)

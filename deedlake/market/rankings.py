@@ -9,11 +9,12 @@ from deedlake.functions.calendar import periods_ago
 
 
 def growth_ranking(town_stats: DataFrame) -> DataFrame:
-    """Per town and year: growth of the median price, its rank, the rising streak and the drawdown."""
+    """Per town and year: growth of the median price, its rank, streak and fall from the peak."""
     year, median, earlier = F.col("year"), F.col("median_sale_price"), F.col("earlier")
     history = Window.partitionBy("town").orderBy(year)
     peak = F.max(median).over(history)
-    last_year_without_rise = F.max(F.when(earlier.isNull() | (median <= earlier), year)).over(history)
+    did_not_rise = earlier.isNull() | (median <= earlier)
+    last_year_without_rise = F.max(F.when(did_not_rise, year)).over(history)
     rank = F.rank().over(Window.partitionBy(year).orderBy(F.desc_nulls_last("growth_pct")))
     return (
         town_stats.withColumn("earlier", periods_ago(median, 1, history))

@@ -33,7 +33,9 @@ class NestedEffects:
     residuals: list[DataFrame]
 
     @classmethod
-    def fit(cls, rows: DataFrame, target: Column, year: str, groups: Sequence[str]) -> NestedEffects:
+    def fit(
+        cls, rows: DataFrame, target: Column, year: str, groups: Sequence[str]
+    ) -> NestedEffects:
         """Learn from the rows that have both a target and a year."""
         cells = scratch.materialize(
             rows.where(target.isNotNull() & F.col(year).isNotNull())
@@ -76,4 +78,5 @@ def _year_level(year: Column, per_year: Sequence[tuple[int, int, float]]) -> Col
     first, last = int(years[0]), int(years[-1])
     levels = number_array(np.interp(np.arange(first, last + 1), years, totals / rows))
     nearest = F.least(F.greatest(year, F.lit(first)), F.lit(last))
-    return F.when(year.isNull(), float(totals.sum() / rows.sum())).otherwise(levels[nearest - first])
+    overall = float(totals.sum() / rows.sum())
+    return F.when(year.isNull(), overall).otherwise(levels[nearest - first])

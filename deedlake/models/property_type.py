@@ -56,6 +56,7 @@ def impute_types(silver: DataFrame) -> ImputedTypes:
         .groupBy("town", "address_key")
         .agg(F.min("property_type").alias("address_type"), F.max("property_type").alias("rival"))
         .where("address_type = rival")
+        .drop("rival")
     )
     likeliest = F.try_element_at(
         F.lit(classifier.classes).cast("array<string>"),
@@ -64,7 +65,7 @@ def impute_types(silver: DataFrame) -> ImputedTypes:
     predicted = scratch.measure(
         classifier.with_probabilities(described.where(~is_training))
         .withColumn("likeliest_type", likeliest)
-        .join(unanimous, ["town", "address_key"], "left")
+        .join(scratch.lookup(unanimous), ["town", "address_key"], "left")
         .select(
             "serial_number",
             "town",

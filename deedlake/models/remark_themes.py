@@ -1,8 +1,8 @@
 """Discover what the remarks keep saying, and what that means for a sale.
 
-Remarks are strung together from stock phrases, so themes are mined rather than modelled. Each remark
-is cut at its punctuation, the phrases that recur are kept, and phrases that nearly always stand next
-to each other, like "vacant" and "pipes drained", are united in one theme.
+Remarks are strung together from stock phrases, so themes are mined rather than modelled. Each
+remark is cut at its punctuation, the phrases that recur are kept, and phrases that nearly always
+stand next to each other, like "vacant" and "pipes drained", are united in one theme.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ _THEME = ["source", "theme"]
 def discover_themes(silver: DataFrame) -> DataFrame:
     """One row per theme of each remarks column.
 
-    `mentions` counts the silver rows that have the theme, and `coded_pct` is how many of them carry a
-    non-use code. `top_code` is their commonest code number, `top_code_pct` its share of the mentions,
-    and `top_code_lift` that share over the code's share of all silver rows. `median_price` and
-    `median_price_to_assessed` are exact and cover the priced sales among the mentions.
+    `mentions` counts the silver rows that have the theme, and `coded_pct` is how many of them carry
+    a non-use code. `top_code` is their commonest code number, `top_code_pct` its share of the
+    mentions, and `top_code_lift` that share over the code's share of all silver rows.
+    `median_price` and `median_price_to_assessed` are exact and cover the priced sales among the
+    mentions.
     """
     price = F.when(F.col("is_valid_sale") & (F.col("sale_amount") > 0), F.col("sale_amount"))
     assessed = F.col("assessed_value").cast("double")
@@ -91,7 +92,7 @@ def _themes_of_phrases(remarks: scratch.Measured) -> DataFrame:
     wordings = scratch.materialize(
         remarks.rows.groupBy("source", F.array_distinct("phrases").alias("phrases")).count()
     )
-    uses = wordings.select("source", "count", "phrases", F.posexplode("phrases").alias("place", "node"))
+    uses = wordings.select("*", F.posexplode("phrases").alias("place", "node"))
     recurs = F.col("uses") >= max(MIN_REMARKS, MIN_SHARE * remarks.count)
     phrases = scratch.lookup(
         uses.groupBy("source", "node")
@@ -100,7 +101,7 @@ def _themes_of_phrases(remarks: scratch.Measured) -> DataFrame:
     )
 
     def uses_of(end: str) -> DataFrame:
-        return phrases.select("source", F.col("node").alias(end), F.col("uses").alias(f"{end}_uses"))
+        return phrases.selectExpr("source", f"node AS {end}", f"uses AS {end}_uses")
 
     either = F.col("node_uses") + F.col("other_uses") - F.col("uses")
     attached = (

@@ -33,8 +33,8 @@ class PriceEstimates:
 def estimate_prices(silver: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> PriceEstimates:
     """Learn from the market sales before `first_test_year` and estimate those from then on.
 
-    The valuation already tells one property from another. What is learned is the markup on it, which
-    depends on the year, the town, and how long ago that town last revalued. A sale without a
+    The valuation already tells one property from another. What is learned is the markup on it,
+    which depends on the year, the town, and how long ago that town last revalued. A sale without a
     valuation gets the price level of its town and types instead.
     """
     amount, assessed = F.col("sale_amount").cast("double"), F.col("assessed_value").cast("double")
@@ -62,9 +62,9 @@ def estimate_prices(silver: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -
             F.exp(estimate).alias("predicted_amount"),
         )
     )
-    result = PriceEstimates(rows, *_errors(rows, training))
-    log.info("Median relative error: model %s, baseline %s", result.model_error, result.baseline_error)
-    return result
+    model_error, baseline_error = _errors(rows, training)
+    log.info("Median relative error: model %s, baseline %s", model_error, baseline_error)
+    return PriceEstimates(rows, model_error, baseline_error)
 
 
 def _errors(estimates: DataFrame, training: DataFrame) -> tuple[float | None, float | None]:

@@ -1,4 +1,4 @@
-"""Logistic regression on hashed tokens, for rows described by words, categories and binned numbers."""
+"""Logistic regression on hashed tokens: words, categories and binned numbers."""
 
 from __future__ import annotations
 
@@ -62,8 +62,8 @@ class TokenClassifier:
         learner = LogisticRegression(
             weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
         )
-        # A model that is read back has no training summary. In Spark 4.1 that summary cannot be sent
-        # to executors once the session has used an Observation.
+        # A model that is read back has no training summary. In Spark 4.1 that summary cannot be
+        # sent to executors once the session has used an Observation.
         path = scratch.new_path(rows.sparkSession, "model")
         learner.fit(_hashed(labelled)).save(path)
         return cls(classes, LogisticRegressionModel.load(path))
@@ -77,5 +77,6 @@ class TokenClassifier:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
-    return hashing.transform(rows)
+    return HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+    ).transform(rows)

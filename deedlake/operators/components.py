@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node merges into the neighbour, or itself, that comes first in a fresh pseudo-random order. The
-graph shrinks by a constant factor per pass in expectation, however long its chains are.
+every node merges into the neighbour, or itself, that comes first in a fresh pseudo-random order.
+The graph shrinks by a constant factor per pass in expectation, however long its chains are.
 """
 
 from __future__ import annotations
@@ -61,6 +61,6 @@ def _renamed(
     rows: DataFrame, column: str, merge: scratch.Measured, scope: Sequence[str]
 ) -> DataFrame:
     """Replace each node in `column` by the one it merged into, if any."""
-    names = merge.lookup.select(*scope, F.col("node").alias(column), F.col("component").alias("_new"))
+    names = merge.lookup.toDF(*scope, column, "_new")
     joined = rows.join(names, [*scope, column], "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)

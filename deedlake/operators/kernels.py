@@ -26,10 +26,11 @@ def clip(values: np.ndarray, sigmas: float) -> tuple[int, float, int]:
 
 
 def nearest_in_tiles(rows: pa.Table, k: int, max_age_days: int) -> pa.Table:
-    """The searches among `rows`, each with `nearest`: up to `k` recent sales of its tile, best first.
+    """The searches among `rows`, each with the `k` `nearest` recent sales of its tile, in order.
 
-    Rows have a `tile`, a `day` and earth-centred `x`, `y` and `z`. Those with a `price` are the sales,
-    the others the searches. An entry of `nearest` has the `chord` to the sale, its `age` and `price`.
+    Rows have a `tile`, a `day` and earth-centred `x`, `y` and `z`. Those with a `price` are the
+    sales, the others the searches. An entry of `nearest` has the `chord` to the sale, its `age` and
+    `price`.
     """
     is_sale = rows["price"].is_valid().to_numpy()
     searches, sales = rows.filter(~is_sale), rows.filter(is_sale)

@@ -32,8 +32,8 @@ def period_effects(cells: DataFrame, groups: Sequence[str], first_base_period: i
     """Fit the model to observations already summed to one cell per group and `period`.
 
     A cell has `weight`, its number of observations, and `total`, the sum of their values. Returns
-    `period`, `weight` and `effect`. The base is the earliest period from `first_base_period` on; its
-    effect is 0, and the effect is null for periods that no chain of groups links to it.
+    `period`, `weight` and `effect`. The base is the earliest period from `first_base_period` on;
+    its effect is 0, and the effect is null for periods that no chain of groups links to it.
     """
     series = scratch.materialize(
         cells.groupBy(*groups)

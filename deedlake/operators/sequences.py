@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
@@ -26,9 +26,9 @@ def apply_in_pieces(
 ) -> DataFrame:
     """Run `transform` on the ordinary keys as they are, and on the hot keys cut into pieces.
 
-    `transform` must look along the order only through `with_neighbours`. It must give the same result
-    with or without repeats of a row: no order can cut a run of identical rows, so those of a hot key
-    are passed once.
+    `transform` must look along the order only through `with_neighbours`. It must give the same
+    result with or without repeats of a row: no order can cut a run of identical rows, so those of a
+    hot key are passed once.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = scratch.measure(sizes.where(F.col("_rows") > MAX_ROWS_PER_WINDOW), total=F.sum("_rows"))

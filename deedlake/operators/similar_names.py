@@ -4,8 +4,8 @@ Every name gets signatures such that close names must share one; an equi-join on
 candidates, and the edit distance of the whole names decides.
 
 Short names are signed by what is left after deleting up to two characters (Bocek, Hunt and Stiller,
-2007), which is very selective but quadratic in the length. Long names are signed by their thirds, of
-which two edits leave one intact (Li, Deng, Wang and Feng, 2011).
+2007), which is very selective but quadratic in the length. Long names are signed by their thirds,
+of which two edits leave one intact (Li, Deng, Wang and Feng, 2011).
 """
 
 from __future__ import annotations

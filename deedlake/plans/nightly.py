@@ -34,10 +34,11 @@ def refresh_all(lake: Lake, paths: csv_files.Paths, *, multiline: bool = True) -
 
 def stages(lake: Lake, paths: csv_files.Paths, *, multiline: bool = True) -> Stages:
     """The stages of the nightly run. Each reads the stored table of the layer before it."""
+    refresh_gold = partial(refresh.refresh_gold_table, lake)
     return {
         schemas.BRONZE: partial(ingest, lake, paths, multiline=multiline),
         lake.silver: partial(refresh.refresh_silver, lake),
-        **{table: partial(refresh.refresh_gold_table, lake, table) for table in schemas.GOLD_TABLES},
+        **{table: partial(refresh_gold, table) for table in schemas.GOLD_TABLES},
     }
 
 

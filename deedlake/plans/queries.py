@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake import schemas, scratch
-from deedlake.layers import gold
-from deedlake.layers.extracts import silver_rows, stored_silver
-from deedlake.layers.silver import market_sales, priced
+from deedlake.layers import extracts, gold
 from deedlake.plans import nightly, refresh, routines, setup
 from deedlake.plans.ingest import TRIAL_LIMIT, ingest
 from deedlake.schemas import Table
@@ -17,7 +14,6 @@ from deedlake.sources import csv_files, datasets
 from deedlake.sources.lake import Lake
 from deedlake.sources.landing import land_csv_files
 
-_TREND_COLUMNS = ("property_type", "residential_type", "sale_year", "sale_quarter")
 _DRILL_ERROR = "Stopped on purpose by the restart drill"
 
 
@@ -64,33 +60,29 @@ def silver_refresh_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def town_yearly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the yearly statistics per town."""
-    silver = stored_silver(
-        spark, data_dir, "town", "sale_year", "assessed_value", "sales_ratio", only=market_sales
-    )
-    return _rebuilt(schemas.TOWN_YEARLY_STATS, silver)
+    return _rebuilt(schemas.TOWN_YEARLY_STATS, extracts.silver_for_town_stats(spark, data_dir))
 
 
 def property_type_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the quarterly trends with their growth."""
-    silver = stored_silver(spark, data_dir, *_TREND_COLUMNS, only=priced)
-    return _rebuilt(schemas.PROPERTY_TYPE_TRENDS, silver)
+    return _rebuilt(schemas.PROPERTY_TYPE_TRENDS, extracts.silver_for_trends(spark, data_dir))
 
 
 def quarterly_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the quarterly trends by the scheduled routine, which leaves growth null."""
     lake = Lake.temporary(spark)
-    routines.rebuild_trends(lake, stored_silver(spark, data_dir, *_TREND_COLUMNS, only=priced))
+    routines.rebuild_trends(lake, extracts.silver_for_trends(spark, data_dir))
     return lake.read_data(schemas.PROPERTY_TYPE_TRENDS)
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the monthly price index."""
-    return _rebuilt(schemas.MONTHLY_PRICE_INDEX, silver_rows(spark, data_dir))
+    return _rebuilt(schemas.MONTHLY_PRICE_INDEX, extracts.silver_rows(spark, data_dir))
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the market summary, and return its metrics as plain columns."""
-    silver = stored_silver(spark, data_dir, "town", "date_recorded")
+    silver = extracts.stored_silver(spark, data_dir, "town", "date_recorded")
     return gold.typed_metrics(_rebuilt(schemas.MARKET_SUMMARY, silver))
 
 
@@ -133,7 +125,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     try:
         nightly.run_stages(lake, files, {**nightly.stages(lake, files), towns: fail_while_writing})
-    except PySparkException as error:
+    except Exception as error:
         if _DRILL_ERROR not in str(error):
             raise
     nightly.refresh_all(Lake(spark, lake.root), files)

@@ -46,7 +46,7 @@ class GoldReport:
 
 
 def store_silver(lake: Lake, bronze: DataFrame, rules: Rules = STANDARD) -> None:
-    """Replace silver by the typed rows of `bronze`, a snapshot from which a change feed restarts."""
+    """Replace silver by the typed rows of `bronze`. A change feed starts afresh from them."""
     lake.clear(schemas.APPLIED_CHANGES)
     lake.replace(lake.silver, to_silver(bronze, rules, keep=[filing_key()]))
 

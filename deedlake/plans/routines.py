@@ -28,7 +28,8 @@ def rebuild_silver(lake: Lake | None = None, bronze: DataFrame | None = None) ->
 
 def rebuild_town_stats(lake: Lake | None = None, silver: DataFrame | None = None) -> str:
     """Replace the town statistics."""
-    report = refresh.refresh_gold_table(lake or Lake.configured(), schemas.TOWN_YEARLY_STATS, silver)
+    lake = lake or Lake.configured()
+    report = refresh.refresh_gold_table(lake, schemas.TOWN_YEARLY_STATS, silver)
     return _logged(f"Town stats aggregated: {report.record_count} records")
 
 

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from deedlake import schemas
 from deedlake.operators.rows import union_all
@@ -41,8 +40,8 @@ def reset_layers(lake: Lake) -> None:
 
 
 def require_fit(lake: Lake, table: schemas.Table, source: DataFrame) -> None:
-    """Raise unless `source` has every column of the stored table, with the same type."""
-    lacking = sorted(set(lake.read(table).dtypes) - set(source.dtypes))
+    """Raise unless `source` has every column of the stored table."""
+    lacking = sorted(set(lake.read(table).columns) - set(source.columns))
     if lacking:
         raise ValueError(f"The source does not fit {table.name}; it lacks {lacking}")
 

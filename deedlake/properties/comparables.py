@@ -2,8 +2,8 @@
 
 No sale is compared with its whole market. The sales are cut into blocks of days and tiles of the
 map, each with a bounded number. Every search runs in its own tile first. The distance to its last
-comparable there bounds where a better one can be, so it then visits just the other tiles within that
-distance, which for most searches are none.
+comparable there bounds where a better one can be, so it then visits just the other tiles within
+that distance, which for most searches are none.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ class _Index:
         )
 
     def best_of(self, found: DataFrame) -> DataFrame:
-        """Merge each search's results. Its best `k` sales are in the `k` with the best first sale."""
+        """Merge a search's results. Its best `k` sales are in the `k` results that start best."""
         place = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy(F.get("nearest", 0)))
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, self.k)
         return (

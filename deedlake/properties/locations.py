@@ -56,8 +56,8 @@ def misplaced_locations(silver: DataFrame, max_km: float = MAX_KM_FROM_CENTRE) -
 def identity_groups(silver: DataFrame, max_addresses: int = MAX_ADDRESSES_PER_POINT) -> DataFrame:
     """Group the spellings of an address that are chained together by shared coordinates.
 
-    A point used by more than `max_addresses` addresses, like a town's centre, links nothing. Returns
-    each town and `address_key` with its group's first address and size.
+    A point used by more than `max_addresses` addresses, like a town's centre, links nothing.
+    Returns each town and `address_key` with its group's first address and size.
     """
     mentions = with_point(addressed(silver.where("town != ''"))).select(
         "town", "address_key", F.when(F.col("lon").isNotNull(), F.trim("location")).alias("point")
@@ -74,18 +74,18 @@ def identity_groups(silver: DataFrame, max_addresses: int = MAX_ADDRESSES_PER_PO
         .groupBy("town", "point")
         .agg(F.collect_list("address_key").alias("addresses"))
         .where(F.size("addresses").between(2, max_addresses))
-        .select("town", F.array_min("addresses").alias("node"), F.explode("addresses").alias("other"))
+        .selectExpr("town", "array_min(addresses) AS node", "explode(addresses) AS other")
     )
 
     members = connected_components(links, scope=["town"])
     groups = members.groupBy("town", "component").agg(
         F.min("node").alias("group_address"), F.count("*").alias("group_size")
     )
-    linked = members.join(groups, ["town", "component"]).withColumnRenamed("node", "address_key")
+    linked = members.join(scratch.lookup(groups), ["town", "component"])
     return (
         mentions.select("town", "address_key")
         .distinct()
-        .join(linked, ["town", "address_key"], "left")
+        .join(linked.withColumnRenamed("node", "address_key"), ["town", "address_key"], "left")
         .select(
             "town",
             "address_key",

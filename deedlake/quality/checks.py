@@ -28,7 +28,8 @@ def reconcile(bronze: DataFrame, town_stats: DataFrame) -> DataFrame:
     }
     first_exit = F.coalesce(*[F.when(taken, name) for name, taken in exits.items()])
     fates = with_checks(bronze).select(
-        F.year("parsed_date").alias("sale_year"), F.coalesce(first_exit, F.lit("gold")).alias("fate")
+        F.year("parsed_date").alias("sale_year"),
+        F.coalesce(first_exit, F.lit("gold")).alias("fate"),
     )
     published = town_stats.select(F.col("year").alias("sale_year"), "total_sales", "total_volume")
     return (
@@ -71,7 +72,7 @@ def town_scorecard(bronze: DataFrame) -> DataFrame:
 
 
 def cross_field_conflicts(silver: DataFrame, tolerance: float = RATIO_TOLERANCE) -> DataFrame:
-    """Rows whose list year contradicts their date, or whose filed ratio contradicts their amounts."""
+    """Rows whose list year contradicts their date, or whose ratio contradicts their amounts."""
     assessed, amount = F.col("assessed_value"), F.col("sale_amount")
     expected_year = list_year_of("date_recorded")
     expected_ratio = F.when(

@@ -33,9 +33,8 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     )
 
     filled = is_filled(value)
-    is_lost = F.coalesce(
-        *[F.when(name == column, filled & parse(value).isNull()) for column, parse in _PARSERS.items()]
-    )
+    lost = {column: filled & parse(value).isNull() for column, parse in _PARSERS.items()}
+    is_lost = F.coalesce(*[F.when(name == column, fails) for column, fails in lost.items()])
     top = F.min(F.when(filled, F.struct((-count).alias("rank"), value)))
     return (
         tally.union(every_field)
@@ -72,7 +71,8 @@ def file_audit(records: DataFrame) -> DataFrame:
         "file_id", csv_text.header_names(F.col("header")).alias("names")
     )
 
-    names, fields, expected = F.col("names"), F.col("fields"), F.lit(list(CSV_HEADERS.values()))
+    names, fields, count = F.col("names"), F.col("fields"), F.col("records")
+    expected = F.lit(list(CSV_HEADERS.values()))
     kinds = {
         "data_records": fields > 0,
         "empty_records": fields == 0,
@@ -84,7 +84,7 @@ def file_audit(records: DataFrame) -> DataFrame:
     return (
         shapes.join(headers, "file_id")
         .groupBy("file_id", "names")
-        .agg(*[F.sum(F.col("records") * fits.cast("int")).alias(kind) for kind, fits in kinds.items()])
+        .agg(*[F.sum(count * fits.cast("int")).alias(kind) for kind, fits in kinds.items()])
         .select(
             "file_id",
             F.size(names).alias("header_fields"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.layers import gold
 from deedlake.layers.extracts import silver_rows, stored_silver
-from deedlake.quality import checks, keys, profiles, quarantine, spelling, trial_sample
+from deedlake.quality import checks, keys, profiles, quarantine, reliability, spelling, trial_sample
 from deedlake.sources import datasets
 from deedlake.sources.lake import Lake
 
@@ -56,6 +56,16 @@ def town_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.town_variants(silver_rows(spark, data_dir))
 
 
+def repeat_filing_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much resends and corrections inflate each town's published sales and volume."""
+    return reliability.repeat_filing_impact(datasets.raw_sales(spark, data_dir))
+
+
+def filing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales had arrived one month, one quarter and one year later."""
+    return reliability.filing_completeness(datasets.raw_sales(spark, data_dir))
+
+
 def stratified_trial_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw and store a 1% extract of bronze that covers every town."""
     bronze = datasets.raw_sales(spark, data_dir)

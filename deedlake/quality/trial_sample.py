@@ -28,8 +28,8 @@ def stratified_sample(
 
     Adds `stratum_town` and `stratum_rows`. Every row gets a pseudo-random ticket from its `row_id`,
     by default its place in its Parquet file, and the lowest tickets are drawn. So copies of a row
-    are drawn independently, and partitioning has no influence. A histogram of the tickets shows which
-    narrow bins hold winners, and only those are shuffled, each on its own.
+    are drawn independently, and partitioning has no influence. A histogram of the tickets shows
+    which narrow bins hold winners, and only those are shuffled, each on its own.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")

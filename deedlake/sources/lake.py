@@ -246,16 +246,16 @@ class Lake:
         self._record(table, "ready")
 
     def _drop_partition(self, table: Table, value: int | None) -> None:
-        """Empty a partition, then drop it: dropping alone keeps an external table's rows on disk."""
+        """Empty a partition, then drop it: a drop alone keeps an external table's rows on disk."""
         column = table.partition_by
         partition = f"PARTITION ({column} = {'NULL' if value is None else value})"
         # Spark cannot empty the null partition of a numeric column, so this goes through a view
         # that takes the column as text.
         view = f"{self.name}_{table.name}_as_text"
-        as_text = self.spark.read.schema(f"unused int, {column} string").parquet(self.path(table))
         folder = f"{self.path(table)}/{column}={_NULL_PARTITION if value is None else value}"
         if Location(self.spark.sparkContext, f"{folder}/*.parquet").count_matches():
-            as_text.createOrReplaceTempView(view)
+            as_text = self.spark.read.schema(f"unused int, {column} string")
+            as_text.parquet(self.path(table)).createOrReplaceTempView(view)
             self.spark.sql(f"INSERT OVERWRITE {view} {partition} SELECT 0 WHERE false")
             self.spark.catalog.dropTempView(view)
         self.spark.sql(f"ALTER TABLE {self._full_name(table)} DROP IF EXISTS {partition}")

@@ -34,8 +34,8 @@ def land_csv_files(records: DataFrame, folder: str, records_per_part: int | None
     )
     is_header = F.col("record_no") == F.col("header_no")
     # Readers skip blank lines, so a blank header is written as the one empty field that it is.
-    header_text = F.coalesce(F.nullif("record_text", F.lit("")), F.lit('""'))
-    headers = placed.where(is_header).select("file_id", "record_no", header_text.alias("record_text"))
+    header_text = F.coalesce(F.nullif("record_text", F.lit("")), F.lit('""')).alias("record_text")
+    headers = placed.where(is_header).select("file_id", "record_no", header_text)
     part_headers = placed.select("file_id", "part").distinct().join(headers, "file_id")
 
     lines = placed.where(~is_header).select(*part_headers.columns).unionByName(part_headers)

@@ -5,8 +5,8 @@ there when started again. By default it takes what has arrived and then stops; w
 "5 minutes", it keeps running.
 
 A batch that Spark replays after a failure has no second effect. Appends go through the file sink's
-commit log, and all other writes either replace what the batch wrote before or are idempotent merges.
-A table that a stream appends to must have no other writer.
+commit log, and all other writes either replace what the batch wrote before or are idempotent
+merges. A table that a stream appends to must have no other writer.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deedlake import schemas

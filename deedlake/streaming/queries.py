@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deedlake import schemas, scratch
 from deedlake.incremental.queries import starting_lake
 from deedlake.layers import gold
-from deedlake.layers.extracts import stored_silver
-from deedlake.layers.silver import market_sales
+from deedlake.layers.extracts import silver_for_town_stats
 from deedlake.sources import datasets
 from deedlake.sources.lake import Lake
 from deedlake.sources.landing import land_csv_files
@@ -68,7 +67,8 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct filings of bronze followed by its increment."""
     lake = Lake.temporary(spark)
     waves = _by_load(datasets.raw_sales(spark, data_dir), WAVES - 1)
-    _replay_bronze(lake, [*waves, datasets.increment(spark, data_dir)], jobs.follow_distinct_filings)
+    waves.append(datasets.increment(spark, data_dir))
+    _replay_bronze(lake, waves, jobs.follow_distinct_filings)
     return lake.read_data(tables.DISTINCT_FILINGS)
 
 
@@ -82,9 +82,7 @@ def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the increment raises against the town statistics of bronze."""
     lake = Lake.temporary(spark)
-    silver = stored_silver(
-        spark, data_dir, "town", "sale_year", "assessed_value", "sales_ratio", only=market_sales
-    )
+    silver = silver_for_town_stats(spark, data_dir)
     lake.replace(schemas.TOWN_YEARLY_STATS, gold.town_yearly_stats(silver))
     _replay_bronze(lake, _by_load(datasets.increment(spark, data_dir)), jobs.follow_price_alerts)
     return lake.read_data(tables.PRICE_ALERTS)

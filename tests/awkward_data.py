@@ -25,7 +25,8 @@ _SCHEMAS = {
 
 _AMOUNTS = [
     "0", "-5000", "1999.49", "1999.495", "1999.50", "2,000", " 2500. ", "+3e3", ".5E4", "$5000",
-    "5000\t", "٥٠٠٠", "nan", "Infinity", "1e400", "9999999999.99", "9999999999.995", "1" + "0" * 38,
+    "5000\t", "5\u066000", "nan", "Infinity", "1e400", "9999999999.99", "9999999999.995",
+    "1" + "0" * 38,
 ]
 _ODD_VALUES = {
     "serial_number": ["7 ", "7.0", "007"],
@@ -76,6 +77,7 @@ def _filing(rng: random.Random) -> dict:
     year, house = rng.choice([2001, 2001, 2002, 2003, 2005, 2019, 2022, 2023]), rng.randrange(90)
     price = rng.choice([100_000, 250_000, round(rng.lognormvariate(12, 0.7), 2)])
     spot = random.Random(house + rng.randrange(2))
+    point = f"POINT ({spot.gauss(-41.5, 0.1):.5f} {spot.gauss(33.5, 0.1):.5f})"
     row = filing(
         serial_number="7" if rng.random() < 0.33 else str(rng.randrange(900)),
         list_year=str(year - rng.randrange(2)),
@@ -89,7 +91,7 @@ def _filing(rng: random.Random) -> dict:
         residential_type=rng.choice(["Condo", "", None]),
         non_use_code=rng.choice(["", "", "", None, "02"]),
         assessor_remarks=rng.choice(["", "", "vacant, pipes drained; book 12", "new roof"]),
-        location=rng.choice(["", f"POINT ({spot.gauss(-41.5, 0.1):.5f} {spot.gauss(33.5, 0.1):.5f})"]),
+        location=rng.choice(["", point]),
         load_timestamp=moment() - timedelta(hours=rng.choice([0, 7, 8, 5000, 9000])),
         source_file=rng.choice(["OPEN_DATA", "STAGED_CSV"]),
     )

@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Honolulu",
             "spark.driver.memory": "4g",
             # Short queries finish before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.log.level": "OFF",
         },
     )

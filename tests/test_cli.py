@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
-from pyspark import inheritable_thread_target
 
 from deedlake import cli
 from deedlake.analyses import ANALYSES
+from deedlake.plans.threads import side_by_side
 from deedlake.sources import datasets
 from deedlake.sources.lake import Lake
 from deedlake.sources.landing import land_csv_files
@@ -40,9 +40,7 @@ def test_every_analysis_runs_on_stored_tables(spark, root, run):
         return ANALYSES[name](lake).toArrow().num_rows
 
     lake = Lake(spark, root, mergeable=True)
-    with ThreadPoolExecutor(5) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(spark)(count), name) for name in ANALYSES}
-    counts = {name: job.result() for name, job in jobs.items()}
+    counts = dict(side_by_side(spark, {name: partial(count, name) for name in ANALYSES}))
     assert (counts["table_counts"], counts["top_towns_by_sales"]) == (6, 10)
 
 

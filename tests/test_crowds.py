@@ -34,13 +34,16 @@ def test_comparables_are_exact_across_tiles(spark, tmp_path, monkeypatch, visits
     def around(lon, lat, spread):
         return (rng.gauss(lon, spread) + 180) % 360 - 180, min(rng.gauss(lat, spread), 89.99999)
 
+    def near_pole():
+        return rng.uniform(-180, 180), rng.uniform(89.9, 90)
+
     places = [
         *[("Aldmere", around(-41.5, 33.5, 0.05), rng.randrange(900)) for _ in range(500)],
         *[("Aldmere", around(-41.4, 33.5, 1e-4), 400) for _ in range(80)],
         *[("Aldmere", (-41.5, 33.5), rng.randrange(390, 400)) for _ in range(250)],
         *[("Aldmere", around(33.5, -41.5, 0.05), rng.randrange(900)) for _ in range(4)],
         *[("Dateline", around(180, 10, 0.05), rng.randrange(300)) for _ in range(150)],
-        *[("Pole", (rng.uniform(-180, 180), rng.uniform(89.9, 90)), rng.randrange(300)) for _ in range(150)],
+        *[("Pole", near_pole(), rng.randrange(300)) for _ in range(150)],
         *[("Sparse", (1, 1), number) for number in (0, 365, 366, 732)],
     ]
     rows = [
@@ -72,7 +75,8 @@ def test_identity_follows_long_chains_but_not_busy_points(spark, tmp_path):
     chain = [(f"{house} Elm", point) for house in range(40) for point in (house, house + 1)]
     four = [(f"{house} Oak", 70) for house in range(4)]
     five = [(f"{house} Ash", 80) for house in range(4)] + [("0 elm", 80)]
-    rows = [filing(address=a, location=f"POINT (1 {point})") for a, point in chain + four * 2 + five]
+    mentions = chain + four * 2 + five
+    rows = [filing(address=address, location=f"POINT (1 {point})") for address, point in mentions]
     write_extracts(tmp_path, raw_sales=rows)
     assert_matches_sql(spark, queries.property_identity_groups, tmp_path)
 

@@ -104,8 +104,8 @@ def test_cleaning(spark):
         "N/A": ("", ""),
         " N/A": ("N/A", "N/A"),
         "none": ("none", "none"),
-        " \xa0\x1c007\t\x85": ("007", "007"),
-        "​1": ("​1", "​1"),
+        "\u2003\xa0\x1c007\t\x85": ("007", "007"),
+        "\u200b1": ("\u200b1", "\u200b1"),
         " -0.00e5 ": ("-0.00e5", ""),
         "0,000": ("0,000", "0,000"),
     }

@@ -80,7 +80,8 @@ def test_mix_adjusted_index_matches_a_dense_fit(spark, data, sales):
         for month, effect in zip(table.columns, fitted)
     }
     index = market.mix_adjusted_index(spark, data).collect()
-    assert {r.year * 12 + r.month - 1: r.price_index for r in index} == pytest.approx(expected, rel=1e-9)
+    by_month = {row.year * 12 + row.month - 1: row.price_index for row in index}
+    assert by_month == pytest.approx(expected, rel=1e-9)
     assert sum(row.sales_volume for row in index) == len(sales)
 
 
@@ -106,20 +107,21 @@ def test_repeat_sales_index_matches_a_dense_fit(spark, data):
 
 
 def test_trimmed_ratios_match_a_plain_loop(spark, data, sales):
-    trimmed = {(row.town, row.year): row[2:] for row in market.trimmed_sales_ratio(spark, data).collect()}
+    trimmed = {row[:2]: row[2:] for row in market.trimmed_sales_ratio(spark, data).collect()}
     groups = sales.query("sales_ratio > 0").groupby(["town", "year"]).sales_ratio
     assert len(trimmed) == len(groups)
     for key, ratios in groups:
         kept, passes = ratios, 0
         while (is_far := (kept - kept.mean()).abs() > 3 * kept.std() + 1e-15).any():
             kept, passes = kept[~is_far], passes + 1
-        assert trimmed[key] == pytest.approx((len(ratios), ratios.mean(), len(kept), kept.mean(), passes))
+        expected = (len(ratios), ratios.mean(), len(kept), kept.mean(), passes)
+        assert trimmed[key] == pytest.approx(expected)
 
 
 def test_trial_sample_has_exact_quotas_and_is_repeatable(spark, data):
     bronze = datasets.raw_sales(spark, data).drop("source_file")
     sample = stratified_trial_sample(spark, data)
-    strata = Counter(town and town.strip(" ").upper() for (town,) in bronze.select("town").collect())
+    strata = Counter(row.town and row.town.strip(" ").upper() for row in bronze.collect())
     assert bag(sample, "stratum_town", "stratum_rows") == {
         (town, size): math.ceil(size / 100) for town, size in strata.items()
     }
@@ -155,7 +157,8 @@ def test_price_model_halves_the_error_of_the_town_median(spark, data, sales):
 def test_risk_model_separates_coded_sales(spark, data):
     result = score_sales(silver_rows(spark, data))
     scores = result.rows.toPandas()
-    coded, uncoded = (scores.risk_score[scores.is_arms_length == flag].to_numpy() for flag in (False, True))
+    coded = scores.risk_score[~scores.is_arms_length].to_numpy()
+    uncoded = scores.risk_score[scores.is_arms_length].to_numpy()
     area = (np.sign(coded[:, None] - uncoded).mean() + 1) / 2
     assert scores.risk_score.between(0, 1).all()
     assert area >= 0.8
@@ -187,7 +190,8 @@ def test_segments_are_converged_and_tighter_than_price_quartiles(spark, data):
 
 def test_forecast_beats_last_year(spark, data, rows):
     forecast = models.monthly_sales_forecast(spark, data).toPandas()
-    counts = Counter(map(tuple, rows[rows.is_valid_sale][["town", "year", "sale_month"]].to_numpy()))
+    sold = rows[rows.is_valid_sale]
+    counts = Counter(zip(sold.town, sold.year, sold.sale_month))
     assert len(forecast) == 12 * len({town for town, year, _ in counts if year == 2022})
     for town, month, actual, last_year, _ in forecast.to_numpy():
         assert (actual, last_year) == (counts[town, 2023, month], counts[town, 2022, month])
@@ -196,11 +200,12 @@ def test_forecast_beats_last_year(spark, data, rows):
 
 
 def test_models_do_not_see_the_answers_they_are_tested_on(spark):
+    coded_land = {"non_use_code": "2", "property_type": "Open Land", "sale_amount": "9000"}
     history = [
         filing(serial_number=f"{n}1", address=f"{n} Elm", date_recorded=f"3/1/{year}", **extra)
         for n in range(6)
         for year in (2015, 2022)
-        for extra in ({}, {"non_use_code": "2", "property_type": "Open Land", "sale_amount": "9000"})
+        for extra in ({}, coded_land)
     ]
     tested = filing(serial_number="10", date_recorded="3/1/2023", town="Unseen", address=None)
     cases = [
@@ -228,7 +233,8 @@ def test_themes_unite_attached_phrases_and_find_their_code(spark):
     ]
     plain = [filing(assessor_remarks=f"NEW ROOF\nnew roof; {word}") for word in ("a", "b", "c")]
     cited = [filing(assessor_remarks=f"book {number}") for number in range(5)]
-    themes = {row.theme: row for row in discover_themes(silver(spark, lender + plain + cited)).collect()}
+    found = discover_themes(silver(spark, lender + plain + cited))
+    themes = {row.theme: row for row in found.collect()}
     assert {name: row.mentions for name, row in themes.items()} == {
         "vacant, pipes drained": 4,
         "new roof": 4,

@@ -42,12 +42,12 @@ def sales(spark, *rows: tuple[str, int, int, int]):
 
 
 def test_town_statistics_round_half_cents_up(mixed):
-    def money(*texts):
-        return map(Decimal, texts)
+    def money(text):
+        return map(Decimal, text.split())
 
     assert set(bag(gold.town_yearly_stats(mixed))) == {
-        ("ALDMERE", 2001, 2, *money("300000.01", "150000.01", "150000.01", "1e5", "200000.01", "1e3"), 0.5),
-        ("BRISK", 2001, 2, *money("3999.50", "1999.75", "1999.75", "1999.50", "2000", "1e3"), -1.0),
+        ("ALDMERE", 2001, 2, *money("300000.01 150000.01 150000.01 100000 200000.01 1000"), 0.5),
+        ("BRISK", 2001, 2, *money("3999.50 1999.75 1999.75 1999.50 2000 1000"), -1.0),
     }
 
 

@@ -101,7 +101,8 @@ def test_ingest_replaces_bronze_and_reports_on_it(lake, files):
 
 
 def test_gold_refresh_reports_groups_with_a_null_key(lake):
-    rows = [filing(), filing(property_type=None), filing(property_type=None, date_recorded="2/1/2001")]
+    untyped = filing(property_type=None)
+    rows = [filing(), untyped, untyped | {"date_recorded": "2/1/2001"}]
     refresh.refresh_silver(lake, bronze(lake.spark, rows))
     assert refresh.refresh_gold(lake) == [
         refresh.GoldReport("town_yearly_stats", 1, 0),
@@ -117,7 +118,8 @@ def test_routines_need_no_arguments(lake, files):
     try:
         assert routines.rebuild_silver() == "Silver transformation completed: 4 records processed"
         assert routines.rebuild_gold() == (
-            "Gold aggregation complete. Town stats aggregated: 2 records. Property trends aggregated"
+            "Gold aggregation complete. Town stats aggregated: 2 records. "
+            "Property trends aggregated"
         )
     finally:
         lake.spark.conf.unset(ROOT_SETTING)

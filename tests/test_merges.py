@@ -49,9 +49,9 @@ def assert_holds(lake, rows):
     assert bag(lake.read(lake.silver), *SILVER.data_columns) == bag(silver(lake.spark, rows))
 
 
-def files_by_year(lake) -> dict[str, set[str]]:
+def files_by_year(lake) -> dict[str, set[Path]]:
     folders = Path(lake.path(lake.silver).removeprefix("file:")).glob("sale_year=*")
-    return {folder.name.split("=")[1]: {file.name for file in folder.iterdir()} for folder in folders}
+    return {folder.name.split("=")[1]: set(folder.iterdir()) for folder in folders}
 
 
 @pytest.mark.parametrize("merge", MERGES.values(), ids=MERGES)

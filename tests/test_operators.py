@@ -25,7 +25,9 @@ def keyed_values(spark, groups):
     return scratch.materialize(frame(spark, rows, "key string, value double"))
 
 
-@pytest.mark.parametrize(("max_values", "max_broadcast"), [(10**6, 0), (999, 10**6), (3, 10**6), (3, 0)])
+@pytest.mark.parametrize(
+    ("max_values", "max_broadcast"), [(10**6, 0), (999, 10**6), (3, 10**6), (3, 0)]
+)
 def test_quantiles_are_exact(spark, monkeypatch, max_values, max_broadcast):
     monkeypatch.setattr(quantiles, "MAX_VALUES_PER_GROUP", max_values)
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", max_broadcast)
@@ -108,7 +110,8 @@ def test_components_of_a_long_chain_a_hub_and_separate_scopes(spark):
         ("x", "alone", "alone"),
         ("y", "hub", "c1"),
     ]
-    labels = connected_components(frame(spark, edges, "scope string, node string, other string"), ["scope"])
+    graph = frame(spark, edges, "scope string, node string, other string")
+    labels = connected_components(graph, ["scope"])
     members = defaultdict(list)
     for scope, node, component in labels.collect():
         members[scope, component].append(node)
@@ -128,7 +131,8 @@ def test_sigma_clipping(spark, monkeypatch, max_values):
         "single": [0.7],
         None: [rng.gauss(0, 1) for _ in range(400)] + [-40.0, 35.0],
     }
-    rows = {row.key: row for row in clipping.sigma_clip(keyed_values(spark, groups), ["key"], "value", 3).collect()}
+    clipped = clipping.sigma_clip(keyed_values(spark, groups), ["key"], "value", 3)
+    rows = {row.key: row for row in clipped.collect()}
     for key, values in groups.items():
         kept, passes = values, 0
         while len(kept) > 1:
@@ -156,7 +160,10 @@ def test_period_effects_match_dense_least_squares(spark, monkeypatch, max_period
     )
 
     free = [period for period in periods if period != 10]
-    design = [[p == other for other in free] + [g == other for other in groups] for g, p, _ in linked]
+    design = [
+        [period == other for other in free] + [group == other for other in groups]
+        for group, period, _ in linked
+    ]
     fitted = np.linalg.lstsq(np.array(design, float), [value for *_, value in linked])[0]
     expected = dict(zip(free, fitted)) | {10: 0, 15: None, 30: None, 31: None}
 

@@ -47,8 +47,9 @@ def test_filters_on_typed_columns_do_not_repeat_the_parsing(raw):
 
 
 def test_reports_read_only_the_bronze_columns_they_need(raw):
-    (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(reports.top_towns_by_sales(to_silver(raw))))
-    assert re.findall(r"(\w+):", columns) == ["serial_number", "date_recorded", "town", "sale_amount"]
+    plan = plan_of(reports.top_towns_by_sales(to_silver(raw)))
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert re.findall(r"(\w+):", schema) == "serial_number date_recorded town sale_amount".split()
 
 
 def test_the_index_needs_one_filtered_scan_and_no_join(lake, raw):
@@ -66,7 +67,7 @@ def test_latest_filings_are_reduced_before_the_shuffle(raw):
 
 def test_a_merge_reads_only_the_years_it_rewrites(mergeable_lake, raw, monkeypatch):
     refresh.store_silver(mergeable_lake, raw)
-    plans = []
-    monkeypatch.setattr(mergeable_lake, "rewrite", lambda _, rows, years: plans.append(plan_of(rows)))
+    written = []
+    monkeypatch.setattr(mergeable_lake, "rewrite", lambda _, rows, years: written.append(rows))
     merges.merge_changes(mergeable_lake, feed(raw.sparkSession, [change(1, "INSERT", filing())]))
-    assert re.search(r"PartitionFilters: .*sale_year#\d+ = 2001", plans[0])
+    assert re.search(r"PartitionFilters: .*sale_year#\d+ = 2001", plan_of(written[0]))

@@ -25,7 +25,8 @@ PARSED = {
         "9999999999.994": Decimal("9999999999.99"),
         "0e99": Decimal("0.00"),
         "1e-999999999": Decimal("0.00"),
-        **dict.fromkeys(["9999999999.995", "1e2147483647", "$5", "5\t", "5\n", "٥", "nan", ".", ""]),
+        **dict.fromkeys(["9999999999.995", "1e2147483647"]),
+        **dict.fromkeys(["$5", "5\t", "5\n", "\N{ARABIC-INDIC DIGIT FIVE}", "nan", ".", ""]),
     },
     parsing.parse_int: {
         "2020.0": 2020,
@@ -46,7 +47,8 @@ PARSED = {
         "2/29/2000": date(2000, 2, 29),
         "1/1/0001": date(1, 1, 1),
         "10/10/1582": date(1582, 10, 10),
-        **dict.fromkeys(["2/29/1900", "0/1/2001", "1/1/0000", "1/1/01", "2001-03-01", "1/1/2001 0:00"]),
+        **dict.fromkeys(["2/29/1900", "0/1/2001", "1/1/0000"]),
+        **dict.fromkeys(["1/1/01", "2001-03-01", "1/1/2001 0:00"]),
     },
     parsing.parse_code: {
         "02 - Lender resale": 2,
@@ -106,7 +108,8 @@ def test_minimum_amount_is_a_parameter(spark):
 
 
 def test_filing_key_separates_lookalikes_and_ignores_audit_columns(spark):
-    pairs = [("", None), (None, ""), ("", ""), ("a:1:b", ""), ("a", "1:b:0:"), ("a", "b"), ("ab", "")]
+    pairs = [("", None), (None, ""), ("", "")]
+    pairs += [("a:1:b", ""), ("a", "1:b:0:"), ("a", "b"), ("ab", "")]
     rows = [
         filing(town=town, address=address, source_file=source)
         for town, address in pairs
