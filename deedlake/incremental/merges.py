@@ -51,7 +51,7 @@ def merge_changes(lake: Lake, changes: DataFrame) -> None:
     feed = scratch.measure(typed_changes(changes).distinct(), years=_years_seen())
     if not feed.count:
         return
-    keys = feed.lookup_of("filing_key")
+    keys = feed.lookup_of("filing_key").distinct()
 
     logged = lake.read(APPLIED_CHANGES).join(keys, "filing_key", "semi")
     stored = silver.where(_in_years(_years(feed))).join(keys, "filing_key", "semi")

@@ -1,8 +1,9 @@
-"""The two computations that run in NumPy, each on pieces whose size Spark has bounded."""
+"""The few computations that run in NumPy and Arrow, each on pieces whose size Spark has bounded."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SEARCHES_PER_SLAB = 64
 
 
+def first_per_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each batch with only the first row of every value of the non-null column `key`."""
+    for batch in batches:
+        numbers = batch[key].dictionary_encode().indices.to_numpy()
+        yield batch.take(np.unique(numbers, return_index=True)[1])
+
+
 def clip(values: np.ndarray, sigmas: float) -> tuple[int, float, int]:
     """Sigma-clip to the end: the count and mean of what stays, and the passes that removed any."""
     passes = 0

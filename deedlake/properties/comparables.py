@@ -35,7 +35,10 @@ _FOUND = (
     "nearest array<struct<chord double, age bigint, price double>>"
 )
 _SALES_PER_CALL = 10_000
-_FIRST_RADIUS_KM, _WIDENING, _WHOLE_EARTH_KM = 0.01, 8, 21_000.0
+# A guess at the radius of a town, which only decides how many steps the widening takes.
+_TOWN_KM = 5.0
+_WIDENING = 4
+_WHOLE_EARTH_KM = 21_000.0
 
 
 def nearest_comparables(
@@ -160,7 +163,7 @@ def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
 
     is_complete = F.size("nearest").eqNullSafe(F.least(F.col("supply"), F.lit(index.k)))
     tried = divided.where(~is_full).join(index.supply(), ["market", "day"]).where("supply > 0")
-    radius = _FIRST_RADIUS_KM
+    radius = _TOWN_KM * F.sqrt(tiles.POINTS_PER_TILE / F.col("sales_around"))
     while True:
         tried = scratch.measure(tried, cost=F.sum(F.when(~is_complete, F.col("sales_around"))))
         bounded.append(tried.rows.where(is_complete).select(*columns, reach))
@@ -169,7 +172,7 @@ def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
         if visits_everywhere <= VISITS_PER_SALE * index.sales.count:
             everywhere = short.select(*columns, F.lit(_WHOLE_EARTH_KM).alias("radius"))
             return union_all([*bounded, everywhere])
-        found = index.search(index.visits(short.withColumn("radius", F.lit(radius))))
+        found = index.search(index.visits(short.withColumn("radius", radius)))
         tried = short.join(index.best_of(found), _SEARCH, "left")
         radius *= _WIDENING
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,6 +26,7 @@ from deedlake.files import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_VALUE = 8
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -48,13 +52,22 @@ class Measured:
 
 def new_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = f"file://{tempfile.gettempdir()}"
-    return f"{_run_folder(context, shared)}/{label}-{uuid.uuid4().hex}"
+    return f"{_SCOPE.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread stores within the block as soon as the block ends.
+
+    For work that leaves no DataFrame behind and that repeats without end, like a stream's batches.
+    """
+    folder = OwnFolder(spark.sparkContext, _application_folder(spark), "scope")
+    token = _SCOPE.set(str(folder))
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -88,8 +101,18 @@ def lookup(rows: DataFrame) -> DataFrame:
     return measure(rows).lookup
 
 
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        shared = f"file://{tempfile.gettempdir()}"
+    return _own_subfolder(context, shared)
+
+
 @functools.cache
-def _run_folder(context: SparkContext, shared: str) -> str:
+def _own_subfolder(context: SparkContext, shared: str) -> str:
     folder = OwnFolder(context, shared, "deedlake")
     folder.remove_on_exit()
     return str(folder)

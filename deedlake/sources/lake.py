@@ -18,6 +18,7 @@ from deedlake.sources.journal import Journal
 ROOT_SETTING = "spark.deedlake.root"
 NAME_SETTING = "spark.deedlake.name"
 MERGEABLE_SETTING = "spark.deedlake.mergeable"
+MAX_FILES_WITHOUT_REBALANCE = 1000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -221,9 +222,15 @@ class Lake:
             )
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Rows as declared. Rebalancing gives each partition full files and splits large ones."""
+        """The rows as declared, shuffled only if they would otherwise end up in too many files.
+
+        Without a shuffle, every task writes a file into each partition, and a hot partition is
+        shared by all tasks. Rebalancing gives full files instead, and splits large partitions.
+        """
         conformed = table.conform(rows, self.as_of)
-        return conformed.hint("rebalance", table.partition_by) if table.partition_by else conformed
+        if table.partition_by and len(rows.inputFiles()) > MAX_FILES_WITHOUT_REBALANCE:
+            return conformed.hint("rebalance", table.partition_by)
+        return conformed
 
     def _insert(self, table: Table, rows: DataFrame, *, overwrite: bool) -> None:
         # Inserts bind by position, and the catalog lists the partition column last.

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from deedlake import schemas
+from deedlake import schemas, scratch
 from deedlake.incremental.merges import merge_changes
 from deedlake.layers import gold
 from deedlake.layers.bronze import to_bronze
@@ -45,6 +45,7 @@ def follow_csv_files(lake: Lake, folder: str, every: str | None = None) -> Strea
     """
     table = tables.STREAMED_BRONZE
 
+    @scratch.scope(lake.spark)
     def load(files: DataFrame, batch_id: int) -> None:
         paths = csv_files.literal_paths(row.file_path for row in files.collect())
         # Writing a finished batch again would show its rows twice to a stream on this table.
@@ -64,9 +65,12 @@ def follow_bronze(lake: Lake, every: str | None = None, source: Table = BRONZE)
 
 def follow_changes(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Merge each batch of the change feed into the silver table of a mergeable lake."""
-    writer = lake.read_stream(CHANGE_FEED).writeStream.foreachBatch(
-        lambda changes, _: merge_changes(lake, changes)
-    )
+
+    @scratch.scope(lake.spark)
+    def merge(changes: DataFrame, _: int) -> None:
+        merge_changes(lake, changes)
+
+    writer = lake.read_stream(CHANGE_FEED).writeStream.foreachBatch(merge)
     return _start(lake, lake.silver, writer, every)
 
 

@@ -17,22 +17,22 @@ from deedlake.functions.text import filing_key
 from deedlake.incremental.merges import typed_changes
 from deedlake.layers.gold import by_period
 from deedlake.layers.silver import market_sales, quality_score, with_checks
+from deedlake.operators.kernels import first_per_key
 
 ALERT_FACTOR = 3
 
 
 def drop_resends(bronze: DataFrame) -> DataFrame:
     """One copy of each distinct filing. A correction differs in some field, so it passes."""
-    return bronze.select("*", filing_key()).dropDuplicates(["filing_key"]).drop("filing_key")
+    return _once_each(bronze.select("*", filing_key()), "filing_key").drop("filing_key")
 
 
 def town_net_changes(changes: DataFrame) -> DataFrame:
     """Per town and year, the market sales that a change feed inserts and deletes."""
     delta = F.col("delta")
+    sales = by_period(market_sales(typed_changes(changes)))
     return (
-        by_period(market_sales(typed_changes(changes)))
-        .select("change_id", "town", "year", "sale_amount", "delta")
-        .dropDuplicates(["change_id"])
+        _once_each(sales.select("change_id", "town", "year", "sale_amount", "delta"), "change_id")
         .groupBy("town", "year")
         .agg(
             F.count_if(delta > 0).alias("inserted"),
@@ -95,3 +95,13 @@ def price_alerts(silver: DataFrame, town_stats: DataFrame, factor: int = ALERT_F
         )
         .where(F.col("alert").isNotNull())
     )
+
+
+def _once_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of `key`.
+
+    On a stream, Spark sends every copy of a row to the one task that holds its key's state. So
+    copies are first thinned out where they are read, in case one row is a large share of the input.
+    """
+    thinned = rows.mapInArrow(lambda batches: first_per_key(batches, key), rows.schema)
+    return thinned.dropDuplicates([key])

@@ -166,6 +166,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
 
 
+def test_a_scope_removes_only_its_own_tables(spark):
+    def stored_file() -> Path:
+        (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = stored_file()
+    with scratch.scope(spark):
+        within = stored_file()
+    assert (before.exists(), within.exists(), stored_file().exists()) == (True, False, True)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

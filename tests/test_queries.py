@@ -35,6 +35,7 @@ LOW_LIMITS = {
     "deedlake.operators.sequences.MAX_ROWS_PER_WINDOW": 50,
     "deedlake.operators.clipping.MAX_VALUES_IN_ARRAY": 20,
     "deedlake.operators.tiles.POINTS_PER_TILE": 3,
+    "deedlake.sources.lake.MAX_FILES_WITHOUT_REBALANCE": 0,
     "deedlake.sources.landing.MAX_RECORDS_PER_PART": 25,
 }
 
