@@ -38,11 +38,12 @@ class SilverReport:
 
 @dataclass(frozen=True)
 class GoldReport:
-    """What a gold table holds after a refresh, and how many groups its key shut out."""
+    """What a gold table holds after a refresh, and the groups `left_out` for a null key."""
 
     table_name: str
     record_count: int
     null_key_groups: int
+    left_out: DataFrame
 
 
 def store_silver(lake: Lake, bronze: DataFrame, rules: Rules = STANDARD) -> None:
@@ -63,10 +64,10 @@ def refresh_silver(
 
 def store_gold(lake: Lake, table: Table, groups: DataFrame) -> GoldReport:
     """Replace a gold table by those of `groups` that have a whole key, and report on both kinds."""
-    seen = Observation()
-    counted = groups.observe(seen, F.count_if(~gold.has_whole_key(table)).alias("null_keys"))
-    lake.replace(table, gold.with_whole_key(counted, table))
-    report = GoldReport(table.name, lake.read(table).count(), seen.get["null_keys"])
+    seen, lacks_key = Observation(), ~gold.has_whole_key(table)
+    lake.replace(table, groups.observe(seen, F.count_if(lacks_key).alias("n")).where(~lacks_key))
+    stored = lake.read(table).count()
+    report = GoldReport(table.name, stored, seen.get["n"], groups.where(lacks_key))
     log.info("%s holds %d rows", table.name, report.record_count)
     if report.null_key_groups:
         log.warning("%s leaves out %d groups with a null key", table.name, report.null_key_groups)

@@ -63,7 +63,7 @@ def nearest_comparables(
         visits = index.visits(_with_safe_radius(at_home, index)).where("tile != home")
         found = index.best_of(union_all([at_home, index.search(visits)]))
 
-    count = F.coalesce(F.size("nearest"), F.lit(0))
+    count = F.coalesce(F.array_size("nearest"), F.lit(0))
     prices = F.sort_array("nearest.price")
     middle_two = [F.get(prices, ((count + step) / 2).cast("int")) for step in (-1, 0)]
     return sales.rows.join(found, _SEARCH, "left").select(
@@ -129,7 +129,7 @@ class _Index:
         place = F.row_number().over(Window.partitionBy(*_SEARCH).orderBy(F.get("nearest", 0)))
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, self.k)
         return (
-            found.where(F.size("nearest") > 0)
+            found.where(F.array_size("nearest") > 0)
             .select(*_SEARCH, "nearest", place.alias("place"))
             .where(F.col("place") <= self.k)
             .groupBy(*_SEARCH)
@@ -158,10 +158,10 @@ def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
     columns = [*_SEARCH, "home"]
     reach = geo.arc_km(F.array_max("nearest.chord")).alias("radius")
     divided = at_home.where(F.col("home") != index.own_block)
-    is_full = F.size("nearest") == index.k
+    is_full = F.array_size("nearest") == index.k
     bounded = [divided.where(is_full).select(*columns, reach)]
 
-    is_complete = F.size("nearest").eqNullSafe(F.least(F.col("supply"), F.lit(index.k)))
+    is_complete = F.array_size("nearest").eqNullSafe(F.least(F.col("supply"), F.lit(index.k)))
     tried = divided.where(~is_full).join(index.supply(), ["market", "day"]).where("supply > 0")
     radius = _TOWN_KM * F.sqrt(tiles.POINTS_PER_TILE / F.col("sales_around"))
     while True:

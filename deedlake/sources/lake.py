@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Collection
 from datetime import datetime
 from urllib.parse import unquote
@@ -55,6 +56,7 @@ class Lake:
         self.silver = schemas.MERGEABLE_SILVER if mergeable else schemas.SILVER
         self.as_of = as_of
         self._declared: set[Table] = set()
+        self._declaring = threading.Lock()
 
     @classmethod
     def configured(cls) -> Lake:
@@ -88,13 +90,17 @@ class Lake:
     def declare(self, table: Table) -> str:
         """Create the table and its layer if the catalog lacks them; return its full name."""
         full_name = self._full_name(table)
-        if table not in self._declared:
-            self._create_layer(table.layer)
-            if self.spark.catalog.tableExists(full_name):
-                self._require_columns(table, self.spark.table(full_name).columns)
-            else:
-                self._create_table(table)
-            self._declared.add(table)
+        # Another thread must not find the table before its partitions are registered.
+        with self._declaring:
+            if table not in self._declared:
+                self._create_layer(table.layer)
+                if self.spark.catalog.tableExists(full_name):
+                    self._require_columns(table, self.spark.table(full_name).columns)
+                else:
+                    self._create_table(table)
+                if table.partition_by and self._has_files(table):
+                    self.spark.catalog.recoverPartitions(full_name)
+                self._declared.add(table)
         return full_name
 
     def recreate(self, table: Table) -> None:
@@ -109,7 +115,7 @@ class Lake:
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows. One that was never written is not touched."""
-        if Location(self.spark.sparkContext, f"{self.path(table)}/*").count_matches():
+        if self._has_files(table):
             self.replace(table, self.spark.createDataFrame([], table.schema).limit(0))
 
     def is_ready(self, table: Table) -> bool:
@@ -180,6 +186,10 @@ class Lake:
     def _full_name(self, table: Table) -> str:
         return f"{self.database(table.layer)}.{table.name}"
 
+    def _has_files(self, table: Table, pattern: str = "*") -> bool:
+        files = Location(self.spark.sparkContext, f"{self.path(table)}/{pattern}")
+        return files.count_matches() > 0
+
     def _record(self, table: Table, state: str, **details: object) -> None:
         self.journal(table.name).record(state=state, columns=table.columns, **details)
 
@@ -211,8 +221,6 @@ class Lake:
             f"CREATE TABLE IF NOT EXISTS {self._full_name(table)} ({columns}) USING parquet "
             f"{layout} COMMENT {_quoted(table.comment)} LOCATION {_quoted(self.path(table))}"
         )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(self._full_name(table))
 
     def _require_columns(self, table: Table, stored: list[str] | None) -> None:
         if stored and set(stored) != set(table.columns):
@@ -259,8 +267,8 @@ class Lake:
         # Spark cannot empty the null partition of a numeric column, so this goes through a view
         # that takes the column as text.
         view = f"{self.name}_{table.name}_as_text"
-        folder = f"{self.path(table)}/{column}={_NULL_PARTITION if value is None else value}"
-        if Location(self.spark.sparkContext, f"{folder}/*.parquet").count_matches():
+        folder = f"{column}={_NULL_PARTITION if value is None else value}"
+        if self._has_files(table, f"{folder}/*.parquet"):
             as_text = self.spark.read.schema(f"unused int, {column} string")
             as_text.parquet(self.path(table)).createOrReplaceTempView(view)
             self.spark.sql(f"INSERT OVERWRITE {view} {partition} SELECT 0 WHERE false")

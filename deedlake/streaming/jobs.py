@@ -11,7 +11,8 @@ merges. A table that a stream appends to must have no other writer.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,14 @@ from deedlake.sources.lake import Lake
 from deedlake.streaming import monitors, tables
 
 # State that grows with the input belongs on disk, not in the executors' heaps.
-_STATE_SETTINGS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Keeping a count of the state's rows would cost one more read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def follow_csv_files(lake: Lake, folder: str, every: str | None = None) -> StreamingQuery:
@@ -92,14 +94,14 @@ def follow_distinct_filings(
 ) -> StreamingQuery:
     """Pass each distinct bronze filing on once."""
     filings = monitors.drop_resends(lake.read_stream(source))
-    with _state_on_disk(lake.spark):
+    with _defaults(lake.spark, _STATE_ON_DISK):
         return _append(lake, tables.DISTINCT_FILINGS, filings, every)
 
 
 def follow_town_changes(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Publish the net effect of the change feed per town and year after each batch."""
     totals = monitors.town_net_changes(lake.read_stream(CHANGE_FEED))
-    with _state_on_disk(lake.spark):
+    with _defaults(lake.spark, _STATE_ON_DISK):
         return _publish(lake, tables.TOWN_NET_CHANGES, totals, every)
 
 
@@ -142,17 +144,21 @@ def _start(lake: Lake, table: Table, writer: DataStreamWriter, every: str | None
     lake.declare(table)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{lake.root}/checkpoints/{table.name}"
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    # State is never coalesced, so by default it gets one partition per core rather than 200.
+    cores = lake.spark.sparkContext.defaultParallelism
+    with _defaults(lake.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started here the RocksDB state store, unless the session names its own."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those settings that it lacks. A stream copies them as it starts."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from deedlake import schemas, scratch
 from deedlake.plans import nightly, refresh, routines, setup
 from deedlake.plans.ingest import LoadReport, ingest
+from deedlake.plans.threads import side_by_side
 from deedlake.schemas import BRONZE, SILVER, TOWN_YEARLY_STATS
 from deedlake.sources.lake import ROOT_SETTING, Lake, UnfinishedTableError
 from tests.support import HEADER, bag, bronze, filing, moment, plan_of
@@ -85,6 +88,20 @@ def test_a_lake_cannot_be_opened_in_the_other_layout(mergeable_lake):
     assert reopened.read(reopened.silver).count() == 1
 
 
+def test_threads_opening_a_partitioned_table_all_see_its_rows(mergeable_lake):
+    spark, table = mergeable_lake.spark, mergeable_lake.silver
+    refresh.store_silver(mergeable_lake, bronze(spark, [filing()]))
+    spark.sql(f"DROP TABLE {mergeable_lake.declare(table)}")
+    reopened = Lake(spark, mergeable_lake.root, mergeable=True)
+
+    def count_after(seconds: float) -> int:
+        time.sleep(seconds)
+        return reopened.read(table).count()
+
+    readers = {number: partial(count_after, number / 50) for number in range(8)}
+    assert set(dict(side_by_side(spark, readers)).values()) == {1}
+
+
 def test_a_half_written_table_cannot_be_read(lake):
     with pytest.raises(PySparkException, match="disk full"):
         fail_while_writing(lake, BRONZE)
@@ -104,12 +121,14 @@ def test_gold_refresh_reports_groups_with_a_null_key(lake):
     untyped = filing(property_type=None)
     rows = [filing(), untyped, untyped | {"date_recorded": "2/1/2001"}]
     refresh.refresh_silver(lake, bronze(lake.spark, rows))
-    assert refresh.refresh_gold(lake) == [
-        refresh.GoldReport("town_yearly_stats", 1, 0),
-        refresh.GoldReport("property_type_trends", 1, 1),
-        refresh.GoldReport("monthly_price_index", 1, 2),
-        refresh.GoldReport("market_summary", 6, 0),
+    reports = refresh.refresh_gold(lake)
+    assert [(r.table_name, r.record_count, r.null_key_groups) for r in reports] == [
+        ("town_yearly_stats", 1, 0),
+        ("property_type_trends", 1, 1),
+        ("monthly_price_index", 1, 2),
+        ("market_summary", 6, 0),
     ]
+    assert set(bag(reports[2].left_out, "month", "property_type")) == {(2, None), (3, None)}
 
 
 def test_routines_need_no_arguments(lake, files):
