@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from deedlake.analyses import ANALYSES
 from deedlake.incremental import derived, merges
 from deedlake.plans import nightly, refresh, routines, setup
-from deedlake.plans.ingest import TRIAL_LIMIT, ingest
+from deedlake.plans.ingest import TRIAL_LIMIT, audit_files, ingest, split_files
 from deedlake.quality import quarantine, trial_sample
 from deedlake.schemas import BRONZE, CHANGE_FEED, GOLD_TABLES, Table
 from deedlake.session import build_session
@@ -128,8 +128,20 @@ def _parser() -> argparse.ArgumentParser:
         "replace all layers from CSV files, resuming a stopped run",
         lambda lake, a: nightly.refresh_all(lake, a.paths, multiline=not a.single_line),
     )
-    for reader in (load, whole_run):
+    audit = command(
+        "audit",
+        "check CSV files for header drift and ragged records",
+        lambda lake, a: audit_files(lake.spark, a.paths),
+    )
+    split = command(
+        "split",
+        "copy huge CSV files into parts that load in parallel",
+        lambda lake, a: split_files(lake.spark, a.paths, a.to),
+    )
+    split.add_argument("--to", required=True, help="new folder for the parts")
+    for reader in (load, whole_run, audit, split):
         reader.add_argument("paths", nargs="+", help="files, folders or glob patterns")
+    for reader in (load, whole_run):
         reader.add_argument(
             "--single-line", action="store_true", help="split large files without line breaks"
         )

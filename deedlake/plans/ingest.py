@@ -1,18 +1,22 @@
-"""Load landed CSV files into bronze."""
+"""Load landed CSV files into bronze, and check or prepare them for it."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from deedlake import scratch
 from deedlake.layers import reports
 from deedlake.layers.bronze import to_bronze
+from deedlake.quality.profiles import file_audit
 from deedlake.schemas import BRONZE
 from deedlake.sources import csv_files
+from deedlake.sources.csv_records import read_records
 from deedlake.sources.lake import Lake
+from deedlake.sources.landing import land_csv_files
 
 TRIAL_LIMIT = 10_000
 
@@ -55,3 +59,14 @@ def ingest(
         )
     log.info("Bronze holds %d records; top towns: %s", report.record_count, report.top_towns)
     return report
+
+
+def audit_files(spark: SparkSession, paths: csv_files.Paths) -> DataFrame:
+    """Header drift and ragged records of each file at `paths`."""
+    records = scratch.materialize(read_records(spark, paths))
+    return records.select("file_id", "file_path").distinct().join(file_audit(records), "file_id")
+
+
+def split_files(spark: SparkSession, paths: csv_files.Paths, folder: str) -> None:
+    """Copy files that are too large for one task to a new landing folder, in parts."""
+    land_csv_files(scratch.materialize(read_records(spark, paths)), folder, is_new=True)

@@ -4,7 +4,8 @@ Both readers take files, folders or glob patterns, and return the 14 sale fields
 `file_id`, which is taken from a `file_id=<id>` folder in the path and is null without one.
 
 With `multiline`, fields may hold quoted line breaks, but each file is read by one task. Turn it off
-for very large files that have none, so that Spark can split them.
+for very large files that have none, so that Spark can split them. Those that do have some can be
+landed again in parts; see `deedlake.sources.csv_records`.
 """
 
 from __future__ import annotations
@@ -66,8 +67,7 @@ def read_first_records(spark: SparkSession, paths: Paths, limit: int) -> DataFra
 
     Only as many files as that needs are opened, so a trial costs little on a source of any size.
     """
-    listing = _file_listing(spark, paths).select(_FILE_PATH).collect()
-    files = sorted((row.file_path for row in listing), key=_natural_order)
+    files = list_files(spark, paths)
     if not files:
         return read_by_header(spark, paths)
 
@@ -108,6 +108,12 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, paths: Paths) -> list[str]:
+    """The URIs of the files, in natural order."""
+    listing = _file_listing(spark, paths).select(_FILE_PATH).collect()
+    return sorted((row.file_path for row in listing), key=_natural_order)
+
+
 def listing_digest(spark: SparkSession, paths: Paths) -> str:
     """A short text that changes when a file is added, removed or rewritten. No file is opened."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import threading
 from collections.abc import Collection
@@ -104,13 +105,14 @@ class Lake:
         return full_name
 
     def recreate(self, table: Table) -> None:
-        """Declare the table anew and leave it empty."""
+        """Declare the table anew and leave it empty, whatever layout it had."""
         self._create_layer(table.layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
-        self._declared.discard(table)
+        stored_by = self.journal(table.name).latest().get("partition_by", table.partition_by)
         self._record(table, "writing")
+        self._forget(table)
+        self.clear(dataclasses.replace(table, partition_by=stored_by))
+        self._forget(table)
         self.declare(table)
-        self.clear(table)
         self._record(table, "ready")
 
     def clear(self, table: Table) -> None:
@@ -186,12 +188,17 @@ class Lake:
     def _full_name(self, table: Table) -> str:
         return f"{self.database(table.layer)}.{table.name}"
 
+    def _forget(self, table: Table) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
+        self._declared -= {known for known in self._declared if known.name == table.name}
+
     def _has_files(self, table: Table, pattern: str = "*") -> bool:
         files = Location(self.spark.sparkContext, f"{self.path(table)}/{pattern}")
         return files.count_matches() > 0
 
     def _record(self, table: Table, state: str, **details: object) -> None:
-        self.journal(table.name).record(state=state, columns=table.columns, **details)
+        layout = {"columns": table.columns, "partition_by": table.partition_by}
+        self.journal(table.name).record(state=state, **layout, **details)
 
     def _create_layer(self, layer: str) -> None:
         database, folder = self.database(layer), f"{self.root}/{layer}"

@@ -11,12 +11,14 @@ MIN_RECORDS_PER_PART = 20_000
 MAX_RECORDS_PER_PART = 1_000_000
 
 
-def land_csv_files(records: DataFrame, folder: str, records_per_part: int | None = None) -> None:
+def land_csv_files(
+    records: DataFrame, folder: str, records_per_part: int | None = None, *, is_new: bool = False
+) -> None:
     """Add the files in `records` (`file_id`, `record_no`, `record_text`) to a landing folder.
 
     A CSV file with quoted line breaks can be neither written nor read by more than one task. So a
     file lands as `file_id=<id>/part=<n>/`, in consecutive parts that each repeat its header. By
-    default the parts are sized to give every core several.
+    default the parts are sized to give every core several. `is_new` refuses a folder that exists.
     """
     tasks = records.sparkSession.sparkContext.defaultParallelism
     files = scratch.measure(
@@ -44,7 +46,7 @@ def land_csv_files(records: DataFrame, folder: str, records_per_part: int | None
         lines.repartition(max(tasks, parts), "file_id", "part")
         .sortWithinPartitions("file_id", "part", "record_no")
         .drop("record_no")
-        .write.mode("append")
+        .write.mode("error" if is_new else "append")
         .partitionBy("file_id", "part")
         .text(folder)
     )

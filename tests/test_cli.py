@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -12,7 +13,7 @@ from deedlake.plans.threads import side_by_side
 from deedlake.sources import datasets
 from deedlake.sources.lake import Lake
 from deedlake.sources.landing import land_csv_files
-from tests.support import data_dir
+from tests.support import HEADER, data_dir
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,12 @@ def test_a_report_is_shown_or_written(spark, run, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6
 
 
+def test_audit_shows_header_drift(run, tmp_path, capsys):
+    (tmp_path / "drifted.csv").write_text(HEADER.replace("Town", "City"))
+    run("audit", str(tmp_path))
+    assert re.search(r"\| *14\| *Town\| *City\| *false\|", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize(
     ("command", "printed"),
     [

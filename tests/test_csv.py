@@ -10,8 +10,10 @@ from collections import Counter
 import pytest
 
 from deedlake.layers.bronze import to_bronze
+from deedlake.plans.ingest import split_files
 from deedlake.schemas import SALE_COLUMNS
 from deedlake.sources import csv_files
+from deedlake.sources.csv_records import read_records
 from deedlake.sources.datasets import EXPORT_RECORDS_SCHEMA
 from deedlake.sources.landing import land_csv_files
 from tests.support import HEADER, bag, bronze, filing, frame
@@ -77,6 +79,32 @@ def test_a_file_without_line_breaks_can_be_split(spark, tmp_path):
     assert bag(records, "serial_number") == {(str(number),): 1 for number in range(2000)}
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_records_are_read_whole_across_blocks(spark, tmp_path, ending):
+    rng = random.Random(3)
+    remarks = ["plain", '"say ""hi"""', '"a\n\nb"', '"a\n""b""\nc","d\ne"']
+    records = [HEADER, "", *(f"{number},{rng.choice(remarks)}" for number in range(600))]
+    records[300] = '"' + "longer than a block\n" * 200 + '"'
+    source = tmp_path / "source"
+    source.mkdir()
+    write_files(source, {"sales10.csv": ending.join(records), "sales9.csv": "Town\nAldmere\n"})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+
+    read = read_records(session, str(source)).orderBy("file_id", "record_no")
+    assert [row.record_text for row in read.collect()] == ["Town", "Aldmere", *records]
+
+    split_files(spark, str(source), str(tmp_path / "parts"))
+    before, after = (csv_files.read_by_header(spark, str(f)) for f in (source, tmp_path / "parts"))
+    assert bag(after, *SALE_COLUMNS) == bag(before, *SALE_COLUMNS)
+
+
+def test_an_unmatched_quote_is_reported(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": 'Town\nAldmere\n36" door\nBrisk\n'})
+    with pytest.raises(ValueError, match="Unmatched quote near line 3"):
+        read_records(spark, folder)
+
+
 @pytest.mark.parametrize("limit", [3, 31, 500])
 def test_first_records_follow_file_and_record_order(spark, tmp_path, limit):
     files = {file: [HEADER, "", *(f"{file}-{no}" for no in range(25))] for file in (10, 9)}

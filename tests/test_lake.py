@@ -88,6 +88,15 @@ def test_a_lake_cannot_be_opened_in_the_other_layout(mergeable_lake):
     assert reopened.read(reopened.silver).count() == 1
 
 
+def test_a_reset_can_change_the_layout(spark, tmp_path):
+    for mergeable in (False, True, False):
+        lake = Lake(spark, str(tmp_path), mergeable=mergeable)
+        lake.recreate(lake.silver)
+        refresh.store_silver(lake, bronze(spark, [filing()]))
+        every_file = spark.read.parquet(lake.path(lake.silver), recursiveFileLookup=True)
+        assert lake.read(lake.silver).count() == every_file.count() == 1
+
+
 def test_threads_opening_a_partitioned_table_all_see_its_rows(mergeable_lake):
     spark, table = mergeable_lake.spark, mergeable_lake.silver
     refresh.store_silver(mergeable_lake, bronze(spark, [filing()]))
