@@ -13,6 +13,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEARCHES_PER_SLAB = 64
+# Distances are compared in whole micrometres, so that rounding errors do not decide a tie.
+_STEPS_PER_KM = 1e9
 
 
 def first_per_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -37,8 +39,8 @@ def nearest_in_tiles(rows: pa.Table, k: int, max_age_days: int) -> pa.Table:
     """The searches among `rows`, each with the `k` `nearest` recent sales of its tile, in order.
 
     Rows have a `tile`, a `day` and earth-centred `x`, `y` and `z`. Those with a `price` are the
-    sales, the others the searches. An entry of `nearest` has the `chord` to the sale, its `age` and
-    `price`.
+    sales, the others the searches. An entry of `nearest` has the fields that rank it, which are the
+    distance in `steps`, the `age` in days and the `price`, and then the unrounded `chord`.
     """
     is_sale = rows["price"].is_valid().to_numpy()
     searches, sales = rows.filter(~is_sale), rows.filter(is_sale)
@@ -54,25 +56,31 @@ def nearest_in_tiles(rows: pa.Table, k: int, max_age_days: int) -> pa.Table:
     starts = np.searchsorted(their_rank, own_rank, side="right")
     ends = np.searchsorted(their_rank, own_rank + max_age_days, side="right")
 
+    def chords(own: slice | np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        return np.sqrt(sum((a[own, None] - b[theirs]) ** 2 for a, b in zip(own_axes, their_axes)))
+
     picks = np.zeros((len(searches), k), dtype=np.int64)
-    chords = np.full((len(searches), k), np.inf)
+    picked_steps = np.full((len(searches), k), np.inf)
     for slab in _slabs(starts, ends):
         columns = np.arange(starts[slab][0], ends[slab][-1])
-        squares = sum((a[slab, None] - b[columns]) ** 2 for a, b in zip(own_axes, their_axes))
-        squares[(columns < starts[slab, None]) | (columns >= ends[slab, None])] = np.inf
-        rows = np.arange(len(squares))
+        steps = np.rint(chords(slab, columns) * _STEPS_PER_KM)
+        steps[(columns < starts[slab, None]) | (columns >= ends[slab, None])] = np.inf
+        every_row = np.arange(len(steps))
         for place in range(min(k, len(columns))):
             # Of equal minima the first is taken, which is the later and then the cheaper sale.
-            best = squares.argmin(axis=1)
-            picks[slab, place], chords[slab, place] = columns[best], np.sqrt(squares[rows, best])
-            squares[rows, best] = np.inf
+            best = steps.argmin(axis=1)
+            picks[slab, place], picked_steps[slab, place] = columns[best], steps[every_row, best]
+            steps[every_row, best] = np.inf
 
-    search, place = np.nonzero(np.isfinite(chords))
+    search, place = np.nonzero(np.isfinite(picked_steps))
     picked = picks[search, place]
-    entries = pa.StructArray.from_arrays(
-        [chords[search, place], their_rank[picked] - own_rank[search], prices[their_order][picked]],
-        names=["chord", "age", "price"],
-    )
+    fields = {
+        "steps": picked_steps[search, place],
+        "age": their_rank[picked] - own_rank[search],
+        "price": prices[their_order][picked],
+        "chord": chords(search, picked[:, None]).ravel(),
+    }
+    entries = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
     offsets = np.searchsorted(search, np.arange(len(searches) + 1))
     nearest = pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
     answered = searches.drop_columns(["x", "y", "z", "price"]).take(own_order)

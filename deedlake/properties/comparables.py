@@ -32,7 +32,7 @@ _SALE = ["serial_number", "town", "property_type", "date_recorded", "sale_amount
 _SEARCH = ["market", "lon", "lat", "day"]
 _FOUND = (
     "tile string, market string, lon double, lat double, day int, "
-    "nearest array<struct<chord double, age bigint, price double>>"
+    "nearest array<struct<steps double, age bigint, price double, chord double>>"
 )
 _SALES_PER_CALL = 10_000
 # A guess at the radius of a town, which only decides how many steps the widening takes.

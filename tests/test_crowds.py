@@ -12,7 +12,7 @@ from deedlake.incremental.queries import sale_version_history
 from deedlake.operators import sequences, tiles
 from deedlake.properties import comparables, queries, resales
 from tests.awkward_data import write_awkward_extracts, write_extracts
-from tests.support import assert_same_rows, duck, filing
+from tests.support import assert_same_rows, bag, duck, filing, silver
 
 
 def assert_matches_sql(spark, query, folder):
@@ -60,6 +60,23 @@ def test_comparables_are_exact_across_tiles(spark, tmp_path, monkeypatch, visits
     assert_matches_sql(spark, queries.nearest_comparable_sales, tmp_path)
 
 
+def test_of_two_mirrored_points_the_later_sale_is_the_comparable(spark):
+    rows = []
+    for town in range(20):
+        side = 1 if town % 2 else -1
+        for sold_on, offset in enumerate([-side, side, 0], start=1):
+            rows.append(
+                filing(
+                    town=f"Town {town}",
+                    date_recorded=day(sold_on),
+                    sale_amount=f"{sold_on}0000",
+                    location=f"POINT ({town * 1.7 + offset / 1000:.3f} 33.5)",
+                )
+            )
+    valued = comparables.nearest_comparables(silver(spark, rows), k=1)
+    assert bag(valued.where("sale_amount = 30000"), "comparable_median") == {(20000,): 20}
+
+
 def test_double_filings_of_a_crowded_deal_come_once_each(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(resales, "FILINGS_PER_SLICE", 10)
     rng = random.Random(7)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,7 @@ from deedlake.models.property_type import impute_types
 from deedlake.models.remark_themes import discover_themes
 from deedlake.models.sale_price import estimate_prices
 from deedlake.models.sales_forecast import forecast_monthly_sales
+from deedlake.plans.threads import side_by_side
 from deedlake.properties.queries import repeat_sale_pairs
 from deedlake.quality.queries import stratified_trial_sample
 from deedlake.quality.trial_sample import stratified_sample
@@ -41,16 +44,21 @@ def sales(rows) -> pd.DataFrame:
     return rows.query("is_valid_sale and is_arms_length and sale_amount > 0")
 
 
-def at_grain(table: pd.DataFrame, row) -> pd.DataFrame:
-    in_town = table if row.town is None else table[table.town == row.town]
-    return in_town if row.year is None else in_town[in_town.year == row.year]
+def at_all_grains(sales: pd.DataFrame, values: pd.Series) -> dict[tuple, list]:
+    groups = defaultdict(list)
+    for town, year, value in zip(sales.town, sales.year, values):
+        for key in product((town, None), (year, None)):
+            groups[key].append(value)
+    return groups
 
 
 def test_approximate_quantiles_are_paid_prices_within_one_percent(spark, data, sales):
+    groups = at_all_grains(sales, sales.sale_amount)
     estimates = market.approx_price_quantiles(spark, data).collect()
-    assert sum(row.total_sales for row in estimates) == 4 * len(sales)
+    assert len(estimates) == len(groups)
     for row in estimates:
-        prices = at_grain(sales[["town", "year", "sale_amount"]], row).sale_amount.to_numpy()
+        prices = np.array(groups[row.town, row.year])
+        assert row.grain == ("_".join(key for key in ("town", "year") if row[key]) or "all")
         assert row.total_sales == len(prices)
         for share, price in zip((0.1, 0.5, 0.9), map(float, (row.p10, row.p50, row.p90))):
             assert price in prices
@@ -60,11 +68,12 @@ def test_approximate_quantiles_are_paid_prices_within_one_percent(spark, data, s
 def test_approximate_property_counts_are_within_five_percent(spark, data, rows):
     sold = rows[rows.is_valid_sale & (rows.address.fillna("") != "")]
     names = sold.town + "|" + sold.address.str.upper().str.replace(" +", " ", regex=True)
-    properties = sold[["town", "year"]].assign(name=names)
+    groups = at_all_grains(sold, names)
     estimates = market.approx_distinct_properties(spark, data).collect()
-    assert sum(row.total_sales for row in estimates) == 4 * len(sold)
+    assert len(estimates) == len(groups)
     for row in estimates:
-        exact = at_grain(properties, row).name.nunique()
+        exact = len(set(groups[row.town, row.year]))
+        assert row.total_sales == len(groups[row.town, row.year])
         assert abs(row.property_count - exact) <= 0.05 * exact
 
 
@@ -214,12 +223,18 @@ def test_models_do_not_see_the_answers_they_are_tested_on(spark):
         (lambda s: impute_types(s).rows.select("predicted_type"), {"property_type": "Open Land"}),
         (lambda s: forecast_monthly_sales(s).select("forecast_sales"), {"town": "Aldmere"}),
     ]
-    for predict, other_answer in cases:
-        first, second = (
-            sorted(value for (value,) in predict(silver(spark, [*history, row])).collect())
-            for row in (tested, tested | other_answer)
-        )
-        assert first and first == pytest.approx(second)
+
+    def predictions(predict, row):
+        return sorted(value for (value,) in predict(silver(spark, [*history, row])).collect())
+
+    jobs = {
+        (predict, changed): partial(predictions, predict, tested | other if changed else tested)
+        for (predict, other), changed in product(cases, (False, True))
+    }
+    found = dict(side_by_side(spark, jobs))
+    for predict, _ in cases:
+        assert found[predict, False]
+        assert found[predict, False] == pytest.approx(found[predict, True])
 
 
 def test_themes_unite_attached_phrases_and_find_their_code(spark):
