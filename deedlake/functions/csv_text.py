@@ -9,17 +9,23 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'(?:"[^"]*+")++'
 
 
-def header_names(record: Column) -> Column:
-    """The fields of a header record, without quotes or byte-order mark."""
-    terminated = F.concat(F.regexp_replace(record, rf"\A{_BYTE_ORDER_MARK}", ""), F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_QUOTED}|[^,]*+),"))
+def fields(record: Column, *, trim: bool = False) -> Column:
+    """The fields of a record, unquoted. `trim` removes the spaces and tabs outside quotes."""
+    padding = r"[ \t]*+" if trim else ""
+    pattern = f"({padding}{_QUOTED}{padding}|[^,]*+),"
 
-    def unquote(field: Column) -> Column:
+    def unquote(written: Column) -> Column:
+        field = F.btrim(written, F.lit(" \t")) if trim else written
         inner = F.substring(field, F.lit(2), F.length(field) - 2)
         unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    return F.transform(fields, unquote)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern)), unquote)
+
+
+def header_names(record: Column) -> Column:
+    """The fields of a header record, without a byte-order mark."""
+    return fields(F.regexp_replace(record, rf"\A{_BYTE_ORDER_MARK}", ""))
 
 
 def field_count(record: Column) -> Column:

@@ -17,6 +17,7 @@ from deedlake.sources import csv_files
 from deedlake.sources.csv_records import read_records
 from deedlake.sources.lake import Lake
 from deedlake.sources.landing import land_csv_files
+from deedlake.sources.listing import Paths
 
 TRIAL_LIMIT = 10_000
 
@@ -31,9 +32,7 @@ class LoadReport:
     top_towns: dict[str, int]
 
 
-def ingest(
-    lake: Lake, paths: csv_files.Paths, *, limit: int = 0, multiline: bool = True
-) -> LoadReport:
+def ingest(lake: Lake, paths: Paths, *, limit: int = 0, multiline: bool = True) -> LoadReport:
     """Replace bronze by the records of the files at `paths`, and verify the stored table.
 
     A positive `limit` makes it a trial that loads only the first records.
@@ -61,12 +60,12 @@ def ingest(
     return report
 
 
-def audit_files(spark: SparkSession, paths: csv_files.Paths) -> DataFrame:
+def audit_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Header drift and ragged records of each file at `paths`."""
     records = scratch.materialize(read_records(spark, paths))
     return records.select("file_id", "file_path").distinct().join(file_audit(records), "file_id")
 
 
-def split_files(spark: SparkSession, paths: csv_files.Paths, folder: str) -> None:
+def split_files(spark: SparkSession, paths: Paths, folder: str) -> None:
     """Copy files that are too large for one task to a new landing folder, in parts."""
     land_csv_files(scratch.materialize(read_records(spark, paths)), folder, is_new=True)

@@ -13,7 +13,7 @@ from deedlake.plans import refresh, setup
 from deedlake.plans.ingest import ingest
 from deedlake.plans.threads import side_by_side
 from deedlake.schemas import Table
-from deedlake.sources import csv_files
+from deedlake.sources import listing
 from deedlake.sources.lake import Lake
 
 # The job that writes each table. Layers run in order, and the tables of one layer side by side.
@@ -22,7 +22,7 @@ Stages = Mapping[Table, Callable[[], object]]
 log = logging.getLogger(__name__)
 
 
-def refresh_all(lake: Lake, paths: csv_files.Paths, *, multiline: bool = True) -> DataFrame:
+def refresh_all(lake: Lake, paths: listing.Paths, *, multiline: bool = True) -> DataFrame:
     """Replace all six core tables from the files at `paths`, and return their counts.
 
     A failing stage raises its error and ends the run. The next call resumes at that stage if the
@@ -32,7 +32,7 @@ def refresh_all(lake: Lake, paths: csv_files.Paths, *, multiline: bool = True) -
     return setup.table_counts(lake, lake.core_tables)
 
 
-def stages(lake: Lake, paths: csv_files.Paths, *, multiline: bool = True) -> Stages:
+def stages(lake: Lake, paths: listing.Paths, *, multiline: bool = True) -> Stages:
     """The stages of the nightly run. Each reads the stored table of the layer before it."""
     refresh_gold = partial(refresh.refresh_gold_table, lake)
     return {
@@ -42,14 +42,14 @@ def stages(lake: Lake, paths: csv_files.Paths, *, multiline: bool = True) -> Sta
     }
 
 
-def run_stages(lake: Lake, paths: csv_files.Paths, jobs: Stages) -> list[str]:
+def run_stages(lake: Lake, paths: listing.Paths, jobs: Stages) -> list[str]:
     """Run the stages that an interrupted run over the same files left; return their tables' names.
 
     A stage is recorded only after it has finished, with the version of the table that it wrote. If
     anything has written that table since, the stage runs again, and so do all later layers.
     """
     journal = lake.journal("nightly")
-    source = csv_files.listing_digest(lake.spark, paths)
+    source = listing.digest(lake.spark, paths)
     last = journal.latest()
     resumable = last["finished"] if last.get("source") == source and not last["complete"] else {}
 

@@ -10,26 +10,21 @@ landed again in parts; see `deedlake.sources.csv_records`.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake import scratch
-from deedlake.files import Location
 from deedlake.functions import csv_text
 from deedlake.operators.rows import union_all
 from deedlake.schemas import CSV_HEADERS, SALE_COLUMNS
-
-Paths = str | list[str]
-
-MAX_FILES_PER_BATCH = 10_000
+from deedlake.sources.csv_records import read_records
+from deedlake.sources.listing import FILE_PATH, Paths, list_files, literal_paths
 
 # Commas, optional double quotes, "" for a quote. Ragged records are padded or cut, never rejected.
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_FILE_PATH = "_metadata.file_path"
+_TRIMMED_TOO_MUCH = r"[\x00-\x08\x0b\x0c\x0e-\x1f]|\A[ \t]++\r?+\z"
 
 
 def read_by_header(spark: SparkSession, paths: Paths, *, multiline: bool = True) -> DataFrame:
@@ -45,7 +40,7 @@ def read_by_header(spark: SparkSession, paths: Paths, *, multiline: bool = True)
     records = _reader(spark).csv(paths, schema=_as_text(slots), multiLine=multiline, **_DIALECT)
     return (
         records.select(
-            _FILE_PATH,
+            FILE_PATH,
             F.monotonically_increasing_id().alias("read_order"),
             F.array(*slots).alias("fields"),
         )
@@ -83,47 +78,35 @@ def read_first_records(spark: SparkSession, paths: Paths, limit: int) -> DataFra
 
 
 def read_by_position(spark: SparkSession, paths: Paths, *, multiline: bool = True) -> DataFrame:
-    """The forgiving format: skip the header, trim unquoted fields and read empty ones as null."""
-    records = _reader(spark).csv(
-        paths,
-        schema=_as_text(SALE_COLUMNS),
-        multiLine=multiline,
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
-        **_DIALECT,
-    )
-    return records.select(_file_id(F.col(_FILE_PATH)), *SALE_COLUMNS)
+    """The forgiving format: skip the header, trim unquoted fields and read empty ones as null.
 
-
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the `file_path` of every file that lands in a folder. No file is opened."""
-    Location(spark.sparkContext, folder).make_folder()
-    return (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        .option("maxFileAge", "36500d")
-        .load(folder)
-        .select(_FILE_PATH)
+    Trimming removes spaces and tabs. Spark's own would also remove control characters and drop a
+    record of only blanks, so the rare files that have either are split into fields separately.
+    """
+    records = (
+        _reader(spark)
+        .options(ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+        .csv(paths, schema=_as_text(SALE_COLUMNS), multiLine=multiline, **_DIALECT)
+        .select(FILE_PATH, *SALE_COLUMNS)
+    )
+    lines = _reader(spark).text(paths, lineSep="\n")
+    unusual = lines.where(F.col("value").rlike(_TRIMMED_TOO_MUCH)).select(FILE_PATH).distinct()
+    files = [row.file_path for row in unusual.collect()]
+    if files:
+        ordinary = records.where(~F.col("file_path").isin(files))
+        records = ordinary.unionByName(_split_by_position(spark, literal_paths(files)))
+    return records.select(_file_id(F.col("file_path")), *SALE_COLUMNS)
+
+
+def _split_by_position(spark: SparkSession, paths: Paths) -> DataFrame:
+    records = read_records(spark, paths).where("record_no > 0 AND record_text != ''")
+    return records.withColumn("fields", csv_text.fields(F.col("record_text"), trim=True)).select(
+        "file_path",
+        *[
+            F.nullif(F.get("fields", number), F.lit("")).alias(column)
+            for number, column in enumerate(SALE_COLUMNS)
+        ],
     )
-
-
-def list_files(spark: SparkSession, paths: Paths) -> list[str]:
-    """The URIs of the files, in natural order."""
-    listing = _file_listing(spark, paths).select(_FILE_PATH).collect()
-    return sorted((row.file_path for row in listing), key=_natural_order)
-
-
-def listing_digest(spark: SparkSession, paths: Paths) -> str:
-    """A short text that changes when a file is added, removed or rewritten. No file is opened."""
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    files, combined = _file_listing(spark, paths).agg(F.count("*"), digest).first()
-    return f"{files}:{combined}"
-
-
-def literal_paths(uris: Iterable[str]) -> list[str]:
-    """Turn file URIs, as Spark reports them, into paths that a reader will not take for globs."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
 
 
 def _layouts(spark: SparkSession, paths: Paths) -> scratch.Measured:
@@ -137,7 +120,7 @@ def _layouts(spark: SparkSession, paths: Paths) -> scratch.Measured:
         return layouts
     wrapped = [row.file_path for row in layouts.rows.where(~is_whole).select("file_path").collect()]
     headers = spark.read.text(literal_paths(wrapped), wholetext=True).select(
-        _FILE_PATH, csv_text.first_record(F.col("value")).alias("header")
+        FILE_PATH, csv_text.first_record(F.col("value")).alias("header")
     )
     return _measure_layouts(layouts.rows.where(is_whole).select(*headers.columns).union(headers))
 
@@ -148,7 +131,7 @@ def _first_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         _reader(spark)
         .text(paths)
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select(_FILE_PATH, "value", F.monotonically_increasing_id().alias("line_no"))
+        .select(FILE_PATH, "value", F.monotonically_increasing_id().alias("line_no"))
     )
     return lines.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
 
@@ -173,10 +156,6 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _file_listing(spark: SparkSession, paths: Paths) -> DataFrame:
-    return _reader(spark).format("binaryFile").load(paths)
-
-
 def _as_text(columns: Iterable[str]) -> str:
     return ", ".join(f"{column} string" for column in columns)
 
@@ -184,9 +163,3 @@ def _as_text(columns: Iterable[str]) -> str:
 def _file_id(path: Column) -> Column:
     digits = F.substring_index(F.substring_index(path, "/file_id=", -1), "/", 1)
     return F.when(path.contains("/file_id="), digits.try_cast("bigint")).alias("file_id")
-
-
-def _natural_order(path: str) -> list[str | int]:
-    """A sort key under which `part=9` comes before `part=10`."""
-    pieces = re.split(r"((?<==)-\d+|\d+)", path)
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]

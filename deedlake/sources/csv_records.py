@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deedlake import scratch
 from deedlake.functions.csv_text import occurrences
-from deedlake.sources import csv_files
+from deedlake.sources.listing import Paths, list_files
 
 # A record with more lines than this is taken as the sign of a stray quote.
 MAX_LINES_PER_RECORD = 100_000
@@ -24,7 +24,7 @@ MAX_LINES_PER_RECORD = 100_000
 _BLOCK = ["file_path", "file_block_start"]
 
 
-def read_records(spark: SparkSession, paths: csv_files.Paths) -> DataFrame:
+def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per record: `file_path`, `file_id`, `record_no` and `record_text`.
 
     `file_id` numbers the files from 1 in natural order, and `record_no` is the line, from 0, on
@@ -57,7 +57,7 @@ def read_records(spark: SparkSession, paths: csv_files.Paths) -> DataFrame:
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: csv_files.Paths) -> DataFrame:
+def _numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each line with its `line_no`, whether it `is_odd`, and how many were `odd_so_far`."""
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         *[f"_metadata.{column}" for column in _BLOCK],
@@ -92,8 +92,8 @@ def _numbered_lines(spark: SparkSession, paths: csv_files.Paths) -> DataFrame:
     )
 
 
-def _file_ids(spark: SparkSession, paths: csv_files.Paths) -> DataFrame:
-    files = csv_files.list_files(spark, paths)
+def _file_ids(spark: SparkSession, paths: Paths) -> DataFrame:
+    files = list_files(spark, paths)
     numbers = pa.array(range(1, len(files) + 1), pa.int64())
     table = pa.table({"file_path": pa.array(files, pa.string()), "file_id": numbers})
     return scratch.lookup(spark.createDataFrame(table))

@@ -24,7 +24,7 @@ from deedlake.layers import gold
 from deedlake.layers.bronze import to_bronze
 from deedlake.layers.silver import to_silver
 from deedlake.schemas import BRONZE, CHANGE_FEED, Table
-from deedlake.sources import csv_files
+from deedlake.sources import csv_files, listing
 from deedlake.sources.lake import Lake
 from deedlake.streaming import monitors, tables
 
@@ -49,14 +49,14 @@ def follow_csv_files(lake: Lake, folder: str, every: str | None = None) -> Strea
 
     @scratch.scope(lake.spark)
     def load(files: DataFrame, batch_id: int) -> None:
-        paths = csv_files.literal_paths(row.file_path for row in files.collect())
+        paths = listing.literal_paths(row.file_path for row in files.collect())
         # Writing a finished batch again would show its rows twice to a stream on this table.
         is_loaded = lake.is_ready(table) and batch_id in lake.partitions(table)
         if paths and not is_loaded:
             rows = to_bronze(csv_files.read_by_header(lake.spark, paths), keep=["file_id"])
             lake.replace_partition(table, rows, batch_id)
 
-    new_files = csv_files.watch_files(lake.spark, folder)
+    new_files = listing.watch_files(lake.spark, folder)
     return _start(lake, table, new_files.writeStream.foreachBatch(load), every)
 
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from deedlake.schemas import BRONZE, CHANGE_FEED, CSV_HEADERS, SALE_COLUMNS
 from deedlake.sources.datasets import EXPORT_RECORDS_SCHEMA
-from tests.support import arrow_table, change, filing, moment
+from tests.support import HEADER, arrow_table, change, filing, moment
 
 _SCHEMAS = {
     "raw_sales": BRONZE.schema,
@@ -136,7 +136,9 @@ def _export_records(rng: random.Random) -> list[tuple[int, int, str]]:
         12: ["Two\nlines", *SALE_COLUMNS],
         100: SALE_COLUMNS,
     }
-    records = [(5, 0, record(list(CSV_HEADERS.values()), False)), (6, 3, ""), (6, 4, "1,2")]
+    records = [(5, 0, HEADER), (6, 3, ""), (6, 4, "1,2")]
+    with_controls = [HEADER, " \t", '\x1c1\x0b , \x0c," a\x1f\n ","""",\t']
+    records += [(7, number, text) for number, text in enumerate(with_controls)]
     for file_id, columns in layouts.items():
         quote_all = file_id == 100
         header = record([CSV_HEADERS.get(column, column) for column in columns], quote_all)
