@@ -21,19 +21,21 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     Each combination of the non-null `scope` columns is a graph of its own. Returns `scope`, `node`
     and `component` for every node that is linked to another; a component is named by one member.
     """
-    merges: list[scratch.Measured] = []
+    merges: list[DataFrame] = []
     graph = scratch.measure(_both_ways(edges, scope))
     while graph.count or not merges:
         merge = scratch.measure(_first_neighbours(graph.rows, scope, seed=len(merges)))
-        merges.append(merge)
-        contracted = _renamed(_renamed(graph.rows, "node", merge, scope), "other", merge, scope)
+        merges.append(merge.rows)
+        contracted = graph.rows
+        for end in ("node", "other"):
+            contracted = _renamed(contracted, end, merge.lookup, scope)
         graph = scratch.measure(_both_ways(contracted, scope))
 
     # Later passes are smaller, so their results are folded in from the last to the first.
     labels = merges.pop()
     while merges:
-        labels = scratch.measure(_renamed(merges.pop().rows, "component", labels, scope))
-    return labels.rows
+        labels = _renamed(merges.pop(), "component", labels, scope)
+    return scratch.materialize(labels)
 
 
 def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -57,10 +59,8 @@ def _first_neighbours(graph: DataFrame, scope: Sequence[str], seed: int) -> Data
     )
 
 
-def _renamed(
-    rows: DataFrame, column: str, merge: scratch.Measured, scope: Sequence[str]
-) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merge: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Replace each node in `column` by the one it merged into, if any."""
-    names = merge.lookup.toDF(*scope, column, "_new")
+    names = merge.toDF(*scope, column, "_new")
     joined = rows.join(names, [*scope, column], "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
