@@ -21,21 +21,25 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     Each combination of the non-null `scope` columns is a graph of its own. Returns `scope`, `node`
     and `component` for every node that is linked to another; a component is named by one member.
     """
-    merges: list[DataFrame] = []
+    merges: list[scratch.Measured] = []
     graph = scratch.measure(_both_ways(edges, scope))
     while graph.count or not merges:
         merge = scratch.measure(_first_neighbours(graph.rows, scope, seed=len(merges)))
-        merges.append(merge.rows)
+        merges.append(merge)
         contracted = graph.rows
         for end in ("node", "other"):
             contracted = _renamed(contracted, end, merge.lookup, scope)
-        graph = scratch.measure(_both_ways(contracted, scope))
+        spent, graph = graph, scratch.measure(_both_ways(contracted, scope))
+        spent.discard()
 
     # Later passes are smaller, so their results are folded in from the last to the first.
-    labels = merges.pop()
-    while merges:
-        labels = _renamed(merges.pop(), "component", labels, scope)
-    return scratch.materialize(labels)
+    labels = merges[-1].rows
+    for merge in reversed(merges[:-1]):
+        labels = _renamed(merge.rows, "component", labels, scope)
+    labels = scratch.materialize(labels)
+    for spent in (graph, *merges):
+        spent.discard()
+    return labels
 
 
 def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -37,6 +37,15 @@ class Measured:
     count: int
     column_bytes: dict[str, int]
     metrics: dict[str, Any]
+    _folder: OwnFolder
+
+    def discard(self) -> None:
+        """Free the table's space now, because nothing will read it again."""
+        self._folder.remove()
+
+    def is_small(self, *columns: str) -> bool:
+        """Whether these columns are known to be small enough for a broadcast."""
+        return sum(self.column_bytes[column] for column in columns) <= MAX_BROADCAST_BYTES
 
     @property
     def lookup(self) -> DataFrame:
@@ -45,9 +54,8 @@ class Measured:
 
     def lookup_of(self, *columns: str) -> DataFrame:
         """`lookup` of just some columns, which may be small enough where whole rows are not."""
-        size = sum(self.column_bytes[column] for column in columns)
         rows = self.rows.select(*columns)
-        return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+        return F.broadcast(rows) if self.is_small(*columns) else rows
 
 
 def new_path(spark: SparkSession, label: str) -> str:
@@ -72,9 +80,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a scan of the stored result."""
-    path = new_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows)[0]
 
 
 def measure(rows: DataFrame, **metrics: Column) -> Measured:
@@ -83,7 +89,7 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
         f"coalesce(sum({_size_sql(f'`{field.name}`', field.dataType)}), 0)" for field in rows.schema
     )
     observation = Observation()
-    stored = materialize(
+    stored, folder = _store(
         rows.observe(
             observation,
             F.expr("count(*) AS _count"),
@@ -93,7 +99,7 @@ def measure(rows: DataFrame, **metrics: Column) -> Measured:
     )
     seen = dict(observation.get)
     column_bytes = dict(zip(rows.columns, seen.pop("_sizes"), strict=True))
-    return Measured(stored, seen.pop("_count"), column_bytes, seen)
+    return Measured(stored, seen.pop("_count"), column_bytes, seen, folder)
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -101,6 +107,13 @@ def lookup(rows: DataFrame) -> DataFrame:
     return measure(rows).lookup
 
 
+def _store(rows: DataFrame) -> tuple[DataFrame, OwnFolder]:
+    spark = rows.sparkSession
+    folder = OwnFolder(spark.sparkContext, _SCOPE.get() or _application_folder(spark), "table")
+    rows.write.parquet(str(folder), mode="append")
+    return spark.read.schema(rows.schema).parquet(str(folder)), folder
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
