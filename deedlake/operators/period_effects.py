@@ -23,6 +23,7 @@ from deedlake.operators.rows import evaluate_once
 
 MAX_PERIODS_IN_MATRIX = 2000
 _TOLERANCE = 1e-13
+_STEPS_PER_UNKNOWN = 20
 
 # Multiplies a vector by the matrix of link weights between periods.
 _Links = Callable[[np.ndarray], np.ndarray]
@@ -126,11 +127,16 @@ def _solve(
     direction = residual / weights
     error = residual @ direction
     goal = error * _TOLERANCE**2
-    while error > goal:
+    # Exact arithmetic would need one step per unknown; the rest is room for rounding.
+    for _ in range(_STEPS_PER_UNKNOWN * (len(weights) + 1)):
+        if not np.isfinite(error):
+            break
+        if error <= goal:
+            return solution
         image = (weights * direction - links(direction)) * unknown
         step = error / (direction @ image)
         solution += step * direction
         residual -= step * image
         error, last_error = residual @ (residual / weights), error
         direction = residual / weights + error / last_error * direction
-    return solution
+    raise ArithmeticError(f"The period effects did not converge; the squared error is {error}")
