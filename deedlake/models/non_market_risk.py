@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deedlake import scratch
 from deedlake.layers.silver import priced
-from deedlake.models.token_classifier import TokenClassifier, binned, categories, words
+from deedlake.models.token_classifier import binned, categories, with_probability, words
 
 FIRST_TEST_YEAR = 2020
 _SCORE_STEPS = 10_000
@@ -44,19 +44,15 @@ def score_sales(silver: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> Ri
     )
     sales = priced(silver).withColumn("tokens", tokens)
     is_test = F.col("sale_year") >= first_test_year
-    classifier = TokenClassifier.fit(sales.where(~is_test), ~F.col("is_arms_length"))
-
-    risk = F.lit(0.0)
-    if True in classifier.classes:
-        risk = F.col("probabilities")[classifier.classes.index(True)]
+    scored = with_probability(sales.where(is_test), sales.where(~is_test), ~F.col("is_arms_length"))
     rows = scratch.materialize(
-        classifier.with_probabilities(sales.where(is_test)).select(
+        scored.select(
             "serial_number",
             "town",
             "date_recorded",
             "sale_amount",
             "is_arms_length",
-            risk.alias("risk_score"),
+            F.col("probability").alias("risk_score"),
         )
     )
     result = RiskScores(rows, area_under_roc(rows))

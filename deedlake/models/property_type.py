@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deedlake import scratch
 from deedlake.functions.text import address_key, is_filled
 from deedlake.models.nested_effects import NestedEffects
-from deedlake.models.token_classifier import TokenClassifier, binned, categories, words
+from deedlake.models.token_classifier import binned, categories, with_likeliest
 
 HOLDOUT_SUFFIX = "0"
 
@@ -44,12 +44,13 @@ def impute_types(silver: DataFrame) -> ImputedTypes:
     value = F.coalesce(F.log("assessed_value"), F.log("sale_amount"))
     levels = NestedEffects.fit(rows.where(is_training), value, "sale_year", ["town"])
     tokens = F.concat(
-        # Longer words are street names, which say little and would make every example unique.
-        F.filter(words(F.col("address")), lambda word: F.length(word) <= 7),
+        F.split(F.coalesce("address_key", F.lit("")), " "),
         categories(value=binned(value - F.col("town_level"), width=0.25, limit=3)),
     )
     described = levels.predict(rows, "town_level").withColumn("tokens", tokens)
-    classifier = TokenClassifier.fit(described.where(is_training), F.col("property_type"))
+    guessed = with_likeliest(
+        described.where(~is_training), described.where(is_training), F.col("property_type")
+    )
 
     unanimous = (
         rows.where(is_training & is_filled("town") & is_filled("address"))
@@ -58,21 +59,14 @@ def impute_types(silver: DataFrame) -> ImputedTypes:
         .where("address_type = rival")
         .drop("rival")
     )
-    likeliest = F.try_element_at(
-        F.lit(classifier.classes).cast("array<string>"),
-        F.expr("int(array_position(probabilities, array_max(probabilities)))"),
-    )
     predicted = scratch.measure(
-        classifier.with_probabilities(described.where(~is_training))
-        .withColumn("likeliest_type", likeliest)
-        .join(scratch.lookup(unanimous), ["town", "address_key"], "left")
-        .select(
+        guessed.join(scratch.lookup(unanimous), ["town", "address_key"], "left").select(
             "serial_number",
             "town",
             "address",
             "property_type",
             "is_holdout",
-            F.coalesce("address_type", "likeliest_type").alias("predicted_type"),
+            F.coalesce("address_type", "likeliest").alias("predicted_type"),
         ),
         error_rate=F.expr("avg(if(is_holdout, int(NOT predicted_type <=> property_type), NULL))"),
     )

@@ -16,9 +16,7 @@ from deedlake.functions.parsing import parse_code
 from deedlake.operators.components import connected_components
 from deedlake.operators.quantiles import Quantile, summarize
 
-# A phrase recurs if it is in at least this many remarks, and in at least this share of them.
 MIN_REMARKS = 3
-MIN_SHARE = 0.0005
 # Two phrases are one theme if they are neighbours in this share of the remarks that hold either.
 MIN_ATTACHMENT = 0.6
 
@@ -26,9 +24,11 @@ _SOURCES = ["assessor_remarks", "opm_remarks"]
 _THEME = ["source", "theme"]
 
 
-def discover_themes(silver: DataFrame) -> DataFrame:
+def discover_themes(silver: DataFrame, min_remarks: int = MIN_REMARKS) -> DataFrame:
     """One row per theme of each remarks column.
 
+    A phrase recurs if `min_remarks` remarks of its column hold it, however large the table is.
+
     `mentions` counts the silver rows that have the theme, and `coded_pct` is how many of them carry
     a non-use code. `top_code` is their commonest code number, `top_code_pct` its share of the
     mentions, and `top_code_lift` that share over the code's share of all silver rows.
@@ -45,7 +45,7 @@ def discover_themes(silver: DataFrame) -> DataFrame:
         }
     )
     facts = ["is_arms_length", "code_no", "price", "price_to_assessed"]
-    remarks = scratch.measure(
+    remarks = scratch.materialize(
         sales.unpivot(facts, _SOURCES, "source", "text")
         .where("text != ''")
         .select(
@@ -56,8 +56,8 @@ def discover_themes(silver: DataFrame) -> DataFrame:
         )
     )
     mentions = scratch.materialize(
-        remarks.rows.withColumn("phrase", F.explode("phrases"))
-        .join(scratch.lookup(_themes_of_phrases(remarks)), ["source", "phrase"])
+        remarks.withColumn("phrase", F.explode("phrases"))
+        .join(scratch.lookup(_themes_of_phrases(remarks, min_remarks)), ["source", "phrase"])
         .select("remark_id", *_THEME, *facts)
         .distinct()
     )
@@ -87,17 +87,16 @@ def _phrases(text: Column) -> Column:
     return F.array_remove(F.transform(F.split(plain, r"[,;.\v]"), lambda part: F.trim(part)), "")
 
 
-def _themes_of_phrases(remarks: scratch.Measured) -> DataFrame:
+def _themes_of_phrases(remarks: DataFrame, min_remarks: int) -> DataFrame:
     """`source`, `phrase` and `theme`. A theme is named by its phrases in their usual order."""
     wordings = scratch.materialize(
-        remarks.rows.groupBy("source", F.array_distinct("phrases").alias("phrases")).count()
+        remarks.groupBy("source", F.array_distinct("phrases").alias("phrases")).count()
     )
     uses = wordings.select("*", F.posexplode("phrases").alias("place", "node"))
-    recurs = F.col("uses") >= max(MIN_REMARKS, MIN_SHARE * remarks.count)
     phrases = scratch.lookup(
         uses.groupBy("source", "node")
         .agg(F.sum("count").alias("uses"), F.expr("sum(place * count) / sum(count)").alias("place"))
-        .where(recurs)
+        .where(F.col("uses") >= min_remarks)
     )
 
     def uses_of(end: str) -> DataFrame:

@@ -1,9 +1,8 @@
-"""Logistic regression on hashed tokens: words, categories and binned numbers."""
+"""Classifiers of rows that an array `tokens` describes: words, categories and binned numbers."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Any
+import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -13,11 +12,12 @@ from pyspark.sql import functions as F
 
 from deedlake import scratch
 
-# The model holds a weight per class and hash bucket. Rarer labels are never predicted.
-MAX_CLASSES = 64
 _HASH_BUCKETS = 2**13
 _ITERATIONS = 20
 _REGULARIZATION = 0.02
+_SMOOTHING_ROWS = 10
+# Decimals add up alike in any order, so partitioning cannot decide a tie.
+_EXACT_SUM = "decimal(8,5)"
 
 
 def words(text: Column) -> Column:
@@ -36,44 +36,66 @@ def binned(value: Column, width: float, limit: float) -> Column:
     return F.floor(F.when(F.abs(value) > limit, F.signum(value) * limit).otherwise(value) / width)
 
 
-@dataclass(frozen=True)
-class TokenClassifier:
-    """Predicts a label from the array column `tokens`. `classes` run from commonest to rarest."""
-
-    classes: list[Any]
-    model: LogisticRegressionModel | None
-
-    @classmethod
-    def fit(cls, rows: DataFrame, label: Column) -> TokenClassifier:
-        """Learn from `rows`. Equal examples are merged into one with a weight."""
-        examples = scratch.materialize(rows.groupBy("tokens", label.alias("class")).count())
-        frequent = (
-            examples.groupBy("class")
-            .agg(F.sum("count").alias("count"))
-            .orderBy(F.desc("count"), "class")
-            .limit(MAX_CLASSES)
-        )
-        classes = [row["class"] for row in frequent.collect()]
-        if len(classes) < 2:
-            return cls(classes, None)
-
-        index = F.array_position(F.lit(classes), F.col("class")) - 1
-        labelled = examples.withColumn("label", index).where("label >= 0")
-        learner = LogisticRegression(
-            weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
-        )
-        # A model that is read back has no training summary. In Spark 4.1 that summary cannot be
-        # sent to executors once the session has used an Observation.
-        path = scratch.new_path(rows.sparkSession, "model")
-        learner.fit(_hashed(labelled)).save(path)
-        return cls(classes, LogisticRegressionModel.load(path))
-
-    def with_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Add the array `probabilities`, in the order of `classes`."""
-        if self.model is None:
-            return rows.withColumn("probabilities", F.array_repeat(F.lit(1.0), len(self.classes)))
-        scored = self.model.transform(_hashed(rows))
-        return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+def with_probability(rows: DataFrame, training: DataFrame, label: Column) -> DataFrame:
+    """Add the `probability` that the boolean `label` holds, by logistic regression.
+
+    Equal examples are merged into one with a weight. If `training` has only one outcome, that is
+    certain; if it has no rows, the probability is 0.
+    """
+    examples = scratch.measure(
+        training.groupBy("tokens", label.cast("double").alias("label")).count(),
+        lowest=F.min("label"),
+        highest=F.max("label"),
+    )
+    if examples.metrics["lowest"] == examples.metrics["highest"]:
+        return rows.withColumn("probability", F.lit(examples.metrics["highest"] or 0.0))
+
+    learner = LogisticRegression(weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION)
+    # A model that is read back has no training summary. In Spark 4.1 that summary cannot be
+    # sent to executors once the session has used an Observation.
+    path = scratch.new_path(rows.sparkSession, "model")
+    learner.fit(_hashed(examples.rows)).save(path)
+    scored = LogisticRegressionModel.load(path).transform(_hashed(rows))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def with_likeliest(rows: DataFrame, training: DataFrame, label: Column) -> DataFrame:
+    """Add the `likeliest` value of `label` by naive Bayes; null only without training rows.
+
+    The model is a table of counts per token and label, so there may be any number of either. A row
+    chooses among the commonest label and those that share a token with it. A label's counts are
+    smoothed in proportion to its frequency, so a token never seen with it adds nothing.
+    """
+    tokens = F.array_distinct("tokens")
+    labels = scratch.measure(
+        training.groupBy(label.alias("label")).agg(F.count("*").alias("size")),
+        total=F.sum("size"),
+        commonest=F.max(F.struct("size", "label")),
+    )
+    prior = F.col("size") / (labels.metrics["total"] or 1)
+    gain = F.log1p(F.col("count") / (_SMOOTHING_ROWS * prior))
+    gains = (
+        training.select(F.explode(tokens).alias("token"), label.alias("label"))
+        .groupBy("token", "label")
+        .count()
+        .join(labels.lookup, "label")
+        .select("token", "label", "size", gain.cast(_EXACT_SUM).alias("gain"))
+    )
+    best = (
+        rows.select("tokens")
+        .distinct()
+        .withColumn("token", F.explode(tokens))
+        .join(scratch.lookup(gains), "token")
+        .groupBy("tokens", "label", "size")
+        .agg((F.log("size") + F.sum("gain")).alias("score"))
+        .groupBy("tokens")
+        .agg(F.max(F.struct("score", "label")).alias("best"))
+    )
+    size, commonest = labels.metrics["commonest"] or (1, None)
+    likeliest = F.when(F.col("best.score") > math.log(size), F.col("best.label"))
+    return rows.join(scratch.lookup(best), "tokens", "left").select(
+        *rows.columns, likeliest.otherwise(commonest).alias("likeliest")
+    )
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
