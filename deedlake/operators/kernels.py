@@ -24,6 +24,38 @@ def first_per_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield batch.take(np.unique(numbers, return_index=True)[1])
 
 
+def follow_quotes(batches: Iterable[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Follow the quoting through blocks of CSV lines, from a start outside quotes and from inside.
+
+    Each line comes as its block, whether it ends within quotes if it begins outside, and whether
+    it does if it begins inside. The result is its `line_no` in the block and, for either start,
+    how many `lines_back` its record began and whether it `goes_on`.
+    """
+    block = None
+    for batch in batches:
+        blocks, opens, stays = (column.to_numpy(zero_copy_only=False) for column in batch)
+        line_no = np.empty(len(blocks), np.int32)
+        begun, goes_on = np.empty((2, len(blocks)), np.int32), np.empty((2, len(blocks)), bool)
+        for run in np.split(np.arange(len(blocks)), np.flatnonzero(np.diff(blocks)) + 1):
+            if blocks[run[0]] != block:
+                block, seen, inside, start = blocks[run[0]], 0, np.array([[False], [True]]), -1
+            line_no[run] = seen + run - run[0]
+            # A line keeps the state, flips it, or ends in the same one whichever it began in.
+            is_flipped = np.logical_xor.accumulate(opens[run] & ~stays[run])
+            settler = np.maximum.accumulate(np.where(opens[run] == stays[run], run - run[0], -1))
+            after = is_flipped ^ np.where(settler < 0, inside, (opens[run] ^ is_flipped)[settler])
+            before = np.hstack([inside, after[:, :-1]])
+            begun[:, run] = np.maximum.accumulate(np.where(before, start, line_no[run]), axis=1)
+            goes_on[:, run] = after
+            seen, inside, start = seen + len(run), after[:, -1:], begun[:, run[-1:]]
+        readings = [
+            pa.StructArray.from_arrays(columns, ["lines_back", "goes_on"])
+            for columns in zip(line_no - begun, goes_on)
+        ]
+        names = ["line_no", "if_outside", "if_inside"]
+        yield pa.StructArray.from_arrays([line_no, *readings], names)
+
+
 def clip(values: np.ndarray, sigmas: float) -> tuple[int, float, int]:
     """Sigma-clip to the end: the count and mean of what stays, and the passes that removed any."""
     passes = 0
@@ -39,8 +71,9 @@ def nearest_in_tiles(rows: pa.Table, k: int, max_age_days: int) -> pa.Table:
     """The searches among `rows`, each with the `k` `nearest` recent sales of its tile, in order.
 
     Rows have a `tile`, a `day` and earth-centred `x`, `y` and `z`. Those with a `price` are the
-    sales, the others the searches. An entry of `nearest` has the fields that rank it, which are the
-    distance in `steps`, the `age` in days and the `price`, and then the unrounded `chord`.
+    sales. The others are the searches, named by `market`, `lon`, `lat` and `day`. An entry of
+    `nearest` has the fields that rank it, which are the distance in `steps`, the `age` in days and
+    the `price`, and then the unrounded `chord`.
     """
     is_sale = rows["price"].is_valid().to_numpy()
     searches, sales = rows.filter(~is_sale), rows.filter(is_sale)
@@ -83,7 +116,7 @@ def nearest_in_tiles(rows: pa.Table, k: int, max_age_days: int) -> pa.Table:
     entries = pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
     offsets = np.searchsorted(search, np.arange(len(searches) + 1))
     nearest = pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
-    answered = searches.drop_columns(["x", "y", "z", "price"]).take(own_order)
+    answered = searches.select(["tile", "market", "lon", "lat", "day"]).take(own_order)
     return answered.append_column("nearest", nearest)
 
 

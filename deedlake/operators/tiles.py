@@ -7,6 +7,7 @@ tiles follow the data, so they stay balanced however unevenly the points lie.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,46 +27,57 @@ _RESOLUTION_DEGREES = 1e-9
 
 @dataclass(frozen=True)
 class Tiling:
-    """Per level: the axis that it cuts, and the `cuts` of each `tile` that it divides."""
+    """Per level: its axis, and for each `tile` it divides, the `cuts` and the parts' `days`."""
 
     levels: list[tuple[str, DataFrame]]
 
     @classmethod
     def fit(cls, points: DataFrame) -> Tiling:
-        """Divide the groups named by the string column `tile`, by their points' `lon` and `lat`."""
+        """Divide the groups named by the text `tile`. Points have `lon`, `lat` and `day`."""
         levels: list[tuple[str, DataFrame]] = []
         for axis in itertools.cycle(("lon", "lat")):
             crowded = scratch.measure(_crowded_tiles(points))
             if not crowded.count:
                 break
             points = scratch.materialize(
-                points.join(crowded.lookup, "tile").select("tile", "lon", "lat")
+                points.join(crowded.lookup, "tile").select("tile", "lon", "lat", "day")
             )
-            levels.append((axis, scratch.lookup(_cuts(points, axis))))
+            cuts = scratch.lookup(_cuts(points, axis))
+            levels.append((axis, scratch.lookup(_with_days(cuts, points, axis))))
             points = cls(levels[-1:]).locate(points)
         return cls(levels)
 
-    def locate(self, points: DataFrame, radius_km: Column | None = None) -> DataFrame:
-        """Narrow each row's `tile` to the one that holds its point.
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Narrow each row's `tile` to the one that holds its point."""
+        return self._descend(points, lambda axis: _part(F.col(axis)))
 
-        With a radius, a row is repeated for every tile that comes that close to its point.
-        """
-        columns = points.columns
-        if radius_km is not None:
-            reach = geo.reach_in_degrees(F.col("lon"), F.col("lat"), radius_km)
-            points = points.withColumns({f"_reach_{axis}": value for axis, value in reach.items()})
+    def around(
+        self, points: DataFrame, radius_km: Column, first_day: Column, last_day: Column
+    ) -> DataFrame:
+        """Repeat each row for every `tile` within the radius whose days overlap the given ones."""
+        reach = geo.reach_in_degrees(F.col("lon"), F.col("lat"), radius_km)
+
+        def overlaps(part: Column) -> Column:
+            days = F.try_element_at("days", part)
+            return (days["first"] <= last_day) & (days["last"] >= first_day)
+
+        def parts(axis: str) -> Column:
+            low, high = (_part(F.col(axis) + side * F.col(f"_reach_{axis}")) for side in (-1, 1))
+            undivided = F.array(F.lit(None))
+            return F.explode(F.coalesce(F.filter(F.sequence(low, high), overlaps), undivided))
+
+        reaching = points.withColumns({f"_reach_{axis}": value for axis, value in reach.items()})
+        return self._descend(reaching, parts).select(*points.columns)
+
+    def _descend(self, points: DataFrame, part_along: Callable[[str], Column]) -> DataFrame:
         for axis, cuts in self.levels:
-            value, reach = F.col(axis), F.col(f"_reach_{axis}")
-            part = _part(value)
-            if radius_km is not None:
-                part = F.explode_outer(F.sequence(_part(value - reach), _part(value + reach)))
             points = (
                 points.join(cuts, "tile", "left")
-                .withColumn("_part", part)
+                .withColumn("_part", part_along(axis))
                 .withColumn("tile", F.concat_ws("/", "tile", "_part"))
-                .drop("cuts", "_part")
+                .select(*points.columns)
             )
-        return points.select(*columns)
+        return points
 
 
 def _crowded_tiles(points: DataFrame) -> DataFrame:
@@ -99,6 +111,19 @@ def _cuts(points: DataFrame, axis: str) -> DataFrame:
     return spread.select("tile", F.array_distinct(cuts).alias("cuts"))
 
 
+def _with_days(cuts: DataFrame, points: DataFrame, axis: str) -> DataFrame:
+    """Add the map `days`, from each part that has points to their `first` and `last` day."""
+    span = F.struct(F.min("day").alias("first"), F.max("day").alias("last"))
+    return (
+        points.join(cuts, "tile")
+        .groupBy("tile", _part(F.col(axis)).alias("part"))
+        .agg(span.alias("span"))
+        .groupBy("tile")
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "span"))).alias("days"))
+        .join(cuts, "tile")
+    )
+
+
 def _part(value: Column) -> Column:
     """How many of the tile's cuts lie below the value; null for a tile without cuts."""
     return F.array_position(F.sort_array(F.array_append("cuts", value)), value) - 1

@@ -1,9 +1,12 @@
 """Value each sale from the nearest recent sales of the same kind: an exact nearest-neighbour join.
 
-No sale is compared with its whole market. The sales are cut into blocks of days and tiles of the
-map, each with a bounded number. Every search runs in its own tile first. The distance to its last
-comparable there bounds where a better one can be, so it then visits just the other tiles within
-that distance, which for most searches are none.
+No sale is compared with its whole market. Days that lie close together and have a similar supply of
+recent sales form a period, and the sales that a period can use are cut into tiles of the map. So a
+fair share of what the tiles hold is usable by each search, even after a burst of sales on one day.
+
+Every search runs in its own tile first. The distance to its last comparable there bounds where a
+better one can be, so it then visits just the other tiles within that distance that hold sales of
+the right days, which for most searches are none.
 """
 
 from __future__ import annotations
@@ -26,6 +29,8 @@ MAX_AGE_DAYS = 365
 # Searches that their own tile leaves short may look everywhere, if that takes no more tile visits
 # than this per sale. Otherwise they are widened step by step.
 VISITS_PER_SALE = 1.0
+# A tile with more visits than this is searched by several tasks.
+VISITS_PER_SHARE = 20_000
 
 _SALE = ["serial_number", "town", "property_type", "date_recorded", "sale_amount", "location"]
 # Sales of one market at one point on one day have the same comparables, so they share a search.
@@ -35,6 +40,8 @@ _FOUND = (
     "nearest array<struct<steps double, age bigint, price double, chord double>>"
 )
 _SALES_PER_CALL = 10_000
+# The supplies of the days of one period lie within this ratio, or else below so many tiles.
+_SUPPLY_RATIO = 4
 # A guess at the radius of a town, which only decides how many steps the widening takes.
 _TOWN_KM = 5.0
 _WIDENING = 4
@@ -76,9 +83,10 @@ def nearest_comparables(
 
 @dataclass(frozen=True)
 class _Index:
-    """The sales that can be a comparable, and the tiles into which they are cut."""
+    """The sales that can be a comparable, the `days` with their periods, and the periods' tiles."""
 
     sales: scratch.Measured
+    days: scratch.Measured
     tiling: tiles.Tiling
     k: int
     max_age_days: int
@@ -95,32 +103,39 @@ class _Index:
             .withColumn("place", place)
             .where(F.col("place") <= k)
         )
-        tiling = tiles.Tiling.fit(_in_usable_blocks(contenders.rows, max_age_days))
-        return cls(contenders, tiling, k, max_age_days)
-
-    @property
-    def own_block(self) -> Column:
-        return _block_name(F.floor(F.col("day") / self.max_age_days))
+        days = scratch.measure(_days(contenders.rows, max_age_days), crowd=F.max("crowd"))
+        tiling = tiles.Tiling.fit(_in_their_pools(contenders, days))
+        return cls(contenders, days, tiling, k, max_age_days)
 
     def searches_at_home(self) -> DataFrame:
-        searches = self.sales.rows.where("place = 1").select(*_SEARCH, self.own_block.alias("tile"))
-        return self.tiling.locate(searches)
+        """The searches that have any candidate, each in its own `tile`."""
+        searches = self.sales.rows.where("place = 1").join(self.periods(), ["market", "day"])
+        return self.tiling.locate(searches.select(*_SEARCH, F.col("period").alias("tile")))
+
+    def periods(self) -> DataFrame:
+        return self.days.lookup_of("market", "day", "period", "supply").where("supply > 0")
 
     def visits(self, searches: DataFrame) -> DataFrame:
-        """Each search once for every `tile` within its `radius`."""
-        return self.tiling.locate(searches.withColumn("tile", self.own_block), F.col("radius"))
+        """Each search once for every `tile` of its `period` worth a visit within its `radius`."""
+        usable = F.col("day") - self.max_age_days, F.col("day") - 1
+        in_period = searches.withColumn("tile", F.col("period"))
+        return self.tiling.around(in_period, F.col("radius"), *usable)
 
     def search(self, visits: DataFrame) -> DataFrame:
         """Per visit, the `nearest` sales in that tile. Many tiles share one call into Python."""
         k, max_age_days = self.k, self.max_age_days
         tasks = visits.sparkSession.sparkContext.defaultParallelism
         calls = max(4 * tasks, self.sales.count // _SALES_PER_CALL)
-        sales = self.tiling.locate(_in_usable_blocks(self.sales.rows, max_age_days))
-        both = [visits.select("tile", *_SEARCH), sales.select("tile", "lon", "lat", "day", "price")]
+        sales = self.tiling.locate(_in_their_pools(self.sales, self.days))
+        visits, sales = visits.select("tile", *_SEARCH), sales.drop("market")
+        call = F.pmod(F.xxhash64("tile"), calls)
+        if (self.days.metrics["crowd"] or 0) > VISITS_PER_SHARE:
+            visits, sales = _in_shares(visits, sales, calls)
+            call = (call + F.col("share")) % calls
         return (
-            union_all(both)
+            union_all([visits, sales])
             .withColumns(geo.position_km(F.col("lon"), F.col("lat")))
-            .groupBy(F.pmod(F.xxhash64("tile"), F.lit(calls)))
+            .groupBy(call)
             .applyInArrow(lambda rows: nearest_in_tiles(rows, k, max_age_days), _FOUND)
         )
 
@@ -136,36 +151,20 @@ class _Index:
             .agg(merged.alias("nearest"))
         )
 
-    def supply(self) -> DataFrame:
-        """Per market and day: the sales recent enough to use, and those in the blocks around it."""
-        days = Window.partitionBy("market").orderBy("day")
-        recent = days.rangeBetween(-self.max_age_days, -1)
-        around = days.rangeBetween(-2 * self.max_age_days, self.max_age_days)
-        return (
-            self.sales.rows.groupBy("market", "day")
-            .count()
-            .select(
-                "market",
-                "day",
-                F.sum("count").over(recent).alias("supply"),
-                F.sum("count").over(around).alias("sales_around"),
-            )
-        )
-
 
 def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
-    """The searches of divided blocks, each with a `radius` that surely holds its comparables."""
-    columns = [*_SEARCH, "home"]
+    """The searches of divided periods, each with a `radius` that surely holds its comparables."""
+    columns = [*_SEARCH, "period", "home"]
     reach = geo.arc_km(F.array_max("nearest.chord")).alias("radius")
-    divided = at_home.where(F.col("home") != index.own_block)
+    divided = at_home.join(index.periods(), ["market", "day"]).where("home != period")
     is_full = F.array_size("nearest") == index.k
     bounded = [divided.where(is_full).select(*columns, reach)]
 
     is_complete = F.array_size("nearest").eqNullSafe(F.least(F.col("supply"), F.lit(index.k)))
-    tried = divided.where(~is_full).join(index.supply(), ["market", "day"]).where("supply > 0")
-    radius = _TOWN_KM * F.sqrt(tiles.POINTS_PER_TILE / F.col("sales_around"))
+    tried = divided.where(~is_full)
+    radius = _TOWN_KM * F.sqrt(tiles.POINTS_PER_TILE / F.col("supply"))
     while True:
-        tried = scratch.measure(tried, cost=F.sum(F.when(~is_complete, F.col("sales_around"))))
+        tried = scratch.measure(tried, cost=F.sum(F.when(~is_complete, F.col("supply"))))
         bounded.append(tried.rows.where(is_complete).select(*columns, reach))
         short = tried.rows.where(~is_complete).drop("nearest")
         visits_everywhere = (tried.metrics["cost"] or 0) / tiles.POINTS_PER_TILE
@@ -177,11 +176,42 @@ def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
         radius *= _WIDENING
 
 
-def _in_usable_blocks(sales: DataFrame, days_per_block: int) -> DataFrame:
-    """Each sale in its own block of days and in the next, whose searches reach back to it."""
-    block = F.floor(F.col("day") / days_per_block)
-    return sales.withColumn("tile", F.explode(F.array(_block_name(block), _block_name(block + 1))))
+def _days(sales: DataFrame, max_age_days: int) -> DataFrame:
+    """Per market and day: its `supply` of recent sales, its `period`, and the `crowd` sold in that.
+
+    `pools` names the periods that can use the day's own sales. A market has at most one row for
+    each day of the calendar.
+    """
+    by_day = Window.partitionBy("market").orderBy("day")
+    supply = F.sum("count").over(by_day.rangeBetween(-max_age_days, -1))
+    level = F.floor(F.log(float(_SUPPLY_RATIO), F.ceil(F.col("supply") / tiles.POINTS_PER_TILE)))
+    period = F.concat_ws("/", "market", F.floor(F.col("day") / max_age_days), level)
+    return (
+        sales.groupBy("market", "day")
+        .count()
+        .withColumn("supply", supply)
+        .withColumn("period", F.when(F.col("supply") > 0, period))
+        .withColumn("pools", F.collect_set("period").over(by_day.rangeBetween(1, max_age_days)))
+        .withColumn("crowd", F.sum("count").over(Window.partitionBy("market", "period")))
+    )
+
+
+def _in_their_pools(sales: scratch.Measured, days: scratch.Measured) -> DataFrame:
+    """Each sale once for every period that can use it, with that period as its `tile`."""
+    pooled = sales.rows.join(days.lookup_of("market", "day", "pools"), ["market", "day"])
+    return pooled.select(F.explode("pools").alias("tile"), *_SEARCH, "price")
 
 
-def _block_name(block: Column) -> Column:
-    return F.concat_ws("/", "market", block)
+def _in_shares(visits: DataFrame, sales: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Give each visit one `share` of its tile, and the tile's sales all of them."""
+    shares = scratch.lookup(
+        visits.groupBy("tile").agg(
+            F.least(F.ceil(F.count("*") / VISITS_PER_SHARE), F.lit(most)).alias("share")
+        )
+    )
+    one = F.pmod(F.xxhash64(*_SEARCH), "share")
+    every = F.explode(F.sequence(F.lit(0), F.col("share") - 1))
+    return (
+        visits.join(shares, "tile").withColumn("share", one),
+        sales.join(shares, "tile").withColumn("share", every),
+    )

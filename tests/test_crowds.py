@@ -60,6 +60,47 @@ def test_comparables_are_exact_across_tiles(spark, tmp_path, monkeypatch, visits
     assert_matches_sql(spark, queries.nearest_comparable_sales, tmp_path)
 
 
+def burst_of_sales(burst: int, earlier: int) -> list[dict]:
+    """Earlier sales in one district, a burst on one day in another, and one sale the day after."""
+    rng = random.Random(8)
+    places = [(-41.4, n % 50) for n in range(earlier)] + [(-41.5, 60)] * burst + [(-41.5, 61)]
+    return [
+        filing(
+            serial_number=str(number),
+            date_recorded=day(sold_on),
+            sale_amount=str(rng.randrange(10_000, 900_000)),
+            location=f"POINT ({rng.gauss(lon, 0.01):.8f} {rng.gauss(33.5, 0.01):.8f})",
+        )
+        for number, (lon, sold_on) in enumerate(places)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("burst", "earlier", "per_tile"),
+    [(20_000, 5, 1000), (160_000, 5, 1000), (600, 600, 8), (4800, 4800, 8)],
+)
+def test_a_burst_on_one_day_does_not_multiply_visits(spark, monkeypatch, burst, earlier, per_tile):
+    monkeypatch.setattr(tiles, "POINTS_PER_TILE", per_tile)
+    search, visits = comparables._Index.search, []
+
+    def count_and_search(index, rows):
+        visits.append(rows.count())
+        return search(index, rows)
+
+    monkeypatch.setattr(comparables._Index, "search", count_and_search)
+    valued = comparables.nearest_comparables(silver(spark, burst_of_sales(burst, earlier)))
+    assert valued.where("comparable_count = 5").count() > burst
+    assert sum(visits) / (burst + earlier) < (1.01 if earlier == 5 else 15)
+
+
+@pytest.mark.parametrize("earlier", [5, 400])
+def test_comparables_are_exact_around_a_burst(spark, tmp_path, monkeypatch, earlier):
+    monkeypatch.setattr(tiles, "POINTS_PER_TILE", 8)
+    monkeypatch.setattr(comparables, "VISITS_PER_SHARE", 50)
+    write_extracts(tmp_path, raw_sales=burst_of_sales(500, earlier))
+    assert_matches_sql(spark, queries.nearest_comparable_sales, tmp_path)
+
+
 def test_of_two_mirrored_points_the_later_sale_is_the_comparable(spark):
     rows = []
     for town in range(20):
