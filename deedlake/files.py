@@ -26,9 +26,15 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def count_matches(self) -> int:
-        """How many files match this path, read as a glob pattern."""
-        return len(self._system.globStatus(self._path) or ())
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def size(self) -> int:
+        return self._system.getFileStatus(self._path).getLen()
+
+    def matching_names(self) -> list[str]:
+        """The names of the files and folders that match this path, read as a glob pattern."""
+        return [found.getPath().getName() for found in self._system.globStatus(self._path) or ()]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

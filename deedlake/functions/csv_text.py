@@ -1,4 +1,8 @@
-"""Looking into a CSV record that is still one string."""
+"""Looking into CSV lines and records that are still one string.
+
+A field is quoted if it begins and ends with a quote and doubles those within. Any other quote is
+ordinary text. With `trim`, spaces and tabs may also stand around a field, quoted or not.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,43 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'(?:"[^"]*+")++'
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD_END = r"(?:,|\r?+\z)"
+_PADDING = {False: "", True: r"[ \t]*+"}
 
 
 def fields(record: Column, *, trim: bool = False) -> Column:
-    """The fields of a record, unquoted. `trim` removes the spaces and tabs outside quotes."""
-    padding = r"[ \t]*+" if trim else ""
-    pattern = f"({padding}{_QUOTED}{padding}|[^,]*+),"
+    """The fields of a record, unquoted, however many there are."""
+    pattern = f"({_PADDING[trim]}{_QUOTED}{_PADDING[trim]}|[^,]*+),"
+
+    def trimmed(written: Column) -> Column:
+        return F.btrim(written, F.lit(" \t")) if trim else written
 
     def unquote(written: Column) -> Column:
-        field = F.btrim(written, F.lit(" \t")) if trim else written
+        field = trimmed(written)
         inner = F.substring(field, F.lit(2), F.length(field) - 2)
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), unescaped).otherwise(field)
+        is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+        return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(
+        F.transform(plain, trimmed) if trim else plain
+    )
+
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(pattern)), unquote)
+def opens_quotes(line: Column, *, trim: bool = False) -> Column:
+    """Whether a line that begins a record ends within a quoted field."""
+    padding = _PADDING[trim]
+    unclosed = rf'{padding}"{_WITHIN_QUOTES}\z'
+    whole_field = f"{padding}{_QUOTED}{padding}{_FIELD_END}|(?!{unclosed})[^,]*+,"
+    return line.contains('"') & line.rlike(rf"\A(?:{whole_field})*+{unclosed}")
+
+
+def continues_quotes(line: Column, *, trim: bool = False) -> Column:
+    """Whether a line can go on with a quoted field: it leaves it open, or closes it at its end."""
+    ending = rf'\z|"{_PADDING[trim]}{_FIELD_END}'
+    return ~line.contains('"') | line.rlike(rf"\A{_WITHIN_QUOTES}(?:{ending})")
 
 
 def header_names(record: Column) -> Column:
@@ -30,15 +57,10 @@ def header_names(record: Column) -> Column:
 
 def field_count(record: Column) -> Column:
     """How many fields a record has: one more than its commas outside quotes."""
-    without_quoted = F.regexp_replace(record, f"(?<![^,]){_QUOTED}", "")
+    without_quoted = F.regexp_replace(record, f"(?<![^,]){_QUOTED}(?![^,])", "")
     return occurrences(F.when(record.contains('"'), without_quoted).otherwise(record), ",") + 1
 
 
 def occurrences(text: Column, character: str) -> Column:
     """How often an ASCII character occurs in the text."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character), F.lit("")))
-
-
-def first_record(file_text: Column) -> Column:
-    """The first non-empty record of a file, quoted line breaks included."""
-    return F.regexp_extract(file_text, rf'\A[\r\n]*+((?:{_QUOTED}|[^"\r\n]++)*+)', 1)

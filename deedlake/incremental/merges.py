@@ -21,10 +21,11 @@ from deedlake.incremental.releases import net_copies
 from deedlake.incremental.tables import REJECTED_INCREMENT
 from deedlake.incremental.versions import has_usable_key, latest_filings
 from deedlake.layers import gold
-from deedlake.layers.silver import market_sales, to_silver
+from deedlake.layers.silver import in_years, market_sales, to_silver
+from deedlake.operators.key_sets import KeySet
 from deedlake.operators.rows import repeat_rows, union_all
 from deedlake.schemas import APPLIED_CHANGES, MERGEABLE_SILVER, TOWN_YEARLY_STATS
-from deedlake.sources.lake import Lake
+from deedlake.sources.lake import Lake, in_full_files
 
 Years = set[int | None]
 
@@ -47,34 +48,17 @@ def merge_changes(lake: Lake, changes: DataFrame) -> None:
     set to what the log says rather than moved by a difference. That is why a redelivery has no
     effect, and why a delete that comes early still cancels its insert.
     """
-    silver = _open_silver(lake)
-    feed = scratch.measure(typed_changes(changes).distinct(), years=_years_seen())
-    if not feed.count:
-        return
-    keys = feed.lookup_of("filing_key").distinct()
-
-    logged = lake.read(APPLIED_CHANGES).join(keys, "filing_key", "semi")
-    stored = silver.where(_in_years(_years(feed))).join(keys, "filing_key", "semi")
-    balances = scratch.measure(
-        _balances(feed.rows, logged, stored),
-        years=_years_seen(F.col("is_moved")),
-        new_changes=F.sum("new_changes"),
-    )
+    with scratch.scope(lake.spark):
+        _apply(lake, typed_changes(changes).distinct())
 
-    if balances.metrics["new_changes"]:
-        unlogged = feed.rows.join(logged, "change_id", "anti")
-        openings = balances.lookup_of("filing_key", "opening_copies")
-        lake.append(APPLIED_CHANGES, unlogged.join(openings, "filing_key"))
 
-    due = balances.lookup_of("filing_key", "copies", "is_moved")
-    moved = due.where("is_moved").drop("is_moved")
-    filings = feed.rows.select(*MERGEABLE_SILVER.data_columns).distinct()
-    _rewrite_years(
-        lake,
-        _years(balances),
-        kept=silver.join(moved, "filing_key", "anti"),
-        added=repeat_rows(filings.join(moved, "filing_key"), "copies"),
-    )
+def merge_appended(lake: Lake, bronze: DataFrame, batch_id: int) -> None:
+    """Add one numbered batch of new bronze rows to silver. Repeating a batch adds nothing."""
+    filings = to_silver(bronze, keep=[filing_key()])
+    copies = filings.groupBy(*filings.columns).agg(F.count("*").alias("delta"))
+    with scratch.scope(lake.spark):
+        # Negative ids keep these changes apart from those of a feed.
+        _apply(lake, copies.withColumn("change_id", F.lit(-1 - batch_id).cast("bigint")))
 
 
 def merge_reload(lake: Lake, reload: DataFrame) -> DataFrame:
@@ -127,10 +111,10 @@ def upsert(lake: Lake, increment: DataFrame) -> DataFrame:
     winners = scratch.measure(
         to_silver(latest_filings(increment), keep=[filing_key()]), years=_years_seen()
     )
-    serials = winners.lookup_of("serial_number")
-    matches = silver.join(serials, "serial_number", "semi").select("serial_number", "sale_year")
-    replaced = scratch.measure(matches.distinct(), years=_years_seen())
-    kept = silver.join(serials, "serial_number", "anti")
+    serials = KeySet(winners, "serial_number")
+    matches = serials.distinct_matches(silver.select("serial_number", "sale_year"))
+    replaced = scratch.measure(matches, years=_years_seen())
+    kept = serials.others(silver)
     _rewrite_years(lake, _years(winners) | _years(replaced), kept=kept, added=winners.rows)
 
     known = replaced.rows.select("serial_number", F.lit("updated").alias("merge_action")).distinct()
@@ -165,24 +149,60 @@ def update_town_stats(lake: Lake, changes: DataFrame) -> None:
         market_sales(typed_changes(changes)).select("town", "sale_year").distinct(),
         years=_years_seen(),
     )
-    lake.recover(TOWN_YEARLY_STATS)
     if not groups.count:
         return
-    sales = lake.read(lake.silver).where(_in_years(_years(groups)))
+    sales = lake.read(lake.silver).where(in_years(_years(groups)))
     recomputed = gold.town_yearly_stats(sales.join(groups.lookup, ["town", "sale_year"], "semi"))
     untouched = lake.read(TOWN_YEARLY_STATS).join(
         gold.by_period(groups.lookup), list(TOWN_YEARLY_STATS.key), "anti"
     )
     stamped = TOWN_YEARLY_STATS.conform(recomputed, lake.as_of)
-    lake.rewrite(TOWN_YEARLY_STATS, untouched.unionByName(stamped))
+    lake.replace(TOWN_YEARLY_STATS, untouched.unionByName(stamped))
     log.info("Recomputed %d town-years", groups.count)
 
 
+def require_current(lake: Lake, bronze: DataFrame) -> None:
+    """Raise unless silver holds just what a full refresh from `bronze` would. Compares digests."""
+    digests = ["filing_key", F.xxhash64(*MERGEABLE_SILVER.data_columns).alias("typed_values")]
+    stored, due = _open_silver(lake), to_silver(bronze, keep=[filing_key()])
+    if differing := net_copies(stored.select(*digests), due.select(*digests)).count():
+        raise RuntimeError(f"Silver differs from a full refresh in {differing} filings")
+
+
+def _apply(lake: Lake, changes: DataFrame) -> None:
+    """Log distinct typed changes, then set the copies of their filings to what the log says."""
+    silver = _open_silver(lake)
+    feed = scratch.measure(changes, years=_years_seen())
+    if not feed.count:
+        return
+    changed, in_feed_years = KeySet(feed, "filing_key"), in_years(_years(feed))
+    logged = changed.matches(lake.read(APPLIED_CHANGES).where(in_feed_years))
+    stored = changed.matches(silver.where(in_feed_years).select("filing_key"))
+    balances = scratch.measure(
+        _balances(feed.rows, logged, stored),
+        years=_years_seen(F.col("is_moved")),
+        new_changes=F.sum("new_changes"),
+    )
+
+    if balances.metrics["new_changes"]:
+        unlogged = feed.rows.join(logged, ["filing_key", "change_id"], "anti")
+        openings = balances.lookup_of("filing_key", "opening_copies")
+        entries = APPLIED_CHANGES.conform(unlogged.join(openings, "filing_key"))
+        lake.append(APPLIED_CHANGES, entries.hint("rebalance", "sale_year"))
+
+    due = balances.lookup_of("filing_key", "copies", "is_moved").where("is_moved").drop("is_moved")
+    filings = feed.rows.select(*MERGEABLE_SILVER.data_columns).distinct()
+    _rewrite_years(
+        lake,
+        _years(balances),
+        kept=KeySet(balances, "filing_key", only="is_moved").others(silver),
+        added=repeat_rows(filings.join(due, "filing_key"), "copies"),
+    )
+
+
 def _open_silver(lake: Lake) -> DataFrame:
-    """Stored silver, after completing any merge that was interrupted."""
     if lake.silver != MERGEABLE_SILVER:
         raise ValueError("Merges need a lake opened with mergeable=True")
-    lake.recover(lake.silver)
     return lake.read(lake.silver)
 
 
@@ -212,10 +232,10 @@ def _balances(feed: DataFrame, logged: DataFrame, stored: DataFrame) -> DataFram
 
 
 def _rewrite_years(lake: Lake, years: Years, *, kept: DataFrame, added: DataFrame) -> None:
-    """Store the given years anew. The filter reaches the scans, so other years are not read."""
+    """Store the given years anew. Other years are not read, and `kept` rows are not shuffled."""
     if years:
-        rows = kept.unionByName(lake.silver.conform(added, lake.as_of))
-        lake.rewrite(lake.silver, rows.where(_in_years(years)), years)
+        fresh = in_full_files(lake.silver.conform(added, lake.as_of), "sale_year")
+        lake.replace_partitions(lake.silver, kept.unionByName(fresh).where(in_years(years)), years)
     log.info("Rewrote %d sale years of silver", len(years))
 
 
@@ -229,12 +249,6 @@ def _years(measured: scratch.Measured) -> Years:
     return {year for (year,) in measured.metrics["years"]}
 
 
-def _in_years(years: Years) -> Column:
-    year = F.col("sale_year")
-    dated = year.isin(sorted(years - {None}))
-    return dated | year.isNull() if None in years else dated
-
-
 def _figures() -> list[Column]:
     return [
         F.count("*").alias("record_count"),

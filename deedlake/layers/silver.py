@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -121,6 +121,13 @@ def market_sales(silver: DataFrame) -> DataFrame:
     return priced(silver).where("is_arms_length")
 
 
+def in_years(years: Set[int | None]) -> Column:
+    """Whether a row's sale year is one of these; None stands for the undated rows."""
+    year = F.col("sale_year")
+    dated = year.isin(sorted(years - {None}))
+    return dated | year.isNull() if None in years else dated
+
+
 def _reaches(min_amount: int) -> Column:
     """Whether the filed amount, rounded to whole dollars, is at least `min_amount`.
 

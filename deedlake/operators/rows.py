@@ -5,10 +5,11 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 10_000
+_OFFSET_BUCKETS = 2**16
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -41,19 +42,46 @@ def join_groups(
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row as often as its column `copies` says, and drop that column.
+    """Repeat each row as often as its column `copies` says, and drop that column."""
+    return number_copies(rows, copies).drop(copies)
+
+
+def number_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row as often as its column `copies` says, which then numbers them from 1.
 
     Copies are made in chunks spread over the cluster, as one row may have billions.
     """
-    left_to_make = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
-    chunk = F.array_repeat(F.lit(0), F.least(F.col(copies), F.lit(_COPIES_PER_CHUNK)).cast("int"))
-    chunks = rows.where(F.col(copies) > 0).withColumn(copies, left_to_make)
+    last = F.col(copies)
+    left_to_make = F.explode(F.sequence(last, F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
+    chunk = F.sequence(F.greatest(last - _COPIES_PER_CHUNK + 1, F.lit(1)), last)
+    chunks = rows.where(last > 0).withColumn(copies, left_to_make)
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return (
-        chunks.repartition(tasks, *chunks.columns)
-        .withColumn(copies, F.explode(chunk))
-        .drop(copies)
+    return chunks.repartition(tasks, *chunks.columns).withColumn(copies, F.explode(chunk))
+
+
+def with_offsets(
+    rows: DataFrame, spread_by: Column, order: Sequence[str], size: Column
+) -> DataFrame:
+    """Line the rows up, and add as `offset` the total `size` of the rows before each.
+
+    Rows that share the hash `spread_by` stand in `order`. The line depends on content alone and is
+    made without a global sort: only the totals of a fixed number of buckets meet in one task.
+    `rows` is read twice.
+    """
+    sized = rows.withColumns({"_bucket": F.pmod(spread_by, _OFFSET_BUCKETS), "_size": size})
+
+    def size_before(window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("_size").over(so_far) - F.col("_size")
+
+    buckets = (
+        sized.groupBy("_bucket")
+        .agg(F.sum("_size").alias("_size"))
+        .select("_bucket", size_before(Window.orderBy("_bucket")).alias("offset"))
     )
+    within = size_before(Window.partitionBy("_bucket").orderBy(*order))
+    placed = sized.join(F.broadcast(buckets), "_bucket")
+    return placed.select(*rows.columns, (F.col("offset") + within).alias("offset"))
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load landed CSV files into bronze, and check or prepare them for it."""
+"""Load landed CSV files into bronze, and check them before that."""
 
 from __future__ import annotations
 
@@ -16,8 +16,7 @@ from deedlake.schemas import BRONZE
 from deedlake.sources import csv_files
 from deedlake.sources.csv_records import read_records
 from deedlake.sources.lake import Lake
-from deedlake.sources.landing import land_csv_files
-from deedlake.sources.listing import Paths
+from deedlake.sources.listing import Paths, list_files
 
 TRIAL_LIMIT = 10_000
 
@@ -32,20 +31,25 @@ class LoadReport:
     top_towns: dict[str, int]
 
 
-def ingest(lake: Lake, paths: Paths, *, limit: int = 0, multiline: bool = True) -> LoadReport:
+def ingest(lake: Lake, paths: Paths, *, limit: int = 0, allow_empty: bool = False) -> LoadReport:
     """Replace bronze by the records of the files at `paths`, and verify the stored table.
 
-    A positive `limit` makes it a trial that loads only the first records.
+    A positive `limit` makes it a trial that loads only the first records. A source that is absent
+    or unreadable raises an error and leaves bronze as it was. So does one without any file, unless
+    `allow_empty` says that an empty bronze table is what the caller wants.
     """
     if limit < 0:
         raise ValueError(f"limit must be positive, or 0 for none; got {limit}")
-    if limit:
-        records = csv_files.read_first_records(lake.spark, paths, limit)
-    else:
-        records = csv_files.read_by_header(lake.spark, paths, multiline=multiline)
+    if not allow_empty and list_files(lake.spark, paths).isEmpty():
+        raise FileNotFoundError(f"There is no file to load at {paths}")
 
     read = Observation()
-    lake.replace(BRONZE, to_bronze(records).observe(read, F.count("*").alias("records")))
+    with scratch.scope(lake.spark):
+        if limit:
+            records = csv_files.read_first_records(lake.spark, paths, limit)
+        else:
+            records = csv_files.read_by_header(lake.spark, paths)
+        lake.replace(BRONZE, to_bronze(records).observe(read, F.count("*").alias("records")))
 
     towns = reports.load_check(lake.read(BRONZE)).collect()
     report = LoadReport(
@@ -62,10 +66,5 @@ def ingest(lake: Lake, paths: Paths, *, limit: int = 0, multiline: bool = True)
 
 def audit_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Header drift and ragged records of each file at `paths`."""
-    records = scratch.materialize(read_records(spark, paths))
-    return records.select("file_id", "file_path").distinct().join(file_audit(records), "file_id")
-
-
-def split_files(spark: SparkSession, paths: Paths, folder: str) -> None:
-    """Copy files that are too large for one task to a new landing folder, in parts."""
-    land_csv_files(scratch.materialize(read_records(spark, paths)), folder, is_new=True)
+    records = read_records(spark, paths).rows.withColumnRenamed("file_path", "file_id")
+    return file_audit(records).withColumnRenamed("file_id", "file_path")

@@ -22,21 +22,22 @@ Stages = Mapping[Table, Callable[[], object]]
 log = logging.getLogger(__name__)
 
 
-def refresh_all(lake: Lake, paths: listing.Paths, *, multiline: bool = True) -> DataFrame:
+def refresh_all(lake: Lake, paths: listing.Paths, *, allow_empty: bool = False) -> DataFrame:
     """Replace all six core tables from the files at `paths`, and return their counts.
 
-    A failing stage raises its error and ends the run. The next call resumes at that stage if the
-    files are still the same; otherwise, and after a complete run, it starts from the beginning.
+    A failing stage raises its error, leaves its table as it was, and ends the run. The next call
+    resumes at that stage if the files are still the same; otherwise, and after a complete run, it
+    starts from the beginning. A source without files is an error, unless `allow_empty` is set.
     """
-    run_stages(lake, paths, stages(lake, paths, multiline=multiline))
+    run_stages(lake, paths, stages(lake, paths, allow_empty=allow_empty))
     return setup.table_counts(lake, lake.core_tables)
 
 
-def stages(lake: Lake, paths: listing.Paths, *, multiline: bool = True) -> Stages:
+def stages(lake: Lake, paths: listing.Paths, *, allow_empty: bool = False) -> Stages:
     """The stages of the nightly run. Each reads the stored table of the layer before it."""
     refresh_gold = partial(refresh.refresh_gold_table, lake)
     return {
-        schemas.BRONZE: partial(ingest, lake, paths, multiline=multiline),
+        schemas.BRONZE: partial(ingest, lake, paths, allow_empty=allow_empty),
         lake.silver: partial(refresh.refresh_silver, lake),
         **{table: partial(refresh_gold, table) for table in schemas.GOLD_TABLES},
     }

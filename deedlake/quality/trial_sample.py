@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
-from deedlake.functions.text import standardize
-from deedlake.operators.rows import join_groups
+from deedlake.functions.text import filing_key, standardize
+from deedlake.operators.key_sets import KeySet
+from deedlake.operators.rows import join_groups, number_copies
 from deedlake.schemas import BRONZE, Table
 from deedlake.sources.lake import Lake
 
@@ -21,28 +22,46 @@ _BINS_PER_LOG_UNIT = 256
 _STRATUM = ["stratum_town"]
 
 
-def stratified_sample(
-    bronze: DataFrame, fraction: float = FRACTION, seed: int = SEED, row_id: Column | None = None
-) -> DataFrame:
+def stratified_sample(bronze: DataFrame, fraction: float = FRACTION, seed: int = SEED) -> DataFrame:
     """Draw exactly `fraction` of each town's rows, rounded up, so that no town is missing.
 
-    Adds `stratum_town` and `stratum_rows`. Every row gets a pseudo-random ticket from its `row_id`,
-    by default its place in its Parquet file, and the lowest tickets are drawn. So copies of a row
-    are drawn independently, and partitioning has no influence. A histogram of the tickets shows
-    which narrow bins hold winners, and only those are shuffled, each on its own.
+    Adds `stratum_town` and `stratum_rows`. Every row gets a pseudo-random ticket from its sale
+    fields and its number among their copies, and the lowest tickets are drawn. So copies are drawn
+    independently, and the same filings are drawn again after bronze has been reloaded.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-    if row_id is None:
-        row_id = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
-    entered = bronze.select(
-        standardize("town").alias("stratum_town"),
-        "*",
-        ticket.alias("ticket"),
-        F.floor(F.log1p(ticket) * _BINS_PER_LOG_UNIT).alias("bin"),
+    keyed = bronze.select("*", filing_key())
+    filings = keyed.groupBy(standardize("town").alias("stratum_town"), "filing_key")
+    copies = number_copies(filings.agg(F.count("*").alias("copy")), "copy")
+    drawn = scratch.measure(_lowest_tickets(scratch.materialize(copies), fraction, seed))
+
+    # Copies may differ in their audit columns. They are numbered in the order of those.
+    last_copy = F.sum("count").over(Window.partitionBy("filing_key").orderBy(*bronze.columns))
+    variants = KeySet(drawn, "filing_key").matches(keyed).groupBy(*keyed.columns).count()
+    return (
+        variants.withColumn("last_copy", last_copy)
+        .join(drawn.lookup, "filing_key")
+        .where("copy BETWEEN last_copy - count + 1 AND last_copy")
+        .select(*_STRATUM, "stratum_rows", *bronze.columns)
     )
 
+
+def store_trial_extract(
+    lake: Lake, bronze: DataFrame, fraction: float = FRACTION, seed: int = SEED
+) -> DataFrame:
+    """Store a `stratified_sample` in the bronze schema, and return it with its strata."""
+    sample = scratch.materialize(stratified_sample(bronze, fraction, seed))
+    lake.replace(TRIAL_EXTRACT, sample)
+    return sample
+
+
+def _lowest_tickets(copies: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """A histogram shows which narrow bins of tickets hold winners, and only those are sorted."""
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "filing_key", "copy"), 1)
+    entered = copies.withColumns(
+        {"ticket": ticket, "bin": F.floor(F.log1p(ticket) * _BINS_PER_LOG_UNIT)}
+    )
     share = Fraction(str(fraction))
     quota = F.expr(f"(stratum_rows * {share.numerator} - 1) div {share.denominator} + 1")
     stratum = Window.partitionBy(*_STRATUM)
@@ -59,14 +78,5 @@ def stratified_sample(
     return (
         candidates.withColumn("place", place)
         .where("place <= places")
-        .select(*_STRATUM, "stratum_rows", *bronze.columns)
+        .select(*_STRATUM, "stratum_rows", "filing_key", "copy")
     )
-
-
-def store_trial_extract(
-    lake: Lake, bronze: DataFrame, fraction: float = FRACTION, seed: int = SEED
-) -> DataFrame:
-    """Store a `stratified_sample` in the bronze schema, and return it with its strata."""
-    sample = scratch.materialize(stratified_sample(bronze, fraction, seed))
-    lake.replace(TRIAL_EXTRACT, sample)
-    return sample

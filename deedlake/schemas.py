@@ -165,10 +165,11 @@ APPLIED_CHANGES = Table(
     "Every change merged into silver since its last full snapshot",
     (
         *CHANGE_FEED.fields_named("change_id"),
-        *MERGEABLE_SILVER.fields_named("filing_key"),
-        Field("delta", "int", "1 for an insert, -1 for a delete"),
+        *MERGEABLE_SILVER.fields_named("filing_key", "sale_year"),
+        Field("delta", "bigint", "Copies inserted, or deleted if negative"),
         Field("opening_copies", "bigint", "Copies of the filing before its first change"),
     ),
+    partition_by="sale_year",
 )
 
 _YEAR = Field("year", "int", "Calendar year of the sales")

@@ -1,163 +1,121 @@
 """Read landed CSV files, binding columns by header or by position.
 
-Both readers take files, folders or glob patterns, and return the 14 sale fields as text with
-`file_id`, which is taken from a `file_id=<id>` folder in the path and is null without one.
-
-With `multiline`, fields may hold quoted line breaks, but each file is read by one task. Turn it off
-for very large files that have none, so that Spark can split them. Those that do have some can be
-landed again in parts; see `deedlake.sources.csv_records`.
+The readers take files, folders or glob patterns, and return the 14 sale fields as text with
+`file_id`, which is taken from a `file_id=<id>` folder in the path and is null without one. Ragged
+records are padded or cut, never rejected. See `deedlake.sources.csv_records` for how a large file
+is shared out among tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake import scratch
 from deedlake.functions import csv_text
 from deedlake.operators.rows import union_all
 from deedlake.schemas import CSV_HEADERS, SALE_COLUMNS
-from deedlake.sources.csv_records import read_records
-from deedlake.sources.listing import FILE_PATH, Paths, list_files, literal_paths
+from deedlake.sources.csv_records import Records, assemble, read_lines, read_records
+from deedlake.sources.listing import Paths, list_files, literal_paths, natural_order
 
-# Commas, optional double quotes, "" for a quote. Ragged records are padded or cut, never rejected.
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_TRIMMED_TOO_MUCH = r"[\x00-\x08\x0b\x0c\x0e-\x1f]|\A[ \t]++\r?+\z"
+# A trial reads only the first lines of a file above this size.
+MAX_TRIAL_FILE_BYTES = 16 * 1024 * 1024
+_IS_DATA = "record_no > 0 AND record_text != ''"
 
 
-def read_by_header(spark: SparkSession, paths: Paths, *, multiline: bool = True) -> DataFrame:
+def read_by_header(spark: SparkSession, paths: Paths) -> DataFrame:
     """Bind each file's columns by its own header, exactly spelled. Absent fields are null.
 
-    Spark applies one header to all files. So every file is read by position, and a table with each
-    file's positions puts the fields in place: one scan serves any number of layouts. The column
-    `file_path` names the file, and `read_order` rises along a file that is read by one task.
+    A table with each file's positions puts the fields in place, so one pass serves any number of
+    layouts. `file_path` and `record_no` say where a record stood.
     """
-    layouts = _layouts(spark, paths)
-    width = max(layouts.metrics["width"] or 0, 1)
-    slots = [f"field_{number}" for number in range(width)]
-    records = _reader(spark).csv(paths, schema=_as_text(slots), multiLine=multiline, **_DIALECT)
-    return (
-        records.select(
-            FILE_PATH,
-            F.monotonically_increasing_id().alias("read_order"),
-            F.array(*slots).alias("fields"),
-        )
-        .join(layouts.lookup, "file_path")
-        .select(
-            "file_id",
-            *[
-                F.expr(f"get(fields, positions[{number}])").alias(column)
-                for number, column in enumerate(SALE_COLUMNS)
-            ],
-            "file_path",
-            "read_order",
-        )
-    )
+    return _bind_by_header(read_records(spark, paths))
 
 
 def read_first_records(spark: SparkSession, paths: Paths, limit: int) -> DataFrame:
     """The first `limit` records of `read_by_header`, taking files in natural order of their paths.
 
-    Only as many files as that needs are opened, so a trial costs little on a source of any size.
+    Only as many files and lines as that needs are read, so a trial costs little at any size.
     """
-    files = list_files(spark, paths)
-    if not files:
-        return read_by_header(spark, paths)
-
-    chunks, found, opened = [], 0, 0
-    while opened < len(files) and found < limit:
-        chunk = files[opened : 2 * opened + 4]
-        records = read_by_header(spark, literal_paths(chunk))
-        file_no = F.array_position(F.lit(chunk), F.col("file_path"))
-        first = scratch.measure(records.orderBy(file_no, "read_order").limit(limit - found))
-        chunks.append(first.rows)
-        found, opened = found + first.count, opened + len(chunk)
-    return union_all(chunks)
-
-
-def read_by_position(spark: SparkSession, paths: Paths, *, multiline: bool = True) -> DataFrame:
+    parts = []
+    for files in _growing_runs(list_files(spark, paths)):
+        uris = [file.file_path for file in files]
+        if files[0].file_size > MAX_TRIAL_FILE_BYTES:
+            part = _first_of_large_file(spark, uris[0], limit)
+        else:
+            part = _first(read_records(spark, literal_paths(uris)), uris, limit)
+        parts.append(part.rows)
+        limit -= part.count
+        if not limit:
+            break
+    return union_all(parts) if parts else read_by_header(spark, paths)
+
+
+def read_by_position(spark: SparkSession, paths: Paths) -> DataFrame:
     """The forgiving format: skip the header, trim unquoted fields and read empty ones as null.
 
-    Trimming removes spaces and tabs. Spark's own would also remove control characters and drop a
-    record of only blanks, so the rare files that have either are split into fields separately.
+    Trimming removes spaces and tabs.
     """
-    records = (
-        _reader(spark)
-        .options(ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
-        .csv(paths, schema=_as_text(SALE_COLUMNS), multiLine=multiline, **_DIALECT)
-        .select(FILE_PATH, *SALE_COLUMNS)
-    )
-    lines = _reader(spark).text(paths, lineSep="\n")
-    unusual = lines.where(F.col("value").rlike(_TRIMMED_TOO_MUCH)).select(FILE_PATH).distinct()
-    files = [row.file_path for row in unusual.collect()]
-    if files:
-        ordinary = records.where(~F.col("file_path").isin(files))
-        records = ordinary.unionByName(_split_by_position(spark, literal_paths(files)))
-    return records.select(_file_id(F.col("file_path")), *SALE_COLUMNS)
-
-
-def _split_by_position(spark: SparkSession, paths: Paths) -> DataFrame:
-    records = read_records(spark, paths).where("record_no > 0 AND record_text != ''")
+    records = read_records(spark, paths, trim=True).rows.where(_IS_DATA)
     return records.withColumn("fields", csv_text.fields(F.col("record_text"), trim=True)).select(
-        "file_path",
+        _file_id(F.col("file_path")),
         *[
-            F.nullif(F.get("fields", number), F.lit("")).alias(column)
+            F.expr(f"nullif(get(fields, {number}), '')").alias(column)
             for number, column in enumerate(SALE_COLUMNS)
         ],
     )
 
 
-def _layouts(spark: SparkSession, paths: Paths) -> scratch.Measured:
-    """Per file, the position of each sale field (-1 if absent); and the widest header's width."""
-    first_lines = _first_lines(spark, paths)
-    # A first line with an open quote continues on the next. Such files are rare; reading them whole
-    # is the only way to see a complete record as text.
-    is_whole = csv_text.occurrences(F.col("header"), '"') % 2 == 0
-    layouts = _measure_layouts(first_lines, unfinished=F.count_if(~is_whole))
-    if not layouts.metrics["unfinished"]:
-        return layouts
-    wrapped = [row.file_path for row in layouts.rows.where(~is_whole).select("file_path").collect()]
-    headers = spark.read.text(literal_paths(wrapped), wholetext=True).select(
-        FILE_PATH, csv_text.first_record(F.col("value")).alias("header")
+def _bind_by_header(records: Records) -> DataFrame:
+    positions = F.array(*[F.array_position("names", name) - 1 for name in CSV_HEADERS.values()])
+    named = records.headers.withColumn("names", csv_text.header_names(F.col("record_text")))
+    layouts = named.select(
+        "file_path", _file_id(F.col("file_path")), positions.cast("array<int>").alias("positions")
     )
-    return _measure_layouts(layouts.rows.where(is_whole).select(*headers.columns).union(headers))
-
-
-def _first_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The first non-empty line of every file."""
-    lines = (
-        _reader(spark)
-        .text(paths)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select(FILE_PATH, "value", F.monotonically_increasing_id().alias("line_no"))
+    return (
+        records.rows.where(_IS_DATA)
+        .join(scratch.lookup(layouts), "file_path")
+        .withColumn("fields", csv_text.fields(F.col("record_text")))
+        .select(
+            "file_id",
+            *[
+                F.expr(f"get(fields, positions[{number}])").alias(column)
+                for number, column in enumerate(SALE_COLUMNS)
+            ],
+            "file_path",
+            "record_no",
+        )
     )
-    return lines.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header"))
 
 
-def _measure_layouts(headers: DataFrame, **metrics: Column) -> scratch.Measured:
-    names = F.col("names")
-    positions = F.transform(
-        F.lit(list(CSV_HEADERS.values())),
-        lambda header: (F.array_position(names, header) - 1).cast("int"),
-    )
-    layouts = headers.withColumn("names", csv_text.header_names(F.col("header"))).select(
-        "file_path",
-        "header",
-        _file_id(F.col("file_path")),
-        F.size(names).alias("width"),
-        positions.alias("positions"),
-    )
-    return scratch.measure(layouts, width=F.max("width"), **metrics)
+def _growing_runs(files: DataFrame) -> Iterator[list[Row]]:
+    """The files in natural order: ever more small ones at a time, and each large one alone."""
+    opened = 0
+    while chunk := files.orderBy(natural_order()).take(2 * opened + 4)[opened:]:
+        opened += len(chunk)
+        runs = itertools.groupby(chunk, lambda file: file.file_size > MAX_TRIAL_FILE_BYTES and file)
+        yield from (list(run) for _, run in runs)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
+def _first(records: Records, files: list[str], limit: int) -> scratch.Measured:
+    file_no = F.array_position(F.lit(files), F.col("file_path"))
+    return scratch.measure(_bind_by_header(records).orderBy(file_no, "record_no").limit(limit))
 
 
-def _as_text(columns: Iterable[str]) -> str:
-    return ", ".join(f"{column} string" for column in columns)
+def _first_of_large_file(spark: SparkSession, uri: str, limit: int) -> scratch.Measured:
+    """Fetch twice as many lines each time, until they hold enough records or the file ends."""
+    lines, wanted = read_lines(spark, literal_paths([uri])), limit
+    while True:
+        wanted *= 2
+        head = lines.take(wanted)
+        is_cut_off = len(head) == wanted
+        fetched = spark.createDataFrame(head, lines.schema).coalesce(1)
+        first = _first(assemble(fetched, is_cut_off=is_cut_off), [uri], limit)
+        if first.count == limit or not is_cut_off:
+            return first
 
 
 def _file_id(path: Column) -> Column:

@@ -1,99 +1,140 @@
-"""Read CSV files of any size as whole, unparsed records, in parallel.
+"""Read CSV files of any size as whole, unparsed records, with many tasks per file.
 
-Spark's CSV reader cannot split a file that has quoted line breaks, because a task cannot tell
-whether its block starts inside quotes. But that is only a matter of whether the lines before it
-hold an odd number of quotes. So the file is read as plain lines, the quotes are counted per block,
-and a running sum shows which lines belong together.
+Spark's CSV reader cannot split a file that may have quoted line breaks, because a task cannot tell
+whether its block starts within quotes. So the source is read once, as plain lines, and each task
+follows both possibilities through its block. The outcomes of the blocks, taken in order, then show
+which one was true. Only the lines of records that span several are shuffled, to be joined.
 
-This needs sound quoting: a quote may occur only in a quoted field.
+Lines end with a line feed, with or without a carriage return. A quoted field that is never properly
+closed joins no lines, so a stray quote cannot swallow the records after it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
-from deedlake.functions.csv_text import occurrences
-from deedlake.sources.listing import Paths, list_files
-
-# A record with more lines than this is taken as the sign of a stray quote.
-MAX_LINES_PER_RECORD = 100_000
+from deedlake.functions import csv_text
+from deedlake.operators.kernels import follow_quotes
+from deedlake.sources.listing import Paths
 
 _BLOCK = ["file_path", "file_block_start"]
+# For a block that starts outside or inside quotes: how many lines back each line's record began,
+# and whether that record goes on after the line.
+_READING = "struct<lines_back int, goes_on boolean>"
+_READINGS = f"line_no int, if_outside {_READING}, if_inside {_READING}"
 
 
-def read_records(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per record: `file_path`, `file_id`, `record_no` and `record_text`.
+@dataclass(frozen=True)
+class Records:
+    """All `rows`, and each file's first one as `headers`: `file_path`, `record_no`, `record_text`.
 
-    `file_id` numbers the files from 1 in natural order, and `record_no` is the line, from 0, on
-    which the record starts. The result can be audited, or landed again in parts.
+    `record_no` is the line, from 0, on which the record starts.
     """
-    lines = _numbered_lines(spark, paths)
-    # Lines with an odd number of quotes take turns at opening and closing a record.
-    is_whole_record = F.expr("NOT is_odd AND odd_so_far % 2 = 0")
-    single = lines.where(is_whole_record).select("file_path", "line_no", "value")
-    spans = lines.where(~is_whole_record).groupBy("file_path", F.expr("(odd_so_far + 1) div 2"))
-
-    is_broken = F.expr(f"count_if(is_odd) < 2 OR count(*) > {MAX_LINES_PER_RECORD}")
-    broken = spans.agg(F.min("line_no").alias("line_no"), is_broken.alias("is_broken"))
-    for span in broken.where("is_broken").take(1):
-        raise ValueError(f"Unmatched quote near line {span.line_no + 1} of {span.file_path}")
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    joined = spans.agg(
-        F.min("line_no").alias("line_no"), F.array_join(in_order["value"], "\n").alias("value")
-    )
-    return (
-        single.unionByName(joined.select(*single.columns))
-        .join(_file_ids(spark, paths), "file_path")
-        .select(
-            "file_path",
-            "file_id",
-            F.col("line_no").alias("record_no"),
-            F.rtrim("value", F.lit("\r")).alias("record_text"),
-        )
+
+    rows: DataFrame
+    headers: DataFrame
+
+
+def read_records(spark: SparkSession, paths: Paths, *, trim: bool = False) -> Records:
+    """The records of the files. With `trim`, blanks may stand around a quoted field."""
+    return assemble(read_lines(spark, paths), trim=trim)
+
+
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The lines of the files as `value`, block by block, in their order within each block."""
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        *[f"_metadata.{column}" for column in _BLOCK], F.make_valid_utf8("value").alias("value")
     )
 
 
-def _numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Each line with its `line_no`, whether it `is_odd`, and how many were `odd_so_far`."""
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        *[f"_metadata.{column}" for column in _BLOCK],
-        F.monotonically_increasing_id().alias("read_order"),
-        "value",
-        (occurrences(F.col("value"), '"') % 2 == 1).alias("is_odd"),
+def assemble(lines: DataFrame, *, trim: bool = False, is_cut_off: bool = False) -> Records:
+    """The records in `read_lines`. If those were cut off, an unfinished last one is left out."""
+    stored = scratch.materialize(_with_readings(lines, trim))
+    line_no, reading = F.col("line_no"), F.col("reading")
+    begins_here = reading["lines_back"] <= line_no
+    start = F.col("lines_before") + line_no - reading["lines_back"]
+    placed = (
+        stored.join(scratch.lookup(_block_starts(stored)), _BLOCK)
+        .withColumn("reading", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .withColumn("record_no", F.when(begins_here, start).otherwise(F.col("open_record")))
     )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("read_order")
-    # Stored, because another scan could cut the files into other blocks.
-    lines = scratch.materialize(
-        text.withColumns(
-            {
-                "line_no": F.row_number().over(in_block) - 1,
-                "odd_so_far": F.count_if("is_odd").over(in_block),
-            }
-        )
+    parts = (placed, placed.where("in_header"))
+    return Records(*(_joined(part, trim, is_cut_off) for part in parts))
+
+
+def _with_readings(lines: DataFrame, trim: bool) -> DataFrame:
+    @F.arrow_udf(_READINGS)
+    def readings(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return follow_quotes(batches)
+
+    line = F.col("value")
+    opens = csv_text.opens_quotes(line, trim=trim)
+    # A line that cannot continue a quoted field shows that the quote before it was a stray one.
+    resumed = F.when(csv_text.continues_quotes(line, trim=trim), F.concat(F.lit('"'), line))
+    stays_open = ~line.contains('"') | csv_text.opens_quotes(resumed.otherwise(line), trim=trim)
+    found = readings.asNondeterministic()(F.xxhash64(*_BLOCK), opens, stays_open)
+    # Stored as a column, this lets a scan for the headers skip everything else.
+    in_header = F.expr("file_block_start = 0 AND found.if_outside.lines_back = found.line_no")
+    return lines.withColumn("found", found).select(
+        *lines.columns, "found.*", in_header.alias("in_header")
     )
 
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: the `lines_before` it, whether it `starts_inside` an `open_record`."""
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("lines"), F.count_if("is_odd").alias("odd")
-    )
-    before = blocks.select(
-        *_BLOCK,
-        *[(F.sum(n).over(in_file) - F.col(n)).alias(f"{n}_before") for n in ("lines", "odd")],
-    )
-    return lines.join(scratch.lookup(before), _BLOCK).withColumns(
-        {
-            "line_no": F.col("lines_before") + F.col("line_no"),
-            "odd_so_far": F.col("odd_before") + F.col("odd_so_far"),
-        }
+    outside, inside = F.col("if_outside.goes_on"), F.col("if_inside.goes_on")
+    # A block keeps the state, flips it, or ends in the same one whichever it started in.
+    is_flipped = F.count_if(outside & ~inside).over(in_file) % 2 == 1
+    settled = F.last(F.when(outside == inside, outside != is_flipped), True).over(in_file)
+    ends_inside = F.coalesce(settled, F.lit(False)) != is_flipped
+    line_count = F.col("line_no") + 1
+    begun_at = F.col("line_no") - F.expr("if(starts_inside, if_inside, if_outside).lines_back")
+    last_record = F.when(begun_at >= 0, F.col("lines_before") + begun_at)
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lines.groupBy(*_BLOCK)
+        .agg(
+            F.max("line_no").alias("line_no"),
+            *[
+                F.struct(
+                    F.max_by(f"{reading}.lines_back", "line_no").alias("lines_back"),
+                    F.max_by(f"{reading}.goes_on", "line_no").alias("goes_on"),
+                ).alias(reading)
+                for reading in ("if_outside", "if_inside")
+            ],
+        )
+        .withColumn("lines_before", F.sum(line_count).over(in_file) - line_count)
+        .withColumn("starts_inside", F.lag(ends_inside, default=False).over(in_file))
+        .withColumn("open_record", F.last(last_record, True).over(earlier))
+        .select(*_BLOCK, "lines_before", "starts_inside", "open_record")
     )
 
 
-def _file_ids(spark: SparkSession, paths: Paths) -> DataFrame:
-    files = list_files(spark, paths)
-    numbers = pa.array(range(1, len(files) + 1), pa.int64())
-    table = pa.table({"file_path": pa.array(files, pa.string()), "file_id": numbers})
-    return scratch.lookup(spark.createDataFrame(table))
+def _joined(lines: DataFrame, trim: bool, is_cut_off: bool) -> DataFrame:
+    is_first, goes_on = F.col("reading.lines_back") == 0, F.col("reading.goes_on")
+    is_whole = is_first & ~goes_on
+    span, place = Window.partitionBy("file_path", "record_no"), F.expr("lines_before + line_no")
+    fits = is_first | csv_text.continues_quotes(F.col("value"), trim=trim)
+    is_sound = F.col("is_closed") & F.bool_and(fits).over(span)
+    in_order = F.sort_array(F.collect_list(F.struct(place, "value")))
+    spans = (
+        lines.where(~is_whole)
+        .withColumn("is_closed", F.bool_or(~goes_on).over(span))
+        .withColumn("start", F.when(is_sound, F.col("record_no")).otherwise(place))
+        .where(F.col("is_closed") | (not is_cut_off))
+        .groupBy("file_path", "record_no", "start")
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+    )
+    return (
+        lines.where(is_whole)
+        .select("file_path", "record_no", "value")
+        .union(spans.select("file_path", "start", "value"))
+        .select("file_path", "record_no", F.rtrim("value", F.lit("\r")).alias("record_text"))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 from typing import Any
 
@@ -15,10 +16,17 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark.sparkContext, folder)
-        self._entries = self._folder / "[0-9]*.json"
 
     def __len__(self) -> int:
-        return self._entries.count_matches()
+        """Found by bisection, so that a long history need not be listed."""
+
+        def is_unused(number: int) -> bool:
+            return not (self._folder / _file_name(number)).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def latest(self) -> dict[str, Any]:
         """The last entry, or an empty one if nothing was recorded yet."""

@@ -1,34 +1,50 @@
-"""The bronze, silver and gold layers, as Parquet tables in Spark's catalog."""
+"""The bronze, silver and gold layers, as Parquet tables in Spark's catalog.
+
+Nothing is overwritten. New rows go to a new folder, and only when all are there does the journal,
+and after it the catalog, point to that folder. A job that fails leaves the table as it was.
+"""
 
 from __future__ import annotations
 
-import dataclasses
 import hashlib
 import threading
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from deedlake import schemas, scratch
 from deedlake.files import Location, OwnFolder
 from deedlake.schemas import Table
+from deedlake.sources import listing
 from deedlake.sources.journal import Journal
 
 ROOT_SETTING = "spark.deedlake.root"
 NAME_SETTING = "spark.deedlake.name"
 MERGEABLE_SETTING = "spark.deedlake.mergeable"
-MAX_FILES_WITHOUT_REBALANCE = 1000
+BATCH_BYTES_SETTING = "spark.deedlake.maxBytesPerBatch"
+MAX_BYTES_PER_BATCH = 256 * 1024**3
+MAX_TASKS_WITHOUT_REBALANCE = 1000
 
+_BYTES_PER_TASK = 128 * 1024**2
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STREAM_LOG = "_spark_metadata"
 
 Partitions = Collection[int | None]
 
 
-class UnfinishedTableError(RuntimeError):
-    """The table is being replaced, or a job stopped while replacing it."""
+class TableOwnerError(RuntimeError):
+    """A stream that appends to a table must be its only writer."""
+
+
+@dataclass(frozen=True)
+class _Placement:
+    """A table's folder, and the partitions that have since `moved` to another or, if None, gone."""
+
+    folder: str
+    moved: Mapping[int | None, str | None] = field(default_factory=dict)
 
 
 class Lake:
@@ -56,8 +72,9 @@ class Lake:
             raise ValueError(f"A lake's name must be a plain identifier, not {self.name!r}")
         self.silver = schemas.MERGEABLE_SILVER if mergeable else schemas.SILVER
         self.as_of = as_of
-        self._declared: set[Table] = set()
+        self._declared: dict[Table, _Placement] = {}
         self._declaring = threading.Lock()
+        self._made: dict[str, list[OwnFolder]] = {}
 
     @classmethod
     def configured(cls) -> Lake:
@@ -82,53 +99,45 @@ class Lake:
         return f"{self.name}_{layer}"
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder that holds the table now, apart from partitions replaced on their own."""
+        return self._placement(table).folder
 
     def journal(self, subject: str) -> Journal:
         """The progress record of a table or a job."""
         return Journal(self.spark, f"{self.root}/journal/{subject}")
 
     def declare(self, table: Table) -> str:
-        """Create the table and its layer if the catalog lacks them; return its full name."""
+        """Bring the table's catalog entry in line with the journal, and return its full name."""
         full_name = self._full_name(table)
         # Another thread must not find the table before its partitions are registered.
         with self._declaring:
-            if table not in self._declared:
-                self._create_layer(table.layer)
-                if self.spark.catalog.tableExists(full_name):
-                    self._require_columns(table, self.spark.table(full_name).columns)
-                else:
-                    self._create_table(table)
-                if table.partition_by and self._has_files(table):
-                    self.spark.catalog.recoverPartitions(full_name)
-                self._declared.add(table)
+            placement, known = self._placement(table), self._declared.get(table)
+            if known is None or known.folder != placement.folder:
+                self._create_table(table, placement.folder)
+                known = _Placement(placement.folder)
+            self._move_partitions(table, dict(placement.moved.items() - known.moved.items()))
+            self._declared[table] = placement
         return full_name
 
     def recreate(self, table: Table) -> None:
-        """Declare the table anew and leave it empty, whatever layout it had."""
+        """Declare the table anew and leave it empty, whatever layout or writer it had."""
         self._create_layer(table.layer)
-        stored_by = self.journal(table.name).latest().get("partition_by", table.partition_by)
-        self._record(table, "writing")
-        self._forget(table)
-        self.clear(dataclasses.replace(table, partition_by=stored_by))
-        self._forget(table)
-        self.declare(table)
-        self._record(table, "ready")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
+        self._publish(table, self._new_folder(table))
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows. One that was never written is not touched."""
-        if self._has_files(table):
-            self.replace(table, self.spark.createDataFrame([], table.schema).limit(0))
+        if self.has_files(table):
+            self.recreate(table)
 
-    def is_ready(self, table: Table) -> bool:
-        """Whether the last replacement of the table, if there was one, has finished."""
-        return self.journal(table.name).latest().get("state", "ready") == "ready"
+    def has_files(self, table: Table) -> bool:
+        """Whether anything was written to the table since it was last emptied."""
+        placement = self._placement(table)
+        return bool(placement.moved or self._location(f"{placement.folder}/*").matching_names())
 
     def read(self, table: Table) -> DataFrame:
-        """Scan a table, refusing one whose last replacement has not finished."""
+        """Scan a table."""
         full_name = self.declare(table)
-        if not self.is_ready(table):
-            raise UnfinishedTableError(f"{full_name} is half-written; rerun the job that writes it")
         self.spark.catalog.refreshTable(full_name)
         return self.spark.table(full_name).select(*table.columns)
 
@@ -137,68 +146,126 @@ class Lake:
         return self.read(table).select(*table.data_columns)
 
     def read_stream(self, table: Table) -> DataFrame:
-        """Follow the rows that are appended to a table."""
+        """Follow the files that are added to a table, however old, in batches of bounded size."""
         self.declare(table)
-        return self.spark.readStream.schema(table.schema).parquet(self.path(table))
+        batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(MAX_BYTES_PER_BATCH))
+        return (
+            self.spark.readStream.schema(table.schema)
+            .options(maxFileAge=listing.ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
+            .parquet(self.path(table))
+        )
 
-    def partitions(self, table: Table) -> set[int | None]:
-        """The values of the partition column that the table holds."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.declare(table)}").collect()
-        values = (row.partition.partition("=")[2] for row in listing)
-        return {None if value == _NULL_PARTITION else int(value) for value in values}
+    def stream_target(self, table: Table) -> str:
+        """The folder for a stream to append to. Its log would hide rows from any other writer."""
+        if self.has_files(table) and not self._is_streamed(table):
+            raise TableOwnerError(f"{table.name} holds rows from a batch job; reset it first")
+        return self.path(table)
+
+    def partitions(self, table: Table) -> dict[int | None, str]:
+        """The values of the partition column that the table holds, each with its folder."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.declare(table)}").collect()
+        placement = self._placement(table)
+        return {
+            value: _partition_path(placement.moved.get(value) or placement.folder, table, value)
+            for value in (_partition_value(row.partition) for row in listed)
+        }
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._insert(table, self._arranged(table, rows), overwrite=False)
 
+    def add_partition(self, table: Table, rows: DataFrame, value: int) -> None:
+        """Add one partition, whole or not at all, from rows that lack its column."""
+        labelled = rows.selectExpr("*", f"{value:d} AS {table.partition_by}")
+        self._insert(table, table.conform(labelled, self.as_of), overwrite=True)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table by rows that come from elsewhere."""
-        self.declare(table)
-        arranged = self._arranged(table, rows)
-        self._record(table, "writing")
-        self._overwrite(table, arranged, None)
+        """Replace the table by `rows`, which may be computed from it."""
+        self._publish(table, self._write(table, self._arranged(table, rows)))
 
-    def replace_partition(self, table: Table, rows: DataFrame, value: int) -> None:
-        """Replace one partition by rows that come from elsewhere and lack its column."""
-        self.declare(table)
-        conformed = table.conform(rows.withColumn(table.partition_by, F.lit(value)), self.as_of)
-        self._record(table, "writing")
-        self._overwrite(table, conformed, [value])
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Partitions) -> None:
+        """Replace the partitions that `rows` fall in, and drop any others among `values`.
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Replace the table, or just the given partitions, by rows computed from the table itself.
+        The rows are written once, by the tasks that hold them.
+        """
+        folder = self._write(table, table.conform(rows, self.as_of))
+        written = map(_partition_value, (folder / f"{table.partition_by}=*").matching_names())
+        before = self._placement(table)
+        moved = {**before.moved, **dict.fromkeys(values), **dict.fromkeys(written, str(folder))}
+        self._publish(table, folder, _Placement(before.folder, moved))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders in the layers that no table uses, or that a job is writing right now.
 
-        Those could not be computed again after a failed overwrite, so they are staged first. A stop
-        before that is done changes nothing; after it, `recover` completes the job.
+        A lake removes only what it wrote itself, so those of earlier runs are left to their owner.
         """
-        self.declare(table)
-        staged = OwnFolder(self.spark.sparkContext, f"{self.root}/staging", table.name)
-        self._arranged(table, rows).write.mode("append").parquet(str(staged))
-        scope = None if partitions is None else list(partitions)
-        self._record(table, "staged", rows=str(staged), partitions=scope)
-        self.recover(table)
-        staged.remove()
-
-    def recover(self, table: Table) -> None:
-        """Publish the rows that an interrupted `rewrite` staged, if there are any."""
-        entry = self.journal(table.name).latest()
-        if entry.get("state") == "staged":
-            staged = self.spark.read.schema(table.schema).parquet(entry["rows"])
-            self._overwrite(table, staged, entry["partitions"])
+        unused = []
+        for layer in schemas.LAYER_COMMENTS:
+            for name in sorted(self._location(f"{self.root}/{layer}/*").matching_names()):
+                table = Table(layer, name.partition("-")[0], comment="", fields=())
+                if not self._uses(table, folder := f"{self.root}/{layer}/{name}"):
+                    unused.append(folder)
+        return unused
 
     def _full_name(self, table: Table) -> str:
         return f"{self.database(table.layer)}.{table.name}"
 
-    def _forget(self, table: Table) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._full_name(table)}")
-        self._declared -= {known for known in self._declared if known.name == table.name}
+    def _location(self, path: str) -> Location:
+        return Location(self.spark.sparkContext, path)
+
+    def _is_streamed(self, table: Table) -> bool:
+        return self._location(f"{self.path(table)}/{_STREAM_LOG}").exists()
 
-    def _has_files(self, table: Table, pattern: str = "*") -> bool:
-        files = Location(self.spark.sparkContext, f"{self.path(table)}/{pattern}")
-        return files.count_matches() > 0
+    def _uses(self, table: Table, folder: str) -> bool:
+        placement = self._placement(table)
+        return folder == placement.folder or folder in placement.moved.values()
 
-    def _record(self, table: Table, state: str, **details: object) -> None:
-        layout = {"columns": table.columns, "partition_by": table.partition_by}
-        self.journal(table.name).record(state=state, **layout, **details)
+    def _placement(self, table: Table) -> _Placement:
+        entry, layer = self.journal(table.name).latest(), f"{self.root}/{table.layer}"
+        moved = {value: name and f"{layer}/{name}" for value, name in entry.get("moved", [])}
+        return _Placement(f"{layer}/{entry.get('folder', table.name)}", moved)
+
+    def _new_folder(self, table: Table) -> OwnFolder:
+        return OwnFolder(self.spark.sparkContext, f"{self.root}/{table.layer}", table.name)
+
+    def _open_for_batch(self, table: Table) -> str:
+        if self._is_streamed(table):
+            raise TableOwnerError(f"{table.name} belongs to a stream; reset it first")
+        return self.declare(table)
+
+    def _insert(self, table: Table, rows: DataFrame, *, overwrite: bool) -> None:
+        full_name = self._open_for_batch(table)
+        # The old files of a dropped partition would come back to life beside new ones.
+        if None in self._placement(table).moved.values():
+            raise ValueError(f"{table.name} has dropped partitions; merge rows into it instead")
+        # Inserts bind by position, and the catalog lists the partition column last.
+        order = sorted(table.columns, key=lambda column: column == table.partition_by)
+        rows.select(*order).write.insertInto(full_name, overwrite=overwrite)
+
+    def _write(self, table: Table, rows: DataFrame) -> OwnFolder:
+        self._open_for_batch(table)
+        folder = self._new_folder(table)
+        try:
+            rows.write.parquet(str(folder), mode="append", partitionBy=table.partition_by)
+        except Exception:
+            folder.remove()
+            raise
+        return folder
+
+    def _publish(self, table: Table, new: OwnFolder, placement: _Placement | None = None) -> None:
+        """Record where the rows now are, by default all in `new`. That entry is the commit."""
+        placement = placement or _Placement(str(new))
+        self.journal(table.name).record(
+            columns=table.columns,
+            folder=_last_name(placement.folder),
+            moved=[(value, path and _last_name(path)) for value, path in placement.moved.items()],
+        )
+        self.declare(table)
+        earlier, self._made[table.name] = self._made.get(table.name, []), [new]
+        for folder in earlier:
+            if self._uses(table, str(folder)):
+                self._made[table.name].append(folder)
+            else:
+                folder.remove()
 
     def _create_layer(self, layer: str) -> None:
         database, folder = self.database(layer), f"{self.root}/{layer}"
@@ -210,24 +277,51 @@ class Lake:
         elif unquote(self.spark.catalog.getDatabase(database).locationUri) != unquote(folder):
             raise ValueError(f"The database {database} belongs to a lake outside {self.root}")
 
-    def _create_table(self, table: Table) -> None:
+    def _create_table(self, table: Table, folder: str) -> None:
+        """Declare the table at `folder`, with the partitions that are there."""
+        full_name, catalog = self._full_name(table), self.spark.catalog
+        self._create_layer(table.layer)
         self._require_columns(table, self.journal(table.name).latest().get("columns"))
+        self._location(folder).make_folder()
+        if catalog.tableExists(full_name):
+            self._require_columns(table, self.spark.table(full_name).columns)
+            if not table.partition_by:
+                self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(folder)}")
+                return
+            # Partitions have locations of their own, which would stay behind.
+            self.spark.sql(f"DROP TABLE {full_name}")
         columns = ", ".join(
-            f"{field.name} {field.data_type}"
-            + (f" DEFAULT {field.default}" if field.default else "")
-            + f" COMMENT {_quoted(field.comment)}"
-            for field in table.fields
+            f"{column.name} {column.data_type}"
+            + (f" DEFAULT {column.default}" if column.default else "")
+            + f" COMMENT {_quoted(column.comment)}"
+            for column in table.fields
         )
         layout = ""
         if table.partition_by:
             layout = (
                 f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table.partition_by})"
             )
-        Location(self.spark.sparkContext, self.path(table)).make_folder()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._full_name(table)} ({columns}) USING parquet "
-            f"{layout} COMMENT {_quoted(table.comment)} LOCATION {_quoted(self.path(table))}"
+            f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) USING parquet "
+            f"{layout} COMMENT {_quoted(table.comment)} LOCATION {_quoted(folder)}"
         )
+        if table.partition_by and self.has_files(table):
+            catalog.recoverPartitions(full_name)
+
+    def _move_partitions(self, table: Table, moved: Mapping[int | None, str | None]) -> None:
+        def clause(value: int | None) -> str:
+            return f"PARTITION ({table.partition_by} = {'NULL' if value is None else value})"
+
+        alter = f"ALTER TABLE {self._full_name(table)}"
+        added = [
+            f"{clause(value)} LOCATION {_quoted(_partition_path(folder, table, value))}"
+            for value, folder in moved.items()
+            if folder
+        ]
+        if moved:
+            self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(map(clause, moved))}")
+        if added:
+            self.spark.sql(f"{alter} ADD {' '.join(added)}")
 
     def _require_columns(self, table: Table, stored: list[str] | None) -> None:
         if stored and set(stored) != set(table.columns):
@@ -237,50 +331,35 @@ class Lake:
             )
 
     def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows as declared, shuffled only if they would otherwise end up in too many files.
-
-        Without a shuffle, every task writes a file into each partition, and a hot partition is
-        shared by all tasks. Rebalancing gives full files instead, and splits large partitions.
-        """
         conformed = table.conform(rows, self.as_of)
-        if table.partition_by and len(rows.inputFiles()) > MAX_FILES_WITHOUT_REBALANCE:
-            return conformed.hint("rebalance", table.partition_by)
-        return conformed
+        return in_full_files(conformed, table.partition_by) if table.partition_by else conformed
 
-    def _insert(self, table: Table, rows: DataFrame, *, overwrite: bool) -> None:
-        # Inserts bind by position, and the catalog lists the partition column last.
-        order = sorted(table.columns, key=lambda column: column == table.partition_by)
-        rows.select(*order).write.insertInto(self.declare(table), overwrite=overwrite)
-
-    def _overwrite(self, table: Table, rows: DataFrame, partitions: Partitions | None) -> None:
-        if table.partition_by is None:
-            self._insert(table, rows, overwrite=True)
-        else:
-            outdated = self.partitions(table)
-            if partitions is not None:
-                outdated &= set(partitions)
-            written = Observation()
-            values = F.collect_set(F.array(table.partition_by)).alias("values")
-            self._insert(table, rows.observe(written, values), overwrite=True)
-            # A dynamic overwrite leaves a partition alone if it has no rows for it.
-            for value in outdated - {value for (value,) in written.get["values"]}:
-                self._drop_partition(table, value)
-        self._record(table, "ready")
-
-    def _drop_partition(self, table: Table, value: int | None) -> None:
-        """Empty a partition, then drop it: a drop alone keeps an external table's rows on disk."""
-        column = table.partition_by
-        partition = f"PARTITION ({column} = {'NULL' if value is None else value})"
-        # Spark cannot empty the null partition of a numeric column, so this goes through a view
-        # that takes the column as text.
-        view = f"{self.name}_{table.name}_as_text"
-        folder = f"{column}={_NULL_PARTITION if value is None else value}"
-        if self._has_files(table, f"{folder}/*.parquet"):
-            as_text = self.spark.read.schema(f"unused int, {column} string")
-            as_text.parquet(self.path(table)).createOrReplaceTempView(view)
-            self.spark.sql(f"INSERT OVERWRITE {view} {partition} SELECT 0 WHERE false")
-            self.spark.catalog.dropTempView(view)
-        self.spark.sql(f"ALTER TABLE {self._full_name(table)} DROP IF EXISTS {partition}")
+
+def in_full_files(rows: DataFrame, partition_by: str) -> DataFrame:
+    """The rows, shuffled only if a partitioned write would otherwise leave too many files.
+
+    Without a shuffle, every task writes a file into each partition, and a hot partition is shared
+    by all tasks. Rebalancing gives full files instead, and splits large partitions.
+    """
+    files = rows.inputFiles()
+    tasks = len(files)
+    if 0 < tasks <= MAX_TASKS_WITHOUT_REBALANCE:
+        context = rows.sparkSession.sparkContext
+        tasks += sum(Location(context, unquote(file)).size() for file in files) // _BYTES_PER_TASK
+    return rows.hint("rebalance", partition_by) if tasks > MAX_TASKS_WITHOUT_REBALANCE else rows
+
+
+def _partition_path(folder: str, table: Table, value: int | None) -> str:
+    return f"{folder}/{table.partition_by}={_NULL_PARTITION if value is None else value}"
+
+
+def _partition_value(name: str) -> int | None:
+    text = name.partition("=")[2]
+    return None if text == _NULL_PARTITION else int(text)
+
+
+def _last_name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def _quoted(text: str) -> str:

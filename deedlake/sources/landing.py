@@ -11,14 +11,11 @@ MIN_RECORDS_PER_PART = 20_000
 MAX_RECORDS_PER_PART = 1_000_000
 
 
-def land_csv_files(
-    records: DataFrame, folder: str, records_per_part: int | None = None, *, is_new: bool = False
-) -> None:
+def land_csv_files(records: DataFrame, folder: str, records_per_part: int | None = None) -> None:
     """Add the files in `records` (`file_id`, `record_no`, `record_text`) to a landing folder.
 
-    A CSV file with quoted line breaks can be neither written nor read by more than one task. So a
-    file lands as `file_id=<id>/part=<n>/`, in consecutive parts that each repeat its header. By
-    default the parts are sized to give every core several. `is_new` refuses a folder that exists.
+    Only one task can write a file. So each lands as `file_id=<id>/part=<n>/`, in consecutive parts
+    that repeat its header. By default the parts are sized to give every core several.
     """
     tasks = records.sparkSession.sparkContext.defaultParallelism
     files = scratch.measure(
@@ -35,9 +32,7 @@ def land_csv_files(
         "part", F.expr(f"(record_no - header_no) div {records_per_part:d}")
     )
     is_header = F.col("record_no") == F.col("header_no")
-    # Readers skip blank lines, so a blank header is written as the one empty field that it is.
-    header_text = F.coalesce(F.nullif("record_text", F.lit("")), F.lit('""')).alias("record_text")
-    headers = placed.where(is_header).select("file_id", "record_no", header_text)
+    headers = placed.where(is_header).select("file_id", "record_no", "record_text")
     part_headers = placed.select("file_id", "part").distinct().join(headers, "file_id")
 
     lines = placed.where(~is_header).select(*part_headers.columns).unionByName(part_headers)
@@ -46,7 +41,7 @@ def land_csv_files(
         lines.repartition(max(tasks, parts), "file_id", "part")
         .sortWithinPartitions("file_id", "part", "record_no")
         .drop("record_no")
-        .write.mode("error" if is_new else "append")
+        .write.mode("append")
         .partitionBy("file_id", "part")
         .text(folder)
     )

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.files import Location
@@ -16,12 +16,19 @@ Paths = str | list[str]
 
 FILE_PATH = "_metadata.file_path"
 MAX_FILES_PER_BATCH = 10_000
+# By default, a stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "365000d"
 
 
-def list_files(spark: SparkSession, paths: Paths) -> list[str]:
-    """The URIs of the files, in natural order."""
-    files = _files(spark, paths).select(FILE_PATH).collect()
-    return sorted((row.file_path for row in files), key=_natural_order)
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The `file_path` and `file_size` of every file that is not empty."""
+    return _files(spark, paths).select(FILE_PATH, "_metadata.file_size")
+
+
+def natural_order() -> Column:
+    """A sort key of `file_path` under which `part=9` comes before `part=10`."""
+    pieces = F.regexp_extract_all("file_path", F.lit(r"(?<==)-\d+|\d+|=|[^\d=]+"), 0)
+    return F.transform(pieces, lambda piece: F.struct(piece.try_cast("decimal(38,0)"), piece))
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +38,7 @@ def watch_files(spark: SparkSession, folder: str) -> DataFrame:
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", ANY_FILE_AGE)
         .load(folder)
         .select(FILE_PATH)
     )
@@ -51,9 +58,3 @@ def literal_paths(uris: Iterable[str]) -> list[str]:
 
 def _files(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-
-
-def _natural_order(path: str) -> list[str | int]:
-    """A sort key under which `part=9` comes before `part=10`."""
-    pieces = re.split(r"((?<==)-\d+|\d+)", path)
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]

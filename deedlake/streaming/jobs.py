@@ -6,20 +6,21 @@ there when started again. By default it takes what has arrived and then stops; w
 
 A batch that Spark replays after a failure has no second effect. Appends go through the file sink's
 commit log, and all other writes either replace what the batch wrote before or are idempotent
-merges. A table that a stream appends to must have no other writer.
+merges. A table that a stream appends to refuses other writers until it is reset.
 """
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deedlake import schemas, scratch
-from deedlake.incremental.merges import merge_changes
+from deedlake.incremental.merges import merge_appended, merge_changes
 from deedlake.layers import gold
 from deedlake.layers.bronze import to_bronze
 from deedlake.layers.silver import to_silver
@@ -28,6 +29,10 @@ from deedlake.sources import csv_files, listing
 from deedlake.sources.lake import Lake
 from deedlake.streaming import monitors, tables
 
+# A checkpoint keeps its number of state partitions for good, so state that grows with the input
+# gets many from the start. Allow about a hundred million keys for each.
+STATE_PARTITIONS = 4096
+
 # State that grows with the input belongs on disk, not in the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,6 +41,7 @@ _STATE_ON_DISK = {
     # Keeping a count of the state's rows would cost one more read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -51,29 +57,31 @@ def follow_csv_files(lake: Lake, folder: str, every: str | None = None) -> Strea
     def load(files: DataFrame, batch_id: int) -> None:
         paths = listing.literal_paths(row.file_path for row in files.collect())
         # Writing a finished batch again would show its rows twice to a stream on this table.
-        is_loaded = lake.is_ready(table) and batch_id in lake.partitions(table)
-        if paths and not is_loaded:
+        if paths and batch_id not in lake.partitions(table):
             rows = to_bronze(csv_files.read_by_header(lake.spark, paths), keep=["file_id"])
-            lake.replace_partition(table, rows, batch_id)
+            lake.add_partition(table, rows, batch_id)
 
     new_files = listing.watch_files(lake.spark, folder)
-    return _start(lake, table, new_files.writeStream.foreachBatch(load), every)
+    return _start(lake, table.name, new_files.writeStream.foreachBatch(load), every)
 
 
 def follow_bronze(lake: Lake, every: str | None = None, source: Table = BRONZE) -> StreamingQuery:
-    """Append each new bronze row to silver, typed and scored."""
-    return _append(lake, schemas.SILVER, to_silver(lake.read_stream(source)), every)
+    """Add each new bronze row to silver, typed and scored.
+
+    In a mergeable lake the rows are merged in, so that silver stays open to the other merges.
+    """
+    bronze = lake.read_stream(source)
+    if lake.silver == schemas.SILVER:
+        return _append(lake, lake.silver, to_silver(bronze), every)
+    writer = bronze.writeStream.foreachBatch(partial(merge_appended, lake))
+    return _start(lake, f"{lake.silver.name}_from_{source.name}", writer, every)
 
 
 def follow_changes(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Merge each batch of the change feed into the silver table of a mergeable lake."""
-
-    @scratch.scope(lake.spark)
-    def merge(changes: DataFrame, _: int) -> None:
-        merge_changes(lake, changes)
-
-    writer = lake.read_stream(CHANGE_FEED).writeStream.foreachBatch(merge)
-    return _start(lake, lake.silver, writer, every)
+    changes = lake.read_stream(CHANGE_FEED)
+    writer = changes.writeStream.foreachBatch(lambda batch, _: merge_changes(lake, batch))
+    return _start(lake, lake.silver.name, writer, every)
 
 
 def follow_price_index(
@@ -90,18 +98,23 @@ def follow_price_index(
 
 
 def follow_distinct_filings(
-    lake: Lake, every: str | None = None, source: Table = BRONZE
+    lake: Lake,
+    every: str | None = None,
+    source: Table = BRONZE,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
-    """Pass each distinct bronze filing on once."""
+    """Pass each distinct bronze filing on once. The state holds one key per filing."""
     filings = monitors.drop_resends(lake.read_stream(source))
-    with _defaults(lake.spark, _STATE_ON_DISK):
+    with _growing_state(lake.spark, state_partitions):
         return _append(lake, tables.DISTINCT_FILINGS, filings, every)
 
 
-def follow_town_changes(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Publish the net effect of the change feed per town and year after each batch."""
+def follow_town_changes(
+    lake: Lake, every: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
+    """Publish the feed's net effect per town and year. The state holds one key per change."""
     totals = monitors.town_net_changes(lake.read_stream(CHANGE_FEED))
-    with _defaults(lake.spark, _STATE_ON_DISK):
+    with _growing_state(lake.spark, state_partitions):
         return _publish(lake, tables.TOWN_NET_CHANGES, totals, every)
 
 
@@ -123,8 +136,10 @@ def follow_price_alerts(
 
 
 def _append(lake: Lake, table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
-    writer = table.conform(rows, lake.as_of).writeStream.format("parquet")
-    return _start(lake, table, writer.option("path", lake.path(table)), every)
+    folder = lake.stream_target(table)
+    writer = table.conform(rows, lake.as_of).writeStream.format("parquet").option("path", folder)
+    # Progress is named after the folder, so a table that was reset is filled from the start.
+    return _start(lake, folder.rpartition("/")[2], writer, every)
 
 
 def _publish(
@@ -137,28 +152,35 @@ def _publish(
     writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda current, _: lake.replace(table, finish(current))
     )
-    return _start(lake, table, writer, every)
+    # The state is as small as the table, and is never coalesced: a partition per core is plenty.
+    cores = str(lake.spark.sparkContext.defaultParallelism)
+    with _lent(lake.spark, {_PARTITIONS: lake.spark.conf.get(_PARTITIONS, cores)}):
+        return _start(lake, table.name, writer, every)
 
 
-def _start(lake: Lake, table: Table, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
-    lake.declare(table)
+def _start(lake: Lake, name: str, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{lake.root}/checkpoints/{table.name}"
-    # State is never coalesced, so by default it gets one partition per core rather than 200.
-    cores = lake.spark.sparkContext.defaultParallelism
-    with _defaults(lake.spark, {"spark.sql.shuffle.partitions": str(cores)}):
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    progress = f"{lake.root}/checkpoints/{name}"
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def _growing_state(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    store = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+    return _lent(spark, store | {_PARTITIONS: str(partitions)})
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session those settings that it lacks. A stream copies them as it starts."""
+def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings for a moment. A stream copies them as it starts."""
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

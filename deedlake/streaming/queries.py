@@ -19,6 +19,7 @@ from deedlake.streaming import jobs, tables
 from deedlake.streaming.replay import in_waves, replay
 
 WAVES = 3
+_KEYS_PER_STATE_PARTITION = 10_000_000
 
 _Job = Callable[[Lake], StreamingQuery]
 
@@ -52,7 +53,8 @@ def stream_changes_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_town_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net effect of the whole change feed per town and year."""
     lake = Lake.temporary(spark)
-    _replay_changes(lake, datasets.changes(spark, data_dir), jobs.follow_town_changes)
+    changes = datasets.changes(spark, data_dir)
+    _replay_changes(lake, changes, _with_state_for(changes, jobs.follow_town_changes))
     return lake.read_data(tables.TOWN_NET_CHANGES)
 
 
@@ -66,9 +68,9 @@ def stream_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct filings of bronze followed by its increment."""
     lake = Lake.temporary(spark)
-    waves = _by_load(datasets.raw_sales(spark, data_dir), WAVES - 1)
-    waves.append(datasets.increment(spark, data_dir))
-    _replay_bronze(lake, waves, jobs.follow_distinct_filings)
+    bronze = datasets.raw_sales(spark, data_dir)
+    waves = [*_by_load(bronze, WAVES - 1), datasets.increment(spark, data_dir)]
+    _replay_bronze(lake, waves, _with_state_for(bronze, jobs.follow_distinct_filings))
     return lake.read_data(tables.DISTINCT_FILINGS)
 
 
@@ -88,6 +90,12 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_data(tables.PRICE_ALERTS)
 
 
+def _with_state_for(history: DataFrame, job: Callable[..., StreamingQuery]) -> _Job:
+    """A replay ends with its history, so its state can be sized for just that many keys."""
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    return partial(job, state_partitions=max(cores, history.count() // _KEYS_PER_STATE_PARTITION))
+
+
 def _by_load(bronze: DataFrame, count: int = WAVES) -> list[DataFrame]:
     return in_waves(bronze, "load_timestamp", count)
 

@@ -31,7 +31,9 @@ HEADER = ",".join(CSV_HEADERS.values())
 
 
 def data_dir(name: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds {name}")
+    return f"{folder}/{name}"
 
 
 def moment(day: int = 1, hour: int = 7) -> datetime:
@@ -95,6 +97,23 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query, and return how many rows its shuffles wrote."""
+
+    def total(plan) -> int:
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return total(plan.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return total(plan.plan())
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(total(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def duck(folder: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the extracts in a folder."""
     with duckdb.connect() as connection:

@@ -10,13 +10,15 @@ from collections import Counter
 import pytest
 
 from deedlake.layers.bronze import to_bronze
-from deedlake.plans.ingest import split_files
-from deedlake.schemas import SALE_COLUMNS
+from deedlake.plans.ingest import ingest
+from deedlake.schemas import BRONZE, SALE_COLUMNS
 from deedlake.sources import csv_files
-from deedlake.sources.csv_records import read_records
+from deedlake.sources.csv_records import read_lines, read_records
 from deedlake.sources.datasets import EXPORT_RECORDS_SCHEMA
+from deedlake.sources.lake import Lake
 from deedlake.sources.landing import land_csv_files
-from tests.support import HEADER, bag, bronze, filing, frame
+from deedlake.sources.listing import natural_order
+from tests.support import HEADER, bag, bronze, filing, frame, shuffled_rows
 
 
 def write_files(folder, texts: dict[str, str]) -> str:
@@ -25,6 +27,13 @@ def write_files(folder, texts: dict[str, str]) -> str:
     return str(folder)
 
 
+def in_blocks_of(spark, size: str):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    return session
+
+
 def land(spark, folder, files: dict[int, list[str]], records_per_part: int) -> str:
     records = [(file, no, text) for file, texts in files.items() for no, text in enumerate(texts)]
     random.Random(1).shuffle(records)
@@ -69,14 +78,20 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         assert bag(records, "serial_number", "town") == Counter(expected)
 
 
-def test_a_file_without_line_breaks_can_be_split(spark, tmp_path):
-    lines = ["Town,Serial Number", *(f"Aldmere,{number}" for number in range(2000))]
+def test_one_file_with_quoted_line_breaks_is_loaded_by_many_tasks(spark, tmp_path):
+    remarks = {str(number): "a\n" * (number % 3) + "b" for number in range(2000)}
+    lines = ["Assessor Remarks,Serial Number", *(f'"{text}",{n}' for n, text in remarks.items())]
+    file = write_files(tmp_path, {"large.csv": "\n".join(lines)}) + "/large.csv"
+    lake = Lake(in_blocks_of(spark, "4k"), str(tmp_path / "lake"))
+    assert read_lines(lake.spark, file).selectExpr("spark_partition_id()").distinct().count() > 3
+    ingest(lake, file)
+    assert bag(lake.read(BRONZE), "serial_number", "assessor_remarks") == Counter(remarks.items())
+
+
+def test_only_lines_of_records_that_span_several_are_shuffled(spark, tmp_path):
+    lines = [HEADER, *['1,"one line"'] * 5000, '2,"two\nlines"']
     folder = write_files(tmp_path, {"large.csv": "\n".join(lines)})
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    records = csv_files.read_by_header(session, folder, multiline=False)
-    assert records.selectExpr("spark_partition_id()").distinct().count() > 3
-    assert bag(records, "serial_number") == {(str(number),): 1 for number in range(2000)}
+    assert shuffled_rows(read_records(in_blocks_of(spark, "16k"), folder).rows) == 2
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["lf", "crlf"])
@@ -88,21 +103,47 @@ def test_records_are_read_whole_across_blocks(spark, tmp_path, ending):
     source = tmp_path / "source"
     source.mkdir()
     write_files(source, {"sales10.csv": ending.join(records), "sales9.csv": "Town\nAldmere\n"})
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    session = in_blocks_of(spark, "1500")
 
-    read = read_records(session, str(source)).orderBy("file_id", "record_no")
+    read = read_records(session, str(source)).rows.orderBy(natural_order(), "record_no")
     assert [row.record_text for row in read.collect()] == ["Town", "Aldmere", *records]
 
-    split_files(spark, str(source), str(tmp_path / "parts"))
-    before, after = (csv_files.read_by_header(spark, str(f)) for f in (source, tmp_path / "parts"))
-    assert bag(after, *SALE_COLUMNS) == bag(before, *SALE_COLUMNS)
-
 
-def test_an_unmatched_quote_is_reported(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.csv": 'Town\nAldmere\n36" door\nBrisk\n'})
-    with pytest.raises(ValueError, match="Unmatched quote near line 3"):
-        read_records(spark, folder)
+def test_any_quoting_is_followed_across_blocks_and_batches(spark, tmp_path):
+    rng, text = random.Random(4), io.StringIO()
+    rows = [["".join(rng.choices('",\n', k=rng.randrange(5))) for _ in "ab"] for _ in range(400)]
+    csv.writer(text, lineterminator="\n").writerows([["Town", "Address"], *rows])
+    session = in_blocks_of(spark, "97")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    records = csv_files.read_by_header(session, write_files(tmp_path, {"a.csv": text.getvalue()}))
+    assert bag(records, "town", "address") == Counter(map(tuple, rows))
+
+
+@pytest.mark.parametrize("extra", ["", "\x1c"], ids=["plain", "control character"])
+@pytest.mark.parametrize("read", [csv_files.read_by_header, csv_files.read_by_position])
+def test_a_stray_quote_swallows_no_record(spark, tmp_path, read, extra):
+    serials = ['36" door', f"plain{extra}", '30" gate', '"opened', "between", "x", '"again', "last"]
+    lines = [HEADER, *('"x"' if serial == "x" else serial for serial in serials)]
+    records = read(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
+    assert bag(records, "serial_number") == {(serial,): 1 for serial in serials}
+
+
+@pytest.mark.parametrize("read", [csv_files.read_by_header, csv_files.read_by_position])
+def test_a_record_may_have_any_number_of_fields_and_lines(spark, tmp_path, read):
+    tall = "x\n" * 100_001
+    lines = [HEADER, "1,2000" + ',"x"' * 21_000, f'2,"{tall}"']
+    records = read(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
+    assert bag(records, "serial_number", "list_year") == {("1", "2000"): 1, ("2", tall): 1}
+
+
+@pytest.mark.parametrize("limit", [2, 40, 400])
+def test_a_trial_takes_just_the_first_lines_of_a_large_file(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(csv_files, "MAX_TRIAL_FILE_BYTES", 100)
+    lines = ["Serial Number,Town", *(f'{number},"a\nb\nc"' for number in range(1, 300))]
+    folder = write_files(tmp_path, {"1.csv": "Serial Number\n0", "2.csv": "\n".join(lines)})
+    records = csv_files.read_first_records(in_blocks_of(spark, "1k"), folder, limit)
+    expected = {(str(n), "a\nb\nc" if n else None): 1 for n in range(min(limit, 300))}
+    assert bag(records, "serial_number", "town") == expected
 
 
 @pytest.mark.parametrize("limit", [3, 31, 500])

@@ -25,7 +25,7 @@ from deedlake.quality.queries import stratified_trial_sample
 from deedlake.quality.trial_sample import stratified_sample
 from deedlake.sources import datasets
 from tests.awkward_data import write_extracts
-from tests.support import bag, data_dir, filing, silver
+from tests.support import bag, bronze, data_dir, filing, moment, silver
 
 
 @pytest.fixture(scope="module")
@@ -128,13 +128,13 @@ def test_trimmed_ratios_match_a_plain_loop(spark, data, sales):
 
 
 def test_trial_sample_has_exact_quotas_and_is_repeatable(spark, data):
-    bronze = datasets.raw_sales(spark, data).drop("source_file")
+    raw = datasets.raw_sales(spark, data).drop("source_file")
     sample = stratified_trial_sample(spark, data)
-    strata = Counter(row.town and row.town.strip(" ").upper() for row in bronze.collect())
+    strata = Counter(row.town and row.town.strip(" ").upper() for row in raw.collect())
     assert bag(sample, "stratum_town", "stratum_rows") == {
         (town, size): math.ceil(size / 100) for town, size in strata.items()
     }
-    assert bag(sample, *bronze.columns) <= bag(bronze)
+    assert bag(sample, *raw.columns) <= bag(raw)
 
     other_session = spark.newSession()
     other_session.conf.set("spark.sql.shuffle.partitions", "7")
@@ -149,6 +149,13 @@ def test_trial_sample_draws_copies_independently(spark, tmp_path):
     assert 150 < drawn[("1",)] < 250
 
 
+def test_trial_sample_draws_the_same_filings_after_a_reload(spark):
+    rows = [filing(serial_number=str(number // 2)) for number in range(2000)]
+    reloaded = [row | {"load_timestamp": moment(9)} for row in reversed(rows)]
+    first, second = (stratified_sample(bronze(spark, load), 0.05) for load in (rows, reloaded))
+    assert bag(first, "serial_number") == bag(second, "serial_number")
+
+
 def test_price_model_halves_the_error_of_the_town_median(spark, data, sales):
     result = estimate_prices(silver_rows(spark, data))
     test = result.rows.toPandas().astype({"sale_amount": float})
@@ -182,6 +189,16 @@ def test_type_model_beats_the_commonest_type(spark, data):
     assert result.holdout_error_rate == pytest.approx(error_rate)
 
 
+def test_type_model_can_predict_any_of_many_types_from_long_words(spark):
+    def sale(serial, kind):
+        address = f"{serial} Boulevard{'x' * kind}"
+        return filing(serial_number=serial, address=address, property_type=f"Type {kind}")
+
+    training = [sale(f"{kind}-{n}1", kind) for kind in range(70) for n in range(75 - kind)]
+    result = impute_types(silver(spark, training + [sale(f"{kind}-0", kind) for kind in range(70)]))
+    assert (result.rows.count(), result.holdout_error_rate) == (70, 0)
+
+
 def test_segments_are_converged_and_tighter_than_price_quartiles(spark, data):
     towns = models.town_market_segments(spark, data).toPandas().astype({"median_price": float})
     axes = np.log(towns[["median_price", "total_sales"]]).join(towns.residential_share)
@@ -256,3 +273,9 @@ def test_themes_unite_attached_phrases_and_find_their_code(spark):
         "book #": 6,
     }
     assert themes["vacant, pipes drained"][3:] == (75, 2, 75, 3, 35000, 0.5)
+
+
+def test_a_rare_theme_survives_any_number_of_other_remarks(spark):
+    rows = [filing(opm_remarks="deed checked")] * 12 + [filing(assessor_remarks="as is")] * 30_000
+    found = discover_themes(silver(spark, rows))
+    assert bag(found, "theme", "mentions") == {("deed checked", 12): 1, ("as is", 30_000): 1}

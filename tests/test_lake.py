@@ -16,7 +16,7 @@ from deedlake.plans import nightly, refresh, routines, setup
 from deedlake.plans.ingest import LoadReport, ingest
 from deedlake.plans.threads import side_by_side
 from deedlake.schemas import BRONZE, SILVER, TOWN_YEARLY_STATS
-from deedlake.sources.lake import ROOT_SETTING, Lake, UnfinishedTableError
+from deedlake.sources.lake import ROOT_SETTING, Lake
 from tests.support import HEADER, bag, bronze, filing, moment, plan_of
 
 
@@ -43,6 +43,32 @@ NIGHTLY_COUNTS = {
 }
 
 
+# Columns are text unless a type follows; $ is an amount in cents.
+CORE_COLUMNS = {
+    "bronze.raw_sales": """
+        serial_number list_year date_recorded town address assessed_value sale_amount sales_ratio
+        property_type residential_type non_use_code assessor_remarks opm_remarks location
+        load_timestamp:timestamp source_file""",
+    "silver.sales_validated": """
+        serial_number list_year:int date_recorded:date sale_year:int sale_month:int sale_quarter:int
+        town address assessed_value:$ sale_amount:$ sales_ratio:double price_per_ratio:double
+        property_type residential_type non_use_code assessor_remarks opm_remarks location
+        is_valid_sale:boolean is_arms_length:boolean data_quality_score:int
+        processed_timestamp:timestamp""",
+    "gold.town_yearly_stats": """
+        town year:int total_sales:bigint total_volume:decimal(18,2) avg_sale_price:$
+        median_sale_price:$ min_sale_price:$ max_sale_price:$ avg_assessed_value:$
+        avg_sales_ratio:double created_at:timestamp""",
+    "gold.property_type_trends": """
+        property_type residential_type year:int quarter:int total_sales:bigint avg_price:$
+        median_price:$ price_growth_yoy:double created_at:timestamp""",
+    "gold.monthly_price_index": """
+        year:int month:int property_type avg_price:$ sales_volume:bigint price_index:double
+        mom_change:double yoy_change:double created_at:timestamp""",
+    "gold.market_summary": "metric_name metric_value:variant metric_date:date created_at:timestamp",
+}
+
+
 def fail_while_writing(lake, table):
     rows = lake.spark.range(1).select(*[F.raise_error("disk full").alias(c) for c in table.columns])
     lake.replace(table, rows)
@@ -52,9 +78,10 @@ def test_setup_leaves_declared_empty_tables(lake):
     lake.append(BRONZE, bronze(lake.spark, [filing()]))
     setup.reset_layers(lake)
     assert bag(setup.list_columns(lake)) == {
-        (table.layer, table.name, field.name, number, field.data_type): 1
-        for table in lake.core_tables
-        for number, field in enumerate(table.fields, start=1)
+        (*table.split("."), name, number, data_type or "string"): 1
+        for table, columns in CORE_COLUMNS.items()
+        for number, column in enumerate(columns.replace("$", "decimal(12,2)").split(), start=1)
+        for name, _, data_type in [column.partition(":")]
     }
     assert bag(setup.table_counts(lake, lake.core_tables), "record_count") == {(0,): 6}
     assert lake.spark.catalog.getTable(lake.declare(BRONZE)).description == BRONZE.comment
@@ -111,11 +138,41 @@ def test_threads_opening_a_partitioned_table_all_see_its_rows(mergeable_lake):
     assert set(dict(side_by_side(spark, readers)).values()) == {1}
 
 
-def test_a_half_written_table_cannot_be_read(lake):
+def test_a_failed_write_leaves_the_old_rows_and_nothing_else(lake):
+    lake.append(BRONZE, bronze(lake.spark, [filing()]))
     with pytest.raises(PySparkException, match="disk full"):
         fail_while_writing(lake, BRONZE)
-    with pytest.raises(UnfinishedTableError):
-        refresh.refresh_silver(lake)
+    assert lake.superseded_folders() == []
+    assert refresh.refresh_silver(Lake(lake.spark, lake.root)).total_records == 1
+
+
+def test_a_lake_removes_only_the_versions_that_it_wrote_itself(lake):
+    later_run, folders = Lake(lake.spark, lake.root), []
+    for copies, writer in enumerate([lake, later_run, later_run], start=1):
+        writer.replace(BRONZE, bronze(lake.spark, [filing()] * copies))
+        folders.append(writer.path(BRONZE))
+        assert lake.read(BRONZE).count() == copies
+    assert [Path(path.removeprefix("file:")).exists() for path in folders] == [True, False, True]
+    assert set(lake.superseded_folders()) & set(folders) == {folders[0]}
+
+
+def test_a_journal_knows_its_length(lake):
+    journal = lake.journal("job")
+    for number in range(10):
+        assert (len(journal), journal.latest().get("number", -1)) == (number, number - 1)
+        journal.record(number=number)
+
+
+def test_an_empty_or_unreadable_source_changes_no_table(lake, files, tmp_path):
+    nightly.refresh_all(lake, files)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    with pytest.raises(FileNotFoundError, match="no file"):
+        nightly.refresh_all(lake, str(landing))
+    (landing / "damaged.csv.gz").write_text("Made up for the test, and not compressed.")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        nightly.refresh_all(lake, [files, str(landing)])
+    assert set(bag(setup.table_counts(lake, lake.core_tables).drop("layer"))) == NIGHTLY_COUNTS
 
 
 def test_ingest_replaces_bronze_and_reports_on_it(lake, files):

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
-from deedlake.operators import clipping, period_effects, quantiles, sequences
+from deedlake.operators import clipping, key_sets, period_effects, quantiles, sequences
 from deedlake.operators.components import connected_components
 from deedlake.operators.quantiles import Quantile
 from deedlake.operators.rows import repeat_rows
@@ -202,6 +202,27 @@ def test_similar_names_finds_every_close_pair(spark):
     assert bag(found) == Counter(pair for pair in distances if pair[2] <= 2)
 
 
+def test_period_effects_refuse_values_that_are_not_finite(spark):
+    rows = [("a", 1, 1, 1.0), ("a", 2, 1, float("nan"))]
+    cells = frame(spark, rows, "segment string, period int, weight bigint, total double")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        period_effects.period_effects(cells, ["segment"], first_base_period=1)
+
+
+@pytest.mark.parametrize("words", [None, 1, 1000], ids=["broadcast", "full filter", "filter"])
+def test_a_key_set_splits_a_table_exactly(spark, monkeypatch, words):
+    if words:
+        monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(key_sets, "MAX_FILTER_WORDS", words)
+    listed = spark.range(900).selectExpr("id AS key", "id % 3 = 0 AS is_in")
+    keys = key_sets.KeySet(scratch.measure(listed), "key", only="is_in")
+    values = [None, 0, *range(1000)]
+    rows = frame(spark, [("x", value) for value in values], "other string, key bigint")
+    inside = Counter(("x", value) for value in values if value in range(0, 900, 3))
+    assert (bag(keys.matches(rows)), bag(keys.others(rows))) == (inside, bag(rows) - inside)
+    assert bag(keys.distinct_matches(rows)) == dict.fromkeys(inside, 1)
+
+
 def test_repeat_rows(spark):
     copies = {"none": 0, "negative": -2, "one": 1, "a chunk": 10_000, None: 25_001}
     repeated = repeat_rows(frame(spark, copies.items(), "key string, copies bigint"), "copies")

@@ -6,15 +6,18 @@ import re
 
 import pytest
 
+from deedlake import scratch
 from deedlake.functions.text import filing_key
 from deedlake.incremental import merges, versions
 from deedlake.layers import gold, reports
 from deedlake.layers.bronze import to_bronze
 from deedlake.layers.silver import market_sales, to_silver
 from deedlake.plans import refresh
+from deedlake.properties import resales
 from deedlake.schemas import BRONZE
 from deedlake.sources import csv_files, datasets
-from tests.support import HEADER, change, data_dir, feed, filing, plan_of
+from deedlake.sources.lake import Lake
+from tests.support import HEADER, bronze, change, data_dir, feed, filing, plan_of, shuffled_rows
 
 # The JVM never compiles a method with more bytecode than this.
 JIT_LIMIT = 8000
@@ -25,6 +28,16 @@ def raw(spark):
     return datasets.raw_sales(spark, data_dir("sf0.001"))
 
 
+@pytest.fixture
+def plain(spark, monkeypatch):
+    """A session without the library's setting for skew, in which no key table is broadcast."""
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def test_typing_is_one_compilable_stage(raw):
     typed = to_silver(raw, keep=[filing_key()])
     assert not re.search("Exchange|Python", plan_of(typed))
@@ -68,6 +81,44 @@ def test_latest_filings_are_reduced_before_the_shuffle(raw):
 def test_a_merge_reads_only_the_years_it_rewrites(mergeable_lake, raw, monkeypatch):
     refresh.store_silver(mergeable_lake, raw)
     written = []
-    monkeypatch.setattr(mergeable_lake, "rewrite", lambda _, rows, years: written.append(rows))
+    for writer in ("append", "replace_partitions"):
+        monkeypatch.setattr(mergeable_lake, writer, lambda _, rows, *years: written.append(rows))
     merges.merge_changes(mergeable_lake, feed(raw.sparkSession, [change(1, "INSERT", filing())]))
-    assert re.search(r"PartitionFilters: .*sale_year#\d+ = 2001", plan_of(written[0]))
+    for rows, table in zip(written, ("applied_changes", "sales_validated"), strict=True):
+        (scan,) = re.findall(rf"\) Scan parquet \S+{table}\n(?:.+\n)+", plan_of(rows))
+        assert re.search(r"PartitionFilters: .*sale_year#\d+ = 2001", scan)
+
+
+def test_a_merge_without_broadcasts_does_not_shuffle_unchanged_rows(plain, tmp_path, monkeypatch):
+    lake = Lake(plain, str(tmp_path), mergeable=True)
+    stored = [filing(serial_number=str(number)) for number in range(20_000)]
+    refresh.store_silver(lake, bronze(plain, stored))
+    writes = []
+
+    def measure(table, rows, years):
+        writes.append((rows.count(), shuffled_rows(rows)))
+
+    monkeypatch.setattr(lake, "replace_partitions", measure)
+    merges.merge_changes(lake, feed(plain, [change(n, "DELETE", stored[n]) for n in range(100)]))
+    ((kept, shuffled),) = writes
+    assert kept == 19_900 and 100 <= shuffled < 1000
+
+
+@pytest.mark.parametrize("job", ["upsert", "double filings"])
+def test_a_hot_key_does_not_meet_in_one_task_in_a_plain_session(plain, tmp_path, monkeypatch, job):
+    """Copies of the hot key must be folded before the join, which would send them to one task."""
+    lake = Lake(plain, str(tmp_path), mergeable=True)
+    others = [filing(serial_number=str(n), address=f"{n} Oak") for n in range(2, 100)]
+    refresh.store_silver(lake, bronze(plain, [filing()] * 20_000 + others))
+    store, shuffles = scratch._store, []
+
+    def store_and_count(rows):
+        shuffles.append(shuffled_rows(rows.select("*")))
+        return store(rows)
+
+    monkeypatch.setattr(scratch, "_store", store_and_count)
+    if job == "upsert":
+        merges.upsert(lake, bronze(plain, [filing()]))
+    else:
+        resales.double_filed_sales(lake.read(lake.silver))
+    assert 0 < max(shuffles) < 1000

@@ -5,20 +5,16 @@ from __future__ import annotations
 import importlib
 import inspect
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
 
-import deedlake
 from deedlake import plain_sql
 from tests.awkward_data import write_awkward_extracts, write_extracts
 from tests.support import assert_same_rows, data_dir, duck
 
-_MODULES = [
-    importlib.import_module(f"deedlake.{file.parent.name}.queries")
-    for file in sorted(Path(deedlake.__file__).parent.glob("*/queries.py"))
-]
+_PACKAGES = "incremental layers market models plans properties quality streaming".split()
+_MODULES = [importlib.import_module(f"deedlake.{package}.queries") for package in _PACKAGES]
 QUERIES = {
     name: function
     for module in _MODULES
@@ -35,7 +31,8 @@ LOW_LIMITS = {
     "deedlake.operators.sequences.MAX_ROWS_PER_WINDOW": 50,
     "deedlake.operators.clipping.MAX_VALUES_IN_ARRAY": 20,
     "deedlake.operators.tiles.POINTS_PER_TILE": 3,
-    "deedlake.sources.lake.MAX_FILES_WITHOUT_REBALANCE": 0,
+    "deedlake.properties.comparables.VISITS_PER_SHARE": 5,
+    "deedlake.sources.lake.MAX_TASKS_WITHOUT_REBALANCE": 0,
     "deedlake.sources.landing.MAX_RECORDS_PER_PART": 25,
 }
 

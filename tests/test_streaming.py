@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from deedlake import schemas
+from deedlake.layers import gold
 from deedlake.plans import refresh
 from deedlake.schemas import BRONZE, CHANGE_FEED
-from deedlake.sources.lake import Lake
+from deedlake.sources.lake import BATCH_BYTES_SETTING, Lake, TableOwnerError
 from deedlake.streaming import jobs, tables
 from deedlake.streaming.replay import in_waves
-from tests.support import HEADER, bag, bronze, change, feed, filing
+from tests.support import HEADER, bag, bronze, change, feed, filing, silver
 
 OUTPUTS = {
     jobs.follow_bronze: schemas.SILVER,
@@ -24,6 +27,11 @@ OUTPUTS = {
 }
 
 
+def start(job, lake):
+    has_growing_state = job in (jobs.follow_distinct_filings, jobs.follow_town_changes)
+    return job(lake, state_partitions=2) if has_growing_state else job(lake)
+
+
 def forget_first_commit(lake, table):
     """Leave the checkpoint as after a crash between writing the first batch and recording it."""
     commits = Path(lake.root.removeprefix("file:"), "checkpoints", table.name, "commits")
@@ -37,16 +45,73 @@ def test_a_replayed_batch_has_no_second_effect(spark, tmp_path, job):
     lake = Lake(spark, str(tmp_path), mergeable=table == schemas.MERGEABLE_SILVER)
     lake.append(BRONZE, bronze(spark, [filing(), filing()]))
     lake.append(CHANGE_FEED, feed(spark, [change(1, "INSERT", filing())]))
-    job(lake).awaitTermination()
+    start(job, lake).awaitTermination()
     once = bag(lake.read_data(table))
 
     forget_first_commit(lake, table)
-    replayed = job(lake)
+    replayed = start(job, lake)
     replayed.awaitTermination()
     assert replayed.recentProgress[0].batchId == 0
     assert once and bag(lake.read_data(table)) == once
 
 
+@pytest.mark.parametrize("job", [*OUTPUTS, jobs.follow_price_alerts], ids=lambda job: job.__name__)
+def test_a_back_dated_file_is_not_skipped(spark, tmp_path, job):
+    table = OUTPUTS.get(job, tables.PRICE_ALERTS)
+    lake = Lake(spark, str(tmp_path), mergeable=table == schemas.MERGEABLE_SILVER)
+    cheap = silver(spark, [filing(sale_amount="2000")])
+    lake.replace(schemas.TOWN_YEARLY_STATS, gold.town_yearly_stats(cheap))
+    for year in (2001, 2002):
+        delivered = set(tmp_path.glob("bronze/raw_*/*.parquet"))
+        sale = filing(date_recorded=f"3/1/{year}", source_file=str(year))
+        lake.append(BRONZE, bronze(spark, [sale]))
+        lake.append(CHANGE_FEED, feed(spark, [change(year, "INSERT", sale)]))
+        for file in delivered and set(tmp_path.glob("bronze/raw_*/*.parquet")) - delivered:
+            os.utime(file, (0, 0))
+        start(job, lake).awaitTermination()
+    assert lake.read(table).count() == 2
+
+
+def test_a_backlog_comes_in_bounded_batches_with_the_chosen_state_partitions(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    lake = Lake(session, str(tmp_path))
+    for serial in "121":
+        lake.append(BRONZE, bronze(session, [filing(serial_number=serial)]))
+    query = jobs.follow_distinct_filings(lake, state_partitions=5)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 5
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert lake.read(tables.DISTINCT_FILINGS).count() == 2
+
+
+def test_a_stream_and_a_batch_job_cannot_share_a_table(lake):
+    lake.append(BRONZE, bronze(lake.spark, [filing()]))
+    jobs.follow_bronze(lake).awaitTermination()
+    with pytest.raises(TableOwnerError, match="belongs to a stream"):
+        refresh.refresh_silver(lake)
+
+    lake.recreate(schemas.SILVER)
+    refresh.refresh_silver(lake)
+    with pytest.raises(TableOwnerError, match="batch job"):
+        jobs.follow_bronze(lake)
+
+    lake.recreate(schemas.SILVER)
+    jobs.follow_bronze(lake).awaitTermination()
+    assert lake.read(schemas.SILVER).count() == 1
+
+
+def test_bronze_streams_into_a_mergeable_lake_once(mergeable_lake):
+    lake, spark = mergeable_lake, mergeable_lake.spark
+    lake.append(BRONZE, bronze(spark, [filing(), filing()]))
+    jobs.follow_bronze(lake).awaitTermination()
+    forget_first_commit(lake, replace(lake.silver, name="sales_validated_from_raw_sales"))
+    lake.append(BRONZE, bronze(spark, [filing()]))
+    jobs.follow_bronze(lake).awaitTermination()
+    assert bag(lake.read(lake.silver), "serial_number", "sale_year") == {("1", 2001): 3}
+
+
 def test_landed_files_flow_on_to_silver_once(lake, tmp_path):
     inbox = tmp_path / "inbox"
 
