@@ -17,7 +17,7 @@ from deedlake.models.town_segments import segment_towns
 from deedlake.operators.rows import union_all
 from deedlake.plans import setup
 from deedlake.properties import comparables, locations, resales
-from deedlake.quality import checks, keys, profiles, reliability, spelling
+from deedlake.quality import checks, drift, keys, profiles, reliability, spelling
 from deedlake.schemas import BRONZE, MARKET_SUMMARY, SILVER, TOWN_YEARLY_STATS, Table
 from deedlake.sources.lake import Lake
 
@@ -53,6 +53,7 @@ ANALYSES: dict[str, Analysis] = {
     "quality_distribution": _on(reports.quality_distribution, SILVER),
     "invalid_reasons": _on(reports.invalid_reasons, SILVER),
     "cross_field_checks": _on(checks.cross_field_conflicts, SILVER),
+    "annual_release_drift": _on(drift.release_drift, SILVER),
     "town_spelling_variants": _on(spelling.town_variants, SILVER),
     # The market
     "market_summary": _on(gold.typed_metrics, MARKET_SUMMARY),
@@ -72,12 +73,14 @@ ANALYSES: dict[str, Analysis] = {
     "price_outliers": _on(distributions.price_outliers, SILVER),
     "non_use_code_discounts": _on(distributions.non_use_code_discounts, SILVER, TOWN_YEARLY_STATS),
     "assessment_ratio_study": _on(assessments.ratio_study, SILVER),
+    "revaluation_years": _on(assessments.revaluation_years, SILVER),
     "assessment_by_price_band": _on(assessments.ratio_by_price_band, SILVER),
     "trimmed_sales_ratio": _on(assessments.trimmed_sales_ratio, SILVER),
     "approx_price_quantiles": _on(sketches.price_quantiles, SILVER),
     "approx_distinct_properties": _on(sketches.distinct_properties, SILVER),
     # Single properties
     "repeat_sale_pairs": _on(resales.repeat_sale_pairs, SILVER),
+    "resale_survival": _on(resales.resale_survival, SILVER),
     "double_filed_sales": _on(resales.double_filed_sales, SILVER),
     "package_sales": _on(resales.package_sales, SILVER),
     "misplaced_locations": _on(locations.misplaced_locations, SILVER),

@@ -5,14 +5,16 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from deedlake.analyses import ANALYSES
-from deedlake.incremental import derived, merges
-from deedlake.plans import nightly, refresh, routines, setup
-from deedlake.plans.ingest import TRIAL_LIMIT, audit_files, ingest, split_files
-from deedlake.quality import quarantine, trial_sample
+from deedlake.incremental import compaction, derived, merges, star
+from deedlake.layers.silver import to_silver
+from deedlake.plans import history, nightly, refresh, routines, setup
+from deedlake.plans.ingest import TRIAL_LIMIT, audit_files, ingest
+from deedlake.quality import quarantine, repairs, trial_sample
 from deedlake.schemas import BRONZE, CHANGE_FEED, GOLD_TABLES, Table
 from deedlake.session import build_session
 from deedlake.sources.lake import Lake
@@ -80,7 +82,36 @@ def _merge_changes(lake: Lake, args: _Arguments) -> None:
 
 def _follow_bronze(lake: Lake, args: _Arguments) -> None:
     source = STREAMED_BRONZE if args.streamed else BRONZE
-    _BRONZE_FOLLOWERS[args.output](lake, args.every, source).awaitTermination()
+    _follow(_BRONZE_FOLLOWERS[args.output], lake, args, source=source)
+
+
+def _follow(job: Callable, lake: Lake, args: _Arguments, **settings: object) -> None:
+    if job in (jobs.follow_distinct_filings, jobs.follow_town_changes):
+        settings["state_partitions"] = args.state_partitions
+    job(lake, args.every, **settings).awaitTermination()
+
+
+def _reload_feed(lake: Lake, args: _Arguments) -> DataFrame:
+    old, new = _parquet(lake, args.old), _parquet(lake, args.new)
+    feed = derived.store_reload_feed(lake, old, new, args.batch_no)
+    if args.output:
+        feed.write.parquet(args.output)
+    if args.merge:
+        merges.merge_changes(lake, feed)
+        merges.require_current(lake, new)
+    return feed.groupBy("change_action", "is_update").count()
+
+
+def _gold_as_of(lake: Lake, args: _Arguments) -> DataFrame:
+    target = Lake(lake.spark, args.output)
+    history.rebuild_gold_as_of(lake.read(BRONZE), args.day, target)
+    return setup.table_counts(target, GOLD_TABLES)
+
+
+def _load_star(lake: Lake, args: _Arguments) -> None:
+    silver = to_silver(_parquet(lake, args.path)) if args.path else lake.read(lake.silver)
+    star.add_load(lake, silver, args.load_no)
+    star.verify(lake)
 
 
 def _report(lake: Lake, args: _Arguments) -> DataFrame | None:
@@ -113,7 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(
         "ingest",
         "replace bronze from CSV files",
-        lambda lake, a: ingest(lake, a.paths, limit=a.limit, multiline=not a.single_line),
+        lambda lake, a: ingest(lake, a.paths, limit=a.limit, allow_empty=a.allow_empty),
     )
     load.add_argument("--limit", type=int, default=0, help="load only the first records")
     load.add_argument(
@@ -126,24 +157,18 @@ def _parser() -> argparse.ArgumentParser:
     whole_run = command(
         "nightly",
         "replace all layers from CSV files, resuming a stopped run",
-        lambda lake, a: nightly.refresh_all(lake, a.paths, multiline=not a.single_line),
+        lambda lake, a: nightly.refresh_all(lake, a.paths, allow_empty=a.allow_empty),
     )
     audit = command(
         "audit",
         "check CSV files for header drift and ragged records",
         lambda lake, a: audit_files(lake.spark, a.paths),
     )
-    split = command(
-        "split",
-        "copy huge CSV files into parts that load in parallel",
-        lambda lake, a: split_files(lake.spark, a.paths, a.to),
-    )
-    split.add_argument("--to", required=True, help="new folder for the parts")
-    for reader in (load, whole_run, audit, split):
+    for reader in (load, whole_run, audit):
         reader.add_argument("paths", nargs="+", help="files, folders or glob patterns")
     for reader in (load, whole_run):
         reader.add_argument(
-            "--single-line", action="store_true", help="split large files without line breaks"
+            "--allow-empty", action="store_true", help="empty the tables if there is no file"
         )
 
     command("silver", "replace silver from bronze", _silver).add_argument(
@@ -154,6 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--table", action="append", choices=[table.name for table in GOLD_TABLES])
     which.add_argument("--short", action="store_true", help="only towns, and trends without growth")
 
+    past = command("gold-as-of", "rebuild gold as it stood on a past load date", _gold_as_of)
+    past.add_argument("day", type=date.fromisoformat, help="last day of loads, in UTC")
+    past.add_argument("--output", required=True, help="root folder for the rebuilt tables")
+
     feed = command("merge-changes", "apply a change feed to silver", _merge_changes)
     feed.add_argument("--town-stats", action="store_true", help="update the town statistics too")
     reload = command(
@@ -175,6 +204,34 @@ def _parser() -> argparse.ArgumentParser:
     for merge in (feed, reload, upsert, backfill):
         merge.add_argument("path", help="Parquet file or folder")
 
+    diff = command("reload-feed", "store the change feed between two snapshots", _reload_feed)
+    diff.add_argument("old", help="Parquet file or folder of the earlier bronze snapshot")
+    diff.add_argument("new", help="Parquet file or folder of the later one")
+    diff.add_argument("--batch-no", type=int, default=1, help="use another for each reload")
+    diff.add_argument("--output", help="also write the feed to this new Parquet folder")
+    diff.add_argument("--merge", action="store_true", help="merge it into silver and verify")
+
+    command(
+        "compact",
+        "rewrite the years of silver that lie in too many files",
+        lambda lake, a: compaction.compact(lake, lake.silver, a.target_bytes),
+    ).add_argument("--target-bytes", type=int, default=compaction.TARGET_BYTES)
+
+    facts = command("load-star", "add valid sales to the fact and dimension tables", _load_star)
+    facts.add_argument("path", nargs="?", help="bronze rows as Parquet; by default, all of silver")
+    facts.add_argument("--load-no", type=int, required=True)
+
+    command(
+        "repair",
+        "win back filings from the stored quarantine",
+        lambda lake, a: repairs.repair_quarantine(lake).groupBy("remaining_checks").count(),
+    )
+    command(
+        "superseded",
+        "list the folders that no table uses any more",
+        lambda lake, a: "\n".join(lake.superseded_folders()),
+    )
+
     command(
         "derive",
         "store a further table computed from bronze",
@@ -193,11 +250,18 @@ def _parser() -> argparse.ArgumentParser:
     changes = command(
         "follow-changes",
         "stream the change feed into a table",
-        lambda lake, a: _CHANGE_FOLLOWERS[a.output](lake, a.every).awaitTermination(),
+        lambda lake, a: _follow(_CHANGE_FOLLOWERS[a.output], lake, a),
     )
     changes.add_argument("output", choices=_CHANGE_FOLLOWERS)
     for stream in (files, rows, changes):
         stream.add_argument("--every", help='keep running, with a batch e.g. every "5 minutes"')
+    for stream in (rows, changes):
+        stream.add_argument(
+            "--state-partitions",
+            type=int,
+            default=jobs.STATE_PARTITIONS,
+            help="for distinct-filings and town-totals; fixed at the first start",
+        )
 
     report = command("report", "run an analysis on the stored tables", _report)
     report.add_argument("analysis", choices=ANALYSES, metavar="NAME", help=", ".join(ANALYSES))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedlake import scratch
 from deedlake.incremental import releases, tables, versions
 from deedlake.layers.silver import to_silver
 from deedlake.sources.lake import Lake
@@ -40,5 +41,12 @@ def store_history(lake: Lake, bronze: DataFrame) -> None:
 
 
 def store_snapshot_changes(lake: Lake, old: DataFrame, new: DataFrame) -> None:
-    """Store the change feed between two bronze snapshots, for consumers that follow changes."""
+    """Store the rows that one bronze snapshot has inserted and deleted against another."""
     lake.replace(tables.SNAPSHOT_CHANGES, releases.snapshot_changes(old, new))
+
+
+def store_reload_feed(lake: Lake, old: DataFrame, new: DataFrame, batch_no: int = 1) -> DataFrame:
+    """Store the change feed that leads from one bronze snapshot to another, and return it."""
+    with scratch.scope(lake.spark):
+        lake.replace(tables.RELOAD_FEED, releases.change_feed(old, new, batch_no))
+    return lake.read(tables.RELOAD_FEED)

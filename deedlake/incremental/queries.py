@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake import scratch
-from deedlake.incremental import derived, merges, releases, tables
+from deedlake.incremental import derived, merges, releases, star, tables
 from deedlake.layers.silver import to_silver
 from deedlake.plans import refresh
 from deedlake.schemas import SILVER, TOWN_YEARLY_STATS
@@ -66,6 +66,24 @@ def silver_reload_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_reload(starting_lake(spark, data_dir), datasets.reload(spark, data_dir))
 
 
+def reload_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reload as a change feed, after it has been merged into silver and the result verified."""
+    lake, (old, new) = starting_lake(spark, data_dir), _releases(spark, data_dir)
+    feed = derived.store_reload_feed(lake, old, new)
+    merges.merge_changes(lake, feed)
+    merges.require_current(lake, new)
+    return feed
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts with their dimensions, after bronze and then its increment were loaded."""
+    lake = Lake.temporary(spark)
+    for load_no, extract in enumerate((datasets.raw_sales, datasets.increment), start=1):
+        star.add_load(lake, to_silver(extract(spark, data_dir)), load_no)
+    star.verify(lake)
+    return star.facts_with_dimensions(lake)
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after the increment is upserted, with what happened to each row."""
     lake = starting_lake(spark, data_dir)

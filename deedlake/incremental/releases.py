@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedlake import scratch
 from deedlake.incremental.versions import has_usable_key
 from deedlake.layers import gold
-from deedlake.operators.rows import repeat_rows
+from deedlake.operators.rows import number_copies, repeat_rows, union_all, with_offsets
 from deedlake.schemas import MONTHLY_PRICE_INDEX, SALE_COLUMNS
 
+_IDS_PER_BATCH = 2**42
+
 
 def net_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     """The distinct rows that `new` holds more or less often than `old`, with the difference `net`.
@@ -23,13 +26,46 @@ def net_copies(old: DataFrame, new: DataFrame) -> DataFrame:
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The INSERT and DELETE rows that turn one bronze snapshot into another."""
     moved = net_copies(old.select(*SALE_COLUMNS), new.select(*SALE_COLUMNS)).select(
-        F.when(F.col("net") > 0, "INSERT").otherwise("DELETE").alias("change_action"),
-        *SALE_COLUMNS,
-        F.abs("net").alias("copies"),
+        _action(), *SALE_COLUMNS, F.abs("net").alias("copies")
     )
     return repeat_rows(moved, "copies")
 
 
+def change_feed(old: DataFrame, new: DataFrame, batch_no: int) -> DataFrame:
+    """`snapshot_changes` as one delivery of the change feed, which the silver merge accepts.
+
+    A serial number with exactly one DELETE and one INSERT is an update, and its DELETE has the
+    lower id. Ids follow from the rows' content, within a range that belongs to `batch_no` alone.
+    `changed_at` is the last load of either snapshot.
+    """
+    if not 0 <= batch_no < 2**63 // _IDS_PER_BATCH:
+        raise ValueError(f"batch_no must be from 0 to {2**63 // _IDS_PER_BATCH - 1}")
+    moved = scratch.materialize(net_copies(old.select(*SALE_COLUMNS), new.select(*SALE_COLUMNS)))
+    net, copies = F.col("net"), F.abs("net")
+    updates = (
+        moved.where(has_usable_key())
+        .groupBy("serial_number")
+        .agg(((F.sum(copies) == 2) & (F.sum(net) == 0)).alias("is_update"))
+        .where("is_update")
+    )
+    marked = moved.join(scratch.lookup(updates), "serial_number", "left").fillna(False)
+    # Only the halves of an update must stay together; any other serial number may be a hot one.
+    spread_by = F.when(F.col("is_update"), F.xxhash64("serial_number"))
+    spread_by = spread_by.otherwise(F.xxhash64(*SALE_COLUMNS))
+    placed = with_offsets(marked, spread_by, ["net", *SALE_COLUMNS], copies)
+
+    loads = union_all(rows.select("load_timestamp") for rows in (old, new))
+    (last_load,) = loads.agg(F.unix_micros(F.max("load_timestamp"))).first()
+    return number_copies(placed.withColumn("copy", copies), "copy").select(
+        (F.col("offset") + F.col("copy") + batch_no * _IDS_PER_BATCH).alias("change_id"),
+        F.timestamp_micros(F.lit(last_load).cast("bigint")).alias("changed_at"),
+        F.lit(batch_no).alias("batch_no"),
+        _action(),
+        "is_update",
+        *SALE_COLUMNS,
+    )
+
+
 def field_corrections(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per field that differs between two bronze snapshots, with its old and new text.
 
@@ -105,3 +141,7 @@ def index_restatement(
     return both.fillna(0, ["old_volume", "new_volume"]).select(
         *keys, "old_volume", "new_volume", "old_index", "new_index", cause.alias("cause")
     )
+
+
+def _action() -> Column:
+    return F.when(F.col("net") > 0, "INSERT").otherwise("DELETE").alias("change_action")

@@ -31,6 +31,13 @@ SNAPSHOT_CHANGES = Table(
     (*CHANGE_FEED.fields_named("change_action"), *RAW_FIELDS),
 )
 
+RELOAD_FEED = Table(
+    "bronze",
+    "reload_changes",
+    "The last full release as one delivery of the change feed",
+    CHANGE_FEED.fields,
+)
+
 REJECTED_INCREMENT = Table(
     "bronze",
     "rejected_increment",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
+from deedlake.functions.calendar import periods_ago
 from deedlake.functions.money import exact_price
 from deedlake.layers.gold import by_period
 from deedlake.layers.silver import market_sales
@@ -13,6 +14,8 @@ from deedlake.operators.clipping import sigma_clip
 from deedlake.operators.quantiles import Quantile, summarize
 
 MIN_SALES_FOR_BANDS = 8
+MIN_SALES_FOR_CHANGE = 10
+REVALUATION_JUMP = 0.1
 
 
 def ratio_study(silver: DataFrame) -> DataFrame:
@@ -39,6 +42,34 @@ def ratio_study(silver: DataFrame) -> DataFrame:
     )
 
 
+def revaluation_years(
+    silver: DataFrame, min_sales: int = MIN_SALES_FOR_CHANGE, threshold: float = REVALUATION_JUMP
+) -> DataFrame:
+    """Per town and list year, whether its valuations jumped against prices.
+
+    Rising prices lower the median ratio in all towns alike, while a revaluation moves it in one.
+    So a town's `ratio_change` from the year before is divided by the median change of all towns,
+    and is a revaluation if that is more than `threshold` away from 1. A change needs `min_sales`
+    sales in both years.
+    """
+    medians = summarize(
+        _with_ratio(silver), ["town", "list_year"], {"median_ratio": Quantile("ratio")}
+    ).withColumnRenamed("row_count", "total_sales")
+    reliable = F.when(F.col("total_sales") >= min_sales, F.col("median_ratio"))
+    history = Window.partitionBy("town").orderBy(F.col("list_year").cast("bigint"))
+    towns = scratch.materialize(
+        medians.withColumn("ratio_change", reliable / periods_ago(reliable, 1, history))
+    )
+    market = summarize(towns, ["list_year"], {"market_change": Quantile("ratio_change")})
+    jump = F.col("ratio_change") / F.col("market_change")
+    return towns.join(market, "list_year").select(
+        *towns.columns,
+        "market_change",
+        jump.alias("assessment_jump"),
+        (F.abs(jump - 1) > threshold).alias("is_revaluation"),
+    )
+
+
 def ratio_by_price_band(silver: DataFrame, min_sales: int = MIN_SALES_FOR_BANDS) -> DataFrame:
     """Per list year, how heavily each quarter of the price range is assessed, cheapest first.
 

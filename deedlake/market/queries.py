@@ -80,6 +80,12 @@ def assessment_ratio_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessments.ratio_study(silver)
 
 
+def revaluation_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list years in which each town revalued its properties."""
+    silver = stored_silver(spark, data_dir, *_ASSESSMENT_COLUMNS, only=market_sales)
+    return assessments.revaluation_years(silver)
+
+
 def assessment_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cheap properties are assessed more heavily than dear ones, per list year."""
     silver = stored_silver(spark, data_dir, *_ASSESSMENT_COLUMNS, only=market_sales)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake import schemas, scratch
 from deedlake.layers import extracts, gold
-from deedlake.plans import nightly, refresh, routines, setup
+from deedlake.plans import history, nightly, refresh, routines, setup
 from deedlake.plans.ingest import TRIAL_LIMIT, ingest
 from deedlake.schemas import Table
 from deedlake.sources import csv_files, datasets
 from deedlake.sources.lake import Lake
 from deedlake.sources.landing import land_csv_files
 
+AUDITED_DAY = date(2020, 12, 31)
 _DRILL_ERROR = "Stopped on purpose by the restart drill"
 
 
@@ -28,14 +31,14 @@ def layer_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported files and load them into bronze."""
     lake = Lake.temporary(spark)
-    ingest(lake, _landed_files(spark, data_dir))
+    ingest(lake, _landed_files(spark, data_dir), allow_empty=True)
     return lake.read_data(schemas.BRONZE)
 
 
 def bronze_ingest_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported files and load only their first records, as a trial."""
     lake = Lake.temporary(spark)
-    ingest(lake, _landed_files(spark, data_dir), limit=TRIAL_LIMIT)
+    ingest(lake, _landed_files(spark, data_dir), limit=TRIAL_LIMIT, allow_empty=True)
     return lake.read_data(schemas.BRONZE)
 
 
@@ -109,9 +112,17 @@ def gold_refresh_short(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup.table_counts(lake, tables.values()).agg(F.lit(status).alias("status"), *figures)
 
 
+def gold_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all four gold tables as they stood at the end of the audited day."""
+    lake = Lake.temporary(spark)
+    history.rebuild_gold_as_of(datasets.raw_sales(spark, data_dir), AUDITED_DAY, lake)
+    return history.all_gold_rows(lake)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the exported files and take them through the whole nightly run."""
-    return nightly.refresh_all(Lake.temporary(spark), _landed_files(spark, data_dir))
+    files = _landed_files(spark, data_dir)
+    return nightly.refresh_all(Lake.temporary(spark), files, allow_empty=True)
 
 
 def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +132,18 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fail_while_writing() -> None:
         stats = gold.town_yearly_stats(lake.read(lake.silver))
-        lake.replace(towns, stats.withColumn("created_at", F.raise_error(_DRILL_ERROR)))
+        failing_task = spark.range(1).select(F.raise_error(_DRILL_ERROR).alias("town"))
+        lake.replace(towns, stats.unionByName(failing_task, allowMissingColumns=True))
 
+    jobs = {**nightly.stages(lake, files, allow_empty=True), towns: fail_while_writing}
     try:
-        nightly.run_stages(lake, files, {**nightly.stages(lake, files), towns: fail_while_writing})
+        nightly.run_stages(lake, files, jobs)
     except Exception as error:
         if _DRILL_ERROR not in str(error):
             raise
-    nightly.refresh_all(Lake(spark, lake.root), files)
+    else:
+        raise RuntimeError("The drill did not stop the nightly run, so it tests no restart")
+    nightly.refresh_all(Lake(spark, lake.root), files, allow_empty=True)
     return lake.read_data(towns)
 
 

@@ -14,6 +14,11 @@ def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return resales.repeat_sale_pairs(silver_rows(spark, data_dir))
 
 
+def resale_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a property of each town is to sell again within 1, 2, 5, 10 and 20 years."""
+    return resales.resale_survival(silver_rows(spark, data_dir))
+
+
 def double_filed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that were probably filed twice."""
     columns = ("serial_number", "town", "address", "date_recorded")

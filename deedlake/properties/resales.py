@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
@@ -12,6 +14,7 @@ from deedlake.layers.silver import market_sales, priced
 from deedlake.schemas import VOLUME
 
 QUICK_RESALE_DAYS = 365
+HOLDING_YEARS = (1, 2, 5, 10, 20)
 DOUBLE_FILING_DAYS = 14
 FILINGS_PER_SLICE = 1000
 
@@ -51,6 +54,47 @@ def repeat_sale_pairs(silver: DataFrame) -> DataFrame:
     )
 
 
+def resale_survival(silver: DataFrame, horizons: Sequence[int] = HOLDING_YEARS) -> DataFrame:
+    """Per town, the Kaplan-Meier chance that a property sells again within so many `held_years`.
+
+    Every market sale starts a holding. One that is still open on the last day with a sale counts
+    for as long as it has been observed, so recent sales do not pass for properties never resold.
+    Holdings are tallied by length first, so a town's curve has at most one row per day.
+    """
+    history = Window.partitionBy("town", "address_key").orderBy("date_recorded")
+    resold_after = F.datediff(F.lead("date_recorded").over(history), "date_recorded")
+    open_since = F.when(F.col("resold_after").isNull(), F.unix_date("date_recorded"))
+    tally = scratch.measure(
+        addressed(market_sales(silver))
+        .select("town", "address_key", "date_recorded")
+        .distinct()
+        .withColumn("resold_after", resold_after)
+        .groupBy("town", "resold_after", open_since.alias("open_since"))
+        .count(),
+        last_day=F.max("open_since"),
+    )
+
+    def total_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    observed = F.lit(tally.metrics["last_day"]) - F.col("open_since")
+    is_resale, in_time = F.col("resold_after").isNotNull(), F.expr("days <= 365 * held_years")
+    at_risk = F.sum("count").over(Window.partitionBy("town").orderBy(F.desc("days")))
+    staying = F.when(is_resale & in_time, 1 - F.col("count") / F.col("at_risk")).otherwise(1.0)
+    return (
+        tally.rows.withColumn("days", F.coalesce("resold_after", observed))
+        .withColumn("at_risk", at_risk)
+        .withColumn("held_years", F.explode(F.lit(list(horizons))))
+        .groupBy("town", "held_years")
+        .agg(
+            F.sum("count").alias("holdings"),
+            total_if(is_resale & in_time).alias("resold"),
+            total_if(~in_time).alias("still_held"),
+            (1 - F.product(staying)).alias("resale_probability"),
+        )
+    )
+
+
 def double_filed_sales(silver: DataFrame, max_days: int = DOUBLE_FILING_DAYS) -> DataFrame:
     """Pairs of serial numbers filed for one address and price, at most `max_days` apart.
 
@@ -63,8 +107,9 @@ def double_filed_sales(silver: DataFrame, max_days: int = DOUBLE_FILING_DAYS) ->
         *deal, "serial_number", "date_recorded", F.xxhash64(*deal).alias("deal_hash")
     )
     repeated = sales.groupBy("deal_hash").count().where("count > 1").select("deal_hash")
+    # The join comes last: Spark does not split the hot key of a join that a grouping builds on.
     filings = scratch.materialize(
-        sales.join(scratch.lookup(repeated), "deal_hash", "semi").distinct()
+        sales.distinct().join(scratch.lookup(repeated), "deal_hash", "semi")
     )
     slices = (
         filings.groupBy("deal_hash")

@@ -23,20 +23,23 @@ QUARANTINE = Table(
 )
 
 
-def rejected_filings(bronze: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The bronze rows that give no valid silver row, with all their `failed_checks`."""
-    has_serial = F.col("serial_number").isNotNull()
+def failed_checks() -> Column:
+    """The checks that a row of `with_checks` fails, separated by commas."""
     checks = {
-        "serial": has_serial,
+        "serial": F.col("serial_number").isNotNull(),
         "amount": F.col("amount_ok"),
         "date": F.col("date_ok"),
         "town": F.col("town_ok"),
     }
-    failures = [F.when(~passed, name) for name, passed in checks.items()]
+    return F.concat_ws(",", *[F.when(~passed, name) for name, passed in checks.items()])
+
+
+def rejected_filings(bronze: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The bronze rows that give no valid silver row, with all their `failed_checks`."""
     return (
         with_checks(bronze, rules)
-        .where(~(has_serial & F.col("is_valid_sale")))
-        .select(*SALE_COLUMNS, "load_timestamp", F.concat_ws(",", *failures).alias("failed_checks"))
+        .where("serial_number IS NULL OR NOT is_valid_sale")
+        .select(*SALE_COLUMNS, "load_timestamp", failed_checks().alias("failed_checks"))
     )
 
 

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.layers import gold
 from deedlake.layers.extracts import silver_rows, stored_silver
-from deedlake.quality import checks, keys, profiles, quarantine, reliability, spelling, trial_sample
+from deedlake.quality import (
+    checks,
+    drift,
+    keys,
+    profiles,
+    quarantine,
+    reliability,
+    repairs,
+    spelling,
+    trial_sample,
+)
 from deedlake.sources import datasets
 from deedlake.sources.lake import Lake
 
@@ -25,6 +35,18 @@ def invalid_sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(quarantine.QUARANTINE)
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the quarantine, win back what can be repaired, and return each filing's outcome."""
+    lake = Lake.temporary(spark)
+    quarantine.split_bronze(lake, datasets.raw_sales(spark, data_dir))
+    return repairs.repair_quarantine(lake)
+
+
+def annual_release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each list year's values are distributed differently from the year before."""
+    return drift.release_drift(silver_rows(spark, data_dir))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row accounted for on its way to the town statistics, by year."""
     town_totals = gold.town_year_totals(silver_rows(spark, data_dir))

@@ -9,6 +9,7 @@ import pytest
 
 from deedlake import cli
 from deedlake.analyses import ANALYSES
+from deedlake.incremental import merges
 from deedlake.plans.threads import side_by_side
 from deedlake.sources import datasets
 from deedlake.sources.lake import Lake
@@ -70,9 +71,24 @@ def test_audit_shows_header_drift(run, tmp_path, capsys):
         ("backfill {data}/raw_sales_reload.parquet --list-year 2022", "total_volume"),
         ("merge-reload {data}/raw_sales_reload.parquet", "rows_after"),
         ("merge-changes {data}/raw_sales_changes.parquet", ""),
+        ("compact", "largest"),
+        ("load-star --load-no 1", ""),
+        ("derive quarantine", ""),
+        ("repair", "remaining_checks"),
+        ("gold-as-of 2100-01-01 --output {new}", "town_yearly_stats"),
+        ("superseded", "silver/sales_validated"),
+        ("follow-changes town-totals --state-partitions 2", ""),
         ("follow-bronze load-quality", ""),
     ],
 )
-def test_commands(run, capsys, command, printed):
-    run(*[word.format(data=data_dir("sf0.001")) for word in command.split()])
+def test_commands(run, tmp_path, capsys, command, printed):
+    run(*[word.format(data=data_dir("sf0.001"), new=tmp_path) for word in command.split()])
     assert printed in capsys.readouterr().out
+
+
+def test_a_reload_feed_from_one_command_is_merged_by_another(spark, root, run, tmp_path):
+    old, new = (f"{data_dir('sf0.001')}/raw_sales{end}.parquet" for end in ("", "_reload"))
+    run("merge-reload", old)
+    run("reload-feed", old, new, "--output", str(tmp_path / "feed"))
+    run("merge-changes", str(tmp_path / "feed"))
+    merges.require_current(Lake(spark, root, mergeable=True), spark.read.parquet(new))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from deedlake import scratch
-from deedlake.incremental import derived, merges, tables
+from deedlake.incremental import derived, merges, releases, tables
 from deedlake.layers import gold
 from deedlake.plans import refresh
 from deedlake.schemas import SILVER, TOWN_YEARLY_STATS
@@ -50,8 +50,8 @@ def assert_holds(lake, rows):
 
 
 def files_by_year(lake) -> dict[str, set[Path]]:
-    folders = Path(lake.path(lake.silver).removeprefix("file:")).glob("sale_year=*")
-    return {folder.name.split("=")[1]: set(folder.iterdir()) for folder in folders}
+    folders = lake.partitions(lake.silver).items()
+    return {str(year): set(Path(path.removeprefix("file:")).iterdir()) for year, path in folders}
 
 
 @pytest.mark.parametrize("merge", MERGES.values(), ids=MERGES)
@@ -67,18 +67,19 @@ def test_only_touched_years_are_rewritten_and_a_repeat_writes_nothing(lake, merg
     assert files_by_year(lake) == after
 
 
-@pytest.mark.parametrize("step", ["rewrite", "_overwrite", "_drop_partition"])
+@pytest.mark.parametrize("step", ["replace_partitions", "_publish", "_move_partitions"])
 @pytest.mark.parametrize("merge", MERGES.values(), ids=MERGES)
 def test_a_stopped_merge_can_be_run_again(lake, monkeypatch, merge, step):
-    def stop(*_):
-        raise OSError("stopped")
+    def stop(table, work, *_):
+        if work != {}:
+            raise OSError("stopped")
 
     monkeypatch.setattr(lake, step, stop)
     with pytest.raises(OSError, match="stopped"):
         merge(lake)
-    assert {"2001", "2010"} <= set(files_by_year(lake))
 
     reopened = Lake(lake.spark, lake.root, mergeable=True)
+    assert_holds(reopened, AFTER if step == "_move_partitions" else BEFORE)
     merge(reopened)
     assert_holds(reopened, AFTER)
 
@@ -93,6 +94,38 @@ def test_an_early_delete_cancels_its_insert_without_broadcasts(lake, monkeypatch
     assert_holds(lake, [*BEFORE, REDATED])
 
 
+def test_the_feed_of_a_reload_brings_silver_up_to_date_once(lake):
+    old, new = bronze(lake.spark, BEFORE), bronze(lake.spark, AFTER)
+    with pytest.raises(RuntimeError, match="in 4 filings"):
+        merges.require_current(lake, new)
+    stored = derived.store_reload_feed(lake, old, new)
+    merges.merge_changes(lake, stored)
+    merges.require_current(lake, new)
+    files = files_by_year(lake)
+    merges.merge_changes(lake, stored)
+    assert files_by_year(lake) == files
+    assert_holds(lake, AFTER)
+
+    merges.merge_changes(lake, derived.store_reload_feed(lake, new, old, batch_no=2))
+    assert_holds(lake, BEFORE)
+
+
+def test_feed_ids_follow_from_content_and_batch(spark):
+    unkeyed, newer = filing(serial_number=" "), {"town": "Brisk", "load_timestamp": moment(9)}
+    old, new = [MISDATED, unkeyed, TWIN], [REDATED, unkeyed | newer, LOOKALIKE, LOOKALIKE]
+
+    def changes(old_rows, new_rows, batch_no=1):
+        snapshots = bronze(spark, old_rows), bronze(spark, new_rows)
+        return sorted(releases.change_feed(*snapshots, batch_no).collect())
+
+    first = changes(old, new)
+    assert changes(old[::-1], new[::-1]) == first and changes(old, old) == []
+    assert len({row.change_id for row in first + changes(old, new, batch_no=2)}) == 14
+    assert {row.changed_at.timestamp() for row in first} == {moment(9).timestamp()}
+    updates = [(row.serial_number, row.change_action) for row in first if row.is_update]
+    assert updates == [("1", "DELETE"), ("1", "INSERT")]
+
+
 def test_a_full_refresh_restarts_the_feed(lake):
     merges.merge_changes(lake, feed(lake.spark, [change(1, "DELETE", REDATED)]))
     refresh.store_silver(lake, bronze(lake.spark, AFTER))
