@@ -75,8 +75,8 @@ def fit(
 ) -> LanguageIdentifier:
     """Learn `lang` from `text`, on an excerpt of each of at most `max_rows` rows.
 
-    The sample gives every language an equal share as far as its rows last, and depends on the
-    rows' content only. Rows without a language or a letter are ignored, and repeats count once.
+    The sample is drawn by a hash of `doc_id` and text, and gives every language an equal share as
+    far as its rows last. Rows without a language or a letter are ignored, and copies count once.
     If none is left, the model knows no language. Use more filters and steps for many languages.
     """
     sample = _draw_excerpts(labelled, max_rows, seed)
@@ -118,22 +118,20 @@ def keep_identified(
 
 
 def _draw_excerpts(labelled: DataFrame, max_rows: int, seed: int) -> pa.Table:
-    rows = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-
-    def draw(column: str) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 1)
-
-    start = draw("text") % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-    excerpts = (
-        rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select("lang", F.substring("text", start.cast("int") + 1, _EXCERPT_CHARS).alias("excerpt"))
-        .distinct()
-    )
-    # Scaled by the size of their language, the lowest draws come evenly from all languages.
-    rank = draw("excerpt").cast("double") * F.col("count")
+    rows = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+    # About where a row would stand if its language were sorted by the draws.
+    place = F.col("draw") / 2.0**63 * F.col("count")
+    start = F.col("draw") % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
     return (
-        excerpts.join(scratch.lookup(rows.groupBy("lang").count()), "lang")
-        .orderBy(rank, "lang", "excerpt")
+        rows.withColumn("draw", draw)
+        .join(scratch.lookup(rows.groupBy("lang").count()), "lang")
+        .where((place < max_rows) & F.col("text").rlike(_LETTER))
+        .withColumn("excerpt", F.substring("text", start.cast("int") + 1, _EXCERPT_CHARS))
+        .groupBy("lang", F.xxhash64("text"))
+        .agg(F.min(F.struct(place.alias("place"), "excerpt")).alias("first"))
+        .select("lang", "first.*")
+        .orderBy("place", "lang", "excerpt")
         .limit(max_rows)
         .toArrow()
     )

@@ -10,7 +10,7 @@ from tests.support import bag, frame, plan_of
 
 
 def labelled(spark, rows):
-    return cluttered(frame(spark, rows, "text string, lang string"))
+    return cluttered(frame(spark, rows, "text string, lang string, doc_id long"))
 
 
 @pytest.fixture(scope="module")
