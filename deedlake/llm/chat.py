@@ -48,7 +48,7 @@ def expand(turns: DataFrame, train_turn_end: bool = False) -> DataFrame:
     with an empty mask, so no turn is lost.
 
     A null role or text is empty, a null turn number comes last, and null ids form one conversation.
-    Rows with the same turn number are all kept, ordered by role and text. Other columns are ignored.
+    Rows of one turn number are all kept, ordered by role and text. Other columns are ignored.
     The longest example is the whole conversation, which must therefore fit in a row.
     """
     transcripts = _transcripts(turns, train_turn_end)

@@ -37,7 +37,7 @@ def find_passages(
     A passage quotes an item if inserting, deleting or replacing at most `max_edit_share` of the
     item's words gives it, regardless of case, punctuation and spacing. `start` (from 0) and
     `length` are in code points, and of equally close passages the first is given. Whatever is
-    reported is right. Exact quotes are all found, and edited ones with probability `recall` or more.
+    reported is right. Exact quotes are all found, and of edited ones a share of `recall` or more.
 
     Texts and items that are null or have no word match nothing. Repeated items count once, repeated
     documents each time. Null ids are kept, and other columns are ignored.

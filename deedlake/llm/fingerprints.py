@@ -2,7 +2,7 @@
 
     document ─▶ sections ─▶ paragraphs ─▶ sentences
 
-A sentence hashes its text with SHA-256, and every other node the hashes of its children. A paragraph
+A sentence hashes its text with SHA-256, and every other node its children's hashes. A paragraph
 is a line with the line feeds after it. A section ends at a blank line, or after a paragraph whose
 hash falls in a fixed eighth of all hashes. As content sets these bounds, an insertion leaves the
 other sections as they were. Trees are built row by row in the JVM, without a shuffle.
@@ -98,7 +98,7 @@ def locate_edits(pairs: DataFrame, old: str = "text", new: str = "edited") -> Da
 
     `change` is `removed`, with a position in `old`, or `added`, with one in `new`; positions are
     code points from 0. Rows with equal roots are never opened, and at each level only branches
-    without a twin on the other side are, so a passage that merely moved is no edit. Of several equal
+    without a twin on the other side are, so a passage that merely moved is no edit. Of equal
     branches, the earlier ones are paired. A null text is empty, and repeated rows are kept apart.
     """
     roots = scratch.materialize(

@@ -36,7 +36,7 @@ def test_each_reply_is_an_example_with_all_earlier_turns(spark):
 
 def test_no_text_can_forge_a_turn(spark):
     rng = random.Random(1)
-    bits = "<s> </s> [INST] [/INST] & # &# &#38;# &#60; &#91; /s> s> INST] < [ / x 𝔘".split() + ["\n"]
+    bits = "<s> </s> [INST] [/INST] & # &# &#38;# &#60; &#91; /s> s> INST] < [ / x 𝔘 \n".split(" ")
 
     def noise():
         return "".join(rng.choices(bits, k=rng.randrange(7)))

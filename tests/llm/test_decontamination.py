@@ -89,7 +89,8 @@ def test_passages_are_located_whatever_their_case_and_spacing(spark):
 @pytest.mark.parametrize("block_bytes", [10**6, 120], ids=["one block", "several"])
 def test_odd_rows(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
-    items = items_of(spark, [(7, ITEM), (7, ITEM), (None, "zap zap"), (8, None), (9, "?"), (6, "Qq")])
+    odd_items = [(None, "zap zap"), (8, None), (9, "?"), (6, "Qq")]
+    items = items_of(spark, [(7, ITEM), (7, ITEM), *odd_items])
     rows = [(1, f"qq {ITEM}"), (1, f"qq {ITEM}"), (None, "Zap, zap."), (2, None), (3, ""), (3, "")]
     docs = cluttered(docs_of(spark, rows))
     report = decontamination.report(docs, decontamination.find_passages(docs, items))

@@ -60,7 +60,8 @@ def test_every_item_is_placed_once_within_capacity(sizes):
 def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_WORDS", 600)
     file, rng = tokenizer_file().with_name(name), random.Random(1)
-    bits = [*" \t\n\x0b\x0c\r\x1c\x85\xa0 ́\x00'.,1İΣßé漢𝔘", "'s", "The", "<|endoftext|>"]
+    spaces = " \t\n\x0b\x0c\r\x1c\x85\xa0\N{EM SPACE}"
+    bits = [*spaces, *"\N{COMBINING ACUTE ACCENT}\x00'.,1İΣßé漢𝔘", "'s", "The", "<|endoftext|>"]
     encoder, encode = tokenizing.BatchEncoder(file.read_text("utf-8")), plain_encoder(file)
     batches = [["".join(rng.choices(bits, k=n % 30)) for n in range(400)] for _ in range(3)]
     for texts in [[""], ["\xa0"], *batches]:
@@ -80,12 +81,13 @@ def test_sequences_unpack_to_exactly_the_documents(spark):
 
     documents, sequences = defaultdict(list), defaultdict(bytes)
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.ids_crc32) == (len(documents[piece.doc_id]), zlib.crc32(piece.ids))
+        assert piece.start == len(documents[piece.doc_id])
         assert piece.length == piece.doc_tokens or piece.doc_tokens > capacity
         documents[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert 4 * piece.offset == len(sequences[piece.sequence_id])
-        assert (4 * piece.length, piece.doc_tokens) == (len(piece.ids), len(documents[piece.doc_id]))
+        assert (4 * piece.length, piece.ids_crc32) == (len(piece.ids), zlib.crc32(piece.ids))
+        assert piece.doc_tokens == len(documents[piece.doc_id])
         sequences[piece.sequence_id] += piece.ids
 
     assert documents == {n: [*encode(text), 1] for n, text in enumerate(texts)}

@@ -108,7 +108,7 @@ def test_listed_rules_outrank_mined_ones_and_block_wins_a_tie(spark, mined):
 def test_hosts_paths_and_the_longest_listed_rule(spark, no_rules):
     long_path = "/en/" + "a/" * 200_000
     expected = {
-        "https://WWW.Example.NET/en/1?x=/de/": ("www.example.net", "/en/1", "example.net/en/", ALLOW),
+        "https://W.Example.NET/en/1?x=/de/": ("w.example.net", "/en/1", "example.net/en/", ALLOW),
         "http://example.net/EN/1#top": ("example.net", "/EN/1", "net/", BLOCK),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", BLOCK),
         "http://example.net?/en/": ("example.net", "", None, ALLOW),
