@@ -25,6 +25,7 @@ from deedlake.layers import gold
 from deedlake.layers.bronze import to_bronze
 from deedlake.layers.silver import to_silver
 from deedlake.schemas import BRONZE, CHANGE_FEED, Table
+from deedlake.session import temporary_settings
 from deedlake.sources import csv_files, listing
 from deedlake.sources.lake import Lake
 from deedlake.streaming import monitors, tables
@@ -171,16 +172,6 @@ def _growing_state(spark: SparkSession, partitions: int) -> AbstractContextManag
 
 @contextmanager
 def _lent(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session these settings for a moment. A stream copies them as it starts."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+    """A stream copies the session's settings as it starts, so streams start one at a time."""
+    with _SETTINGS_LOCK, temporary_settings(spark, settings):
+        yield
