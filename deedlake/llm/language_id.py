@@ -1,7 +1,7 @@
 """Language identification by a convolutional network over the bytes of a text.
 
 The network is fitted on a bounded sample of labelled excerpts. It then reads every text whole, in
-fixed-length windows, and the windows vote by how many letters they hold. Nothing is shuffled.
+fixed-length windows, and each window votes by its letters and its confidence. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ class LanguageIdentifier:
         batches = np.split(windows, range(_SCORING_BATCH, len(windows), _SCORING_BATCH))
         probabilities = np.concatenate([self.network.probabilities(batch) for batch in batches])
         letters = _IS_LETTER_BYTE[windows].sum(axis=1, keepdims=True)
-        votes = sum_by_row(owners, probabilities * letters, len(texts))
+        # Boilerplate that all languages share leaves the network undecided, and so counts little.
+        decidedness = np.ptp(probabilities, axis=1, keepdims=True) ** 2 + 1e-6
+        votes = sum_by_row(owners, probabilities * decidedness * letters, len(texts))
 
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         winners = np.where(has_letter, votes.argmax(axis=1), len(self.languages))
