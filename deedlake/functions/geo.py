@@ -10,6 +10,7 @@ EARTH_RADIUS_KM = 6371.0
 _POINT = r"\APOINT \(-?+\d++(?:\.\d++)?+ -?+\d++(?:\.\d++)?+\)\z"
 # Slack of about a centimetre, which outweighs all rounding in the bounds of a circle.
 _MARGIN_DEGREES = 1e-7
+_MARGIN_KM = 1e-5
 
 
 def parse_coordinates(location: Column) -> Column:
@@ -38,6 +39,20 @@ def distance_km(lon: Column, lat: Column, other_lon: Column, other_lat: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def least_distance_km(lon: Column, lat: Column, box: Column) -> Column:
+    """A distance that no point undercuts in a box with a `west`, `east`, `south` and `north`."""
+
+    def haversine(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+
+    north = haversine(F.greatest(box["south"] - lat, lat - box["north"], F.lit(0.0)))
+    east = F.least(haversine(lon - box["west"]), haversine(lon - box["east"]))
+    east = F.when(lon.between(box["west"], box["east"]), 0.0).otherwise(east)
+    narrowest = F.cos(F.radians(F.greatest(F.abs(box["south"]), F.abs(box["north"]))))
+    chord = 2 * EARTH_RADIUS_KM * F.sqrt(north + F.cos(F.radians(lat)) * narrowest * east)
+    return arc_km(chord - _MARGIN_KM)
+
+
 def position_km(lon: Column, lat: Column) -> dict[str, Column]:
     """Earth-centred `x`, `y` and `z`. Straight lines between them rank like great circles."""
     from_axis = EARTH_RADIUS_KM * F.cos(F.radians(lat))

@@ -24,10 +24,13 @@ _MAX_PARTS = 128
 # Points closer than this, about a tenth of a millimetre, are not separated.
 _RESOLUTION_DEGREES = 1e-9
 
+# The first and the last day of interest to a row.
+Days = tuple[Column, Column]
+
 
 @dataclass(frozen=True)
 class Tiling:
-    """Per level: its axis, and for each `tile` it divides, the `cuts` and the parts' `days`."""
+    """Per level: its axis, and per divided `tile`, the `cuts` and the parts' `extents`."""
 
     levels: list[tuple[str, DataFrame]]
 
@@ -43,7 +46,7 @@ class Tiling:
                 points.join(crowded.lookup, "tile").select("tile", "lon", "lat", "day")
             )
             cuts = scratch.lookup(_cuts(points, axis))
-            levels.append((axis, scratch.lookup(_with_days(cuts, points, axis))))
+            levels.append((axis, scratch.lookup(_with_extents(cuts, points, axis))))
             points = cls(levels[-1:]).locate(points)
         return cls(levels)
 
@@ -51,24 +54,25 @@ class Tiling:
         """Narrow each row's `tile` to the one that holds its point."""
         return self._descend(points, lambda axis: _part(F.col(axis)))
 
-    def around(
-        self, points: DataFrame, radius_km: Column, first_day: Column, last_day: Column
-    ) -> DataFrame:
-        """Repeat each row for every `tile` within the radius whose days overlap the given ones."""
+    def around(self, points: DataFrame, radius_km: Column, days: Days) -> DataFrame:
+        """Repeat each row for every `tile` that may have a point within the radius and the days."""
         reach = geo.reach_in_degrees(F.col("lon"), F.col("lat"), radius_km)
 
-        def overlaps(part: Column) -> Column:
-            days = F.try_element_at("days", part)
-            return (days["first"] <= last_day) & (days["last"] >= first_day)
-
         def parts(axis: str) -> Column:
             low, high = (_part(F.col(axis) + side * F.col(f"_reach_{axis}")) for side in (-1, 1))
-            undivided = F.array(F.lit(None))
-            return F.explode(F.coalesce(F.filter(F.sequence(low, high), overlaps), undivided))
+            timely = _timely(F.sequence(low, high), days)
+            return _each(F.filter(timely, lambda part: _distance_km(part) <= radius_km))
 
         reaching = points.withColumns({f"_reach_{axis}": value for axis, value in reach.items()})
         return self._descend(reaching, parts).select(*points.columns)
 
+    def nearest(self, points: DataFrame, breadth: int, days: Days) -> DataFrame:
+        """Repeat each row for the nearest tiles with points in the days: `breadth` at each cut."""
+        timely = _timely(F.map_keys("extents"), days)
+        ranked = F.transform(timely, lambda part: F.struct(_distance_km(part), part.alias("part")))
+        closest = F.slice(F.sort_array(ranked)["part"], 1, breadth)
+        return self._descend(points, lambda _: _each(closest))
+
     def _descend(self, points: DataFrame, part_along: Callable[[str], Column]) -> DataFrame:
         for axis, cuts in self.levels:
             points = (
@@ -111,19 +115,41 @@ def _cuts(points: DataFrame, axis: str) -> DataFrame:
     return spread.select("tile", F.array_distinct(cuts).alias("cuts"))
 
 
-def _with_days(cuts: DataFrame, points: DataFrame, axis: str) -> DataFrame:
-    """Add the map `days`, from each part that has points to their `first` and `last` day."""
-    span = F.struct(F.min("day").alias("first"), F.max("day").alias("last"))
+def _with_extents(cuts: DataFrame, points: DataFrame, axis: str) -> DataFrame:
+    """Add the map `extents`, from each part that has points to their bounds in space and time."""
+    sides = {"lon": ("west", "east"), "lat": ("south", "north"), "day": ("first", "last")}
+    bounds = [
+        bound(column).alias(name)
+        for column, names in sides.items()
+        for bound, name in zip((F.min, F.max), names)
+    ]
     return (
         points.join(cuts, "tile")
         .groupBy("tile", _part(F.col(axis)).alias("part"))
-        .agg(span.alias("span"))
+        .agg(F.struct(*bounds).alias("extent"))
         .groupBy("tile")
-        .agg(F.map_from_entries(F.collect_list(F.struct("part", "span"))).alias("days"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "extent"))).alias("extents"))
         .join(cuts, "tile")
     )
 
 
+def _timely(parts: Column, days: Days) -> Column:
+    def overlaps(part: Column) -> Column:
+        extent = F.try_element_at("extents", part)
+        return (extent["last"] >= days[0]) & (extent["first"] <= days[1])
+
+    return F.filter(parts, overlaps)
+
+
+def _distance_km(part: Column) -> Column:
+    return geo.least_distance_km(F.col("lon"), F.col("lat"), F.try_element_at("extents", part))
+
+
+def _each(parts: Column) -> Column:
+    """One row per part. A tile without cuts has null for its parts, and keeps its row."""
+    return F.explode(F.coalesce(parts, F.array(F.lit(None))))
+
+
 def _part(value: Column) -> Column:
     """How many of the tile's cuts lie below the value; null for a tile without cuts."""
     return F.array_position(F.sort_array(F.array_append("cuts", value)), value) - 1

@@ -40,11 +40,8 @@ _FOUND = (
     "nearest array<struct<steps double, age bigint, price double, chord double>>"
 )
 _SALES_PER_CALL = 10_000
-# The supplies of the days of one period lie within this ratio, or else below so many tiles.
+# The supplies of the days of one period lie within this ratio, or else below one tile.
 _SUPPLY_RATIO = 4
-# A guess at the radius of a town, which only decides how many steps the widening takes.
-_TOWN_KM = 5.0
-_WIDENING = 4
 _WHOLE_EARTH_KM = 21_000.0
 
 
@@ -115,11 +112,13 @@ class _Index:
     def periods(self) -> DataFrame:
         return self.days.lookup_of("market", "day", "period", "supply").where("supply > 0")
 
-    def visits(self, searches: DataFrame) -> DataFrame:
-        """Each search once for every `tile` of its `period` worth a visit within its `radius`."""
+    def visits(self, searches: DataFrame, breadth: int | None = None) -> DataFrame:
+        """Each search once for every useful `tile` in its `radius`, or else for the nearest few."""
         usable = F.col("day") - self.max_age_days, F.col("day") - 1
         in_period = searches.withColumn("tile", F.col("period"))
-        return self.tiling.around(in_period, F.col("radius"), *usable)
+        if breadth:
+            return self.tiling.nearest(in_period, breadth, usable)
+        return self.tiling.around(in_period, F.col("radius"), usable)
 
     def search(self, visits: DataFrame) -> DataFrame:
         """Per visit, the `nearest` sales in that tile. Many tiles share one call into Python."""
@@ -162,7 +161,7 @@ def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
 
     is_complete = F.array_size("nearest").eqNullSafe(F.least(F.col("supply"), F.lit(index.k)))
     tried = divided.where(~is_full)
-    radius = _TOWN_KM * F.sqrt(tiles.POINTS_PER_TILE / F.col("supply"))
+    breadth = 1
     while True:
         tried = scratch.measure(tried, cost=F.sum(F.when(~is_complete, F.col("supply"))))
         bounded.append(tried.rows.where(is_complete).select(*columns, reach))
@@ -171,9 +170,9 @@ def _with_safe_radius(at_home: DataFrame, index: _Index) -> DataFrame:
         if visits_everywhere <= VISITS_PER_SALE * index.sales.count:
             everywhere = short.select(*columns, F.lit(_WHOLE_EARTH_KM).alias("radius"))
             return union_all([*bounded, everywhere])
-        found = index.search(index.visits(short.withColumn("radius", radius)))
+        found = index.search(index.visits(short, breadth))
         tried = short.join(index.best_of(found), _SEARCH, "left")
-        radius *= _WIDENING
+        breadth *= 2
 
 
 def _days(sales: DataFrame, max_age_days: int) -> DataFrame:

@@ -138,6 +138,9 @@ def _size_sql(value: str, data_type: T.DataType) -> str:
         parts.append(f"coalesce(octet_length({value}), 0)")
     elif isinstance(data_type, T.StructType):
         parts += [_size_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type]
+    elif isinstance(data_type, T.MapType):
+        parts.append(_size_sql(f"map_keys({value})", T.ArrayType(data_type.keyType)))
+        parts.append(_size_sql(f"map_values({value})", T.ArrayType(data_type.valueType)))
     elif isinstance(data_type, T.ArrayType):
         item = _size_sql("item", data_type.elementType)
         parts.append(f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)")

@@ -63,15 +63,15 @@ def test_comparables_are_exact_across_tiles(spark, tmp_path, monkeypatch, visits
 def burst_of_sales(burst: int, earlier: int) -> list[dict]:
     """Earlier sales in one district, a burst on one day in another, and one sale the day after."""
     rng = random.Random(8)
-    places = [(-41.4, n % 50) for n in range(earlier)] + [(-41.5, 60)] * burst + [(-41.5, 61)]
+    places = [(33.4, n % 50) for n in range(earlier)] + [(33.5, 60)] * burst + [(33.5, 61)]
     return [
         filing(
             serial_number=str(number),
             date_recorded=day(sold_on),
             sale_amount=str(rng.randrange(10_000, 900_000)),
-            location=f"POINT ({rng.gauss(lon, 0.01):.8f} {rng.gauss(33.5, 0.01):.8f})",
+            location=f"POINT ({rng.gauss(centre, 0.01):.8f} {rng.gauss(centre, 0.01):.8f})",
         )
-        for number, (lon, sold_on) in enumerate(places)
+        for number, (centre, sold_on) in enumerate(places)
     ]
 
 
