@@ -28,6 +28,8 @@ _BLOCK = ["file_path", "file_block_start"]
 # and whether that record goes on after the line.
 _READING = "struct<lines_back int, goes_on boolean>"
 _READINGS = f"line_no int, if_outside {_READING}, if_inside {_READING}"
+_TRUE_READING = "if(starts_inside, if_inside, if_outside)"
+_AT_START_OF_FILE = ("0L AS lines_before", "false AS starts_inside", "NULL AS open_record")
 
 
 @dataclass(frozen=True)
@@ -55,17 +57,25 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 def assemble(lines: DataFrame, *, trim: bool = False, is_cut_off: bool = False) -> Records:
     """The records in `read_lines`. If those were cut off, an unfinished last one is left out."""
-    stored = scratch.materialize(_with_readings(lines, trim))
+    stored = scratch.measure(
+        _with_readings(lines, trim),
+        has_later_blocks=F.expr("bool_or(file_block_start > 0)"),
+        has_wrapped_header=F.expr("bool_or(in_header AND if_outside.goes_on)"),
+    )
+    started = stored.rows.selectExpr("*", *_AT_START_OF_FILE)
+    if stored.metrics["has_later_blocks"]:
+        started = stored.rows.join(scratch.lookup(_block_starts(stored.rows)), _BLOCK)
+
     line_no, reading = F.col("line_no"), F.col("reading")
     begins_here = reading["lines_back"] <= line_no
     start = F.col("lines_before") + line_no - reading["lines_back"]
-    placed = (
-        stored.join(scratch.lookup(_block_starts(stored)), _BLOCK)
-        .withColumn("reading", F.expr("if(starts_inside, if_inside, if_outside)"))
-        .withColumn("record_no", F.when(begins_here, start).otherwise(F.col("open_record")))
+    placed = started.withColumn("reading", F.expr(_TRUE_READING)).withColumn(
+        "record_no", F.when(begins_here, start).otherwise(F.col("open_record"))
     )
-    parts = (placed, placed.where("in_header"))
-    return Records(*(_joined(part, trim, is_cut_off) for part in parts))
+    headers = _as_records(placed.where("in_header"))
+    if stored.metrics["has_wrapped_header"]:
+        headers = _joined(placed.where("in_header"), trim, is_cut_off).where("record_no = 0")
+    return Records(_joined(placed, trim, is_cut_off), headers)
 
 
 def _with_readings(lines: DataFrame, trim: bool) -> DataFrame:
@@ -95,7 +105,7 @@ def _block_starts(lines: DataFrame) -> DataFrame:
     settled = F.last(F.when(outside == inside, outside != is_flipped), True).over(in_file)
     ends_inside = F.coalesce(settled, F.lit(False)) != is_flipped
     line_count = F.col("line_no") + 1
-    begun_at = F.col("line_no") - F.expr("if(starts_inside, if_inside, if_outside).lines_back")
+    begun_at = F.col("line_no") - F.expr(_TRUE_READING)["lines_back"]
     last_record = F.when(begun_at >= 0, F.col("lines_before") + begun_at)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -132,9 +142,9 @@ def _joined(lines: DataFrame, trim: bool, is_cut_off: bool) -> DataFrame:
         .groupBy("file_path", "record_no", "start")
         .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
-    return (
-        lines.where(is_whole)
-        .select("file_path", "record_no", "value")
-        .union(spans.select("file_path", "start", "value"))
-        .select("file_path", "record_no", F.rtrim("value", F.lit("\r")).alias("record_text"))
-    )
+    joined = spans.withColumn("record_no", F.col("start"))
+    return _as_records(lines.where(is_whole)).union(_as_records(joined))
+
+
+def _as_records(rows: DataFrame) -> DataFrame:
+    return rows.select("file_path", "record_no", F.rtrim("value", F.lit("\r")).alias("record_text"))

@@ -66,11 +66,13 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
             "reordered [1].csv": "Extra,Town,Serial Number\nx,Aldmere,1\nx,Short\nx,Long,2,more\n",
             "windows 100%.csv": '\N{BYTE ORDER MARK}"Serial Number",Town\r\n3,"Brisk"\r\n',
             "wrapped {a}.csv": '"two\nlines",Serial Number,town\nx,4,Wrong case\n',
+            "stray quote.csv": 'Serial Number,"Town\n5,x\n',
             "header only.csv": HEADER,
             "nothing.csv": "",
         },
     )
     expected = [("1", "Aldmere"), (None, "Short"), ("2", "Long"), ("3", "Brisk"), ("4", None)]
+    expected.append(("5", None))
     for records in (
         csv_files.read_by_header(spark, folder),
         csv_files.read_first_records(spark, folder, limit=99),
