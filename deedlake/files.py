@@ -62,8 +62,9 @@ class OwnFolder(Location):
         super().__init__(context, f"{parent}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or just one thing that was written into it."""
+        self._system.delete((self / child if child else self)._path, True)
 
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deedlake import scratch
 from deedlake.functions.money import volume_of
 from deedlake.functions.text import filing_key
+from deedlake.incremental import change_log
 from deedlake.incremental.releases import net_copies
 from deedlake.incremental.tables import REJECTED_INCREMENT
 from deedlake.incremental.versions import has_usable_key, latest_filings
@@ -82,8 +83,8 @@ def merge_reload(lake: Lake, reload: DataFrame) -> DataFrame:
         ),
         years=_years_seen(F.expr("deleted + inserted > 0")),
     )
-    lake.clear(APPLIED_CHANGES)
-    _rewrite_years(lake, _years(plan), kept=silver.limit(0), added=fresh)
+    with change_log.restarting(lake):
+        _rewrite_years(lake, _years(plan), kept=silver.limit(0), added=fresh)
 
     after = lake.read(lake.silver).groupBy("sale_year").agg(*_figures())
     return (
@@ -176,7 +177,7 @@ def _apply(lake: Lake, changes: DataFrame) -> None:
     if not feed.count:
         return
     changed, in_feed_years = KeySet(feed, "filing_key"), in_years(_years(feed))
-    logged = changed.matches(lake.read(APPLIED_CHANGES).where(in_feed_years))
+    logged = changed.matches(change_log.read(lake).where(in_feed_years))
     stored = changed.matches(silver.where(in_feed_years).select("filing_key"))
     balances = scratch.measure(
         _balances(feed.rows, logged, stored),

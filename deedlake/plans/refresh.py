@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deedlake import schemas
 from deedlake.functions.text import filing_key
+from deedlake.incremental import change_log
 from deedlake.layers import gold, reports
 from deedlake.layers.silver import STANDARD, Rules, to_silver
 from deedlake.plans.threads import side_by_side
@@ -48,8 +49,8 @@ class GoldReport:
 
 def store_silver(lake: Lake, bronze: DataFrame, rules: Rules = STANDARD) -> None:
     """Replace silver by the typed rows of `bronze`. A change feed starts afresh from them."""
-    lake.clear(schemas.APPLIED_CHANGES)
-    lake.replace(lake.silver, to_silver(bronze, rules, keep=[filing_key()]))
+    with change_log.restarting(lake):
+        lake.replace(lake.silver, to_silver(bronze, rules, keep=[filing_key()]))
 
 
 def refresh_silver(

@@ -46,6 +46,9 @@ class _Placement:
     folder: str
     moved: Mapping[int | None, str | None] = field(default_factory=dict)
 
+    def uses(self, folder: str) -> bool:
+        return folder == self.folder or folder in self.moved.values()
+
 
 class Lake:
     """The tables under one root folder, in the databases `<name>_bronze`, `_silver` and `_gold`.
@@ -202,7 +205,10 @@ class Lake:
         for layer in schemas.LAYER_COMMENTS:
             for name in sorted(self._location(f"{self.root}/{layer}/*").matching_names()):
                 table = Table(layer, name.partition("-")[0], comment="", fields=())
-                if not self._uses(table, folder := f"{self.root}/{layer}/{name}"):
+                folder, placement = f"{self.root}/{layer}/{name}", self._placement(table)
+                if placement.uses(folder):
+                    unused += [f"{folder}/{part}" for part in self._left_behind(placement, folder)]
+                else:
                     unused.append(folder)
         return unused
 
@@ -215,9 +221,10 @@ class Lake:
     def _is_streamed(self, table: Table) -> bool:
         return self._location(f"{self.path(table)}/{_STREAM_LOG}").exists()
 
-    def _uses(self, table: Table, folder: str) -> bool:
-        placement = self._placement(table)
-        return folder == placement.folder or folder in placement.moved.values()
+    def _left_behind(self, placement: _Placement, folder: str) -> list[str]:
+        """The partitions in a folder that have since moved or gone."""
+        names = self._location(f"{folder}/*=*").matching_names() if placement.moved else []
+        return [n for n in names if placement.moved.get(_partition_value(n), folder) != folder]
 
     def _placement(self, table: Table) -> _Placement:
         entry, layer = self.journal(table.name).latest(), f"{self.root}/{table.layer}"
@@ -262,8 +269,10 @@ class Lake:
         self.declare(table)
         earlier, self._made[table.name] = self._made.get(table.name, []), [new]
         for folder in earlier:
-            if self._uses(table, str(folder)):
+            if placement.uses(str(folder)):
                 self._made[table.name].append(folder)
+                for partition in self._left_behind(placement, str(folder)):
+                    folder.remove(partition)
             else:
                 folder.remove()
 

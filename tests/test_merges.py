@@ -62,6 +62,7 @@ def test_only_touched_years_are_rewritten_and_a_repeat_writes_nothing(lake, merg
     assert_holds(lake, AFTER)
     assert set(after) == {"2001", "2010"}
     assert after["2010"] == before["2010"]
+    assert not any(file.exists() for year in ("1999", "2001", "None") for file in before[year])
 
     merge(lake)
     assert files_by_year(lake) == after
@@ -133,6 +134,18 @@ def test_a_full_refresh_restarts_the_feed(lake):
     assert_holds(lake, [*AFTER, REDATED])
 
 
+def test_no_feed_is_merged_until_a_stopped_refresh_is_finished(lake, monkeypatch):
+    def stop(_):
+        raise OSError("stopped")
+
+    MERGES["changes"](lake)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(lake, "clear", stop)
+        refresh.store_silver(lake, bronze(lake.spark, BEFORE))
+    with pytest.raises(RuntimeError, match="finish it before merging"):
+        MERGES["changes"](lake)
+
+
 def test_upsert_sets_unkeyed_rows_aside_and_can_be_repeated(lake):
     new = filing(serial_number="9", load_timestamp=moment(2))
     superseded = filing(serial_number="9", town="Zed", load_timestamp=moment(1))
