@@ -76,8 +76,8 @@ def fit(
     labels: DataFrame,
     max_rows_per_class: int = 3000,
     max_chars_per_class: int = 12_000_000,
-    rounds: int = 2,
-    steps_per_round: int = 150,
+    passes: int = 2,
+    steps_per_pass: int = 150,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn `labels.toxic` (0 or 1) from `docs.text`, matched by `doc_id`.
@@ -90,7 +90,7 @@ def fit(
     texts, classes = _without_near_copies(sample["text"], sample["toxic"].to_numpy())
     folds = [slice(first, None, _FOLDS) for first in range(_FOLDS)]
     encoded = [EncodedTexts.of(texts[fold].to_pylist()) for fold in folds]
-    return _train(encoded, [classes[fold] for fold in folds], rounds, steps_per_round, seed)
+    return _train(encoded, [classes[fold] for fold in folds], passes, steps_per_pass, seed)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -169,9 +169,9 @@ def _windows(texts: EncodedTexts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _train(
-    folds: Sequence[EncodedTexts], labels: Sequence[np.ndarray], rounds: int, steps: int, seed: int
+    folds: Sequence[EncodedTexts], labels: Sequence[np.ndarray], passes: int, steps: int, seed: int
 ) -> ToxicityModel:
-    """Multiple-instance learning: each round trains on the worst window of every text."""
+    """Multiple-instance learning: each pass trains on the worst window of every text."""
     random = np.random.default_rng(seed)
     texts, classes = EncodedTexts.joined(folds), np.concatenate(labels)
     lexicon, evidence = cross_fit(folds, labels)
@@ -188,7 +188,7 @@ def _train(
     last_windows = bounds_of(np.bincount(owners))[1:] - 1
     chances = 0.5 / np.bincount(classes)[classes]
     optimizers = ((Adam(network.weights), _LEARNING_RATE), (Adam(embeddings), _EMBEDDING_RATE))
-    for done in range(rounds):
+    for done in range(passes):
         if done:
             badness = model.logits(model.vectors(texts.vocabulary, evidence), windows)
         else:
@@ -198,7 +198,7 @@ def _train(
         for step, rows in enumerate(batches, start=done * steps):
             gradients = _gradients(model, texts.vocabulary, evidence, worst[rows].T, classes[rows])
             for optimizer, rate in optimizers:
-                optimizer.step(gradients, rate * (1 - step / (rounds * steps)))
+                optimizer.step(gradients, rate * (1 - step / (passes * steps)))
     return model
 
 

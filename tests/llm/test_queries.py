@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from deedlake.llm import queries, reference_sql
+from deedlake.llm import plain_sql, queries
 from tests.support import assert_same_rows, data_dir
 
 
@@ -38,13 +38,13 @@ def test_language_model_scores(spark, folder):
     docs = table(folder, "documents")
     docs = docs.append_column("held_out", pa.array(in_fold(docs["doc_id"].to_pylist(), 2, 7)))
     rows = queries.language_model_scores(spark, folder).toArrow()
-    assert_matches_sql(rows, reference_sql.UNIGRAM_SCORES, documents=docs)
+    assert_matches_sql(rows, plain_sql.UNIGRAM_SCORES, documents=docs)
     assert rows.to_pandas().query("held_out").eval("score > base_score").mean() > 0.9
 
 
 def test_url_verdicts(spark, folder):
     rows = queries.url_verdicts(spark, folder).toArrow()
-    assert_matches_sql(rows, reference_sql.LISTED_URL_MATCHES, pages=table(folder, "pages"))
+    assert_matches_sql(rows, plain_sql.LISTED_URL_MATCHES, pages=table(folder, "pages"))
     assert set(rows["verdict"].to_pylist()) == {"allow", "block"}
 
 

@@ -33,7 +33,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return toxicity.fit(*training, steps_per_round=50)
+    return toxicity.fit(*training, steps_per_pass=50)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -75,7 +75,7 @@ def test_the_filter_leaves_rows_as_they_are_without_a_shuffle(spark, model):
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(training):
     docs, labels = training
-    bounds = {"max_rows_per_class": 30, "max_chars_per_class": 3000, "steps_per_round": 2}
+    bounds = {"max_rows_per_class": 30, "max_chars_per_class": 3000, "steps_per_pass": 2}
     first, second = (toxicity.fit(rows, labels, **bounds) for rows in (docs, docs.repartition(5)))
     assert 0 < first.lexicon.word_counts.sum(axis=1).max() < 3000 / 3
     assert np.array_equal(first.network.weights["input"], second.network.weights["input"])
