@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedlake import scratch
 from deedlake.llm import (
     corpus,
     decontamination,
@@ -58,7 +59,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
     verdict = F.max(F.when(is_bad, BLOCK).when(~is_bad, ALLOW))
     ratings = corpus.labels(spark, data_dir).groupBy("doc_id").agg(verdict.alias("verdict"))
-    labelled = pages.select("url", shown.alias("doc_id")).join(ratings, "doc_id")
+    labelled = pages.select("url", shown.alias("doc_id")).join(scratch.lookup(ratings), "doc_id")
     return url_filter.judge(pages, LISTED_URL_RULES, url_filter.mine_rules(labelled))
 
 
