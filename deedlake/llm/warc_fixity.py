@@ -66,7 +66,9 @@ def audit(
     The version that most replicas hold is trusted, and in a tie the one named first. Returns
     `archive`, `replica`, `record_id`, the `finding`, the record's `offset`, `length` and `digest`
     there, and `trusted_replica`, `trusted_offset` and `trusted_length` from which to repair it.
-    A record is `altered`, `missing`, `unexpected`, or intact but `moved` to another offset.
+    A record is `altered`, `missing`, `unexpected`, or intact but `moved` to another offset. A lost
+    record moves all after it, so those moved by the same distance are one finding: it has their
+    number as `records`, the range in which they lie, and no id or digest.
 
     Records are matched by id, or by digest if they have none, and repeats in their order. A file
     that is absent or empty lacks all its records, and no records give no findings. Rows with a null
@@ -161,7 +163,7 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
         .when(found["digest"] != trusted["digest"], "altered")
         .otherwise("moved")
     )
-    return (
+    return _with_moves_joined(
         records.withColumn("key", F.coalesce("record_id", "digest"))
         .withColumn("copy", copy)
         .groupBy("archive", "key", "record_id", "copy")
@@ -179,3 +181,23 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
             trusted["length"].alias("trusted_length"),
         )
     )
+
+
+def _with_moves_joined(findings: DataFrame) -> DataFrame:
+    def unless_moved(column: str) -> Column:
+        return F.when(F.col("finding") != "moved", F.col(column))
+
+    def extent(prefix: str) -> list[Column]:
+        offset, length = f"{prefix}offset", f"{prefix}length"
+        end = F.max(F.col(offset) + F.col(length))
+        return [F.min(offset).alias(offset), (end - F.min(offset)).alias(length)]
+
+    distance = F.col("offset") - F.col("trusted_offset")
+    place = F.struct(distance, unless_moved("offset"), unless_moved("trusted_offset"))
+    return (
+        findings.withColumns({name: unless_moved(name) for name in ("record_id", "digest")})
+        .withColumn("place", place)
+        .groupBy("archive", "replica", "record_id", "finding", "digest", "trusted_replica", "place")
+        .agg(F.count("*").alias("records"), *extent(""), *extent("trusted_"))
+        .drop("place")
+    )

@@ -13,7 +13,9 @@ from deedlake.llm import warc_fixity
 from tests.llm.support import cluttered
 from tests.support import bag, frame
 
-RECORDS = "replica string, archive string, offset long, length long, record_id string, digest string"
+RECORDS = (
+    "replica string, archive string, offset long, length long, record_id string, digest string"
+)
 
 
 def record(number: int, payload: bytes | None = None) -> bytes:
@@ -71,14 +73,14 @@ def test_the_majority_locates_each_kind_of_damage(spark, tmp_path):
     assert set(bag(findings, *columns)) == {
         ("a", "<20>", "altered", 10 * size, "b", 10 * size),
         ("b", "<87>", "missing", None, "a", 77 * size),
-        ("b", "<88>", "moved", 77 * size, "a", 78 * size),
-        ("b", "<89>", "moved", 78 * size, "a", 79 * size),
+        ("b", None, "moved", 77 * size, "a", 78 * size),
         ("c", "<39>", "altered", 29 * size, "a", 29 * size),
         ("c", "<40>", "missing", None, "a", 30 * size),
         ("b", "<1>", "unexpected", 2 * (size - 1), "a", None),
         ("c", "<1>", "missing", None, "a", 0),
         ("c", "<1>", "missing", None, "a", size - 1),
     }
+    assert bag(findings.where("records > 1"), "records", "length") == {(2, 2 * size): 1}
 
 
 def test_only_the_damaged_branch_is_opened(spark, tmp_path, monkeypatch):
