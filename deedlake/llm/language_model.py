@@ -30,7 +30,9 @@ from deedlake.llm import arrays
 from deedlake.llm.automaton import END, BackoffAutomaton, Ngrams, Smoothing
 from deedlake.llm.columns import text_or_empty
 from deedlake.llm.texts import chunks, split_on_spaces
+from deedlake.session import temporary_settings
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, hashes binary, tokens binary, "
     "n_tokens long, train_tokens long"
@@ -48,8 +50,8 @@ def score(
     held_out: Column | None = None,
     order: int = 2,
     smoothing: Smoothing = Smoothing(),
-    block_bytes: int = 8 * 1024 * 1024,
-    shard_ngrams: int = 4_000_000,
+    block_bytes: int = 4 * 1024 * 1024,
+    shard_ngrams: int = 2_000_000,
 ) -> DataFrame:
     """Score each `text` by a model of all rows for which `held_out` is not true.
 
@@ -74,12 +76,12 @@ def score(
         training=F.sum("train_tokens"),
     )
     shards = (blocks.metrics["tokens"] or 0) * order // shard_ngrams + 1
-    replies = scratch.measure(
-        blocks.rows.mapInArrow(lambda batches: _ask(batches, order, shards), _REQUESTS)
-        .groupBy("shard")
-        .applyInArrow(_answer, _REPLIES),
-        words=F.sum("known_words"),
-    )
+    requests = blocks.rows.mapInArrow(lambda batches: _ask(batches, order, shards), _REQUESTS)
+    # The requests are the largest shuffle, and are of no more use once the replies are stored.
+    with temporary_settings(docs.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        replies = scratch.measure(
+            requests.groupBy("shard").applyInArrow(_answer, _REPLIES), words=F.sum("known_words")
+        )
     train_tokens, known_words = blocks.metrics["training"] or 0, replies.metrics["words"] or 0
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
