@@ -52,11 +52,11 @@ def group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RAD
     are all returned, a null id names no component, and other columns are ignored.
     """
     members, groups = _groups(docs, shingle_words, radius)
-    return members.join(groups, "fingerprint").select(
+    return members.join(groups, "fingerprint", "left").select(
         "doc_id",
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        F.col("first.doc_id").alias("component_id"),
-        "component_size",
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
     )
 
 
@@ -72,7 +72,7 @@ def deduplicate(
     contested = scratch.measure(
         members.groupBy("fingerprint", "identity")
         .count()
-        .join(groups.where(F.col("component_size") > 1), "fingerprint")
+        .join(groups, "fingerprint")
         .withColumn("stays", F.col("identity") == F.col("first"))
         .where(~F.col("stays") | (F.col("count") > 1))
         .select("identity", "stays"),
@@ -133,22 +133,28 @@ def _identity() -> Column:
 
 
 def _groups(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
-    """The fingerprinted rows, and per fingerprint its component's `first` identity and size."""
-    members = scratch.measure(
-        fingerprint(docs.select("doc_id", "text", _identity().alias("identity")), shingle_words)
-        .drop("text")
+    """The fingerprinted rows, and a lookup of just the fingerprints whose component has several.
+
+    That lookup holds the component's `first` identity and its size.
+    """
+    identified = docs.select("doc_id", "text", _identity().alias("identity"))
+    members = scratch.materialize(fingerprint(identified, shingle_words).drop("text"))
+    distinct = scratch.measure(
+        members.groupBy("fingerprint").agg(
+            F.min("identity").alias("first"), F.count("*").alias("component_size")
+        )
     )
-    distinct = members.rows.groupBy("fingerprint").agg(
-        F.min("identity").alias("first"), F.count("*").alias("component_size")
+    components = connected_components(links(distinct.rows, distinct.count, radius))
+    labelled = (
+        distinct.rows.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+        .where("component IS NOT NULL OR component_size > 1")
+        .withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    components = connected_components(links(distinct.select("fingerprint"), members.count, radius))
-    labelled = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
     totals = labelled.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("component_size").alias("component_size")
     )
     groups = labelled.select("component", "fingerprint").join(scratch.lookup(totals), "component")
-    return members.rows, scratch.lookup(groups.drop("component"))
+    return members, scratch.lookup(groups.drop("component"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
