@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from deedlake.llm.arrays import MULTIPLIER, owners_of, ranges
+from deedlake.llm.arrays import MULTIPLIER, ranges
 from deedlake.llm.texts import Words
 
 _MAX_WINDOW_WORDS = 64
@@ -43,6 +43,7 @@ class _Segment(NamedTuple):
     offset: int
     edits: int
     words: np.ndarray
+    pairs: np.ndarray
 
 
 class WalkHasher:
@@ -86,9 +87,6 @@ class _WindowTable:
         self.size = size
         self.items, self.offsets, edits = np.array([segment[:3] for segment in segments]).T
         windows = np.stack([segment.words[:size] for segment in segments])
-        # One edit spoils at most two pairs of adjacent words.
-        self.min_pairs = ((windows[:, 1:] != windows[:, :-1]).sum(axis=1) - 2 * edits).min()
-
         drawn = random.integers(len(segments), size=_PROBES)
         probes = _edited(windows[drawn], edits[drawn], random)
         self.hasher = WalkHasher(size, 1, random)
@@ -116,6 +114,35 @@ class _WindowTable:
         return np.concatenate([hashes for _, hashes in self.hasher.hashes(windows)])
 
 
+class _PairScreen:
+    """Spares the walks for windows that cannot match, which are nearly all. It loses no match.
+
+    One edit spoils at most two pairs of adjacent words. So if 2k + t pairs of a segment are marked,
+    any window within k edits of it has t marked pairs. Marking the rarest makes that unlikely for
+    other text, however many items there are. Each window size has a bit of its own in the marks.
+    """
+
+    def __init__(self, by_size: Mapping[int, Sequence[_Segment]], frequencies: np.ndarray):
+        self._marks, self._needed = np.zeros(len(frequencies), np.uint32), {}
+        for bit, (size, segments) in enumerate(by_size.items()):
+            pairs = np.stack([segment.pairs[: size - 1] for segment in segments])
+            spoilable = 2 * np.array([[segment.edits] for segment in segments])
+            self._needed[size] = math.ceil((size - 1 - spoilable.max()) / 2)
+            ranks = frequencies[pairs].argsort(axis=1).argsort(axis=1)
+            self._marks[pairs[ranks < spoilable + self._needed[size]]] |= 1 << bit
+
+    def windows(self, texts: Words, pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each size in turn: the texts, starts and ends of the windows that pass."""
+        marks, words = np.pad(self._marks[pairs], (1, _MAX_WINDOW_WORDS)), len(texts.hashes)
+        for bit, (size, needed) in enumerate(self._needed.items()):
+            before = np.cumsum(marks >> bit & 1, dtype=np.uint32)
+            starts = np.flatnonzero(before[size - 1 :][:words] - before[:words] >= needed)
+            owners = np.searchsorted(texts.bounds, starts, "right") - 1
+            ends = np.minimum(starts + size, texts.bounds[owners + 1])
+            passes = before[ends - 1] - before[starts] >= needed
+            yield owners[passes], starts[passes], ends[passes]
+
+
 class EditIndex:
     """Finds passages that differ from an item in at most `max_edit_share` of the item's words.
 
@@ -129,18 +156,17 @@ class EditIndex:
         words = Words.of(items)
         self._words, self._bounds = _symbols(words), words.bounds
         self._budgets = (np.diff(words.bounds) * max_edit_share + 1e-9).astype(int)
-        by_size = defaultdict(list)
+        self._pair_bits = (8 * len(self._words) + 1).bit_length()
+        by_size, pairs = defaultdict(list), self._pairs(words)
         for item in np.flatnonzero(np.diff(words.bounds)):
-            for segment in self._segments(item):
+            for segment in self._segments(item, pairs[self._bounds[item] :]):
                 power = int(math.log(len(segment.words), _WINDOW_RATIO))
                 by_size[math.ceil(_WINDOW_RATIO**power)].append(segment)
-        self.tables = [
+        self._tables = [
             _WindowTable(size, segments, recall, np.random.default_rng([seed, size]))
             for size, segments in by_size.items()
         ]
-        self._pair_bits = (32 * len(self._words) + 1).bit_length()
-        self._is_known_pair = np.zeros(1 << self._pair_bits, bool)
-        self._is_known_pair[self._pairs(words)] = True
+        self._screen = _PairScreen(by_size, np.bincount(pairs, minlength=1 << self._pair_bits))
 
     def search(self, texts: Words) -> list[Match]:
         """The closest passage, and of these the first, for each text and item within its budget."""
@@ -161,24 +187,13 @@ class EditIndex:
         return matches
 
     def _candidates(self, texts: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """A text, an item, and the range of words in which a colliding window would place it.
-
-        A window is embedded only if enough of its word pairs occur in any item. That bound holds
-        for every true match, and spares the walks for nearly all text.
-        """
-        is_known = self._is_known_pair[self._pairs(texts)] & (symbols[1:] != symbols[:-1])
-        known = np.cumsum(np.pad(is_known, (1, _MAX_WINDOW_WORDS)), dtype=np.int32)
-        owners = owners_of(np.diff(texts.bounds))
-        for table in self.tables:
-            in_window = known[table.size - 1 :][: len(symbols)] - known[: len(symbols)]
-            starts = np.flatnonzero(in_window >= table.min_pairs)
-            ends = np.minimum(starts + table.size, texts.bounds[owners[starts] + 1])
-            has_enough = known[ends - 1] - known[starts] >= table.min_pairs
-            starts, ends = starts[has_enough], ends[has_enough]
+        """A text, an item, and the range of words in which a colliding window would place it."""
+        passing = self._screen.windows(texts, self._pairs(texts))
+        for table, (owners, starts, ends) in zip(self._tables, passing):
             places = starts[:, None] + np.arange(table.size)
             windows = symbols.take(places, mode="clip") * (places < ends[:, None])
             for window, segment in table.collisions(windows):
-                text, item = owners[starts[window]], table.items[segment]
+                text, item = owners[window], table.items[segment]
                 origin = starts[window] - table.offsets[segment]
                 slack = table.size + self._budgets[item]
                 first = max(origin - slack, texts.bounds[text])
@@ -188,11 +203,11 @@ class EditIndex:
     def _item(self, item: int) -> np.ndarray:
         return self._words[self._bounds[item] : self._bounds[item + 1]]
 
-    def _segments(self, item: int) -> Iterator[_Segment]:
+    def _segments(self, item: int, pairs: np.ndarray) -> Iterator[_Segment]:
         words, offset = self._item(item), 0
         parts = np.array_split(words, math.ceil(len(words) / _MAX_WINDOW_WORDS))
         for part in parts:
-            yield _Segment(item, offset, self._budgets[item] // len(parts), part)
+            yield _Segment(item, offset, self._budgets[item] // len(parts), part, pairs[offset:])
             offset += len(part)
 
     def _pairs(self, words: Words) -> np.ndarray:
