@@ -22,6 +22,7 @@ from deedlake.files import Location
 # Every record opens with its version, 1.0 or 1.1.
 _RECORD_START = "WARC/1."
 _HEADER_BYTES = 4096
+_COMPRESSED = r"\.(?:gz|bz2|zst)\z"
 _RECORD_ID = r"(?i)\A[01]\r\n(?:[^\r\n]++\r\n)*?WARC-Record-ID: *+([^\r\n]++)"
 
 
@@ -34,7 +35,8 @@ def read_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     by many tasks. A stretch that does not open with a header has no `record_id`.
 
     A `.gz` file is read by one task, with offsets in its uncompressed content, as far as it can be
-    decompressed. Spark's reader drops a leading byte-order mark and a bare version mark at the end.
+    decompressed. Bytes of a plain file that Spark's reader does not deliver, such as a byte-order
+    mark, are entered as one more stretch at its end, so that they do not go unnoticed.
     """
     pieces = scratch.materialize(
         reduce(
@@ -44,17 +46,21 @@ def read_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     )
     # Offsets are summed within each block of a file, and then over the blocks.
     block = ["replica", "archive", "block"]
-    blocks = pieces.groupBy(*block).agg(F.sum("length").alias("length"))
-    origins = blocks.select(*block, _length_before(block[:-1], "block").alias("origin"))
+    blocks = scratch.measure(
+        pieces.groupBy(*block, "plain_size")
+        .agg(F.sum("length").alias("length"))
+        .withColumn("origin", _length_before(block[:-1], "block"))
+    )
     start = F.col("origin") + _length_before(block, "position") - len(_RECORD_START)
     # What precedes a file's first mark was given one that it does not have.
     length = F.col("length") + F.least("start", F.lit(0))
     return (
-        pieces.join(scratch.lookup(origins), block)
+        pieces.join(blocks.lookup_of(*block, "origin"), block)
         .withColumn("start", start)
         .withColumns({"offset": F.greatest("start", F.lit(0)), "length": length})
         .where(F.col("length") > 0)
         .select("replica", "archive", "offset", "length", "record_id", "digest")
+        .unionByName(_undelivered(blocks.rows), allowMissingColumns=True)
     )
 
 
@@ -113,6 +119,7 @@ def _read_pieces(spark: SparkSession, replica: str, folder: str) -> DataFrame:
             F.lit(replica).alias("replica"),
             F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("archive"),
             F.col("_metadata.file_block_start").alias("block"),
+            F.when(~path.rlike(_COMPRESSED), F.col("_metadata.file_size")).alias("plain_size"),
             F.monotonically_increasing_id().alias("position"),
             F.length(content).cast("long").alias("length"),
             F.get(F.regexp_extract_all(header, F.lit(_RECORD_ID)), 0).alias("record_id"),
@@ -121,6 +128,17 @@ def _read_pieces(spark: SparkSession, replica: str, folder: str) -> DataFrame:
     )
 
 
+def _undelivered(blocks: DataFrame) -> DataFrame:
+    length = F.col("plain_size") - F.col("offset")
+    digest = F.sha2(F.concat(F.lit("undelivered:"), length), 256)
+    return (
+        blocks.groupBy("replica", "archive", "plain_size")
+        .agg((F.sum("length") - len(_RECORD_START)).alias("offset"))
+        .where(length > 0)
+        .select("replica", "archive", "offset", length.alias("length"), digest.alias("digest"))
+    )
+
+
 def _length_before(within: Sequence[str], order: str) -> Column:
     return F.sum("length").over(Window.partitionBy(*within).orderBy(order)) - F.col("length")
 

@@ -99,6 +99,15 @@ def test_a_cut_off_gzip_file_lacks_its_last_records(spark, tmp_path):
     assert len(findings) <= 3
 
 
+def test_bytes_that_the_text_reader_skips_are_noticed(spark, tmp_path):
+    grown = {"x.warc": "\N{BYTE ORDER MARK}".encode() + record(1), "y.warc": record(1) + b"WARC/1."}
+    findings = audit(spark, write(tmp_path, a=dict.fromkeys(grown, record(1)), b=grown))
+    assert set(bag(findings, "archive", "finding", "length")) == {
+        ("x.warc", "unexpected", 3),
+        ("y.warc", "unexpected", 7),
+    }
+
+
 def test_odd_rows(spark):
     rows = [
         ("a", "x", 0, None, None, "d1"),
