@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
+from deedlake.functions.text import filing_key
 from deedlake.incremental.versions import has_usable_key
 from deedlake.layers import gold
-from deedlake.operators.rows import number_copies, repeat_rows, union_all, with_offsets
+from deedlake.operators.key_sets import KeySet
+from deedlake.operators.rows import (
+    evaluate_once,
+    number_copies,
+    repeat_rows,
+    union_all,
+    with_offsets,
+)
 from deedlake.schemas import MONTHLY_PRICE_INDEX, SALE_COLUMNS
 
 _IDS_PER_BATCH = 2**42
@@ -23,9 +31,21 @@ def net_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     return signed.groupBy(*old.columns).agg(F.sum("net").alias("net")).where("net != 0")
 
 
+def changed_filings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """`net_copies` of the sale fields of two bronze snapshots, with their `filing_key`.
+
+    The snapshots are compared by digest, and only the text of changed filings is shuffled.
+    """
+    snapshots = (rows.select(*SALE_COLUMNS) for rows in (old, new))
+    keyed = [evaluate_once(rows, filing_key=filing_key()) for rows in snapshots]
+    nets = scratch.measure(net_copies(*(rows.select("filing_key") for rows in keyed)))
+    filings = KeySet(nets, "filing_key").distinct_matches(union_all(keyed))
+    return filings.join(nets.lookup, "filing_key")
+
+
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The INSERT and DELETE rows that turn one bronze snapshot into another."""
-    moved = net_copies(old.select(*SALE_COLUMNS), new.select(*SALE_COLUMNS)).select(
+    moved = changed_filings(old, new).select(
         _action(), *SALE_COLUMNS, F.abs("net").alias("copies")
     )
     return repeat_rows(moved, "copies")
@@ -40,7 +60,7 @@ def change_feed(old: DataFrame, new: DataFrame, batch_no: int) -> DataFrame:
     """
     if not 0 <= batch_no < 2**63 // _IDS_PER_BATCH:
         raise ValueError(f"batch_no must be from 0 to {2**63 // _IDS_PER_BATCH - 1}")
-    moved = scratch.materialize(net_copies(old.select(*SALE_COLUMNS), new.select(*SALE_COLUMNS)))
+    moved = scratch.materialize(changed_filings(old, new))
     net, copies = F.col("net"), F.abs("net")
     updates = (
         moved.where(has_usable_key())
@@ -51,8 +71,8 @@ def change_feed(old: DataFrame, new: DataFrame, batch_no: int) -> DataFrame:
     marked = moved.join(scratch.lookup(updates), "serial_number", "left").fillna(False)
     # Only the halves of an update must stay together; any other serial number may be a hot one.
     spread_by = F.when(F.col("is_update"), F.xxhash64("serial_number"))
-    spread_by = spread_by.otherwise(F.xxhash64(*SALE_COLUMNS))
-    placed = with_offsets(marked, spread_by, ["net", *SALE_COLUMNS], copies)
+    spread_by = spread_by.otherwise(F.xxhash64("filing_key"))
+    placed = with_offsets(marked, spread_by, ["net", "filing_key"], copies)
 
     loads = union_all(rows.select("load_timestamp") for rows in (old, new))
     (last_load,) = loads.agg(F.unix_micros(F.max("load_timestamp"))).first()
