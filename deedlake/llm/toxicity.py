@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake import scratch
-from deedlake.llm.arrays import bounds_of, owners_of, ranges
+from deedlake.llm.arrays import bounded_slices, bounds_of, owners_of, ranges
 from deedlake.llm.columns import text_or_empty
 from deedlake.llm.lexicon import EVIDENCE_SIZE, EncodedTexts, Lexicon, Vocabulary, cross_fit
 from deedlake.llm.networks.learning import Adam, Weights, sigmoid, sum_by_row
@@ -33,6 +33,7 @@ _STATE_SIZE = 12
 _FOLDS = 16
 _TRAINING_BATCH = 128
 _SCORING_BATCH = 512
+_GRAMS_PER_LOOKUP = 100_000
 _LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.001
 
@@ -57,10 +58,14 @@ class ToxicityModel:
     def vectors(self, vocabulary: Vocabulary, evidence: np.ndarray) -> np.ndarray:
         """Per word: its embedding, the mean embedding of its character n-grams, its evidence."""
         of_words = self.embeddings["words"][vocabulary.hashes % _EMBEDDING_ROWS]
-        of_grams = self.embeddings["grams"].T.take(vocabulary.grams % _EMBEDDING_ROWS, axis=1)
-        sums = np.add.reduceat(of_grams, vocabulary.gram_bounds[:-1], axis=1)
-        of_characters = (sums / np.diff(vocabulary.gram_bounds)).T
-        return np.concatenate([of_words, of_characters, evidence], axis=1, dtype=np.float32)
+        of_characters, bounds = np.empty_like(of_words), vocabulary.gram_bounds
+        lengths = np.diff(bounds)
+        for part in bounded_slices(lengths, _GRAMS_PER_LOOKUP):
+            grams = vocabulary.grams[bounds[part.start] : bounds[part.stop]]
+            of_grams = self.embeddings["grams"].T.take(grams % _EMBEDDING_ROWS, axis=1)
+            sums = np.add.reduceat(of_grams, bounds[part] - bounds[part.start], axis=1)
+            of_characters[part] = (sums / lengths[part]).T
+        return np.hstack([of_words, of_characters, evidence])
 
     def logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
         logits = np.empty(len(windows))
