@@ -7,6 +7,7 @@ against rules with which it shares that token. Everything here runs in the JVM.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -37,21 +38,17 @@ def url_parts(url: Column | str) -> tuple[Column, Column, Column]:
 
 
 def url_tokens(url: Column | str) -> Column:
-    """The sorted words of the host, of the path with numbers as 0, and the names in the query.
+    """All words of the host, of the path with numbers as 0, and the names in the query, sorted."""
 
-    A basket of n tokens has 2^n combinations. So a URL gives at most 11: the last token of each
-    part holds whatever is left of that part.
-    """
-
-    def words(kind: str, text: Column, separators: str, limit: int) -> Column:
-        found = F.array_remove(F.split(F.lower(text), separators, limit), "")
+    def words(kind: str, text: Column, separators: str) -> Column:
+        found = F.array_remove(F.split(F.lower(text), separators), "")
         return F.transform(found, lambda word: F.concat(F.lit(f"{kind}:"), word))
 
     host, path, query = url_parts(url)
     tokens = F.concat(
-        words("host", host, "[.-]+", 5),
-        words("path", F.regexp_replace(F.ltrim(path, F.lit("/")), r"\d+", "0"), "[/._-]+", 4),
-        words("query", F.regexp_replace(query, "=[^&]*", ""), "&", 2),
+        words("host", host, "[.-]+"),
+        words("path", F.regexp_replace(path, r"\d+", "0"), "[/._-]+"),
+        words("query", F.regexp_replace(query, "=[^&]*", ""), "&"),
     )
     return F.sort_array(F.array_distinct(tokens))
 
@@ -61,6 +58,7 @@ def mine_rules(
     min_support: float = 0.002,
     min_count: int = 10,
     min_confidence: float = 0.9,
+    basket_tokens: int = 11,
 ) -> DataFrame:
     """Mine all rows of `url` and `verdict` for `tokens` that predict a `verdict`.
 
@@ -69,45 +67,40 @@ def mine_rules(
     than it would be with one token less. Each rule comes with its `confidence`, its `support` in
     rows, and its rarest token as `key`.
 
+    A basket of n tokens has 2^n combinations. So a URL with more than `basket_tokens` frequent
+    tokens is dealt into several baskets, and proposes only combinations within each. No token is
+    left out, and support and confidence are always those of whole URLs.
+
     Rows whose verdict is not `allow` or `block` are ignored, and repeated rows count each time.
     No rows give no rules.
     """
-    verdicts = (ALLOW, BLOCK)
-    baskets = scratch.measure(
-        labelled.where(F.col("verdict").isin(*verdicts)).select(
-            F.array_append(url_tokens("url"), F.col("verdict")).alias("items")
-        )
-    )
-    if baskets.count < max(min_count, 1):
-        no_rule = F.inline(F.array().cast(f"array<struct<{_MINED_RULES}>>"))
-        return baskets.rows.limit(0).select(no_rule)
-    support = max(min_support, (min_count - 0.5) / baskets.count)
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets.rows)
-    rules = scratch.materialize(
-        model.associationRules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.col("consequent")[0].alias("verdict"),
-            "confidence",
-            F.round(F.col("support") * baskets.count).cast("long").alias("support"),
-        ).where(F.col("verdict").isin(*verdicts))
-    )
-    frequencies = baskets.rows.select(F.explode("items").alias("token")).groupBy("token").count()
-    shorter = rules.select(
-        F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("rest_confidence")
+    if basket_tokens < 1:
+        raise ValueError("basket_tokens must be positive")
+    examples = scratch.measure(
+        labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
+            F.monotonically_increasing_id().alias("example"),
+            url_tokens("url").alias("url_tokens"),
+            F.col("verdict").alias("label"),
+        ),
+        longest=F.max(F.size("url_tokens")),
     )
-    return (
-        rules.withColumn("token", F.explode("tokens"))
-        .withColumn("rest", F.array_remove("tokens", F.col("token")))
-        .join(shorter, ["rest", "verdict"], "left")
-        .join(scratch.lookup(frequencies.where(F.col("count") >= support * baskets.count)), "token")
-        .groupBy(*rules.columns)
-        .agg(
-            F.min(F.struct("count", "token"))["token"].alias("key"),
-            F.count_if(F.col("rest_confidence") >= F.col("confidence")).alias("spare_tokens"),
-        )
-        .where(F.col("spare_tokens") == 0)
-        .drop("spare_tokens")
+    min_rows = max(math.ceil(min_support * examples.count), min_count, 1)
+    frequent = scratch.measure(
+        examples.rows.select("label", F.explode("url_tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("count"), F.count_if(F.col("label") == BLOCK).alias("blocked"))
+        .where(F.col("count") >= min_rows)
     )
+    if not frequent.count:
+        no_rule = F.inline(F.array().cast(f"array<struct<{_MINED_RULES}>>"))
+        return frequent.rows.select(no_rule)
+    if examples.metrics["longest"] <= basket_tokens:
+        rules = _grow_rules(examples, min_rows, min_confidence)
+    else:
+        baskets = scratch.measure(_baskets(examples.rows, frequent.lookup, basket_tokens))
+        proposed = _grow_rules(baskets, min_rows, min_confidence)
+        rules = _recounted(proposed, examples.rows).where(F.col("confidence") >= min_confidence)
+    return _pruned(scratch.materialize(rules), frequent.lookup)
 
 
 def judge(
@@ -128,15 +121,8 @@ def judge(
     )
     # Rules are matched once per distinct token set, however many pages a site has.
     strength = F.struct("confidence", "support", "verdict", "tokens")
-    best = (
-        urls.select("url_tokens")
-        .distinct()
-        .withColumn("key", F.explode("url_tokens"))
-        .join(scratch.lookup(mined), "key")
-        .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
-        .groupBy("url_tokens")
-        .agg(F.max(strength).alias("mined"))
-    )
+    matches = _matches(urls.select("url_tokens").distinct(), mined)
+    best = matches.groupBy("url_tokens").agg(F.max(strength).alias("mined"))
     return (
         urls.join(scratch.lookup(best), "url_tokens", "left")
         .withColumn("listed", _longest_fit(listed, F.col("host"), F.col("path")))
@@ -152,6 +138,74 @@ def judge(
     )
 
 
+def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """The examples in baskets of at most `size`. Tokens that lean the same way stay together."""
+    is_long = F.size("url_tokens") > size
+    leaning = F.struct(-F.col("blocked") / F.col("count"), "token")
+    dealt = (
+        examples.where(is_long)
+        .select("example", "label", F.explode("url_tokens").alias("token"))
+        .join(frequent, "token")
+        .groupBy("example", "label")
+        .agg(F.sort_array(F.collect_list(leaning))["token"].alias("ranked"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("ranked"), F.lit(size))))
+        .select(F.slice("ranked", "first", size), "label")
+    )
+    return examples.where(~is_long).select("url_tokens", "label").union(dealt)
+
+
+def _grow_rules(baskets: scratch.Measured, min_rows: int, min_confidence: float) -> DataFrame:
+    items = baskets.rows.select(F.array_append("url_tokens", F.col("label")).alias("items"))
+    miner = FPGrowth(minSupport=(min_rows - 0.5) / baskets.count, minConfidence=min_confidence)
+    rules = miner.fit(items).associationRules.select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.col("consequent")[0].alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * baskets.count).cast("long").alias("support"),
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _recounted(rules: DataFrame, examples: DataFrame) -> DataFrame:
+    """The rules with their confidence and support among whole URLs."""
+    posted = rules.select("tokens", "verdict", F.array_max("tokens").alias("key"))
+    support = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    return (
+        _matches(examples.groupBy("url_tokens", "label").count(), posted)
+        .groupBy("tokens", "verdict")
+        .agg((support / F.sum("count")).alias("confidence"), support.alias("support"))
+    )
+
+
+def _pruned(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The rules that need every one of their tokens, each with the rarest as `key`."""
+    shorter = rules.select(
+        F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("rest_confidence")
+    )
+    return (
+        rules.withColumn("token", F.explode("tokens"))
+        .withColumn("rest", F.array_remove("tokens", F.col("token")))
+        .join(shorter, ["rest", "verdict"], "left")
+        .join(frequent, "token")
+        .groupBy(*rules.columns)
+        .agg(
+            F.min(F.struct("count", "token"))["token"].alias("key"),
+            F.count_if(F.col("rest_confidence") >= F.col("confidence")).alias("spare_tokens"),
+        )
+        .where(F.col("spare_tokens") == 0)
+        .drop("spare_tokens")
+    )
+
+
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of `url_tokens` with every rule whose tokens it has, found by the rules' keys."""
+    return (
+        urls.withColumn("key", F.explode("url_tokens"))
+        .join(scratch.lookup(rules), "key")
+        .where(F.size(F.array_except("tokens", "url_tokens")) == 0)
+    )
+
+
 def _longest_fit(listed: Sequence[ListedRule], host: Column, path: Column) -> Column:
     """The `rule` and `verdict` of the longest rule that fits, or null."""
     ranked = sorted(listed, key=lambda r: (len(r.host + r.path), r.verdict, r.host), reverse=True)

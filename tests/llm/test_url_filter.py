@@ -134,4 +134,28 @@ def test_a_frequent_url_of_many_words_does_not_blow_up_the_mining(spark):
     words = [f"w{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
     url = f"http://{'.'.join(words)}/{'/'.join(words)}?{'=1&'.join(words)}"
     rules = url_filter.mine_rules(labelled_of(spark, [(url, BLOCK)] * 20))
-    assert rules.count() == 11
+    assert sorted(row.tokens for row in rules.collect()) == [
+        [f"{part}:{word}"] for part in ("host", "path", "query") for word in words
+    ]
+
+
+def test_words_count_however_deep_in_the_url_they_stand(spark, mined):
+    folders = "/".join(map("".join, itertools.product("abcdefghijkl", repeat=4)))
+    urls = [f"http://a.test/{folders}/casino/x", "http://a.b.c.d.e.f.cheap-pills.test/"]
+    assert bag(url_filter.judge(pages_of(spark, urls), [], mined), "mined_rule", "verdict") == {
+        ("path:casino", BLOCK): 1,
+        ("host:cheap host:pills", BLOCK): 1,
+    }
+
+
+def test_rules_from_long_urls_are_counted_on_whole_urls(spark):
+    padding = "/".join(f"pad{letter}" for letter in "abcdefghijklmn")
+    rows = [(url.replace(".test/", f".test/{padding}/"), label) for url, label in examples(1, 400)]
+    rules = url_filter.mine_rules(labelled_of(spark, rows), 0.01, MIN_COUNT, MIN_CONFIDENCE, 6)
+    found = rules.collect()
+    blocking = {tuple(rule.tokens) for rule in found if rule.verdict == BLOCK}
+    assert blocking == {("host:cheap", "host:pills"), ("path:casino",)}
+    for rule in found:
+        labels = [label for url, label in rows if set(rule.tokens) <= set(tokens_of(url))]
+        assert rule.support == labels.count(rule.verdict) >= MIN_COUNT
+        assert rule.confidence == rule.support / len(labels) >= MIN_CONFIDENCE
