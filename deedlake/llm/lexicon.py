@@ -16,7 +16,7 @@ import pyarrow as pa
 from deedlake.llm.arrays import MULTIPLIER, bounds_of, owners_of, ranges
 from deedlake.llm.texts import Words
 
-EVIDENCE_SIZE = 4
+EVIDENCE_SIZE = 5
 _GRAM_CHARACTERS = 6
 _GRAM_BITS = 19
 # Sightings at the base rate that are added to every count.
@@ -106,7 +106,11 @@ class Lexicon:
             self.gram_counts[label] += np.bincount(vocabulary.grams, per_gram, 1 << _GRAM_BITS)
 
     def evidence(self, vocabulary: Vocabulary) -> np.ndarray:
-        """Per word: its log odds ratio, how sure that is, and its n-grams' top and mean ratio."""
+        """Per word: its log odds ratio and how sure that is, then the same from its n-grams.
+
+        The n-grams give their top and mean ratio and their top sureness, by which a stem that many
+        toxic texts share stands out even in a word never seen.
+        """
         totals = self.word_counts.sum(axis=1, keepdims=True) + 1
         prior = _PRIOR_COUNT * totals / totals.sum()
 
@@ -114,6 +118,9 @@ class Lexicon:
             negative, positive = counts / prior + 1
             return np.log(positive / negative)
 
+        def sureness(ratios: np.ndarray, positives: np.ndarray) -> np.ndarray:
+            return np.maximum(ratios, 0) * np.log1p(positives) / 4
+
         places = np.searchsorted(self.words, vocabulary.hashes)
         counts = self.word_counts.take(places, axis=1) * (self.words[places] == vocabulary.hashes)
         of_words = log_ratio(counts)
@@ -121,9 +128,10 @@ class Lexicon:
         starts = vocabulary.gram_bounds[:-1]
         columns = [
             of_words,
-            np.maximum(of_words, 0) * np.log1p(counts[1]) / 4,
+            sureness(of_words, counts[1]),
             np.maximum.reduceat(of_grams, starts),
             np.add.reduceat(of_grams, starts) / np.diff(vocabulary.gram_bounds),
+            np.maximum.reduceat(sureness(of_grams, self.gram_counts[1][vocabulary.grams]), starts),
         ]
         return np.stack(columns, axis=1, dtype=np.float32)
 
