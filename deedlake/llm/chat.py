@@ -51,6 +51,16 @@ def expand(turns: DataFrame, train_turn_end: bool = False) -> DataFrame:
     Rows of one turn number are all kept, ordered by role and text. Other columns are ignored.
     The longest example is the whole conversation, which must therefore fit in a row.
     """
+    of_short, of_long = expand_by_length(turns, train_turn_end)
+    return of_short.union(of_long)
+
+
+def expand_by_length(turns: DataFrame, train_turn_end: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The rows of `expand` in two parts: those of short conversations, and those of long ones.
+
+    The first part, as a rule nearly everything, is still partitioned by `conv_id`. Grouping it by
+    conversation therefore needs no second shuffle, as grouping the union of both parts would.
+    """
     transcripts = _transcripts(turns, train_turn_end)
     is_long = F.size("targets") > EXAMPLES_PER_SLICE
     # The examples grow with the square of a conversation, so those of a long one are shared out.
@@ -63,13 +73,7 @@ def expand(turns: DataFrame, train_turn_end: bool = False) -> DataFrame:
         .repartition("conv_id", "first")
         .drop("first")
     )
-    return (
-        transcripts.where(~is_long)
-        .union(slices)
-        .select("conv_id", "transcript", F.inline("targets"))
-        .withColumn("text", F.left("transcript", "end"))
-        .select("conv_id", "n_turns", "text", "loss_start", "loss_length", "is_whole")
-    )
+    return _examples(transcripts.where(~is_long)), _examples(slices)
 
 
 def parse(example: Column) -> Column:
@@ -88,6 +92,14 @@ def trained_text() -> Column:
     return unescape(F.substring("text", F.col("loss_start") + 1, F.col("loss_length")))
 
 
+def _examples(transcripts: DataFrame) -> DataFrame:
+    return (
+        transcripts.select("conv_id", "transcript", F.inline("targets"))
+        .withColumn("text", F.left("transcript", "end"))
+        .select("conv_id", "n_turns", "text", "loss_start", "loss_length", "is_whole")
+    )
+
+
 def _transcripts(turns: DataFrame, train_turn_end: bool) -> DataFrame:
     """Per conversation, its `transcript` and the `targets` at which examples end, in order."""
     role, text = text_or_empty("role"), text_or_empty("text")

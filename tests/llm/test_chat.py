@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from deedlake.llm import chat
 from tests.llm.support import cluttered
-from tests.support import frame
+from tests.support import frame, plan_of
 
 
 def turns_of(spark, rows):
@@ -57,6 +57,15 @@ def test_no_text_can_forge_a_turn(spark):
     ]
 
 
+def test_short_conversations_are_shuffled_only_once(spark):
+    sizes = {1: chat.EXAMPLES_PER_SLICE, 2: chat.EXAMPLES_PER_SLICE + 1}
+    rows = [(conv, n, "assistant", "ok") for conv, size in sizes.items() for n in range(size)]
+    parts = chat.expand_by_length(turns_of(spark, rows))
+    of_short, of_long = (part.groupBy("conv_id").count() for part in parts)
+    assert plan_of(of_short, "simple").count("Exchange") == 1
+    assert [of_short.collect(), of_long.collect()] == [[counted] for counted in sizes.items()]
+
+
 def test_nulls_ties_and_repeats(spark):
     rows = [
         (None, None, "assistant", None),
