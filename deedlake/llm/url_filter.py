@@ -7,6 +7,7 @@ against rules with which it shares that token. Everything here runs in the JVM.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -67,9 +68,10 @@ def mine_rules(
     than it would be with one token less. Each rule comes with its `confidence`, its `support` in
     rows, and its rarest token as `key`.
 
-    A basket of n tokens has 2^n combinations. So a URL with more than `basket_tokens` frequent
-    tokens is dealt into several baskets, and proposes only combinations within each. No token is
-    left out, and support and confidence are always those of whole URLs.
+    Every such rule is found, however long the URLs. Tokens that always occur together are mined as
+    one. FP-growth lists all 2^n combinations of a basket of n tokens, so if a URL still has more
+    than `basket_tokens` frequent tokens, rules are instead grown a token at a time, for as long as
+    they can gain confidence. Both ways give the same rules.
 
     Rows whose verdict is not `allow` or `block` are ignored, and repeated rows count each time.
     No rows give no rules.
@@ -81,26 +83,21 @@ def mine_rules(
             F.monotonically_increasing_id().alias("example"),
             url_tokens("url").alias("url_tokens"),
             F.col("verdict").alias("label"),
-        ),
-        longest=F.max(F.size("url_tokens")),
+        )
     )
     min_rows = max(math.ceil(min_support * examples.count), min_count, 1)
-    frequent = scratch.measure(
-        examples.rows.select("label", F.explode("url_tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("count"), F.count_if(F.col("label") == BLOCK).alias("blocked"))
-        .where(F.col("count") >= min_rows)
-    )
+    frequent = scratch.measure(_frequent(examples.rows, min_rows))
     if not frequent.count:
         no_rule = F.inline(F.array().cast(f"array<struct<{_MINED_RULES}>>"))
         return frequent.rows.select(no_rule)
-    if examples.metrics["longest"] <= basket_tokens:
-        rules = _grow_rules(examples, min_rows, min_confidence)
+    longest = F.max(F.size("url_tokens"))
+    baskets = scratch.measure(_baskets(examples.rows, frequent.lookup_of("token")), longest=longest)
+    if baskets.metrics["longest"] <= basket_tokens:
+        rules = _grow_rules(baskets, min_rows, min_confidence)
     else:
-        baskets = scratch.measure(_baskets(examples.rows, frequent.lookup, basket_tokens))
-        proposed = _grow_rules(baskets, min_rows, min_confidence)
-        rules = _recounted(proposed, examples.rows).where(F.col("confidence") >= min_confidence)
-    return _pruned(scratch.materialize(rules), frequent.lookup)
+        rules = _grow_rules_by_level(baskets.rows, min_rows, min_confidence)
+    strong = scratch.measure(rules, longest=F.max(F.size("tokens")))
+    return _unfolded(_pruned(strong.rows, frequent.lookup), strong.metrics["longest"] or 1)
 
 
 def judge(
@@ -138,20 +135,32 @@ def judge(
     )
 
 
-def _baskets(examples: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """The examples in baskets of at most `size`. Tokens that lean the same way stay together."""
-    is_long = F.size("url_tokens") > size
-    leaning = F.struct(-F.col("blocked") / F.col("count"), "token")
-    dealt = (
-        examples.where(is_long)
-        .select("example", "label", F.explode("url_tokens").alias("token"))
+def _frequent(examples: DataFrame, min_rows: int) -> DataFrame:
+    """One `token` for each group of `twins`: frequent tokens that occur in the very same examples.
+
+    Sets of examples are compared by their size and a 128-bit digest.
+    """
+    digest = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in (0, 1)])
+    return (
+        examples.select("example", F.explode("url_tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("count"), digest.alias("digest"))
+        .where(F.col("count") >= min_rows)
+        .groupBy("count", "digest")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
+        .drop("digest")
+    )
+
+
+def _baskets(examples: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each example with one token for every group of twins that it has."""
+    return (
+        examples.select("example", "label", F.explode("url_tokens").alias("token"))
         .join(frequent, "token")
         .groupBy("example", "label")
-        .agg(F.sort_array(F.collect_list(leaning))["token"].alias("ranked"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("ranked"), F.lit(size))))
-        .select(F.slice("ranked", "first", size), "label")
+        .agg(F.sort_array(F.collect_list("token")).alias("url_tokens"))
+        .drop("example")
     )
-    return examples.where(~is_long).select("url_tokens", "label").union(dealt)
 
 
 def _grow_rules(baskets: scratch.Measured, min_rows: int, min_confidence: float) -> DataFrame:
@@ -166,22 +175,76 @@ def _grow_rules(baskets: scratch.Measured, min_rows: int, min_confidence: float)
     return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
 
 
-def _recounted(rules: DataFrame, examples: DataFrame) -> DataFrame:
-    """The rules with their confidence and support among whole URLs."""
-    posted = rules.select("tokens", "verdict", F.array_max("tokens").alias("key"))
+def _grow_rules_by_level(baskets: DataFrame, min_rows: int, min_confidence: float) -> DataFrame:
+    """The rules in which each token excludes a counterexample, counted on whole baskets.
+
+    A token that excludes none does not raise the confidence of its rule, nor of any longer rule
+    that contains it. All of those would be pruned, so they need not be counted. The rest form a
+    tree, where a `node` is its `parent` plus a later `token`. A basket follows only its own tokens.
+    """
+    # Few bytes, but much work per row: without this, one task would get them all.
+    tasks = baskets.sparkSession.sparkContext.defaultParallelism
+    urls = scratch.materialize(baskets.groupBy("url_tokens", "label").count().repartition(tasks))
+    steps = (
+        urls.withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+        .withColumn("parent", F.lit(-1))
+        .withColumn("token", F.explode("url_tokens"))
+    )
+    rules, levels = _counted(steps, min_rows).withColumn("tokens", F.array("token")), []
+    can_gain, edge = F.col("wrong") > 0, ["verdict", "parent", "token"]
+    while True:
+        numbered = rules.withColumn("node", F.monotonically_increasing_id())
+        level = scratch.measure(numbered, growing=F.count_if(can_gain))
+        levels.append(level.rows)
+        if not level.metrics["growing"]:
+            break
+        steps = (
+            steps.join(level.lookup_of(*edge, "node", "wrong").where(can_gain), edge)
+            .selectExpr(*urls.columns, "verdict", "node AS parent", "token AS previous")
+            .withColumn("token", F.explode("url_tokens"))
+            .where(F.col("token") > F.col("previous"))
+        )
+        rules = _narrower(_counted(steps, min_rows), level.rows.where(can_gain))
+    confidence = F.col("support") / (F.col("support") + F.col("wrong"))
+    return (
+        functools.reduce(DataFrame.unionByName, levels)
+        .select("tokens", "verdict", confidence.alias("confidence"), "support")
+        .where(F.col("confidence") >= min_confidence)
+    )
+
+
+def _counted(steps: DataFrame, min_rows: int) -> DataFrame:
+    """The frequent rules, with the rows they get right as `support` and the rest as `wrong`."""
     support = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
     return (
-        _matches(examples.groupBy("url_tokens", "label").count(), posted)
-        .groupBy("tokens", "verdict")
-        .agg((support / F.sum("count")).alias("confidence"), support.alias("support"))
+        steps.groupBy("verdict", "parent", "token")
+        .agg(support.alias("support"), (F.sum("count") - support).alias("wrong"))
+        .where(F.col("support") >= min_rows)
+    )
+
+
+def _narrower(rules: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The rules that, less any one of their `tokens`, are among `shorter` and wrong more often."""
+    rests = shorter.selectExpr("tokens AS rest", "verdict", "wrong AS rest_wrong")
+    return (
+        rules.join(shorter.selectExpr("node AS parent", "tokens"), "parent")
+        .withColumn("tokens", F.array_append("tokens", F.col("token")))
+        .withColumn("left_out", F.explode("tokens"))
+        .withColumn("rest", F.array_remove("tokens", F.col("left_out")))
+        .join(rests, ["rest", "verdict"])
+        .groupBy(*rules.columns, "tokens")
+        .agg(F.count_if(F.col("rest_wrong") > F.col("wrong")).alias("needed"))
+        .where(F.col("needed") == F.size("tokens"))
+        .drop("needed")
     )
 
 
 def _pruned(rules: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The rules that need every one of their tokens, each with the rarest as `key`."""
+    """The rules that need every one of their tokens, with the `twins` of each, rarest first."""
     shorter = rules.select(
         F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("rest_confidence")
     )
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token", "twins")))
     return (
         rules.withColumn("token", F.explode("tokens"))
         .withColumn("rest", F.array_remove("tokens", F.col("token")))
@@ -189,7 +252,7 @@ def _pruned(rules: DataFrame, frequent: DataFrame) -> DataFrame:
         .join(frequent, "token")
         .groupBy(*rules.columns)
         .agg(
-            F.min(F.struct("count", "token"))["token"].alias("key"),
+            by_rarity["twins"].alias("twins"),
             F.count_if(F.col("rest_confidence") >= F.col("confidence")).alias("spare_tokens"),
         )
         .where(F.col("spare_tokens") == 0)
@@ -197,6 +260,15 @@ def _pruned(rules: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
+def _unfolded(rules: DataFrame, longest: int) -> DataFrame:
+    """Each rule once for every choice among its `twins`, with the rarest token as `key`."""
+    choices = [f"choice_{position}" for position in range(longest)]
+    for position, choice in enumerate(choices):
+        rules = rules.withColumn(choice, F.explode_outer(F.get("twins", position)))
+    tokens = F.sort_array(F.array_compact(F.array(*choices))).alias("tokens")
+    return rules.select(tokens, "verdict", "confidence", "support", F.col(choices[0]).alias("key"))
+
+
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of `url_tokens` with every rule whose tokens it has, found by the rules' keys."""
     return (

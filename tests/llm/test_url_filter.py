@@ -48,7 +48,7 @@ def brute_force_rules(rows):
     counts = Counter(
         (tokens, label)
         for url, verdict in rows
-        for size in range(1, 6)
+        for size in range(1, len(tokens_of(url)) + 1)
         for tokens in itertools.combinations(tokens_of(url), size)
         for label in (verdict, None)
     )
@@ -159,3 +159,37 @@ def test_rules_from_long_urls_are_counted_on_whole_urls(spark):
         labels = [label for url, label in rows if set(rule.tokens) <= set(tokens_of(url))]
         assert rule.support == labels.count(rule.verdict) >= MIN_COUNT
         assert rule.confidence == rule.support / len(labels) >= MIN_CONFIDENCE
+
+
+def rules_of(spark, rows, **settings):
+    labelled = labelled_of(spark, rows)
+    rules = url_filter.mine_rules(labelled, 0.01, MIN_COUNT, MIN_CONFIDENCE, **settings).collect()
+    counts = Counter(token for url, _ in rows for token in tokens_of(url))
+    assert all(r.key in r.tokens and counts[r.key] == min(map(counts.get, r.tokens)) for r in rules)
+    return sorted((r.confidence, r.support, r.verdict, tuple(r.tokens)) for r in rules)
+
+
+def test_a_rule_of_long_urls_is_found_though_its_tokens_lean_opposite_ways(spark):
+    template = "en/shop/category/item/view/all/new/top/list"
+    rows = (
+        [(f"http://cheap.test/{template}/pills", BLOCK)] * 15
+        + [(f"http://cheap.test/{template}/books", ALLOW)] * 5
+        + [(f"http://good.test/{template}/pills", ALLOW)] * 40
+        + [(f"http://good.test/{template}/books", BLOCK)] * 10
+    )
+    found = rules_of(spark, rows)
+    assert (1.0, 15, BLOCK, ("host:cheap", "path:pills")) in found
+    assert found == sorted(brute_force_rules(rows))
+
+
+@pytest.mark.parametrize("basket_tokens", [11, 20])
+def test_rules_of_long_varied_urls_equal_brute_force(spark, basket_tokens):
+    rng, rows = random.Random(3), []
+    folders = ["a/b", "c/d", *"efghijklm"]
+    for number in range(300):
+        chosen = [folder for folder in folders if not number or rng.random() < 0.65]
+        is_bad = ({"a/b", "c/d", "e"} <= set(chosen)) != (rng.random() < 0.08)
+        rows.append((f"http://test/{'/'.join(chosen)}", BLOCK if is_bad else ALLOW))
+    found = rules_of(spark, rows, basket_tokens=basket_tokens)
+    assert found == sorted(brute_force_rules(rows))
+    assert max(len(tokens) for *_, tokens in found) > 5
