@@ -20,7 +20,8 @@ from deedlake import scratch
 from deedlake.llm.columns import ascii_lower, text_or_empty
 
 ALLOW, BLOCK = "allow", "block"
-_URL_PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+_URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)\??([^#]*)#?(.*)"
+_STRAY_PERCENT = r"%(?!\p{XDigit}{2})"
 _MINED_RULES = "tokens array<string>, verdict string, confidence double, support long, key string"
 
 
@@ -39,17 +40,26 @@ def url_parts(url: Column | str) -> tuple[Column, Column, Column]:
 
 
 def url_tokens(url: Column | str) -> Column:
-    """All words of the host, of the path with numbers as 0, and the names in the query, sorted."""
+    """The query's names and all words of the host, path, query values and fragment, sorted.
+
+    Values and the fragment are percent-decoded. In them and in the path, numbers count as 0.
+    """
 
     def words(kind: str, text: Column, separators: str) -> Column:
         found = F.array_remove(F.split(F.lower(text), separators), "")
         return F.transform(found, lambda word: F.concat(F.lit(f"{kind}:"), word))
 
+    def decoded_words(kind: str, text: Column) -> Column:
+        decoded = F.url_decode(F.regexp_replace(text, _STRAY_PERCENT, " "))
+        return words(kind, F.regexp_replace(decoded, r"\d+", "0"), r"[^\p{L}\p{M}\p{N}]+")
+
     host, path, query = url_parts(url)
     tokens = F.concat(
         words("host", host, "[.-]+"),
         words("path", F.regexp_replace(path, r"\d+", "0"), "[/._-]+"),
         words("query", F.regexp_replace(query, "=[^&]*", ""), "&"),
+        decoded_words("value", F.regexp_replace(query, "(&|^)[^=&]*", " ")),
+        decoded_words("fragment", F.regexp_extract(text_or_empty(url), _URL_PARTS, 4)),
     )
     return F.sort_array(F.array_distinct(tokens))
 

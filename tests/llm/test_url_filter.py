@@ -136,7 +136,7 @@ def test_a_frequent_url_of_many_words_does_not_blow_up_the_mining(spark):
     rules = url_filter.mine_rules(labelled_of(spark, [(url, BLOCK)] * 20))
     assert sorted(row.tokens for row in rules.collect()) == [
         [f"{part}:{word}"] for part in ("host", "path", "query") for word in words
-    ]
+    ] + [["value:0"]]
 
 
 def test_words_count_however_deep_in_the_url_they_stand(spark, mined):
@@ -193,3 +193,30 @@ def test_rules_of_long_varied_urls_equal_brute_force(spark, basket_tokens):
     found = rules_of(spark, rows, basket_tokens=basket_tokens)
     assert found == sorted(brute_force_rules(rows))
     assert max(len(tokens) for *_, tokens in found) > 5
+
+
+def test_query_values_and_fragments_can_decide_a_verdict(spark):
+    endings = {"?q=casino": BLOCK, "?q=books": ALLOW, "#poker": BLOCK, "#maps": ALLOW}
+    rows = [(f"http://a.test/search{ending}", verdict) for ending, verdict in endings.items()]
+    rules = url_filter.mine_rules(labelled_of(spark, rows * 20))
+    judged = url_filter.judge(pages_of(spark, [url for url, _ in rows]), [], rules)
+    assert [(row.mined_rule, row.verdict) for row in judged.orderBy("page_id").collect()] == [
+        ("value:casino", BLOCK),
+        ("value:books", ALLOW),
+        ("fragment:poker", BLOCK),
+        ("fragment:maps", ALLOW),
+    ]
+
+
+def test_values_and_fragments_are_decoded_and_split_into_words(spark):
+    # The broken escapes are made up for the test.
+    expected = {
+        "?q=Big+%63asino%20x&p=27": "query:p query:q value:0 value:big value:casino value:x",
+        "?&flag&to=b.test/x=y": "query:flag query:to value:b value:test value:x value:y",
+        "?q=50%+caf%C3%A9%FF%": "query:q value:0 value:café",
+        "#/Top-3?a=b\n#c": "fragment:0 fragment:a fragment:b fragment:c fragment:top",
+        "?q=#": "query:q",
+    }
+    pages = pages_of(spark, [f"http://{ending}" for ending in expected]).orderBy("page_id")
+    found = pages.select(url_filter.url_tokens("url")).collect()
+    assert [" ".join(tokens) for (tokens,) in found] == list(expected.values())
